@@ -75,11 +75,7 @@ class Store:
         self._publishing = threading.Lock()
         self._version = 0
         self._entries: dict[str, Entry] = {}
-        versions = [file.name for file in self._files.listing(f"{self.location}/_catalog") if file.name.endswith(".json")]
-        if versions:
-            catalog = json.loads("".join(self._files.lines(f"{self.location}/_catalog/{versions[-1]}")))
-            self._version, self._origin = catalog["version"], catalog["origin"]
-            self._entries = {entry["name"]: Entry(**entry) for entry in catalog["tables"]}
+        self._read_catalog()
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> Store:
@@ -149,11 +145,33 @@ class Store:
         """Make these entries current, all at once. Fails if another writer got there first."""
         with self._publishing:
             current = {**self._entries, **{entry.name: entry for entry in entries}}
-            version = self._version + 1
-            catalog = {"version": version, "origin": self._origin, "tables": list(map(asdict, current.values()))}
-            self._files.create(f"{self.location}/_catalog/{version:010d}.json", json.dumps(catalog))
-            self._version, self._entries = version, current
+            self._write_catalog(self._version + 1, current)
+            self._version, self._entries = self._version + 1, current
 
     def save(self, tables: Mapping[Table | str, DataFrame]) -> None:
         """Write tables and publish them together, in place of any earlier versions."""
         self.publish(*self.stage_all(tables).values())
+
+    def _read_catalog(self) -> None:
+        folder = f"{self.location}/_catalog"
+        versions = [file.name for file in self._files.listing(folder) if file.name.endswith(".json")]
+        if not versions:
+            return
+        catalog = json.loads("".join(self._files.lines(f"{folder}/{versions[-1]}")))
+        self._version, self._origin = catalog["version"], _rebase(catalog["origin"], ".", self.location)
+        for listed in catalog["tables"]:
+            folders = [_rebase(path, ".", self.location) for path in listed["folders"]]
+            self._entries[listed["name"]] = Entry(**listed).holding(folders)
+
+    def _write_catalog(self, version: int, entries: Mapping[str, Entry]) -> None:
+        """Paths inside the store are written relative to it, so that it can be moved."""
+        tables = [
+            asdict(entry.holding([_rebase(path, self.location, ".") for path in entry.folders]))
+            for entry in entries.values()
+        ]
+        catalog = {"version": version, "origin": _rebase(self._origin, self.location, "."), "tables": tables}
+        self._files.create(f"{self.location}/_catalog/{version:010d}.json", json.dumps(catalog))
+
+
+def _rebase(path: str, old: str, new: str) -> str:
+    return new + path.removeprefix(old) if f"{path}/".startswith(f"{old}/") else path

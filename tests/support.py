@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollcall.definitions import sql_definition
+from rollcall.frames import local_frame
+from rollcall.sources.store import Store
 from rollcall.tables import BASE_TABLES, RAW_FILES, RAW_LINES, SCHOOL_SUPPLY, Table
 
 ALL_TABLES = (*BASE_TABLES, SCHOOL_SUPPLY, RAW_FILES, RAW_LINES)
@@ -51,6 +56,19 @@ def write_tables(folder: Path, rows: Mapping[Table, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
+def evaluate(spark: SparkSession, column: Column, schema: str, rows: Iterable) -> list:
+    """A column's values for some rows, which are tuples or, for a single column, plain values."""
+    frame = local_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+    return [value for (value,) in frame.select(column).collect()]
+
+
+@contextmanager
+def stop_before_publishing() -> Iterator[None]:
+    """Expect a job to write its files and then be stopped at the last moment."""
+    with patch.object(Store, "publish", side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
+        yield
+
+
 def records(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     if isinstance(result, list):
         return result

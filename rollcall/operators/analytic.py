@@ -44,7 +44,9 @@ def analytic_table(data: Microdata) -> DataFrame:
     wages, indicators = side_by_side(located.sparkSession, broadcast_if_small, lookups).values()
 
     geography = households.household_geography(data.households, data.dwellings, data.household_expenses)
-    persons = person_base(data.persons).join(money.person_money(data.incomes, data.personal_expenses), PERSON_KEY, "left")
+    persons = person_base(data.persons).join(
+        money.person_money(data.incomes, data.personal_expenses), PERSON_KEY, "left"
+    )
     rows = attach(persons, households.with_parents_schooling(geography, data.persons), HOUSEHOLD_KEY)
     rows = attach(attach(rows, wages, STATE_YEAR, "left"), indicators, ["entidad"], "left")
     return rows.withColumn("ingreso_total_bruto", gross_income()).selectExpr(

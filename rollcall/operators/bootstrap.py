@@ -50,7 +50,9 @@ def _block_multipliers(seed: int, units: int, block: int, block_size: int, repli
     first, end, draws = 0, -(-units // block_size), np.full(replicates, units - 1)
     while end - first > 1:
         middle = (first + end) // 2
-        lower = np.random.default_rng([seed, first, end]).binomial(draws, units_in(first, middle) / units_in(first, end))
+        lower = np.random.default_rng([seed, first, end]).binomial(
+            draws, units_in(first, middle) / units_in(first, end)
+        )
         first, end, draws = (first, middle, lower) if block < middle else (middle, end, draws - lower)
     size = units_in(first, end)
     counts = np.random.default_rng([seed, first, end]).multinomial(draws, np.full(size, 1 / size))

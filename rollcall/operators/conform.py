@@ -66,7 +66,9 @@ def conform(delivery: Delivery, table: Table) -> DataFrame:
     values = [f"{kind}s[{i}] AS {name}" for kind, names in by_type.items() for i, name in enumerate(names)]
     rows = _with_cells(delivery.lines, files).withColumns(arrays).selectExpr("line_id", "file_id", "surplus", *values)
 
-    mended = {name: mend_identifier(F.col(name), IDENTIFIER_WIDTHS[name]) for name in table.types if name in IDENTIFIER_WIDTHS}
+    mended = {
+        name: mend_identifier(F.col(name), IDENTIFIER_WIDTHS[name]) for name in table.types if name in IDENTIFIER_WIDTHS
+    }
     mended["anio"] = _by_file(files, lambda file: file.anio)
     if any(map(_derives_state, files)):
         derived, location = _by_file(files, _derives_state), mend_identifier(F.col("ubica_geo"), LOCATION_WIDTH)

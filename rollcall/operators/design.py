@@ -61,9 +61,10 @@ class Design:
 
     def features(self) -> Column:
         """Each row's values for its own sample's terms, as an array."""
-        values = F.expr(f"cast(array({', '.join(map(term_sql, self.terms))}) AS array<double>)")
-        own = F.get(nested_array(self.term_positions(), "int"), self.sample_number())
-        return F.transform(F.array(values), lambda row: F.transform(own, lambda position: row[position]))[0]
+        arrays = [f"array({', '.join(map(term_sql, sample.terms))})" for sample in self.samples]
+        number = self.sample_number()
+        own = (F.when(number == i, F.expr(array).cast("array<double>")) for i, array in enumerate(arrays))
+        return F.coalesce(*own, F.lit(None).cast("array<double>"))
 
     def table(self, rows: Iterable[Sequence], schema: str) -> DataFrame:
         """A small result table whose rows start with a sample's labels."""
@@ -104,8 +105,8 @@ def term_sql(term: str) -> str:
 
 def number_among(by: list[str], labels: Sequence[tuple]) -> Column:
     """Where the row's values of `by` are in a list of labels, from 0; -1 if they aren't."""
-    listed = ", ".join(_quoted("|".join(map(str, label))) for label in labels)
-    return (F.array_position(F.expr(f"cast(array({listed}) AS array<string>)"), F.concat_ws("|", *by)) - 1).cast("int")
+    listed = F.lit(["|".join(map(str, label)) for label in labels]).cast("array<string>")
+    return (F.array_position(listed, F.concat_ws("|", *by)) - 1).cast("int")
 
 
 def nested_array(rows: Iterable[Iterable[float | None]], kind: str) -> Column:

@@ -32,9 +32,13 @@ def locate(households: DataFrame, dwellings: DataFrame) -> DataFrame:
     )
 
 
+def internet_expenses(expenses: DataFrame) -> DataFrame:
+    """The household expenses that are for internet service, whatever their amount."""
+    return expenses.where(F.col("clave").isin(*INTERNET_ITEMS))
+
+
 def internet_households(expenses: DataFrame, key: list[str] = ANY_YEAR_KEY) -> DataFrame:
-    """The distinct households with an internet expense, whatever its amount. Works on streams too."""
-    return expenses.where(F.col("clave").isin(*INTERNET_ITEMS)).select(key).dropDuplicates()
+    return internet_expenses(expenses).select(key).distinct()
 
 
 def flag_internet(

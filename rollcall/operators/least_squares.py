@@ -32,7 +32,9 @@ def regress_by_group(rows: DataFrame, by: list[str], response: str, regressors:
         return pd.DataFrame([(*labels, group.n.sum(), *values)], columns=[*by, "n_rows", *estimates])
 
     labels = cells.select(by).schema.toNullable().toDDL()
-    return cells.groupBy(by).applyInPandas(solve, ", ".join([labels, "n_rows bigint", *(f"{name} double" for name in estimates)]))
+    return cells.groupBy(by).applyInPandas(
+        solve, ", ".join([labels, "n_rows bigint", *(f"{name} double" for name in estimates)])
+    )
 
 
 def _solve_cells(x: np.ndarray, cells: pd.DataFrame) -> list[float]:

@@ -34,12 +34,16 @@ def running_totals(histogram: DataFrame, group: list[str], order: str, amounts:
     offsets = range_sums.select(
         "_group",
         "_range",
-        *(sum_before(amount, whole_group.orderBy("_range")).alias(f"{amount}_before") for amount in amounts),
+        *(sum_before(amount, whole_group.orderBy("_range")).alias(f"_{amount}_offset") for amount in amounts),
         *(F.sum(amount).over(whole_group).alias(f"{amount}_total") for amount in amounts),
     )
-    within_range = Window.partitionBy("_group", "_range").orderBy(order)
-    shifted = {f"{amount}_before": F.col(f"{amount}_before") + sum_before(amount, within_range) for amount in amounts}
-    return ranged.join(offsets, ["_group", "_range"]).withColumns(shifted).drop("_group", "_range")
+    own_range = Window.partitionBy("_group", "_range").orderBy(order)
+    within = ranged.withColumns({f"_{amount}_within": sum_before(amount, own_range) for amount in amounts})
+    return within.join(offsets, ["_group", "_range"]).selectExpr(
+        *histogram.columns,
+        *(f"_{amount}_offset + _{amount}_within AS {amount}_before" for amount in amounts),
+        *(f"{amount}_total" for amount in amounts),
+    )
 
 
 def number_rows(rows: DataFrame, group: list[str], order: str) -> DataFrame:

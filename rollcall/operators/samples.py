@@ -17,7 +17,7 @@ from rollcall.operators.design import Design, build_design
 from rollcall.operators.joins import attach, broadcast_if_small
 from rollcall.operators.persons import young_people
 from rollcall.operators.ranking import interpolated_percentile, ranked_counts
-from rollcall.session import side_by_side
+from rollcall.session import together
 from rollcall.sources.microdata import Microdata
 from rollcall.sources.scratch import materialize
 from rollcall.tables import HOUSEHOLD_KEY, PERSON_KEY, WAVES
@@ -49,7 +49,9 @@ FACTORS = ("escolaridad_padres", "region")
 
 def all_samples(spark: SparkSession) -> DataFrame:
     """Every wave and cohort, for reports that list a sample even when it is empty."""
-    return local_frame(spark, [(wave, cohort) for wave in WAVES for cohort in person.COHORTS], "anio int, cohort string")
+    return local_frame(
+        spark, [(wave, cohort) for wave in WAVES for cohort in person.COHORTS], "anio int, cohort string"
+    )
 
 
 def cohort_members(data: Microdata) -> DataFrame:
@@ -74,7 +76,11 @@ def trim_bounds(members: DataFrame) -> DataFrame:
         .groupBy(*SAMPLE, "variable")
         .agg(*(interpolated_percentile("value", percent).alias(f"p{percent}") for percent in TRIM_PERCENTS))
     )
-    bounds = [f"max(p{percent}) FILTER (WHERE variable = '{name}') AS {name}_p{percent}" for name in TRIMMED for percent in TRIM_PERCENTS]
+    bounds = [
+        f"max(p{percent}) FILTER (WHERE variable = '{name}') AS {name}_p{percent}"
+        for name in TRIMMED
+        for percent in TRIM_PERCENTS
+    ]
     return percentiles.groupBy(SAMPLE).agg(*map(F.expr, bounds))
 
 
@@ -86,7 +92,10 @@ def with_bounds(members: DataFrame) -> DataFrame:
 def survives_trimming() -> Column:
     """The head's children who lie strictly within all bounds. A value equal to a bound drops."""
     low, high = TRIM_PERCENTS
-    return person.is_child_of_head() & F.expr(" AND ".join(f"{name}_p{low} < {name} AND {name} < {name}_p{high}" for name in TRIMMED))
+    return (
+        person.is_child_of_head()
+        & F.expr(" AND ".join(f"{name}_p{low} < {name} AND {name} < {name}_p{high}" for name in TRIMMED))
+    )
 
 
 def is_complete() -> Column:
@@ -114,8 +123,10 @@ def sample_rows(data: Microdata) -> DataFrame:
     def census_side() -> DataFrame:
         return broadcast_if_small(state_indicators(data.census))
 
-    trimmed, indicators = side_by_side(data.persons.sparkSession, operator.call, [survey_side, census_side]).values()
-    return materialize(analytic.with_state_context(trimmed, indicators, data.school_supply).where(is_complete()), "samples")
+    trimmed, indicators = together(data.persons.sparkSession, survey_side, census_side)
+    return materialize(
+        analytic.with_state_context(trimmed, indicators, data.school_supply).where(is_complete()), "samples"
+    )
 
 
 def attendance_design(data: Microdata) -> Design:

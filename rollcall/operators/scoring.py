@@ -22,7 +22,9 @@ Models = Mapping[tuple, Mapping[str, float | None]]
 
 def models_of(fits: Sequence[Fit]) -> Models:
     return {
-        fit.sample.labels: {term: None if math.isnan(coef) else coef for term, coef in zip(fit.sample.terms, fit.coef.tolist())}
+        fit.sample.labels: {
+            term: None if math.isnan(coef) else coef for term, coef in zip(fit.sample.terms, fit.coef.tolist())
+        }
         for fit in fits
     }
 
@@ -71,7 +73,11 @@ def split_into_folds(design: Design, cluster: str, folds: int) -> Design:
     clusters = number_rows(design.rows.select(key).distinct(), design.by, cluster)
     rows = attach(design.rows, clusters.selectExpr(*key, f"int(position % {folds}) AS fold"), key)
     samples = [
-        Sample((*sample.labels, fold), sample.terms, tuple((*sample.labels, other) for other in range(folds) if other != fold))
+        Sample(
+            (*sample.labels, fold),
+            sample.terms,
+            tuple((*sample.labels, other) for other in range(folds) if other != fold),
+        )
         for sample in design.samples
         for fold in range(folds)
     ]

@@ -26,49 +26,64 @@ QUARANTINE_SCHEMA = (
 )
 
 
-def refused_lines(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame] | None = None) -> DataFrame:
-    """The `line_id` and `reason` of every refused line. Tables must come parents first.
+def judge_keys(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """For each keyed table, one row per key that is stored or on a sound line. Tables come parents first.
 
-    The reason is the first that applies: the line's own fault, an earlier sound line with the same
-    key, a key that is in `stored` already, or a parent that is neither accepted nor stored. Refusal
-    cascades, since a refused parent is no parent.
+    A key has its `first_line` and `last_line`, and `is_stored` or not. It `stands` if it is stored
+    or its parent stands, so the loss of a dwelling cascades to its households and their persons.
     """
-    stored = stored or {}
-    parents: dict[Table, DataFrame] = {}
-    refused = []
-    for table, rows in conformed.items():
-        refused.append(rows.where("fault IS NOT NULL").selectExpr("line_id", "fault AS reason"))
-        candidates = rows.where("fault IS NULL")
-        if table.key:
-            firsts = candidates.groupBy(table.key).agg(F.min("line_id").alias("line_id"))
-            refused.append(_because(REPEATED_KEY, candidates.join(firsts, "line_id", "left_anti")))
-            candidates = firsts
+    judged: dict[Table, DataFrame] = {}
+    for table in (table for table in conformed if table.key):
+        mentions = conformed[table].where("fault IS NULL").select(*table.key, "line_id")
         if table in stored:
-            refused.append(_because(STORED_KEY, candidates.join(stored[table], table.key, "left_semi")))
-            candidates = candidates.join(stored[table], table.key, "left_anti")
+            mentions = union_all([mentions, stored[table].select(table.key)])
+        keys = mentions.groupBy(table.key).agg(
+            F.expr("min(line_id) AS first_line"),
+            F.expr("max(line_id) AS last_line"),
+            F.expr("bool_or(line_id IS NULL) AS is_stored"),
+        )
         if table.parent:
-            owners, link = parents[table.parent], table.parent.key
-            refused.append(_because(ORPHAN, attach(candidates, owners, link, "left_anti")))
-            candidates = attach(candidates, owners, link, "left_semi")
-        if table.key:
-            known = [candidates, stored[table]] if table in stored else [candidates]
-            parents[table] = union_all(keys.select(table.key) for keys in known)
-    return union_all(refused)
+            parents = judged[table.parent].where("stands").selectExpr(*table.parent.key, "true AS has_parent")
+            keys = attach(keys, parents, table.parent.key, "left")
+        stands = "is_stored OR has_parent IS TRUE" if table.parent else "true"
+        judged[table] = keys.selectExpr(*table.key, "first_line", "last_line", "is_stored", f"{stands} AS stands")
+    return judged
 
 
-def _because(reason: str, lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("line_id", f"'{reason}' AS reason")
+def refused_lines(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame] | None = None) -> DataFrame:
+    """The `line_id` and `reason` of every refused line.
+
+    The reason is the first that applies: the line's own fault, an earlier sound line with the same
+    key, a key that is in `stored` already, or a parent that is neither accepted nor stored. A money
+    record has no key of its own and is judged by that of its owner.
+    """
+    verdicts = []
+    for owner, keys in judge_keys(conformed, stored or {}).items():
+        lines = union_all(
+            rows.selectExpr(*owner.key, "line_id", "fault", f"{table is owner} AS owns_key")
+            for table, rows in conformed.items()
+            if table is owner or (table.parent is owner and not table.key)
+        )
+        verdicts.append(attach(lines, keys, owner.key, "left").drop(*owner.key))
+    reason = (
+        F.when(F.expr("owns_key AND line_id > first_line"), REPEATED_KEY)
+        .when(F.expr("owns_key AND is_stored"), STORED_KEY)
+        .when(F.expr("stands IS NOT TRUE"), ORPHAN)
+    )
+    return union_all(verdicts).select("line_id", F.coalesce("fault", reason).alias("reason")).dropna()
 
 
-def keys_near(stored: DataFrame, table: Table, conformed: Mapping[Table, DataFrame]) -> DataFrame:
-    """The stored rows that can matter to a delivery: those of the dwellings that it mentions.
+def rows_concerned(stored: DataFrame, table: Table, conformed: Mapping[Table, DataFrame]) -> DataFrame:
+    """The stored rows that matter to a delivery: those that it sends again, or that its rows descend from.
 
-    For a small delivery the planner broadcasts its dwellings, and a large store is only scanned.
+    For a small delivery the planner broadcasts its keys, and a large store is only scanned.
     """
-    root = table.lineage[0]
-    dwelling = root.key[:1]
-    mentioned = union_all(rows.select(dwelling) for other, rows in conformed.items() if other.lineage[0] is root)
-    return attach(stored, mentioned.distinct(), dwelling, "left_semi")
+    mentioned = union_all(
+        rows.select(table.key)
+        for other, rows in conformed.items()
+        if other.parent is table or (other.key and table in other.lineage)
+    )
+    return stored.join(mentioned.distinct(), table.key, "left_semi")
 
 
 def without_lines(rows: DataFrame, refused: DataFrame) -> DataFrame:

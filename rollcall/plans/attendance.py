@@ -31,12 +31,14 @@ BURDEN_LIMITS = {"low": 0.1, "medium": 0.25, "high": 0.5}
 LEAST_RESOURCES = 0.005
 
 
-def write_attendance_report(store: Store, year: int) -> DataFrame:
-    """Publish a year's report from the store's analytic table, with the two series for its charts."""
-    report = store.stage(REPORT, _breakdowns(store.read(ANALYTIC_TABLE).where(F.col("anio") == year)))
+def write_attendance_report(analytic_table: DataFrame, store: Store, year: int) -> DataFrame:
+    """Publish a year's report from the analytic table, with the two series for its charts."""
+    report = store.stage(REPORT, _breakdowns(analytic_table.where(F.col("anio") == year)))
     rates = store.scan(report).coalesce(1)
     by_age = rates.where("breakdown = 'edad'").selectExpr("int(category) AS edad", "tasa_asistencia", "tasa_sin_nulos")
-    by_region = rates.where("breakdown = 'region'").selectExpr("region_rank", "category AS region", "tasa_asistencia", "tasa_sin_nulos")
+    by_region = rates.where("breakdown = 'region'").selectExpr(
+        "region_rank", "category AS region", "tasa_asistencia", "tasa_sin_nulos"
+    )
     series = store.stage_all({AGE_SERIES: by_age.orderBy("edad"), REGION_SERIES: by_region.orderBy("region_rank")})
     store.publish(report, *series.values())
     return store.read(REPORT)
@@ -44,7 +46,10 @@ def write_attendance_report(store: Store, year: int) -> DataFrame:
 
 def _rates(attends: Column) -> list[Column]:
     """The rate that is unknown as soon as one weight is, and the rate over the known weights."""
-    return [strict_weighted_mean(attends).alias("tasa_asistencia"), F.zeroifnull(weighted_mean(attends)).alias("tasa_sin_nulos")]
+    return [
+        strict_weighted_mean(attends).alias("tasa_asistencia"),
+        F.zeroifnull(weighted_mean(attends)).alias("tasa_sin_nulos"),
+    ]
 
 
 def _region_order(name: str) -> list[Column]:
@@ -78,10 +83,10 @@ def _breakdowns(persons: DataFrame) -> DataFrame:
 
 def attendance_report(spark: SparkSession, location: str, target: str | None = None, year: int = WAVES[0]) -> DataFrame:
     """Report a year's attendance overall and by age, sex and region, building the analytic table if need be."""
-    store = Store(spark, location).writing_to(target)
-    if not store.has(ANALYTIC_TABLE):
-        write_analytic_table(store)
-    return write_attendance_report(store, year)
+    source, store = Store(spark, location), Store.at(spark, target)
+    if source.has(ANALYTIC_TABLE):
+        return write_attendance_report(source.read(ANALYTIC_TABLE), store, year)
+    return write_attendance_report(write_analytic_table(Microdata(source.read), store), store, year)
 
 
 def _attendance_by(spark: SparkSession, location: str, year: int, name: str, category: Column) -> DataFrame:
@@ -167,9 +172,16 @@ def attendance_by_income_decile(spark: SparkSession, location: str) -> DataFrame
     cohorts = list(enumerate(person.COHORTS))
     youth = young_people(data.persons).groupBy(HOUSEHOLD_KEY).agg(
         *(F.count_if(F.col("cohort") == cohort).alias(f"young{i}") for i, cohort in cohorts),
-        *(F.count_if((F.col("cohort") == cohort) & person.attends_school()).alias(f"students{i}") for i, cohort in cohorts),
+        *(
+            F.count_if((F.col("cohort") == cohort) & person.attends_school()).alias(f"students{i}")
+            for i, cohort in cohorts
+        ),
     )
-    totals = ["sum(young{i}) AS persons{i}", "sum(young{i} * factor) AS population{i}", "sum(students{i} * factor) AS attending{i}"]
+    totals = [
+        "sum(young{i}) AS persons{i}",
+        "sum(young{i} * factor) AS population{i}",
+        "sum(students{i} * factor) AS attending{i}",
+    ]
     histogram = (
         analytic.households_with_resources(data)
         .where(has_weight())
@@ -181,7 +193,12 @@ def attendance_by_income_decile(spark: SparkSession, location: str) -> DataFrame
     return (
         running_totals(histogram, ["anio"], "income", ["weight"])
         .withColumn("decile", weighted_tile("weight", 10))
-        .selectExpr("anio", "decile", "income", f"stack({len(cohorts)}, {per_cohort}) AS (cohort, persons, population, attending)")
+        .selectExpr(
+            "anio",
+            "decile",
+            "income",
+            f"stack({len(cohorts)}, {per_cohort}) AS (cohort, persons, population, attending)",
+        )
         .where("persons > 0")
         .groupBy("anio", "cohort", "decile")
         .agg(

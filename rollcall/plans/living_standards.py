@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.frames import union_all
 from rollcall.functions import person
-from rollcall.functions.money import INTERNET_ITEMS, deflate
+from rollcall.functions.money import deflate
 from rollcall.functions.weighted import has_weight, weighted_share
 from rollcall.operators import households
 from rollcall.operators.joins import attach
@@ -66,7 +66,9 @@ def spending_shares(spark: SparkSession, location: str) -> DataFrame:
     stratum = ["anio", "est_socio"]
     weighted = data.households.where(has_weight())
     initial = F.substring(F.trim("clave"), 1, 1)
-    category = F.when(initial.between("A", "Z"), initial).when(initial.between("a", "z"), F.upper(initial)).otherwise("?")
+    category = (
+        F.when(initial.between("A", "Z"), initial).when(initial.between("a", "z"), F.upper(initial)).otherwise("?")
+    )
     per_household = data.household_expenses.groupBy(*HOUSEHOLD_KEY, category.alias("category")).agg(
         F.zeroifnull(F.sum("gasto_tri")).alias("paid"), F.zeroifnull(F.sum("gas_nm_tri")).alias("in_kind")
     )
@@ -88,7 +90,7 @@ def spending_shares(spark: SparkSession, location: str) -> DataFrame:
 def internet_access_by_state(spark: SparkSession, location: str) -> DataFrame:
     """Estimate internet access by state and settlement type, and how far the any-year flag overstates it."""
     data = Microdata.at(spark, location)
-    paid = data.household_expenses.where(F.col("clave").isin(*INTERNET_ITEMS))
+    paid = households.internet_expenses(data.household_expenses)
     years = paid.groupBy(households.ANY_YEAR_KEY).agg(F.collect_set("anio").alias("years"))
     return (
         households.locate(data.households, data.dwellings)

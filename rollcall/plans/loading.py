@@ -17,7 +17,7 @@ from rollcall.frames import local_frame, union_all
 from rollcall.functions.cells import header_names, split_cells
 from rollcall.operators import validation
 from rollcall.operators.conform import conform
-from rollcall.session import side_by_side
+from rollcall.session import side_by_side, together
 from rollcall.sources.delivery import Delivery, find_census_file, first_lines, read_delivery
 from rollcall.sources.scratch import materialize
 from rollcall.sources.store import Entry, Store
@@ -73,11 +73,13 @@ def conform_all(delivery: Delivery, keys_only: Collection[Table] = ()) -> dict[T
     return side_by_side(delivery.lines.sparkSession, parse, delivery.tables)
 
 
-def check_delivery(delivery: Delivery, against: Store | None = None, keys_only: Collection[Table] = ()) -> CheckedDelivery:
+def check_delivery(
+    delivery: Delivery, against: Store | None = None, keys_only: Collection[Table] = ()
+) -> CheckedDelivery:
     """Validate required values, keys and parents, within the delivery and `against` a store's rows."""
     conformed = conform_all(delivery, keys_only)
     stored = {
-        table: validation.keys_near(against.read(table), table, conformed)
+        table: validation.rows_concerned(against.read(table), table, conformed)
         for table in delivery.tables
         if against and table.key
     }
@@ -118,7 +120,9 @@ def stage_load_log(
             checked.delivery.manifest().select("table_name", "anio"),
         ]
     )
-    counts = rows.groupBy("table_name", "anio").agg(*(F.expr(f"count_if(measure = '{name}') AS {name}") for name in measures))
+    counts = rows.groupBy("table_name", "anio").agg(
+        *(F.expr(f"count_if(measure = '{name}') AS {name}") for name in measures)
+    )
     receipt = checked.delivery.fingerprint()
     entries = counts.join(checked.delivery.manifest(), ["table_name", "anio"]).withColumn("delivery", F.lit(receipt))
     if store.has(LOAD_LOG):
@@ -175,7 +179,9 @@ def load_census(spark: SparkSession, raw: str, target: str | None = None) -> Dat
 def load_money_records(spark: SparkSession, raw: str, target: str | None = None) -> DataFrame:
     """Load the six survey tables, and return each accepted income and expense with its line."""
     checked = load_tables(spark, raw, SURVEY_TABLES, Store.at(spark, target))
-    records = union_all(checked.accepted_lines(table).withColumn("table_name", F.lit(table.name)) for table in MONEY_TABLES)
+    records = union_all(
+        checked.accepted_lines(table).withColumn("table_name", F.lit(table.name)) for table in MONEY_TABLES
+    )
     return records.select("line_id", "table_name", *PERSON_KEY, "clave", "ing_tri", "gasto_tri", "gas_nm_tri")
 
 
@@ -183,9 +189,9 @@ def load_all_files(spark: SparkSession, raw: str, target: str | None = None) ->
     """Load a whole delivery in place of the seven base tables, and report on each expected file."""
     store = Store.at(spark, target)
     delivery = read_delivery(spark, raw)
-    checked = check_delivery(delivery)
+    checked, noted = together(spark, lambda: check_delivery(delivery), lambda: receipts(delivery))
     staged = _stage_reload(store, checked)
-    tables = {table: staged[table].after(*receipts(delivery)) for table in BASE_TABLES}
+    tables = {table: staged[table].after(*noted) for table in BASE_TABLES}
     store.publish(*tables.values(), staged[QUARANTINE], stage_load_log(store, checked, {}, tables, staged[QUARANTINE]))
     return logged_load(store, delivery).selectExpr(
         "table_name",
@@ -214,7 +220,9 @@ def inspect_census_file(spark: SparkSession, raw: str, preview_rows: int = 5) ->
         header, lines = header_names(csv.header), first_lines(spark, csv, preview_rows)
         if absent := [name for name in CENSUS.columns if name not in header]:
             log.warning("%s lacks the columns %s", csv.path, ", ".join(absent))
-        rows = [(name, csv.path, csv.size, None if name in absent else header.index(name), lines) for name in CENSUS.columns]
+        rows = [
+            (name, csv.path, csv.size, None if name in absent else header.index(name), lines) for name in CENSUS.columns
+        ]
     else:
         log.warning("There is no CSV file under %s/%s", raw, CENSUS.name)
     present = F.isnotnull("position")
@@ -250,5 +258,7 @@ def describe_store(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _table_sizes(store: Store) -> DataFrame:
-    names = union_all(store.scan(store.entry(table)).select(F.lit(table.name).alias("table_name")) for table in BASE_TABLES)
+    names = union_all(
+        store.scan(store.entry(table)).select(F.lit(table.name).alias("table_name")) for table in BASE_TABLES
+    )
     return names.groupBy("table_name").agg(F.count("*").alias("row_count"))

@@ -19,6 +19,7 @@ from rollcall.operators.design import Design, build_design
 from rollcall.operators.persons import young_people
 from rollcall.operators.samples import SAMPLE
 from rollcall.operators.survey_design import stratum_sizes
+from rollcall.session import together
 from rollcall.sources.microdata import Microdata
 from rollcall.sources.scratch import materialize
 from rollcall.sources.store import Store
@@ -31,6 +32,8 @@ FIT_STATISTICS = "probit_fit_statistics"
 MARGINAL_EFFECTS = "probit_marginal_effects"
 MODEL_STATUS = "probit_status"
 
+CLUSTER = ["upm"]
+
 LOGIT_TERMS = (
     "ln_sacrificio",
     "tasa_desempleo_ent",
@@ -49,10 +52,10 @@ STATE_MODEL_MINIMUM = 10
 
 def estimate(design: Design) -> list[Estimate]:
     """Fit the probit models, with errors clustered by sampling unit."""
-    return cluster_robust(design, fit_models(design), ["upm"])
+    return cluster_robust(design, fit_models(design), CLUSTER)
 
 
-def write_models(store: Store, design: Design) -> None:
+def write_models(design: Design, store: Store) -> None:
     """Estimate the models and publish their coefficients, fit statistics, marginal effects and status."""
     estimates = estimate(design)
     status = samples.all_samples(store.spark).join(inference.status_table(design, estimates), SAMPLE, "left")
@@ -69,8 +72,8 @@ def write_models(store: Store, design: Design) -> None:
 
 def attendance_probit_models(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Run the whole estimation, write all its tables, and return the coefficients."""
-    store = Store(spark, location).writing_to(target)
-    write_models(store, samples.attendance_design(Microdata(store.read)))
+    store = Store.at(spark, target)
+    write_models(samples.attendance_design(Microdata.at(spark, location)), store)
     return store.read(COEFFICIENTS)
 
 
@@ -99,10 +102,14 @@ def probit_design_errors(spark: SparkSession, location: str) -> DataFrame:
     """
     data = Microdata.at(spark, location)
     design = samples.attendance_design(data)
-    estimates = estimate(design)
+    fits = fit_models(design)
     inhabited = data.persons.select(HOUSEHOLD_KEY).distinct()
     surveyed = households.locate(data.households, data.dwellings).where(has_weight()).join(inhabited, HOUSEHOLD_KEY)
-    covariances = design_based(design, [each.fit for each in estimates], stratum_sizes(surveyed))
+    estimates, covariances = together(
+        spark,
+        lambda: cluster_robust(design, fits, CLUSTER),
+        lambda: design_based(design, fits, stratum_sizes(surveyed)),
+    )
     rows = []
     for each, covariance in zip(estimates, covariances):
         errors = map(inference.standard_errors, (each.covariance, covariance))
@@ -119,7 +126,7 @@ def opportunity_cost_logit(spark: SparkSession, location: str) -> DataFrame:
     )
     design = build_design(pooled, ["cohort"], lambda _: LOGIT_TERMS)
     rows = []
-    for each in cluster_robust(design, fit_models(design, logit), ["anio", "upm"]):
+    for each in cluster_robust(design, fit_models(design, logit), ["anio", *CLUSTER]):
         fit, errors = each.fit, inference.standard_errors(each.covariance)
         for term, coef, error in zip(fit.sample.terms, fit.coef, errors):
             rows.append((*fit.sample.labels, term, int(fit.sums.rows), coef, np.exp(coef), error))
@@ -136,7 +143,9 @@ def state_attendance_probits(spark: SparkSession, location: str) -> DataFrame:
     states = states.withColumn("eligible", F.expr(f"least(attenders, n_rows - attenders) >= {STATE_MODEL_MINIMUM}"))
     states = materialize(states, "states")
 
-    design = build_design(usable.join(states.where("eligible"), "entidad", "left_semi"), ["entidad"], lambda _: STATE_MODEL_TERMS)
+    design = build_design(
+        usable.join(states.where("eligible"), "entidad", "left_semi"), ["entidad"], lambda _: STATE_MODEL_TERMS
+    )
     rows = [
         (*fit.sample.labels, *fit.coef, inference.average_effects(fit)[fit.sample.terms.index("ln_ingreso")])
         for fit in fit_models(design)

@@ -22,9 +22,11 @@ TRAITS = ("discapacidad", "internet", "hombre", "indigena", "urbano")
 
 def attendance_risk_scores(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Save the models, and write each sampled person's risk of being out of school as they predict it."""
-    store = Store(spark, location).writing_to(target)
-    design = samples.attendance_design(Microdata(store.read))
-    models = store.stage(SAVED_MODELS, scoring.models_to_table(design, scoring.models_of(fit_models(design))).coalesce(1))
+    store = Store.at(spark, target)
+    design = samples.attendance_design(Microdata.at(spark, location))
+    models = store.stage(
+        SAVED_MODELS, scoring.models_to_table(design, scoring.models_of(fit_models(design))).coalesce(1)
+    )
     store.publish(models, store.stage(RISK_SCORES, risk_scores(design.rows, store.scan(models))))
     return store.read(RISK_SCORES)
 
@@ -62,7 +64,9 @@ def probit_discrete_effects(spark: SparkSession, location: str) -> DataFrame:
     )
     return (
         rates.select("*", F.posexplode(F.lit(list(TRAITS))).alias("i", "term"))
-        .selectExpr(*SAMPLE, "term", "rates[0] AS rate_as_is", "rates[2 * i + 1] AS rate_if_0", "rates[2 * i + 2] AS rate_if_1")
+        .selectExpr(
+            *SAMPLE, "term", "rates[0] AS rate_as_is", "rates[2 * i + 1] AS rate_if_0", "rates[2 * i + 2] AS rate_if_1"
+        )
         .withColumn("effect", F.expr("rate_if_1 - rate_if_0"))
     )
 

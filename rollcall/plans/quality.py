@@ -65,7 +65,9 @@ def check_repeated_keys(spark: SparkSession, raw: str) -> DataFrame:
 def check_not_null(spark: SparkSession, location: str) -> DataFrame:
     """Count the nulls in every required column of the stored tables."""
     data = Microdata.at(spark, location)
-    return union_all(_of_table(table.name, integrity.null_counts(data.read(table), table.required)) for table in BASE_TABLES)
+    return union_all(
+        _of_table(table.name, integrity.null_counts(data.read(table), table.required)) for table in BASE_TABLES
+    )
 
 
 def check_unique_key(spark: SparkSession, location: str) -> DataFrame:
@@ -162,7 +164,10 @@ def analytic_coverage_audit(spark: SparkSession, location: str) -> DataFrame:
         "in_kind_lost": ("in_kind_lost", "kept"),
         "borrowed_internet": ("persons", "borrowed"),
     }
-    sums = [F.expr(f"zeroifnull(sum({amount}) FILTER (WHERE {among})) AS {name}") for name, (amount, among) in totals.items()]
+    sums = [
+        F.expr(f"zeroifnull(sum({amount}) FILTER (WHERE {among})) AS {name}")
+        for name, (amount, among) in totals.items()
+    ]
     return attach(cells, states, ["entidad"], "left").groupBy("anio").agg(*sums)
 
 

@@ -44,7 +44,9 @@ def approx_cohort_bounds(spark: SparkSession, location: str) -> DataFrame:
 def model_samples(spark: SparkSession, location: str) -> DataFrame:
     """Build each sample's design matrix: trimmed, complete cases only, with dummies for the factors."""
     design = samples.attendance_design(Microdata.at(spark, location))
-    return design.rows.select(*PERSON_KEY, "cohort", "asis_esc_bin", "factor", "upm", design.features().alias("features"))
+    return design.rows.select(
+        *PERSON_KEY, "cohort", "asis_esc_bin", "factor", "upm", design.features().alias("features")
+    )
 
 
 def model_sample_profile(spark: SparkSession, location: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from rollcall.plans.attendance import write_attendance_report
 from rollcall.plans.loading import load_all_files
 from rollcall.plans.models import write_models
 from rollcall.plans.transform import write_analytic_table
-from rollcall.session import side_by_side
+from rollcall.session import together
 from rollcall.sources.microdata import Microdata
 from rollcall.sources.store import Store
 from rollcall.tables import SCHOOL_SUPPLY, WAVES
@@ -33,18 +31,19 @@ def study_from_raw_files(
     load_all_files(spark, raw, location)
     store = Store(spark, location)
     store.save({SCHOOL_SUPPLY: supply})
+    data = Microdata(store.read)
 
     def describe() -> DataFrame:
-        table = write_analytic_table(store)
-        write_attendance_report(store, year)
+        table = write_analytic_table(data, store)
+        write_attendance_report(table, store, year)
         return table
 
     def model() -> DataFrame:
-        design = samples.attendance_design(Microdata(store.read))
-        write_models(store, design)
+        design = samples.attendance_design(data)
+        write_models(design, store)
         return design.rows
 
-    return _summary(*side_by_side(spark, operator.call, [describe, model]).values())
+    return _summary(*together(spark, describe, model))
 
 
 def _summary(table: DataFrame, modelled: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def _members(data: Microdata) -> DataFrame:
 
 
 def _attendance_per_unit(data: Microdata, domain: list[str]) -> DataFrame:
-    return survey_design.unit_totals(_members(data).withColumn("cohort", person.cohort()), domain, person.attends_school())
+    return survey_design.unit_totals(
+        _members(data).withColumn("cohort", person.cohort()), domain, person.attends_school()
+    )
 
 
 def attendance_design_errors(spark: SparkSession, location: str) -> DataFrame:
@@ -55,8 +57,8 @@ def bootstrap_attendance_errors(
     spark: SparkSession, location: str, target: str | None = None, replicates: int = 200, seed: int = 0
 ) -> DataFrame:
     """Write bootstrap replicate weights, and use them for national errors of youth attendance."""
-    store = Store(spark, location).writing_to(target)
-    totals = _attendance_per_unit(Microdata(store.read), ["cohort"])
+    store = Store.at(spark, target)
+    totals = _attendance_per_unit(Microdata.at(spark, location), ["cohort"])
     store.save({REPLICATE_WEIGHTS: bootstrap.replicate_multipliers(totals, replicates, seed)})
     return bootstrap.bootstrap_rates(totals.where("cohort IS NOT NULL"), store.read(REPLICATE_WEIGHTS), ["cohort"])
 
@@ -64,7 +66,11 @@ def bootstrap_attendance_errors(
 def survey_census_comparison(spark: SparkSession, location: str) -> DataFrame:
     """Benchmark each wave's youth population and attendance against the census, state by state."""
     data = Microdata.at(spark, location)
-    surveyed = _members(data).where(F.col("anio").isin(*WAVES) & F.isnotnull("entidad")).withColumn("attends", person.attends_school())
+    surveyed = (
+        _members(data)
+        .where(F.col("anio").isin(*WAVES) & F.isnotnull("entidad"))
+        .withColumn("attends", person.attends_school())
+    )
     counted = census.covered(data.census).where(has_weight()).withColumn("attends", who.attends_school())
     columns = ["entidad", "cohort", "attends", "factor"]
     youth = union_all([young_people(surveyed).select(*columns, "anio"), young_people(counted).select(columns)])
@@ -95,22 +101,35 @@ def rake_weights_to_census(spark: SparkSession, location: str, target: str | Non
 
     Only cells that both sources have are kept. Every person in them gets a calibrated weight.
     """
-    store = Store(spark, location).writing_to(target)
-    data = Microdata(store.read)
+    store = Store.at(spark, target)
+    data = Microdata.at(spark, location)
     margins = ["entidad", "age_band"]
     cell = ["anio", *margins]
     band = person.age_band(AGE_BANDS).alias("age_band")
     people = materialize(_members(data).select(*PERSON_KEY, "entidad", band, "factor").dropna(), "weights")
-    counted = census.covered(data.census).where(has_weight()).groupBy("entidad", band).agg(F.sum("factor").alias("census_weight"))
+    counted = (
+        census.covered(data.census)
+        .where(has_weight())
+        .groupBy("entidad", band)
+        .agg(F.sum("factor").alias("census_weight"))
+    )
     cells = people.groupBy(cell).agg(F.sum("factor").alias("survey_weight")).join(counted, margins)
 
     raked = rake(cells, ["anio"], margins, "survey_weight", "census_weight")
     raked = broadcast_if_small(raked.withColumn("multiplier", F.expr("raked_weight / survey_weight")))
-    calibrated = attach(people, raked, cell).selectExpr(*PERSON_KEY, *margins, "factor", "factor * multiplier AS calibrated_factor")
+    calibrated = attach(people, raked, cell).selectExpr(
+        *PERSON_KEY, *margins, "factor", "factor * multiplier AS calibrated_factor"
+    )
     store.save({RAKED_CELLS: raked, CALIBRATED_WEIGHTS: calibrated})
 
     raked = store.read(RAKED_CELLS)
     for anio, iterations, converged in sorted(raked.select("anio", "iterations", "converged").distinct().collect()):
         outcome = "converged" if converged else "had not converged"
-        log.log(logging.INFO if converged else logging.WARNING, "Raking of %d %s after %d iterations", anio, outcome, iterations)
+        log.log(
+            logging.INFO if converged else logging.WARNING,
+            "Raking of %d %s after %d iterations",
+            anio,
+            outcome,
+            iterations,
+        )
     return raked.select(*cell, "survey_weight", "census_weight", "raked_weight", "multiplier")

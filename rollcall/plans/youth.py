@@ -20,12 +20,19 @@ from rollcall.tables import ACTIVITIES
 NO_REASON_GIVEN = "sin_dato"
 
 # Each status, and its answers to attending school and to having worked last month.
-STUDY_WORK_STATUSES = {"study_only": (YES, NO), "study_and_work": (YES, YES), "work_only": (NO, YES), "neither": (NO, NO)}
+STUDY_WORK_STATUSES = {
+    "study_only": (YES, NO),
+    "study_and_work": (YES, YES),
+    "work_only": (NO, YES),
+    "neither": (NO, NO),
+}
 
 
 def _weighted_youth(spark: SparkSession, location: str) -> DataFrame:
     data = Microdata.at(spark, location)
-    return households.weighted_members(young_people(data.persons), data.households).withColumn("sexo_lbl", person.sex_label())
+    return households.weighted_members(
+        young_people(data.persons), data.households
+    ).withColumn("sexo_lbl", person.sex_label())
 
 
 def _share_within(*group: str) -> Column:
@@ -38,7 +45,11 @@ def schooling_mobility(spark: SparkSession, location: str) -> DataFrame:
     children = data.persons.where(person.is_young(person.COHORTS["18-24"]) & person.is_child_of_head())
     return (
         households.weighted_members(children, households.with_parents_schooling(data.households, data.persons))
-        .groupBy("anio", person.parental_schooling().alias("escolaridad_padres"), person.completed_schooling().alias("escolaridad_num"))
+        .groupBy(
+            "anio",
+            person.parental_schooling().alias("escolaridad_padres"),
+            person.completed_schooling().alias("escolaridad_num"),
+        )
         .agg(*head_count(), weighted_share(person.attends_school()).alias("still_attending"))
         .withColumn("share", _share_within("anio", "escolaridad_padres"))
         .select("anio", "escolaridad_padres", "escolaridad_num", "persons", "population", "share", "still_attending")
@@ -87,7 +98,9 @@ def scholarship_coverage(spark: SparkSession, location: str) -> DataFrame:
 def youth_time_use(spark: SparkSession, location: str) -> DataFrame:
     """Compare weekly hours on each recorded activity between young people in and out of school."""
     group = ["anio", "cohort", "sexo_lbl", "attends"]
-    per_activity = F.map_from_arrays(F.lit(list(ACTIVITIES)), F.array(*(person.weekly_minutes([n]) for n in ACTIVITIES)))
+    per_activity = F.map_from_arrays(
+        F.lit(list(ACTIVITIES)), F.array(*(person.weekly_minutes([n]) for n in ACTIVITIES))
+    )
     hours, takes_part = F.col("minutes") / 60, F.col("minutes") > 0
     return (
         _weighted_youth(spark, location)
@@ -105,7 +118,10 @@ def youth_time_use(spark: SparkSession, location: str) -> DataFrame:
 
 def youth_study_work_status(spark: SparkSession, location: str) -> DataFrame:
     """Trace the move from school to work: the shares who study, work, do both or neither, by age."""
-    statuses = {name: F.expr(f"asis_esc <=> {studies} AND trabajo_mp <=> {works}") for name, (studies, works) in STUDY_WORK_STATUSES.items()}
+    statuses = {
+        name: F.expr(f"asis_esc <=> {studies} AND trabajo_mp <=> {works}")
+        for name, (studies, works) in STUDY_WORK_STATUSES.items()
+    }
     statuses["undetermined"] = ~reduce(operator.or_, statuses.values())
     return (
         _weighted_youth(spark, location)

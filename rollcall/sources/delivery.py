@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.frames import local_frame, union_all
-from rollcall.functions.cells import header_names, is_blank
+from rollcall.functions.cells import BYTE_ORDER_MARK, header_names, is_blank
 from rollcall.operators.joins import broadcast_if_small
 from rollcall.sources.files import Files, Listed, literal_path
 from rollcall.sources.scratch import materialize
@@ -61,11 +61,15 @@ class Delivery:
         """One row per expected file. `file_id` and `file_path` are null for a missing one."""
         rows = [(file.table.name, file.anio, file.file_id, file.path) for file in self.files]
         rows += [(table.name, anio, None, None) for table, anio in self.missing]
-        return local_frame(self.lines.sparkSession, rows, "table_name string, anio int, file_id bigint, file_path string")
+        return local_frame(
+            self.lines.sparkSession, rows, "table_name string, anio int, file_id bigint, file_path string"
+        )
 
     def fingerprint(self, tables: Sequence[Table] = BASE_TABLES) -> str:
         """A name for the content of these tables' files, the same wherever and whenever they are sent."""
-        content = [(file.path, file.header, self._digests.get(file.file_id)) for file in self.files if file.table in tables]
+        content = [
+            (file.path, file.header, self._digests.get(file.file_id)) for file in self.files if file.table in tables
+        ]
         return hashlib.sha256(repr(sorted(content)).encode()).hexdigest()[:24]
 
     @cached_property
@@ -128,7 +132,9 @@ def read_landed(
     lines = landed.read(RAW_LINES)
     path = F.col("file_path")
     relevant = path.isin(list(_survey_files(tables, waves))) | path.startswith(f"{CENSUS.name}/")
-    headers = {row.file_path: (row.file_id, row.header_text) for row in landed.read(RAW_FILES).where(relevant).collect()}
+    headers = {
+        row.file_path: (row.file_id, row.header_text) for row in landed.read(RAW_FILES).where(relevant).collect()
+    }
     if CENSUS in tables and not census_path:
         census_path = _landed_census_path(headers, lines)
     return _delivery(location, tables, waves, headers, census_path, lines)
@@ -213,7 +219,7 @@ def _csv_file(files: Files, folder: str, path: str, entry: Listed) -> CsvFile |
         sizes = {f"{location}/{part.name}": part.size for part in parts if part.size}
     if not sizes:
         return None
-    pieces = tuple(sizes)
+    pieces = tuple(sorted(sizes, key=lambda piece: (len(piece), piece)))
     header = next(files.lines(pieces[0]), "")
     return CsvFile(path, header, pieces, sum(sizes.values()) - (len(pieces) - 1) * (len(header.encode()) + 1))
 
@@ -226,28 +232,36 @@ def _numbered_lines(spark: SparkSession, csvs: Mapping[int, CsvFile]) -> DataFra
     """
     if not csvs:
         return local_frame(spark, [], RAW_LINES.schema)
-    scans = [
-        spark.read.text([literal_path(piece) for piece in csv.pieces]).selectExpr(
-            f"{file_id}L AS file_id",
-            "_metadata.file_name AS piece",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS position",
-            "value AS line_text",
-        )
-        for file_id, csv in csvs.items()
-    ]
-    landed = materialize(union_all(scans), "landed")
+    landed = materialize(union_all(_scan(spark, file_id, csv) for file_id, csv in csvs.items()), "landed")
     split = ["file_id", "piece", "split_start"]
     header_lines = "int(split_start = 0)"
-    earlier_splits = Window.partitionBy("file_id").orderBy(split).rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        landed.groupBy(split)
-        .agg(F.expr(f"min(position) + {header_lines} AS data_start"), F.expr(f"count(*) - {header_lines} AS lines"))
-        .withColumn("lines", F.zeroifnull(F.sum("lines").over(earlier_splits)))
+    splits = landed.groupBy(split).agg(
+        F.expr(f"min(position) + {header_lines} AS data_start"),
+        F.expr(f"count(*) - {header_lines} AS data_lines"),
+        F.expr("min_by(is_header, position) AS starts_with_header"),
     )
-    line_number = "2 + lines + position - data_start"
+    in_file_order = Window.partitionBy("file_id").orderBy(F.length("piece"), "piece", "split_start")
+    earlier_splits = in_file_order.rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("lines_before", F.zeroifnull(F.sum("data_lines").over(earlier_splits)))
+    splits = broadcast_if_small(splits, _BROADCAST_SPLIT_LIMIT)
+    if stray := splits.where("split_start = 0 AND NOT starts_with_header").first():
+        raise ValueError(f"The pieces of {csvs[stray.file_id].path} differ in their header: see {stray.piece}")
+    line_number = "2 + lines_before + position - data_start"
     return (
-        landed.join(broadcast_if_small(splits, _BROADCAST_SPLIT_LIMIT), split)
+        landed.join(splits, split)
         .where("position >= data_start")
         .selectExpr(f"file_id * {LINE_IDS_PER_FILE} + {line_number} AS line_id", "file_id", "line_text")
     )
+
+
+def _scan(spark: SparkSession, file_id: int, csv: CsvFile) -> DataFrame:
+    if csv.pieces[0].rpartition("/")[2].startswith(("_", ".")):
+        raise ValueError(f"Spark would skip {csv.path} as a hidden file; rename it")
+    return spark.read.text([literal_path(piece) for piece in csv.pieces]).select(
+        F.expr(f"{file_id}L AS file_id"),
+        F.expr("_metadata.file_name AS piece"),
+        F.expr("_metadata.file_block_start AS split_start"),
+        F.expr("monotonically_increasing_id() AS position"),
+        F.expr("value AS line_text"),
+        (F.col("value") == csv.header.removeprefix(BYTE_ORDER_MARK)).alias("is_header"),
+    )

@@ -47,6 +47,9 @@ class Files:
         found = system.listStatus(path)
         return sorted(Listed(entry.getPath().getName(), entry.getLen(), entry.isDirectory()) for entry in found)
 
+    def subfolders(self, folder: str) -> list[str]:
+        return [f"{folder}/{entry.name}" for entry in self.listing(folder) if entry.is_folder]
+
     def lines(self, location: str) -> Iterator[str]:
         """A UTF-8 file's lines from the top, read only as far as they are consumed."""
         system, path = self._resolve(location)

@@ -14,19 +14,16 @@ def with_rows_replaced(store: Store, entry: Entry, outgoing: DataFrame, incoming
     key = outgoing.columns
     touched = entry.folders
     if len(touched) > 1:
-        keys = union_all(store.scan(entry.holding([folder])).select(*key, F.lit(folder).alias("folder")) for folder in touched)
+        keys = union_all(
+            store.scan(entry.holding([folder])).select(*key, F.lit(folder).alias("folder")) for folder in touched
+        )
         touched = [row.folder for row in keys.join(outgoing, key, "left_semi").select("folder").distinct().collect()]
     staying = store.scan(entry.holding(touched)).join(outgoing, key, "left_anti")
-    return _swap(store, entry, touched, incoming.unionByName(staying, allowMissingColumns=True))
+    return entry.without(touched).plus(store.stage(entry.name, union_all([incoming, staying])))
 
 
 def with_wave_replaced(store: Store, entry: Entry, wave: int, incoming: DataFrame) -> Entry:
     """Stage a table with `incoming` in place of a wave. Folders of other waves stay as they are."""
     touched = [folder for folder in entry.folders if wave_of(folder) in (wave, None)]
     staying = store.scan(entry.holding(touched)).where(F.col("anio") != wave)
-    return _swap(store, entry, touched, incoming.unionByName(staying, allowMissingColumns=True))
-
-
-def _swap(store: Store, entry: Entry, touched: list[str], rows: DataFrame) -> Entry:
-    untouched = [folder for folder in entry.folders if folder not in touched]
-    return entry.holding(untouched).plus(store.stage(entry.name, rows))
+    return entry.without(touched).plus(store.stage(entry.name, union_all([incoming, staying])))

@@ -53,6 +53,9 @@ class Entry:
     def plus(self, added: Entry) -> Entry:
         return self.holding(self.folders + added.folders)
 
+    def without(self, folders: list[str]) -> Entry:
+        return self.holding([folder for folder in self.folders if folder not in folders])
+
     def after(self, *inputs: str) -> Entry:
         """The entry with a note that these inputs are in it, so that a rerun can skip them."""
         return replace(self, applied=[*self.applied, *inputs])
@@ -83,9 +86,10 @@ class Store:
         return cls(spark, location or scratch_location(spark, "store"))
 
     def writing_to(self, target: str | None) -> Store:
-        """The store at `target`, which if it is new starts out with this one's tables, uncopied.
+        """The store that a change to this one's tables goes to.
 
-        Pass this store's own location to change it in place, or None for a trial run.
+        That is this store itself if `target` is its location. Any other target, or scratch space if
+        there is none, starts out with this store's tables, uncopied, and then goes its own way.
         """
         store = Store.at(self.spark, target)
         if not store._version:
@@ -132,7 +136,7 @@ class Store:
             rows.write.parquet(folder)
             return entry.holding([folder])
         rows.write.partitionBy("anio").parquet(folder)
-        return entry.holding([f"{folder}/{wave.name}" for wave in self._files.listing(folder) if wave.is_folder])
+        return entry.holding(self._files.subfolders(folder))
 
     def stage_all(self, tables: Mapping[Table | str, DataFrame]) -> dict[Table | str, Entry]:
         return side_by_side(self.spark, lambda table: self.stage(table, tables[table]), tables)
@@ -152,6 +156,15 @@ class Store:
         """Write tables and publish them together, in place of any earlier versions."""
         self.publish(*self.stage_all(tables).values())
 
+    def unused_folders(self) -> list[str]:
+        """What earlier versions and stopped jobs have left in the store. Nothing is ever removed for you."""
+        used = {path for entry in self._entries.values() for path in entry.folders}
+        unused = []
+        for name in self._entries:
+            for version in self._files.subfolders(f"{self.location}/{name}"):
+                unused += [folder for folder in self._files.subfolders(version) or [version] if folder not in used]
+        return unused
+
     def _read_catalog(self) -> None:
         folder = f"{self.location}/_catalog"
         versions = [file.name for file in self._files.listing(folder) if file.name.endswith(".json")]

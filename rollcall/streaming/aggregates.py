@@ -1,18 +1,21 @@
-"""Results that are kept current by Spark's own streaming state, with the same logic as their batch jobs."""
+"""Results that are kept current from streams of records, by the same operators as their batch jobs."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.frames import union_all
 from rollcall.functions import person
-from rollcall.functions.weighted import has_weight, head_count, weighted_share
 from rollcall.operators import census, households, money
 from rollcall.sources.files import literal_path
 from rollcall.sources.microdata import Microdata
 from rollcall.sources.scratch import materialize
 from rollcall.sources.store import Entry, Store
-from rollcall.streaming.arrivals import CATCH_UP, Pace, arrivals, declare, keep_current, run
+from rollcall.streaming.arrivals import CATCH_UP, Pace, arrivals, declare, once_per_batch, run
 from rollcall.tables import CENSUS, HOUSEHOLD_EXPENSES, HOUSEHOLD_KEY, INCOMES, PERSON_KEY, PERSONAL_EXPENSES, PERSONS
 
 STATE_INDICATORS = "state_indicators"
@@ -20,14 +23,35 @@ ATTENDANCE_RATES = "attendance_rates"
 INTERNET_HOUSEHOLDS = "internet_households"
 PERSON_MONEY = "person_money"
 
+_RATES_SCHEMA = "anio int, region string, edad int, persons bigint, population double, attending double, rate double"
+
+# Sums for a few dozen states need few state stores, however many tasks read the census.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# State per person or household outgrows the executors' heap, so it is kept in RocksDB.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 # The table of totals is rewritten once this many batches of changes have piled up on it.
 BATCHES_PER_COMPACTION = 16
 
 
-def stream_state_indicators(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep the nine state indicators current while census records arrive."""
+def stream_state_indicators(
+    spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the nine state indicators current while census records arrive.
+
+    The small table is published whole after every batch, so a replayed batch changes nothing.
+    """
+    store = Store.at(spark, target)
     indicators = census.state_indicators(arrivals(spark, inbox, CENSUS, pace))
-    return keep_current(indicators, Store.at(spark, target), STATE_INDICATORS, pace)
+    declare(store, Entry.like(STATE_INDICATORS, indicators))
+    writer = indicators.writeStream.foreachBatch(lambda rows, _: store.save({STATE_INDICATORS: rows}))
+    run(writer.outputMode("complete"), store, STATE_INDICATORS, pace, _SMALL_STATE)
+    return store.read(STATE_INDICATORS)
 
 
 def stream_attendance_rates(
@@ -35,26 +59,50 @@ def stream_attendance_rates(
 ) -> DataFrame:
     """Keep attendance by year, region and age current while persons arrive for known households.
 
-    The households and dwellings are those of the store at `location`; by default, of the inbox.
+    The households and dwellings are those of the store at `location`; by default, of the inbox. Each
+    batch is counted per household before the join, which a stream-static join would not allow, and
+    its sums are added to those in the table.
     """
+    store = Store.at(spark, target)
     data = Microdata.at(spark, location or inbox)
-    homes = households.locate(data.households, data.dwellings).where(has_weight()).select(*HOUSEHOLD_KEY, "region", "factor")
-    rates = (
-        households.weighted_members(arrivals(spark, inbox, PERSONS, pace), materialize(homes, "households"))
-        .where(F.isnotnull("edad"))
-        .groupBy("anio", "region", "edad")
-        .agg(*head_count(), weighted_share(person.attends_school()).alias("rate"))
-    )
-    return keep_current(rates, Store.at(spark, target), ATTENDANCE_RATES, pace)
-
-
-def stream_internet_households(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+    located = households.locate(data.households, data.dwellings)
+    homes = materialize(located.select(*HOUSEHOLD_KEY, "region", "factor"), "households")
+    cell = ["anio", "region", "edad"]
+
+    def add(persons: DataFrame) -> list[Entry]:
+        by_age = persons.dropna(subset="edad").groupBy(*HOUSEHOLD_KEY, "edad")
+        counted = by_age.agg(F.count("*").alias("persons"), F.count_if(person.attends_school()).alias("students"))
+        added = households.weighted_members(counted, homes).selectExpr(
+            *cell, "persons", "persons * factor AS population", "students * factor AS attending"
+        )
+        sums = [F.sum(name).alias(name) for name in ("persons", "population", "attending")]
+        totals = union_all([added, store.read(ATTENDANCE_RATES)]).groupBy(cell).agg(*sums)
+        return [store.stage(ATTENDANCE_RATES, totals.withColumn("rate", F.expr("attending / population")))]
+
+    declare(store, Entry(ATTENDANCE_RATES, _RATES_SCHEMA))
+    sink = once_per_batch(store, ATTENDANCE_RATES, add)
+    run(arrivals(spark, inbox, PERSONS, pace).writeStream.foreachBatch(sink), store, ATTENDANCE_RATES, pace)
+    return store.read(ATTENDANCE_RATES).drop("attending")
+
+
+def stream_internet_households(
+    spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Announce each household once, as soon as its expenses show that it pays for internet."""
     store = Store.at(spark, target)
     table = f"{store.location}/{INTERNET_HOUSEHOLDS}.parquet"
-    connected = households.internet_households(arrivals(spark, inbox, HOUSEHOLD_EXPENSES, pace))
-    run(connected.writeStream.format("parquet").option("path", table), store, INTERNET_HOUSEHOLDS, pace)
-    return spark.read.schema(connected.schema).parquet(literal_path(table))
+    payers = households.internet_expenses(
+        arrivals(spark, inbox, HOUSEHOLD_EXPENSES, pace)
+    ).select(households.ANY_YEAR_KEY)
+    announced = payers.mapInArrow(_drop_nearby_repeats, payers.schema).dropDuplicates()
+    run(announced.writeStream.format("parquet").option("path", table), store, INTERNET_HOUSEHOLDS, pace, _LARGE_STATE)
+    return spark.read.schema(payers.schema).parquet(literal_path(table))
+
+
+def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's `dropDuplicates` combines nothing before its shuffle, so one household could flood a task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def stream_person_money(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -79,8 +127,8 @@ def stream_person_money(spark: SparkSession, inbox: str, target: str | None = No
             entry = entry.plus(added).after(str(batch_id))
             store.publish(compact(entry) if len(entry.applied) > BATCHES_PER_COMPACTION else entry)
 
-    declare(store, PERSON_MONEY, versioned(totals, 0))
-    run(totals.writeStream.outputMode("update").foreachBatch(take_in), store, PERSON_MONEY, pace)
+    declare(store, Entry.like(PERSON_MONEY, versioned(totals, 0)))
+    run(totals.writeStream.outputMode("update").foreachBatch(take_in), store, PERSON_MONEY, pace, _LARGE_STATE)
     if len(store.entry(PERSON_MONEY).applied) > 1:
         store.publish(compact(store.entry(PERSON_MONEY)))
     return current_person_money(store)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -34,25 +36,52 @@ def arrivals(spark: SparkSession, inbox: str, table: Table, pace: Pace) -> DataF
     return reader.parquet(f"{literal_path(str(inbox))}/{pattern}")
 
 
-def run(writer: DataStreamWriter, store: Store, name: str, pace: Pace) -> None:
-    """Run a stream from its checkpoint in the store, until it has caught up or is stopped."""
+def run(
+    writer: DataStreamWriter, store: Store, name: str, pace: Pace, settings: Mapping[str, str] | None = None
+) -> None:
+    """Run a stream from its checkpoint in the store, until it has caught up or is stopped.
+
+    A stream keeps the session settings that it starts with, so `settings` apply to this one alone.
+    """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{store.location}/_streams/{name}").trigger(**trigger).start()
+    with _overridden(store.spark, settings or {}):
+        query = writer.option("checkpointLocation", f"{store.location}/_streams/{name}").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def declare(store: Store, name: str, rows: DataFrame) -> None:
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def declare(store: Store, empty: Entry) -> None:
     """Make sure that a stream's table exists, even if nothing ever arrives."""
-    if not store.has(name):
-        store.publish(Entry.like(name, rows))
+    if not store.has(empty.name):
+        store.publish(empty)
+
+
+def once_per_batch(
+    store: Store, name: str, stage: Callable[[DataFrame], Sequence[Entry]]
+) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` sink that publishes what `stage` makes of each batch exactly once.
+
+    The table `name`, which must be among those staged, notes the batch in the same catalog version.
+    A batch that Spark replays after a stop is recognized by that note and skipped.
+    """
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        note = [f"batch {batch_id}"]
+        if store.entry(name).applied != note:
+            store.publish(*(replace(entry, applied=note) if entry.name == name else entry for entry in stage(batch)))
 
-def keep_current(aggregate: DataFrame, store: Store, name: str, pace: Pace) -> DataFrame:
-    """Publish a small streaming aggregate whole after every batch. Replaying a batch changes nothing."""
-    declare(store, name, aggregate)
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(lambda rows, _: store.save({name: rows}))
-    run(writer, store, name, pace)
-    return store.read(name)
+    return sink

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from rollcall.frames import union_all
 from rollcall.operators import validation
 from rollcall.plans.loading import CheckedDelivery, conform_all
-from rollcall.session import side_by_side
+from rollcall.session import side_by_side, together
 from rollcall.sources.delivery import Delivery, data_lines, read_landed
 from rollcall.sources.rewrite import with_rows_replaced
 from rollcall.sources.scratch import materialize
 from rollcall.sources.store import Entry, Store
-from rollcall.streaming.arrivals import CATCH_UP, Pace, arrivals, run
+from rollcall.streaming.arrivals import CATCH_UP, Pace, arrivals, once_per_batch, run
 from rollcall.tables import CENSUS, PERSON_KEY, PERSONS, RAW_LINES, Table
 
 SURVEY_LOAD = "survey_load"
@@ -36,80 +36,81 @@ class IncrementalLoad:
     """
 
     def __init__(self, store: Store, delivery: Delivery, name: str):
-        self.store, self.delivery = store, delivery
+        self.store, self.delivery, self.name = store, delivery, name
         self.lines, self.waiting, self.quarantine = (f"{name}_{part}" for part in ("lines", "waiting", "quarantine"))
-        if not store.has(self.lines):
-            store.publish(
+
+    @staticmethod
+    def has_begun(store: Store, name: str) -> bool:
+        return store.has(f"{name}_lines") and bool(store.entry(f"{name}_lines").applied)
+
+    def run(self, pace: Pace) -> None:
+        """Take in the lines that arrive. A load that hasn't begun starts from empty tables."""
+        if not self.has_begun(self.store, self.name):
+            self.store.publish(
                 Entry(self.lines, RAW_LINES.schema),
                 Entry(self.waiting, validation.QUARANTINE_SCHEMA),
                 Entry(self.quarantine, validation.QUARANTINE_SCHEMA),
-                *map(self._fresh, delivery.tables),
+                *map(self._empty, self.delivery.tables),
             )
+        lines = data_lines(arrivals(self.store.spark, self.delivery.location, RAW_LINES, pace), self.delivery.files)
+        sink = once_per_batch(self.store, self.lines, self._stage_batch)
+        run(lines.writeStream.foreachBatch(sink), self.store, self.name, pace)
 
-    def _fresh(self, table: Table) -> Entry:
+    def _empty(self, table: Table) -> Entry:
+        """A table with room for line ids, and a note of the files that it is loaded from."""
         entry = replace(Entry.empty(table), schema=f"{table.schema}, line_id bigint")
         return entry.after(*(file.path for file in self.delivery.files_of(table)))
 
-    def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        """Load a batch of lines and publish all its effects at once. A replayed batch is skipped."""
+    def _stage_batch(self, batch: DataFrame) -> list[Entry]:
         store = self.store
-        if store.entry(self.lines).applied == [str(batch_id)]:
-            return
         arrived = store.stage(self.lines, batch)
-        all_lines = replace(store.extended(arrived), applied=[str(batch_id)])
+        all_lines = store.extended(arrived)
         undecided = union_all([store.scan(arrived), store.read(self.waiting).select(RAW_LINES.columns)])
-        checked, displaced = self._check(replace(self.delivery, lines=undecided))
-
-        # The text of a displaced row has to be looked up among the earlier batches.
-        refused = validation.quarantine(replace(self.delivery, lines=store.scan(all_lines) if displaced else undecided), checked.refused)
-        is_orphan = F.col("reason") == validation.ORPHAN
-        side_tables = {self.waiting: refused.where(is_orphan), self.quarantine: refused.where(~is_orphan)}
+        checked, losing_rows = self._check(replace(self.delivery, lines=undecided))
 
-        def stage(table: Table | str) -> Entry:
-            if table in side_tables:
-                return store.stage(table, side_tables[table])
-            if table in displaced:
-                return with_rows_replaced(store, store.entry(table), checked.refused.select("line_id"), checked.accepted_lines(table))
-            return store.extended(store.stage(table, checked.accepted_lines(table)))
+        def stage_table(table: Table) -> Entry:
+            accepted = checked.accepted_lines(table)
+            if table in losing_rows:
+                return with_rows_replaced(store, store.entry(table), checked.refused.select("line_id"), accepted)
+            return store.extended(store.stage(table, accepted))
 
-        staged = side_by_side(store.spark, stage, [*self.delivery.tables, *side_tables])
-        settled = [folder for folder in store.entry(self.quarantine).folders if folder not in store.entry(self.waiting).folders]
-        staged[self.quarantine] = staged[self.quarantine].holding(settled).plus(staged[self.quarantine]).plus(staged[self.waiting])
-        store.publish(all_lines, *staged.values())
+        # The text of a row that has lost its place has to be looked up among the earlier batches.
+        with_text = replace(self.delivery, lines=store.scan(all_lines)) if losing_rows else checked.delivery
+        refused = validation.quarantine(with_text, checked.refused)
+        is_orphan = F.col("reason") == validation.ORPHAN
+        tables, waiting, settled = together(
+            store.spark,
+            lambda: side_by_side(store.spark, stage_table, self.delivery.tables),
+            lambda: store.stage(self.waiting, refused.where(is_orphan)),
+            lambda: store.extended(store.stage(self.quarantine, refused.where(~is_orphan))),
+        )
+        quarantine = settled.without(store.entry(self.waiting).folders).plus(waiting)
+        return [all_lines, *tables.values(), waiting, quarantine]
 
     def _check(self, undecided: Delivery) -> tuple[CheckedDelivery, list[Table]]:
-        """Validate lines together with the loaded rows of their dwellings; also name the tables that lose rows."""
+        """Validate lines together with the loaded rows that they concern, and name the tables that lose rows."""
         conformed = conform_all(undecided)
-        loaded = {
-            table: self.store.read(table.name).select(*table.key, "line_id")
-            for table in conformed
-            if self.store.entry(table).folders
-        }
-        contenders = {
-            table: union_all([lines, validation.keys_near(loaded[table], table, conformed)]) if table in loaded else lines
-            for table, lines in conformed.items()
-        }
+        contenders, loaded = dict(conformed), {}
+        for table in conformed:
+            if self.store.entry(table).folders:
+                loaded[table] = self.store.read(table.name).select(*table.key, "line_id")
+                rivals = validation.rows_concerned(loaded[table], table, conformed)
+                contenders[table] = union_all([conformed[table], rivals])
         refused = materialize(validation.refused_lines(contenders), "refused")
-        displaced = [table for table, rows in loaded.items() if not rows.join(refused, "line_id", "left_semi").isEmpty()]
-        return CheckedDelivery(undecided, conformed, refused), displaced
-
-
-def _stream_load(store: Store, delivery: Delivery, name: str, pace: Pace) -> IncrementalLoad:
-    load = IncrementalLoad(store, delivery, name)
-    lines = data_lines(arrivals(store.spark, delivery.location, RAW_LINES, pace), delivery.files)
-    run(lines.writeStream.foreachBatch(load.take_in), store, name, pace)
-    return load
+        losing = [table for table, rows in loaded.items() if not rows.join(refused, "line_id", "left_semi").isEmpty()]
+        return CheckedDelivery(undecided, conformed, refused), losing
 
 
 def stream_load_survey(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Load dwellings, households and persons as their lines arrive, and return each line's outcome so far."""
     store = Store.at(spark, target)
-    load = _stream_load(store, read_landed(spark, str(inbox), PERSONS.lineage), SURVEY_LOAD, pace)
+    load = IncrementalLoad(store, read_landed(spark, str(inbox), PERSONS.lineage), SURVEY_LOAD)
+    load.run(pace)
     loaded = [
-        store.read(table.name).selectExpr("line_id", f"'{table.name}' AS table_name", *table.key, "'loaded' AS outcome")
+        store.read(table.name).withColumns({"table_name": F.lit(table.name), "outcome": F.lit("loaded")})
         for table in PERSONS.lineage
     ]
-    refused = store.read(load.quarantine).selectExpr("line_id", "table_name", "anio", "reason AS outcome")
+    refused = store.read(load.quarantine).withColumnRenamed("reason", "outcome")
     return union_all([*loaded, refused]).select("line_id", "table_name", *PERSON_KEY, "outcome")
 
 
@@ -118,11 +119,11 @@ def stream_load_census(
 ) -> DataFrame:
     """Load the census file piece by piece as it arrives, and return its rows with their lines.
 
-    Unless `census_file` names it, the first run takes the file that is the largest so far. Later
-    runs stay with the same file.
+    Give the file's path in the delivery as `census_file` if too little of it has come for it to be
+    the largest. Once the load has begun, it stays with the same file.
     """
     store = Store.at(spark, target)
-    if store.has(f"{CENSUS_LOAD}_lines"):
+    if IncrementalLoad.has_begun(store, CENSUS_LOAD):
         census_file = next(iter(store.entry(CENSUS).applied), census_file)
-    _stream_load(store, read_landed(spark, str(inbox), [CENSUS], census_path=census_file), CENSUS_LOAD, pace)
+    IncrementalLoad(store, read_landed(spark, str(inbox), [CENSUS], census_path=census_file), CENSUS_LOAD).run(pace)
     return store.read(CENSUS.name)

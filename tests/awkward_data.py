@@ -14,8 +14,38 @@ from rollcall import tables
 from rollcall.tables import Table
 from tests.support import write_tables
 
-LOCATIONS = ["01001", "1002", "02004", "9005", "150330001", "15002", "15002", "25006", "30001", "99001", "7", "", " 9005"]
-JUNK_NUMBERS = ["&", "2.5", "$300", '"1,250.50"', "inf", "-Infinity", "NaN", "1e400", "3e9", "1e1", "+7", "4.", ".5", "1d", "0x10"]
+LOCATIONS = [
+    "01001",
+    "1002",
+    "02004",
+    "9005",
+    "150330001",
+    "15002",
+    "15002",
+    "25006",
+    "30001",
+    "99001",
+    "7",
+    "",
+    " 9005",
+]
+JUNK_NUMBERS = [
+    "&",
+    "2.5",
+    "$300",
+    '"1,250.50"',
+    "inf",
+    "-Infinity",
+    "NaN",
+    "1e400",
+    "3e9",
+    "1e1",
+    "+7",
+    "4.",
+    ".5",
+    "1d",
+    "0x10",
+]
 MISSING = ["", " ", "NA", "nan", '""', '" "']
 
 
@@ -34,7 +64,9 @@ class _Maker:
 
     def person(self, key: dict, number: int) -> dict:
         parent = number <= 2
-        level, grade = self.random.choice([(2, 6), (3, 3), (3, 3), (4, 3), (4, 3), (4, 2), (7, 4), (7, 3), (9, None), (None, 3)])
+        level, grade = self.random.choice(
+            [(2, 6), (3, 3), (3, 3), (4, 3), (4, 3), (4, 2), (7, 4), (7, 3), (9, None), (None, 3)]
+        )
         row = key | {
             "numren": f"{number:02d}",
             "parentesco": self.pick(101, 101, 201) if parent else self.pick(301, 301, 301, 302, 304, 305),
@@ -69,16 +101,29 @@ class _Maker:
                 dwelling = {"folioviv": f"{number:010d}", "anio": anio}
                 unit = self.random.choice([0, self.random.randrange(150), self.random.randrange(150)])
                 design = {"upm": self.pick(f"{unit:03d}"), "est_dis": self.pick(*[str(unit % 12)] * 20, f"solo{unit}")}
-                place = {"ubica_geo": self.pick(*LOCATIONS), "entidad": self.pick("1", "09"), "tam_loc": self.pick("1", "4", "4.0")}
+                place = {
+                    "ubica_geo": self.pick(*LOCATIONS),
+                    "entidad": self.pick("1", "09"),
+                    "tam_loc": self.pick("1", "4", "4.0"),
+                }
                 add(tables.DWELLINGS, dwelling | design | place | {"factor": self.weight()})
                 for household in self.random.choice(["1", "1", "1", "12"]):
                     key = dwelling | {"foliohog": household}
                     size = crowd if number == numbers[0] else self.random.randrange(8)
-                    declared = {"tot_integ": self.pick(size, size, 0, 14), "est_socio": self.pick(1, 2), "educa_jefe": "03"}
+                    declared = {
+                        "tot_integ": self.pick(size, size, 0, 14),
+                        "est_socio": self.pick(1, 2),
+                        "educa_jefe": "03",
+                    }
                     add(tables.HOUSEHOLDS, key | declared | {"ing_cor": self.amount(), "factor": self.weight()})
                     for _ in range(size):
-                        item = self.pick("A001", "A001", "b002", "R008", "R010", "R011", "r008", "R008 ", " C003", "Ñ001", "", "7")
-                        add(tables.HOUSEHOLD_EXPENSES, key | {"clave": item, "gasto_tri": self.amount(), "gas_nm_tri": self.amount()})
+                        item = self.pick(
+                            "A001", "A001", "b002", "R008", "R010", "R011", "r008", "R008 ", " C003", "Ñ001", "", "7"
+                        )
+                        add(
+                            tables.HOUSEHOLD_EXPENSES,
+                            key | {"clave": item, "gasto_tri": self.amount(), "gas_nm_tri": self.amount()},
+                        )
                     for member in range(1, size + 1):
                         person = self.person(key, member)
                         add(tables.PERSONS, person)
@@ -87,7 +132,10 @@ class _Maker:
                             item = self.random.choice(["P001", "P001", "P022", "p001", "P001 "])
                             add(tables.INCOMES, owner | {"clave": item, "ing_tri": self.amount()})
                         if self.random.random() < 0.4:
-                            add(tables.PERSONAL_EXPENSES, owner | {"clave": self.pick("E001"), "gas_nm_tri": self.amount()})
+                            add(
+                                tables.PERSONAL_EXPENSES,
+                                owner | {"clave": self.pick("E001"), "gas_nm_tri": self.amount()},
+                            )
         return rows
 
     def census(self, numbers: range) -> list[dict]:
@@ -97,7 +145,9 @@ class _Maker:
                 "id_persona": f"{number:017d}",
                 "ent": self.pick(*["01", "02", "09", "15", "15", "25"] * 20, "1", " 9 ", "x", "123", "30"),
                 "edad": self.pick(*range(14, 27), 3, 30, 47, 65, 66, 999),
-                "ingtrmen": self.pick(0.0, 0.5, 1.0, 4000.0, 4000.0, 200000.0, 888887.0, 999999.0, self.amount(), self.amount()),
+                "ingtrmen": self.pick(
+                    0.0, 0.5, 1.0, 4000.0, 4000.0, 200000.0, 888887.0, 999999.0, self.amount(), self.amount()
+                ),
                 "factor": self.weight(),
                 "cobertura": self.pick(1, 1, 2, 2, 3),
                 "asisten": self.pick(1, 3, 3, 9),
@@ -129,8 +179,12 @@ class _Maker:
         lines = []
         for row in rows:
             for _ in range(self.random.choice([1] * 12 + [2, 3])):
-                cells = [self.random.choice(notes) if name == "notas" else self.cell(name, row.get(name)) for name in names]
-                lines.append(",".join(self.random.choice([cells] * 60 + [cells[:-2], [*cells, ""], [*cells, "x"], [""], ["  "]])))
+                cells = [
+                    self.random.choice(notes) if name == "notas" else self.cell(name, row.get(name)) for name in names
+                ]
+                lines.append(
+                    ",".join(self.random.choice([cells] * 60 + [cells[:-2], [*cells, ""], [*cells, "x"], [""], ["  "]]))
+                )
         self.random.shuffle(lines)
         return [self.random.choice(["", "\N{BYTE ORDER MARK}"]) + header, *lines, *lines[:1] * (len(lines) // 2)]
 
@@ -146,7 +200,9 @@ def delivery_files(seed: int = 2) -> dict[str, list[str]]:
         for anio in absent
     }
     files["gastospersona_2018.csv.tmp"] = files.pop("gastospersona_2018.csv")
-    files["censo_2020/datos [final]/Población {1}.CSV"] = maker.csv(tables.CENSUS, maker.census(range(2900, 3700)), ("sittra",))
+    files["censo_2020/datos [final]/Población {1}.CSV"] = maker.csv(
+        tables.CENSUS, maker.census(range(2900, 3700)), ("sittra",)
+    )
     files["censo_2020/avance.csv"] = maker.csv(tables.CENSUS, maker.census(range(30)))
     files["censo_2020/viejo.csv/notas.txt"] = ["notas", *["x" * 1000] * 200]
     files["censo_2020/campos.csv"] = ["campo,tipo"]
@@ -178,10 +234,14 @@ def write_csv_files(folder: Path, files: dict[str, list[str]]) -> str:
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     maker = _Maker(seed)
     supply = [
-        {"entidad": state, "anio": anio} | {name: maker.random.uniform(1, 9) for name in tables.SCHOOL_SUPPLY.columns[2:]}
+        {"entidad": state, "anio": anio}
+        | {name: maker.random.uniform(1, 9) for name in tables.SCHOOL_SUPPLY.columns[2:]}
         for state in ["01", "02", "09", "15", "15", "25", "30", None]
         for anio in tables.WAVES
     ]
     supply.append({"entidad": "09", "anio": 2018})
-    stored = maker.survey(range(1, 450), crowd=450) | {tables.CENSUS: maker.census(range(3000)), tables.SCHOOL_SUPPLY: supply}
+    stored = (
+        maker.survey(range(1, 450), crowd=450)
+        | {tables.CENSUS: maker.census(range(3000)), tables.SCHOOL_SUPPLY: supply}
+    )
     return write_tables(folder, stored | landed(delivery_files(seed + 1)))

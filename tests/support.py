@@ -90,7 +90,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         if got != wanted:
-            wrong = {name: (got[name], wanted[name]) for name in names if not _close(got[name], wanted[name], tolerance)}
+            wrong = {
+                name: (got[name], wanted[name]) for name in names if not _close(got[name], wanted[name], tolerance)
+            }
             assert not wrong, f"{wrong} in {got}"
 
 

@@ -36,7 +36,9 @@ def test_census_income_percentiles(spark, request, tables):
 
 
 def test_summary_of_many_distinct_values_is_small_and_accurate(spark):
-    rows = spark.range(60_000).selectExpr("1 AS state", "exp(8 * rand(1)) AS income", "pow(rand(2), 6) + 1e-6 AS weight")
+    rows = spark.range(60_000).selectExpr(
+        "1 AS state", "exp(8 * rand(1)) AS income", "pow(rand(2), 6) + 1e-6 AS weight"
+    )
     exact = rows.toPandas()
 
     summary = weighted_summary(rows, ["state"], "income", "weight", rank_error=0.01, shards=4)

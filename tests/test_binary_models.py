@@ -103,7 +103,9 @@ def test_unfitted_samples_keep_their_rows_with_nulls(people):
 
     assert inference.coefficient_table(design, estimates).select("coef", "p_value").collect() == [(None, None)] * 4
     assert inference.fit_statistics_table(design, estimates).select("n_rows", "mcfadden_r2").collect() == [(600, None)]
-    assert inference.wald_test_table(design, estimates, ["level"]).select("df", "wald_chi2").collect() == [(2, None), (3, None)]
+    assert inference.wald_test_table(
+        design, estimates, ["level"]
+    ).select("df", "wald_chi2").collect() == [(2, None), (3, None)]
     scored = scoring.with_probability(scoring.with_linear_index(design.rows, design.by, scoring.models_of(fits)))
     assert scored.select("probability").distinct().collect() == [(None,)]
 

@@ -40,10 +40,19 @@ def test_split_keeps_empty_trailing_cells_and_survives_long_or_broken_quotes(spa
     "read, cases",
     [
         (cells.as_text, {"0012": "0012", "": None, "NA": None, "nan": None, "NaN": "NaN", "&": "&", None: None}),
-        (cells.as_int, {"4": 4, "4.0": 4, "+4.": 4, "-007": -7, "1e2": 100, "150e-1": 15, ".0": 0, "2147483647": 2147483647}),
-        (cells.as_int, dict.fromkeys(["", "2.5", "2147483648", "1e400", "nan", "&", "4d", "0x4", "4 4", "\t4", "-", ".", None])),
+        (
+            cells.as_int,
+            {"4": 4, "4.0": 4, "+4.": 4, "-007": -7, "1e2": 100, "150e-1": 15, ".0": 0, "2147483647": 2147483647},
+        ),
+        (
+            cells.as_int,
+            dict.fromkeys(["", "2.5", "2147483648", "1e400", "nan", "&", "4d", "0x4", "4 4", "\t4", "-", ".", None]),
+        ),
         (cells.as_double, {"1250.50": 1250.5, ".5": 0.5, "-3E2": -300.0, "7": 7.0}),
-        (cells.as_double, dict.fromkeys(["", "1,250.50", "$300", "inf", "Infinity", "NaN", "1e400", "1f", "0x1p3", "e5", None])),
+        (
+            cells.as_double,
+            dict.fromkeys(["", "1,250.50", "$300", "inf", "Infinity", "NaN", "1e400", "1f", "0x1p3", "e5", None]),
+        ),
     ],
 )
 def test_typed_cells(spark, read, cases):

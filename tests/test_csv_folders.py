@@ -35,14 +35,22 @@ def test_a_stopped_load_changes_nothing_and_its_rerun_loads_everything_once(spar
     quarantine, files = store.read(loading.QUARANTINE), delivery_files()
     described = ["file_path", "table_name", "reason", "line_text"]
     assert_same_rows(quarantine.select(described), defined(awkward, "rejected_lines").select(described))
-    assert all(files[row.file_path][row.line_id % LINE_IDS_PER_FILE - 1] == row.line_text for row in quarantine.collect())
+    assert all(
+        files[row.file_path][row.line_id % LINE_IDS_PER_FILE - 1] == row.line_text for row in quarantine.collect()
+    )
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_line_numbers_are_true_across_splits_and_pieces(spark, configure, tmp_path, line_end):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
-    lines = ["" if number % 17 == 0 else f"{number},{'ñ' * (number % 23 if number != 50 else 900)}" for number in range(2, 402)]
-    pieces = {"viviendas_2018.csv": lines} | {f"viviendas_2024.csv/part-{i:05d}": lines[i : i + 150] for i in range(0, 400, 150)}
+    lines = [
+        "" if number % 17 == 0 else f"{number},{'ñ' * (number % 23 if number != 50 else 900)}"
+        for number in range(2, 402)
+    ]
+    pieces = (
+        {"viviendas_2018.csv": lines}
+        | {f"viviendas_2024.csv/part-{i:05d}": lines[i : i + 150] for i in range(0, 400, 150)}
+    )
     (tmp_path / "viviendas_2024.csv").mkdir()
     for path, own in pieces.items():
         (tmp_path / path).write_bytes(line_end.join(["folioviv,notas", *own]).encode())
@@ -54,7 +62,10 @@ def test_line_numbers_are_true_across_splits_and_pieces(spark, configure, tmp_pa
 
 
 def test_pieces_with_different_headers_are_refused(spark, tmp_path):
-    pieces = {"viviendas_2018.csv/part-0": ["folioviv,upm", "1,7"], "viviendas_2018.csv/part-1": ["upm,folioviv", "7,2"]}
+    pieces = {
+        "viviendas_2018.csv/part-0": ["folioviv,upm", "1,7"],
+        "viviendas_2018.csv/part-1": ["upm,folioviv", "7,2"],
+    }
 
     with pytest.raises(ValueError, match="viviendas_2018.csv"):
         read_folder(spark, write_csv_files(tmp_path, pieces), [tables.DWELLINGS])
@@ -73,7 +84,9 @@ def test_census_preview(spark, raw, awkward, caplog):
 
 
 def test_equally_large_census_files_go_by_path(spark, tmp_path):
-    files = {f"censo_2020/{name}": ["id_viv", "1"] for name in ("b.csv", "a/z.Csv", "c.csv")} | {"grande.csv": ["x" * 99]}
+    files = (
+        {f"censo_2020/{name}": ["id_viv", "1"] for name in ("b.csv", "a/z.Csv", "c.csv")} | {"grande.csv": ["x" * 99]}
+    )
 
     assert find_census_file(spark, write_csv_files(tmp_path, files)).path == "censo_2020/a/z.Csv"
 
@@ -99,4 +112,6 @@ def test_the_whole_study_runs_on_what_was_loaded(spark, raw, awkward, tmp_path):
     assert_same_rows(summary, defined(copy, "study_summary"))
     assert_same_rows(store.read(REPORT), defined(copy, "attendance_report"))
     assert store.read(models.MODEL_STATUS).count() == 4
-    assert sum(row.n_rows for row in store.read(models.FIT_STATISTICS).collect()) == defined(copy, "model_samples").num_rows
+    assert sum(
+        row.n_rows for row in store.read(models.FIT_STATISTICS).collect()
+    ) == defined(copy, "model_samples").num_rows

@@ -16,10 +16,16 @@ def test_earnings_regression_matches_a_fit_on_the_single_rows(spark, request, ta
     names = ["intercept", "coef_edad", "coef_edad2", "coef_prepa", "coef_lic", "r2"]
     expected = []
     for state, rows in earners.groupby("entidad"):
-        x = np.column_stack([np.ones(len(rows)), rows.edad, rows.edad**2, rows.upper_secondary, rows.nivacad >= 11]).astype(float)
+        x = np.column_stack(
+            [np.ones(len(rows)), rows.edad, rows.edad**2, rows.upper_secondary, rows.nivacad >= 11]
+        ).astype(float)
         y, w = np.log(rows.ingtrmen.to_numpy()), rows.factor.to_numpy()
         coef, _, rank, _ = np.linalg.lstsq(x * np.sqrt(w)[:, None], y * np.sqrt(w))
-        values = [*coef, 1 - w @ (y - x @ coef) ** 2 / (w @ (y - np.average(y, weights=w)) ** 2)] if rank == 5 else [None] * 6
+        values = (
+            [*coef, 1 - w @ (y - x @ coef) ** 2 / (w @ (y - np.average(y, weights=w)) ** 2)]
+            if rank == 5
+            else [None] * 6
+        )
         expected.append({"entidad": state, "n_rows": len(rows)} | dict(zip(names, values)))
 
     assert_same_rows(census_earnings_regression(spark, location), expected, 1e-8)
@@ -33,7 +39,9 @@ def test_degenerate_groups(spark):
     }
     rows = [(name, x, y, 1.5) for name, own in points.items() for x, y in own]
 
-    result = regress_by_group(spark.createDataFrame(rows, "name string, x int, y double, w double"), ["name"], "y", ["x"], "w")
+    result = regress_by_group(
+        spark.createDataFrame(rows, "name string, x int, y double, w double"), ["name"], "y", ["x"], "w"
+    )
 
     assert_same_rows(
         result,

@@ -66,9 +66,12 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate_and_grouped_again(s
     members = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id div 4) AS home", "md5(string(id)) AS name")
     homes = members.where("home % 5 != 1").groupBy("home").agg(F.count("*").alias("size"))
 
-    result = attach(members, homes, ["home"], how).groupBy("home").agg(F.max("name"))
+    def regrouped(joined: DataFrame) -> DataFrame:
+        return joined.groupBy("home").agg(*map(F.max, joined.columns))
 
-    assert sorted(result.collect()) == sorted(members.join(homes, "home", how).groupBy("home").agg(F.max("name")).collect())
+    result = regrouped(attach(members, homes, ["home"], how))
+
+    assert sorted(result.collect()) == sorted(regrouped(members.join(homes, "home", how)).collect())
     assert "skew=true" in plan_of(result)
 
 

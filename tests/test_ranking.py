@@ -36,7 +36,9 @@ def test_percentiles_interpolate_like_numpy(rows):
         F.array(*(ranking.interpolated_percentile("x", percent) for percent in percents))
     )
 
-    assert dict(result.collect()) == {name: pytest.approx(np.percentile(values, percents)) for name, values in VALUES.items()}
+    assert dict(result.collect()) == {
+        name: pytest.approx(np.percentile(values, percents)) for name, values in VALUES.items()
+    }
 
 
 def test_tiles_match_cutting_the_sorted_values(rows):
@@ -69,7 +71,9 @@ def test_weighted_median_and_gini_match_brute_force(rows):
 def test_text_is_numbered_by_code_point(spark):
     names = ["b", "B", "10", "9", "ñ", "", "a", "\U0001f600", "\uffee"]
 
-    numbered = ranking.number_rows(local_frame(spark, [(1, name) for name in names], "g int, name string"), ["g"], "name")
+    numbered = ranking.number_rows(
+        local_frame(spark, [(1, name) for name in names], "g int, name string"), ["g"], "name"
+    )
 
     assert sorted(numbered.select("position", "name", "group_size").collect()) == [
         (position, name, len(names)) for position, name in enumerate(sorted(names))

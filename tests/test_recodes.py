@@ -20,7 +20,13 @@ def check(spark, column, schema: str, cases: dict) -> None:
 def test_state_and_region_of_a_location(spark):
     state = geography.state_of_location(F.col("code"))
     check(spark, state, "code string", {"09002": "09", "1001": "01", "150330001": "15", None: None})
-    regions = {"09002": "Centro", "1001": "Centro-norte", "33001": "Desconocido", "2": "Desconocido", None: "Desconocido"}
+    regions = {
+        "09002": "Centro",
+        "1001": "Centro-norte",
+        "33001": "Desconocido",
+        "2": "Desconocido",
+        None: "Desconocido",
+    }
     check(spark, geography.region_of(state), "code string", regions)
 
 
@@ -40,7 +46,12 @@ def test_settlement(spark):
 def test_general_recodes(spark):
     code = F.col("code")
     check(spark, codes.top_code(code, 10), "code int", {10: 10, 11: 10, None: None})
-    check(spark, codes.label(code, person.ATTENDANCE_LABELS), "code int", {1: "Asiste", 2: "No asiste", 9: None, None: None})
+    check(
+        spark,
+        codes.label(code, person.ATTENDANCE_LABELS),
+        "code int",
+        {1: "Asiste", 2: "No asiste", 9: None, None: None},
+    )
     check(spark, codes.indicator(code == 1), "code int", {1: 1, 2: 0, None: 0})
 
 
@@ -51,9 +62,21 @@ def test_non_study_minutes_skip_other_activities_and_do_not_overflow(spark):
 
 def test_disability_is_read_by_the_waves_own_questions(spark):
     schema = ", ".join(["anio int", "disc1 int", *(f"{item} string" for item in DIFFICULTY_ITEMS)])
-    answers = {(2018, 7, None): 1, (2018, 8, "4"): 0, (2018, None, None): 0, (2024, 8, "3"): 1, (2024, 1, "2"): 0, (2020, 1, "4"): 0}
+    answers = {
+        (2018, 7, None): 1,
+        (2018, 8, "4"): 0,
+        (2018, None, None): 0,
+        (2024, 8, "3"): 1,
+        (2024, 1, "2"): 0,
+        (2020, 1, "4"): 0,
+    }
     unanswered = [None] * (len(DIFFICULTY_ITEMS) - 1)
-    check(spark, person.disability(), schema, {(anio, code, *unanswered, item): flag for (anio, code, item), flag in answers.items()})
+    check(
+        spark,
+        person.disability(),
+        schema,
+        {(anio, code, *unanswered, item): flag for (anio, code, item), flag in answers.items()},
+    )
 
 
 def test_schooling(spark):
@@ -66,7 +89,12 @@ def test_schooling(spark):
 def test_money(spark):
     prices = {(133.543876114864, 2024): 100, (50.0, 2018): 50, (50.0, 2022): 50, (None, 2024): None}
     check(spark, money.deflate(F.col("amount")), "amount double, anio int", prices)
-    check(spark, money.log_income(F.col("income")), "income double", {0.0: math.log(0.01), 0.99: 0, -0.01: None, -5.0: None})
+    check(
+        spark,
+        money.log_income(F.col("income")),
+        "income double",
+        {0.0: math.log(0.01), 0.99: 0, -0.01: None, -5.0: None},
+    )
 
 
 @pytest.mark.parametrize(
@@ -91,7 +119,9 @@ def test_normal_distribution_is_accurate_far_into_the_tails(spark):
 
     np.testing.assert_allclose(np.exp(distributions.log_normal_cdf_array(points)), exact, rtol=1e-12)
     np.testing.assert_allclose(evaluate(spark, in_spark, "x double", points.tolist()), exact, rtol=1e-12)
-    assert distributions.log_normal_cdf_array(np.array(-1e4)) == pytest.approx(-5e7 - math.log(1e4 * math.sqrt(2 * math.pi)))
+    assert distributions.log_normal_cdf_array(np.array(-1e4)) == pytest.approx(
+        -5e7 - math.log(1e4 * math.sqrt(2 * math.pi))
+    )
 
 
 @pytest.mark.parametrize("statistic, degrees", [(3.841459, 1), (5.991465, 2), (11.070498, 5), (32.670573, 21)])

@@ -41,7 +41,7 @@ def test_a_store_can_be_moved(spark, dwellings, tmp_path):
 def test_staged_rows_are_invisible_and_readers_keep_their_version(spark, dwellings, tmp_path):
     store = Store(spark, tmp_path)
     store.save({DWELLINGS: dwellings})
-    opened_earlier = store.read(DWELLINGS)
+    opened_earlier, earlier_folders = store.read(DWELLINGS), store.entry(DWELLINGS).folders
 
     staged = store.stage(DWELLINGS, dwellings.limit(1))
     assert Store(spark, tmp_path).read(DWELLINGS).count() == dwellings.count()
@@ -49,6 +49,7 @@ def test_staged_rows_are_invisible_and_readers_keep_their_version(spark, dwellin
     store.publish(staged)
     assert Store(spark, tmp_path).read(DWELLINGS).count() == 1
     assert opened_earlier.count() == dwellings.count()
+    assert store.unused_folders() == earlier_folders
 
 
 def test_a_second_writer_is_refused(spark, dwellings, tmp_path):

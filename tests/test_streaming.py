@@ -43,7 +43,9 @@ class Inbox:
             rows = pq.read_table(self.source / f"{table.name}.parquet")
             order = np.random.default_rng(0).permutation(rows.num_rows)
             for piece in pieces:
-                pq.write_table(rows.take(order[piece::PIECES]), self.folder / f"{table.name}.parquet" / f"{piece}.parquet")
+                pq.write_table(
+                    rows.take(order[piece::PIECES]), self.folder / f"{table.name}.parquet" / f"{piece}.parquet"
+                )
 
 
 def forget_last_commit(target: Path) -> None:
@@ -81,8 +83,12 @@ def test_a_load_that_stops_within_a_batch_resumes_to_the_same_tables(spark, awkw
     store = Store(spark, target)
     for table, definition in zip(tables.PERSONS.lineage, ["loaded_dwellings", "loaded_households", "loaded_persons"]):
         assert_same_rows(store.read(table), defined(awkward, definition))
-    refused = defined(awkward, "rejected_lines").to_pandas().query("table_name in ('viviendas', 'hogares', 'poblacion')")
-    assert_same_rows(store.read(f"{loading.SURVEY_LOAD}_quarantine").select(*refused.columns), refused.to_dict("records"))
+    refused = (
+        defined(awkward, "rejected_lines").to_pandas().query("table_name in ('viviendas', 'hogares', 'poblacion')")
+    )
+    assert_same_rows(
+        store.read(f"{loading.SURVEY_LOAD}_quarantine").select(*refused.columns), refused.to_dict("records")
+    )
 
 
 def test_money_totals_are_right_while_versions_are_being_compacted(spark, awkward, tmp_path, monkeypatch):

@@ -80,10 +80,14 @@ def test_income_per_member_leaves_out_what_the_young_earn(frame):
 
 def test_census_measures(frame):
     def measure(operator, names: tuple[str, ...], *people: tuple, **common):
-        return operator(frame(tables.CENSUS, residents(*(dict(zip(names, person)) | common for person in people)))).first()
+        return operator(
+            frame(tables.CENSUS, residents(*(dict(zip(names, person)) | common for person in people)))
+        ).first()
 
     earners = [(100.0, 1.0), (200.0, 3.0), (0.0, 5.0), (999999.0, 5.0)]
-    assert measure(census.income_indicators, ("ingtrmen", "factor"), *earners, edad=20, asisten=3).ingreso_juv_media == 175
+    assert measure(
+        census.income_indicators, ("ingtrmen", "factor"), *earners, edad=20, asisten=3
+    ).ingreso_juv_media == 175
     schooled = [(2, 6), (3, 2), (3, 3), (11, 4), (99, 1)]
     assert measure(census.education_shares, ("nivacad", "escolari"), *schooled)[1:] == (4, 0.5, 0.25, 0.25)
     assert measure(census.labor_rates, ("conact",), (10,), (11,), (30,), (50,)).tasa_desempleo_ent == 0.5
@@ -102,10 +106,16 @@ def test_trimming_drops_values_equal_to_a_bound(spark):
 
 def test_gini_of_equal_incomes_is_exactly_zero_and_of_none_is_null(spark, tmp_path):
     def homes(anio: int, income: float) -> list[dict]:
-        declared = [{"foliohog": str(size), "tot_integ": size, "ing_cor": income * size, "factor": size / 7} for size in (1, 3, 7)]
+        declared = [
+            {"foliohog": str(size), "tot_integ": size, "ing_cor": income * size, "factor": size / 7}
+            for size in (1, 3, 7)
+        ]
         return [DWELLING | {"anio": anio} | home for home in declared]
 
-    rows = {tables.DWELLINGS: [DWELLING, DWELLING | {"anio": 2024}], tables.HOUSEHOLDS: homes(2018, 0.0) + homes(2024, 1234.0)}
+    rows = {
+        tables.DWELLINGS: [DWELLING, DWELLING | {"anio": 2024}],
+        tables.HOUSEHOLDS: homes(2018, 0.0) + homes(2024, 1234.0),
+    }
 
     result = living_standards.income_inequality(spark, write_tables(tmp_path, rows))
 

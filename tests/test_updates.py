@@ -32,7 +32,13 @@ def raw(tmp_path) -> str:
     files = {
         "viviendas_2024.csv": ["folioviv,upm", "1,first", "1.0,last", "2,new"],
         "concentradohogar_2024.csv": ["folioviv,foliohog", "2,1", "3,1"],
-        "ingresos_2024.csv": ["folioviv,foliohog,numren,clave,ing_tri", "1,1,1,P001,100", "1,1,2,P040,7", "1,1,2,P040,7", "1,1,3,P001,9"],
+        "ingresos_2024.csv": [
+            "folioviv,foliohog,numren,clave,ing_tri",
+            "1,1,1,P001,100",
+            "1,1,2,P040,7",
+            "1,1,2,P040,7",
+            "1,1,3,P001,9",
+        ],
     }
     return write_csv_files(tmp_path / "raw", files)
 
@@ -78,7 +84,9 @@ def test_replacing_a_wave_twice_equals_once_and_spares_other_years(spark, locati
 def test_a_corrected_release_replaces_whole_rows_and_then_changes_nothing(spark, location, raw):
     def apply() -> list[tuple]:
         log = updates.upsert_corrected_release(spark, location, raw, location)
-        assert stored(spark, location, tables.DWELLINGS, "upm", "factor") == [("last", None), ("new", None), (None, None)]
+        assert stored(
+            spark, location, tables.DWELLINGS, "upm", "factor"
+        ) == [("last", None), ("new", None), (None, None)]
         assert stored(spark, location, tables.HOUSEHOLDS, "folioviv") == [("0000000001",), ("0000000002",)]
         return [(row.action, row.changed_columns) for row in log.orderBy("line_id").collect()]
 

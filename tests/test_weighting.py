@@ -16,7 +16,9 @@ UNIT = ["anio", "est_dis", "upm"]
 
 
 @pytest.mark.parametrize("tables", ["typical", "awkward"])
-def test_bootstrap_errors_follow_from_the_written_weights_and_agree_with_linearization(spark, request, tables, tmp_path):
+def test_bootstrap_errors_follow_from_the_written_weights_and_agree_with_linearization(
+    spark, request, tables, tmp_path
+):
     location = request.getfixturevalue(tables)
     result = weighting.bootstrap_attendance_errors(spark, location, tmp_path)
 
@@ -32,8 +34,12 @@ def test_bootstrap_errors_follow_from_the_written_weights_and_agree_with_lineari
         error = np.sqrt(np.mean((rows.attends.to_numpy() @ weights / weights.sum(axis=0) - rate) ** 2))
         expected.append({"anio": anio, "cohort": cohort, "persons": len(rows), "rate": rate, "std_err": error})
 
-        residuals = (rows.factor * (rows.attends - rate) / rows.factor.sum()).groupby([rows[name] for name in UNIT]).sum()
-        all_units = residuals.reindex(pd.MultiIndex.from_frame(written[UNIT]), fill_value=0).groupby(["anio", "est_dis"])
+        residuals = (
+            (rows.factor * (rows.attends - rate) / rows.factor.sum()).groupby([rows[name] for name in UNIT]).sum()
+        )
+        all_units = residuals.reindex(
+            pd.MultiIndex.from_frame(written[UNIT]), fill_value=0
+        ).groupby(["anio", "est_dis"])
         if len(residuals) >= 100:
             assert error == pytest.approx(np.sqrt((all_units.var() * all_units.size()).sum()), rel=0.25)
     assert_same_rows(result, expected)
@@ -47,7 +53,9 @@ def test_draws_are_multinomial_across_blocks_and_independent_of_partitioning(spa
     drawn = replicate_multipliers(units, replicates=2000, seed=5, block_size=8).toArrow()
 
     assert_same_rows(replicate_multipliers(units.repartition(3), replicates=2000, seed=5, block_size=8), drawn)
-    by_stratum = {name: np.stack(own.multipliers) for name, own in drawn.to_pandas().sort_values("upm").groupby("est_dis")}
+    by_stratum = {
+        name: np.stack(own.multipliers) for name, own in drawn.to_pandas().sort_values("upm").groupby("est_dis")
+    }
     assert (by_stratum["single"] == 1).all()
     assert set(by_stratum["pair"].ravel()) == {0, 2}
     draws = by_stratum["large"] * 74 / 75

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from rollcall.functions.money import gross_income, log_income
 from rollcall.operators import census, households, money
 from rollcall.operators.joins import attach, broadcast_if_small
 from rollcall.operators.persons import person_base
-from rollcall.session import side_by_side
+from rollcall.session import together
 from rollcall.sources.microdata import Microdata
 from rollcall.tables import HOUSEHOLD_KEY, PERSON_KEY, SCHOOL_SUPPLY
 
@@ -29,6 +31,7 @@ CENSUS_COLUMNS = {
 }
 
 STATE_YEAR = ["entidad", "anio"]
+CENSUS_COVARIATES = ["pct_prepa_o_mas", "pct_lic_o_mas"]
 SUPPLY_COVARIATES = [name for name in SCHOOL_SUPPLY.columns if name not in STATE_YEAR]
 
 
@@ -40,8 +43,11 @@ def analytic_table(data: Microdata) -> DataFrame:
     broadcast. The census has one year, so every wave gets the same values.
     """
     located = households.locate(data.households, data.dwellings)
-    lookups = [money.known_peer_wages(data.incomes, data.persons, located), census.state_indicators(data.census)]
-    wages, indicators = side_by_side(located.sparkSession, broadcast_if_small, lookups).values()
+    wages, indicators = together(
+        located.sparkSession,
+        lambda: broadcast_if_small(money.known_peer_wages(data.incomes, data.persons, located)),
+        lambda: broadcast_if_small(census.state_indicators(data.census)),
+    )
 
     geography = households.household_geography(data.households, data.dwellings, data.household_expenses)
     persons = person_base(data.persons).join(
@@ -96,6 +102,12 @@ def survey_variables(data: Microdata, persons: DataFrame) -> DataFrame:
     return member_variables(persons, homes)
 
 
+def census_covariates(data: Microdata, more_indicators: Sequence[str] = ()) -> DataFrame:
+    """The state indicators that the models use, computed now and ready to be joined."""
+    indicators = census.state_indicators(data.census)
+    return broadcast_if_small(indicators.select("entidad", *CENSUS_COVARIATES, *more_indicators))
+
+
 def with_state_context(rows: DataFrame, indicators: DataFrame, school_supply: DataFrame) -> DataFrame:
     """Add the state's census indicators and school supply. Repeated supply rows are averaged."""
     supply = school_supply.groupBy(STATE_YEAR).agg(*(F.avg(name).alias(name) for name in SUPPLY_COVARIATES))

@@ -12,18 +12,17 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
 
 from rollcall.functions.distributions import log_normal_cdf_array, log_normal_pdf_array
 from rollcall.operators.design import INTERCEPT, Design, Sample
-from rollcall.operators.vector_sums import sum_vectors
+from rollcall.operators.vector_sums import Kernel, sum_vectors
 
 log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 100
 
 # The fit has converged once a step would move the linear index by less than this, on average.
-STEP_TOLERANCE = 1e-9
+STEP_TOLERANCE = 1e-8
 
 # Relative eigenvalues below this count as zero.
 SINGULAR = 1e-11
@@ -116,9 +115,11 @@ def fit_models(design: Design, link: Link = probit) -> list[Fit]:
     searches = [_NewtonSearch(sample, link) for sample in design.samples]
     matrix = design.matrix().persist()
     try:
+        partitions = matrix.rdd.getNumPartitions()
         while trials := {number: search.trial for number, search in enumerate(searches) if not search.fit}:
-            for number, sums in _evaluate(matrix, design, trials, link).items():
-                searches[number].advance(sums)
+            totals = sum_vectors(matrix, _kernel(design, trials, link), partitions)
+            for number, coef in trials.items():
+                searches[number].advance(Sums.from_vector(totals.get(number), len(coef)))
     finally:
         matrix.unpersist()
     fits = [search.fit for search in searches]
@@ -140,8 +141,8 @@ def _unit_scale(matrix: np.ndarray) -> np.ndarray:
     return np.outer(root, root)
 
 
-def _evaluate(matrix: DataFrame, design: Design, trials: dict[int, np.ndarray], link: Link) -> dict[int, Sums]:
-    """One pass over the rows, for the trial coefficients of every model that is still being fitted."""
+def _kernel(design: Design, trials: dict[int, np.ndarray], link: Link) -> Kernel:
+    """What a pass computes from a block of one sample's rows, for each model that is still training on it."""
     numbers = {sample.labels: number for number, sample in enumerate(design.samples)}
     positions = design.term_positions()
     users: dict[int, list[int]] = {}
@@ -155,8 +156,7 @@ def _evaluate(matrix: DataFrame, design: Design, trials: dict[int, np.ndarray],
         for model in users.get(group, []):
             yield model, Sums.of_block(y, w, x[:, positions[model]], trials[model], link).to_vector()
 
-    totals = sum_vectors(matrix, kernel)
-    return {model: Sums.from_vector(totals.get(model), len(coef)) for model, coef in trials.items()}
+    return kernel
 
 
 class _NewtonSearch:
@@ -171,24 +171,27 @@ class _NewtonSearch:
         self._best, self._best_likelihood = self.trial, -np.inf
 
     def advance(self, sums: Sums) -> None:
+        """Take the sums at `trial`, and either finish or choose the next trial."""
         self._iterations += 1
-        if self._start is None:
-            self._start = sums
-            if problem := self._evident_problem(sums):
-                return self._finish(sums, problem)
-        if self._iterations >= MAX_ITERATIONS:
-            return self._finish(sums, f"no convergence in {MAX_ITERATIONS} iterations")
-        if not sums.log_likelihood >= self._best_likelihood * (1 + 1e-10):
+        self._start = self._start or sums
+        if sums is self._start and (problem := self._evident_problem(sums)):
+            self._finish(sums, problem)
+        elif self._iterations >= MAX_ITERATIONS:
+            self._finish(sums, f"no convergence in {MAX_ITERATIONS} iterations")
+        elif self._overshot(sums):
             self.trial = (self.trial + self._best) / 2
-            return None
-        if self._information_left(sums) < SINGULAR:
-            return self._finish(sums, "a combination of terms predicts some outcomes perfectly")
-        step = np.linalg.solve(sums.information, sums.score)
-        if step @ self._start.information @ step < STEP_TOLERANCE**2 * sums.weight:
-            return self._finish(sums, None)
-        self._best, self._best_likelihood = self.trial, sums.log_likelihood
-        self.trial = self.trial + step
-        return None
+        elif self._information_left(sums) < SINGULAR:
+            self._finish(sums, "a combination of terms predicts some outcomes perfectly")
+        else:
+            step = np.linalg.solve(sums.information, sums.score)
+            self._best, self._best_likelihood = self.trial, sums.log_likelihood
+            self.trial = self.trial + step
+            if step @ self._start.information @ step < STEP_TOLERANCE**2 * sums.weight:
+                self._finish(sums, None)
+
+    def _overshot(self, sums: Sums) -> bool:
+        """Whether the likelihood got worse by more than the noise of summing, or is no number at all."""
+        return not sums.log_likelihood >= self._best_likelihood * (1 + 1e-10)
 
     def _evident_problem(self, start: Sums) -> str | None:
         if start.weight <= 0:

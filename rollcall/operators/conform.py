@@ -45,7 +45,7 @@ def _with_cells(lines: DataFrame, files: Sequence[DeliveredFile]) -> DataFrame:
 def _typed_cells(files: Sequence[DeliveredFile], kind: str, columns: Sequence[str]) -> Column:
     """All of a row's columns of one type, as an array. A loop keeps the code small for wide tables."""
     positions = _by_file(files, lambda file: _positions(file, columns))
-    return F.transform(F.transform(positions, lambda position: F.trim(F.get("cells", position))), READERS[kind])
+    return F.transform(positions, lambda position: READERS[kind](F.get("cells", position)))
 
 
 def conform(delivery: Delivery, table: Table) -> DataFrame:
@@ -94,7 +94,7 @@ def count_cells(delivery: Delivery) -> DataFrame:
     if not delivery.files:
         schema = "file_id bigint, position int, cells bigint, filled bigint, usable bigint"
         return local_frame(delivery.lines.sparkSession, [], schema)
-    cell = F.trim("cell")
+    cell = F.col("cell")
     kind = F.get(_by_file(delivery.files, _cell_kinds), F.col("position"))
     readers = {**READERS, "identifier": lambda cell: mend_identifier(as_text(cell))}
     usable = F.coalesce(*(F.when(kind == name, read(cell).isNotNull()) for name, read in readers.items()))

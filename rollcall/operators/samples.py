@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +13,8 @@ from rollcall.frames import local_frame
 from rollcall.functions import person
 from rollcall.functions.money import comparable_income
 from rollcall.operators import analytic
-from rollcall.operators.census import state_indicators
 from rollcall.operators.design import Design, build_design
-from rollcall.operators.joins import attach, broadcast_if_small
+from rollcall.operators.joins import attach
 from rollcall.operators.persons import young_people
 from rollcall.operators.ranking import interpolated_percentile, ranked_counts
 from rollcall.session import together
@@ -108,8 +108,8 @@ def is_complete() -> Column:
     return (F.col("factor") >= 0) & known(("upm", *PERSONAL_TERMS, *FACTORS)) & reduce(operator.or_, own_terms)
 
 
-def sample_rows(data: Microdata) -> DataFrame:
-    """The trimmed, complete rows of all samples, with their state's indicators.
+def sample_rows(data: Microdata, more_indicators: Sequence[str] = ()) -> DataFrame:
+    """The trimmed, complete rows of all samples, with their terms and any `more_indicators` of their state.
 
     The joins run once; the percentiles and every later pass read the much smaller rows they leave.
     """
@@ -121,7 +121,7 @@ def sample_rows(data: Microdata) -> DataFrame:
         return with_bounds(members).where(survives_trimming()).select(kept)
 
     def census_side() -> DataFrame:
-        return broadcast_if_small(state_indicators(data.census))
+        return analytic.census_covariates(data, more_indicators)
 
     trimmed, indicators = together(data.persons.sparkSession, survey_side, census_side)
     return materialize(

@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+FEW_PARTITIONS = 64
+
 Kernel = Callable[[int, np.ndarray], Iterable[tuple[int, np.ndarray]]]
 
 
@@ -24,12 +26,13 @@ def group_masks(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(group), groups == group) for group in np.unique(groups))
 
 
-def sum_vectors(rows: DataFrame, kernel: Kernel) -> dict[int, np.ndarray]:
+def sum_vectors(rows: DataFrame, kernel: Kernel, partitions: int | None = None) -> dict[int, np.ndarray]:
     """Add up, by key, the vectors that `kernel` makes from blocks of rows.
 
     The first column of `rows` numbers its groups, and the rest are numeric. `kernel` gets a group's
     number and some of its rows, and yields (key, vector) pairs. Groups may span any number of tasks.
-    Only the totals are collected, so their size doesn't depend on the rows or on the tasks.
+    What is collected never depends on the number of rows. If these are known to have few
+    `partitions`, the tasks' sums are collected as they are, which saves a shuffle.
     """
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,5 +45,7 @@ def sum_vectors(rows: DataFrame, kernel: Kernel) -> dict[int, np.ndarray]:
             yield pa.record_batch({"key": np.full(total.size, key), "slot": np.arange(total.size), "value": total})
 
     partial = rows.mapInArrow(sum_task, "key long, slot long, value double")
-    summed = as_matrix(partial.groupBy("key", "slot").sum("value").toArrow().sort_by("slot"))
-    return {key: summed[mask, 2] for key, mask in group_masks(summed[:, 0])}
+    if partitions is None or partitions > FEW_PARTITIONS:
+        partial = partial.groupBy("key", "slot").sum("value")
+    keys, slots, values = (column.to_numpy() for column in partial.toArrow().columns)
+    return {key: np.bincount(slots[mask], values[mask]) for key, mask in group_masks(keys)}

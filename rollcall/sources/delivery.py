@@ -232,7 +232,7 @@ def _numbered_lines(spark: SparkSession, csvs: Mapping[int, CsvFile]) -> DataFra
     """
     if not csvs:
         return local_frame(spark, [], RAW_LINES.schema)
-    landed = materialize(union_all(_scan(spark, file_id, csv) for file_id, csv in csvs.items()), "landed")
+    landed = materialize(union_all(_scan(spark, file_id, csv) for file_id, csv in csvs.items()), "landed", ["file_id"])
     split = ["file_id", "piece", "split_start"]
     header_lines = "int(split_start = 0)"
     splits = landed.groupBy(split).agg(

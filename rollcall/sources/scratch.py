@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +37,7 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and read them back from Parquet.
 
     This cuts the lineage in a way that survives lost executors, lets each later pass read only its
@@ -44,5 +45,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     location = scratch_location(spark, purpose)
-    rows.write.parquet(location)
+    rows.write.partitionBy(*partition_by).parquet(location)
     return spark.read.schema(rows.schema).parquet(literal_path(location))

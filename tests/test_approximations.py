@@ -73,7 +73,9 @@ def test_cohort_bounds(spark, request, tables):
 @pytest.mark.parametrize("tables", ["typical", "awkward"])
 def test_households_per_item(spark, request, tables):
     location = request.getfixturevalue(tables)
-    counts = "SELECT anio, clave, count(*) AS n, count(DISTINCT (folioviv, foliohog)) AS exact FROM gastos_hogar GROUP BY ALL"
+    counts = """
+        SELECT anio, clave, count(*) AS n, count(DISTINCT (folioviv, foliohog)) AS exact FROM gastos_hogar GROUP BY ALL
+    """
     expected = {(row["anio"], row["clave"]): row for row in records(run_sql(location, counts))}
 
     result = living_standards.approx_households_per_item(spark, location).collect()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,3 +27,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping duplicates. A column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def stack_tables(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """`union_all`, with each frame's name in a first column `table_name`."""
+    return union_all(rows.select(F.lit(name).alias("table_name"), *rows.columns) for name, rows in frames.items())

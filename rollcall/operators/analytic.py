@@ -11,7 +11,7 @@ from rollcall.functions import person
 from rollcall.functions.codes import indicator, top_code
 from rollcall.functions.money import gross_income, log_income
 from rollcall.operators import census, households, money
-from rollcall.operators.joins import attach, broadcast_if_small
+from rollcall.operators.joins import attach, broadcast_if_small, pair_up
 from rollcall.operators.persons import person_base
 from rollcall.session import together
 from rollcall.sources.microdata import Microdata
@@ -50,10 +50,9 @@ def analytic_table(data: Microdata) -> DataFrame:
     )
 
     geography = households.household_geography(data.households, data.dwellings, data.household_expenses)
-    persons = person_base(data.persons).join(
-        money.person_money(data.incomes, data.personal_expenses), PERSON_KEY, "left"
-    )
-    rows = attach(persons, households.with_parents_schooling(geography, data.persons), HOUSEHOLD_KEY)
+    totals = money.person_money(data.incomes, data.personal_expenses)
+    persons = pair_up(person_base(data.persons), totals, PERSON_KEY, "left")
+    rows = _with_household(persons, households.with_parents_schooling(geography, data.persons))
     rows = attach(attach(rows, wages, STATE_YEAR, "left"), indicators, ["entidad"], "left")
     return rows.withColumn("ingreso_total_bruto", gross_income()).selectExpr(
         *PERSON_KEY,
@@ -67,6 +66,11 @@ def analytic_table(data: Microdata) -> DataFrame:
     )
 
 
+def _with_household(persons: DataFrame, homes: DataFrame) -> DataFrame:
+    """Both sides are shuffled even if one looks small, so that the wide rows are built and written in parallel."""
+    return attach(persons, homes.hint("merge"), HOUSEHOLD_KEY)
+
+
 def households_with_resources(data: Microdata) -> DataFrame:
     """Located households that have members, with their income per member and parents' schooling."""
     resources = households.household_resources(data.persons, money.person_money(data.incomes, data.personal_expenses))
@@ -79,7 +83,7 @@ def member_variables(persons: DataFrame, homes: DataFrame) -> DataFrame:
     `persons` may be any selection of people, since the household's figures are already complete.
     """
     minutes, thousands = person.weekly_minutes(), F.col("ingreso_pc_sin_jovenes") / 1000
-    return attach(persons, homes, HOUSEHOLD_KEY).withColumns(
+    return _with_household(persons, homes).withColumns(
         {
             "asis_esc_bin": indicator(person.attends_school()),
             "hombre": indicator(F.col("sexo") == person.MAN),

@@ -6,7 +6,7 @@ order stack into one table. Extra columns drop and absent ones are null.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from rollcall.frames import local_frame
 from rollcall.functions.cells import READERS, as_text, mend_identifier, split_cells
 from rollcall.functions.geography import LOCATION_WIDTH
+from rollcall.session import side_by_side
 from rollcall.sources.delivery import DeliveredFile, Delivery
+from rollcall.sources.scratch import materialize
 from rollcall.tables import DWELLINGS, IDENTIFIER_WIDTHS, Table
 
 SURPLUS_CELLS = "surplus_cells"
@@ -80,6 +82,16 @@ def conform(delivery: Delivery, table: Table) -> DataFrame:
     return rows.withColumns(mended).select(*table.columns, "line_id", fault.alias("fault"))
 
 
+def conform_all(delivery: Delivery, keys_only: Collection[Table] = ()) -> dict[Table, DataFrame]:
+    """Parse every line once, for all later steps. Of the `keys_only` tables, just what validation needs is kept."""
+
+    def parse(table: Table) -> DataFrame:
+        columns = table.required if table in keys_only else table.columns
+        return materialize(conform(delivery, table).select(*columns, "line_id", "fault"), table.name)
+
+    return side_by_side(delivery.lines.sparkSession, parse, delivery.tables)
+
+
 def _cell_kinds(file: DeliveredFile) -> str:
     identifiers = {*IDENTIFIER_WIDTHS, *(["ubica_geo"] if _derives_state(file) else [])}
     kinds = ("identifier" if name in identifiers else file.table.types.get(name, "string") for name in file.header)

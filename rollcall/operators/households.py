@@ -9,7 +9,7 @@ from rollcall.functions import geography, person
 from rollcall.functions.codes import top_code
 from rollcall.functions.money import INTERNET_ITEMS, gross_income
 from rollcall.functions.weighted import has_weight
-from rollcall.operators.joins import attach
+from rollcall.operators.joins import attach, pair_up
 from rollcall.tables import DWELLING_KEY, HOUSEHOLD_KEY, PERSON_KEY
 
 HOUSEHOLD_SIZE_CAP = 10
@@ -92,7 +92,7 @@ def household_resources(
     young, income = person.is_young(young_ages), gross_income()
     members = F.count("*")
     return (
-        persons.join(money, PERSON_KEY, "left")
+        pair_up(persons, money, PERSON_KEY, "left")
         .groupBy(HOUSEHOLD_KEY)
         .agg(
             members.alias("members"),

@@ -23,6 +23,14 @@ def attach(rows: DataFrame, parents: DataFrame, key: list[str], how: str = "inne
     return joined.drop("_key_hash")
 
 
+def pair_up(rows: DataFrame, others: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join two tables of similar size that each have one row per key.
+
+    Nothing can be skewed, and broadcasting one of them could only make a parallel join serial.
+    """
+    return rows.join(others.hint("merge"), key, how)
+
+
 def broadcast_if_small(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Compute a narrow lookup table now, and broadcast it if it has at most `row_limit` rows.
 

@@ -6,14 +6,18 @@ enough for the planner to broadcast, so the full rows and their text stay where
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.frames import union_all
+from rollcall.operators.conform import conform_all
 from rollcall.operators.joins import attach
 from rollcall.sources.delivery import Delivery
+from rollcall.sources.microdata import Microdata
+from rollcall.sources.scratch import materialize
 from rollcall.tables import Table
 
 REPEATED_KEY = "repeated_key"
@@ -26,6 +30,36 @@ QUARANTINE_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class CheckedDelivery:
+    """A delivery with its lines conformed to their tables, and the list of those that are refused."""
+
+    delivery: Delivery
+    conformed: dict[Table, DataFrame]
+    refused: DataFrame
+
+    def accepted_lines(self, table: Table) -> DataFrame:
+        """The rows to load, each with its `line_id`."""
+        return self.conformed[table].join(self.refused, "line_id", "left_anti").drop("fault")
+
+    def accepted(self, table: Table) -> DataFrame:
+        """The rows to load, with the table's declared columns."""
+        return self.accepted_lines(table).select(table.columns)
+
+    def quarantine(self) -> DataFrame:
+        return quarantine(self.delivery, self.refused)
+
+
+def check_delivery(
+    delivery: Delivery, against: Microdata | None = None, keys_only: Collection[Table] = ()
+) -> CheckedDelivery:
+    """Validate required values, keys and parents, within the delivery and `against` stored tables."""
+    conformed = conform_all(delivery, keys_only)
+    keyed = [table for table in delivery.tables if table.key]
+    stored = {table: rows_concerned(against.read(table), table, conformed) for table in keyed} if against else {}
+    return CheckedDelivery(delivery, conformed, materialize(refused_lines(conformed, stored), "refused"))
+
+
 def judge_keys(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
     """For each keyed table, one row per key that is stored or on a sound line. Tables come parents first.
 
@@ -86,10 +120,6 @@ def rows_concerned(stored: DataFrame, table: Table, conformed: Mapping[Table, Da
     return stored.join(mentioned.distinct(), table.key, "left_semi")
 
 
-def without_lines(rows: DataFrame, refused: DataFrame) -> DataFrame:
-    return rows.join(refused, "line_id", "left_anti")
-
-
 def quarantine(delivery: Delivery, refused: DataFrame) -> DataFrame:
     """The refused lines as they were delivered, with their file, table and reason."""
     return (

@@ -7,30 +7,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.frames import local_frame, union_all
+from rollcall.frames import local_frame, stack_tables
 from rollcall.functions.cells import header_names, split_cells
-from rollcall.operators import validation
-from rollcall.operators.conform import conform
-from rollcall.session import side_by_side, together
-from rollcall.sources.delivery import Delivery, find_census_file, first_lines, read_delivery
-from rollcall.sources.scratch import materialize
+from rollcall.operators.validation import CheckedDelivery, check_delivery
+from rollcall.plans.bookkeeping import QUARANTINE, logged_load, receipts, renewed_quarantine, stage_load_log
+from rollcall.session import together
+from rollcall.sources.delivery import find_census_file, first_lines, read_delivery
 from rollcall.sources.store import Entry, Store
 from rollcall.tables import (
     BASE_TABLES,
     CENSUS,
-    CENSUS_YEAR,
     DWELLINGS,
     HOUSEHOLDS,
-    INCOMES,
     MONEY_TABLES,
     PERSON_KEY,
-    PERSONAL_EXPENSES,
     PERSONS,
     SURVEY_TABLES,
     Table,
@@ -38,105 +33,6 @@ from rollcall.tables import (
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "quarantine"
-LOAD_LOG = "load_log"
-
-# The tables behind the per-person money totals.
-PERSON_MONEY_TABLES = (INCOMES, PERSONAL_EXPENSES)
-
-
-@dataclass(frozen=True)
-class CheckedDelivery:
-    """A delivery with its lines conformed to their tables, and the list of those that are refused."""
-
-    delivery: Delivery
-    conformed: dict[Table, DataFrame]
-    refused: DataFrame
-
-    def accepted_lines(self, table: Table) -> DataFrame:
-        return validation.without_lines(self.conformed[table], self.refused).drop("fault")
-
-    def accepted(self, table: Table) -> DataFrame:
-        return self.accepted_lines(table).select(table.columns)
-
-    def quarantine(self) -> DataFrame:
-        return validation.quarantine(self.delivery, self.refused)
-
-
-def conform_all(delivery: Delivery, keys_only: Collection[Table] = ()) -> dict[Table, DataFrame]:
-    """Parse every line once. Of the `keys_only` tables, just what validation needs is kept."""
-
-    def parse(table: Table) -> DataFrame:
-        rows = conform(delivery, table)
-        return materialize(rows.select(*table.required, "line_id", "fault") if table in keys_only else rows, table.name)
-
-    return side_by_side(delivery.lines.sparkSession, parse, delivery.tables)
-
-
-def check_delivery(
-    delivery: Delivery, against: Store | None = None, keys_only: Collection[Table] = ()
-) -> CheckedDelivery:
-    """Validate required values, keys and parents, within the delivery and `against` a store's rows."""
-    conformed = conform_all(delivery, keys_only)
-    stored = {
-        table: validation.rows_concerned(against.read(table), table, conformed)
-        for table in delivery.tables
-        if against and table.key
-    }
-    return CheckedDelivery(delivery, conformed, materialize(validation.refused_lines(conformed, stored), "refused"))
-
-
-def renewed_quarantine(store: Store, checked: CheckedDelivery) -> DataFrame:
-    """The quarantine after a reload: earlier lines stay only for tables and years that it leaves alone."""
-    if not store.has(QUARANTINE):
-        return checked.quarantine()
-    earlier = store.read(QUARANTINE).join(checked.delivery.manifest(), ["table_name", "anio"], "left_anti")
-    return union_all([checked.quarantine(), earlier])
-
-
-def receipts(delivery: Delivery) -> tuple[str, str]:
-    """What a table notes when it takes in a delivery: the whole of it, and its personal money records."""
-    return delivery.fingerprint(), delivery.fingerprint(PERSON_MONEY_TABLES)
-
-
-def stage_load_log(
-    store: Store, checked: CheckedDelivery, before: Mapping[Table, Entry], after: Mapping[Table, Entry], refused: Entry
-) -> Entry:
-    """Add to the store's log what became of each expected file, counting what was actually written."""
-
-    def tagged(measure: str, frames: Mapping[Table, DataFrame]) -> list[DataFrame]:
-        return [
-            rows.selectExpr(f"'{table.name}' AS table_name", _year_of(table), f"'{measure}' AS measure")
-            for table, rows in frames.items()
-        ]
-
-    measures = ["lines_read", "rows_before", "rows_after", "rows_rejected"]
-    rows = union_all(
-        [
-            *tagged("lines_read", checked.conformed),
-            *tagged("rows_before", {table: store.scan(entry) for table, entry in before.items()}),
-            *tagged("rows_after", {table: store.scan(entry) for table, entry in after.items()}),
-            store.scan(refused).selectExpr("table_name", "anio", "'rows_rejected' AS measure"),
-            checked.delivery.manifest().select("table_name", "anio"),
-        ]
-    )
-    counts = rows.groupBy("table_name", "anio").agg(
-        *(F.expr(f"count_if(measure = '{name}') AS {name}") for name in measures)
-    )
-    receipt = checked.delivery.fingerprint()
-    entries = counts.join(checked.delivery.manifest(), ["table_name", "anio"]).withColumn("delivery", F.lit(receipt))
-    if store.has(LOAD_LOG):
-        entries = entries.unionByName(store.read(LOAD_LOG).where(F.col("delivery") != receipt))
-    return store.stage(LOAD_LOG, entries)
-
-
-def logged_load(store: Store, delivery: Delivery) -> DataFrame:
-    return store.read(LOAD_LOG).where(F.col("delivery") == delivery.fingerprint())
-
-
-def _year_of(table: Table) -> str:
-    return f"{CENSUS_YEAR} AS anio" if table is CENSUS else "anio"
-
 
 def _stage_reload(store: Store, checked: CheckedDelivery) -> dict[Table | str, Entry]:
     tables = {table: checked.accepted(table) for table in checked.delivery.tables}
@@ -179,9 +75,7 @@ def load_census(spark: SparkSession, raw: str, target: str | None = None) -> Dat
 def load_money_records(spark: SparkSession, raw: str, target: str | None = None) -> DataFrame:
     """Load the six survey tables, and return each accepted income and expense with its line."""
     checked = load_tables(spark, raw, SURVEY_TABLES, Store.at(spark, target))
-    records = union_all(
-        checked.accepted_lines(table).withColumn("table_name", F.lit(table.name)) for table in MONEY_TABLES
-    )
+    records = stack_tables({table.name: checked.accepted_lines(table) for table in MONEY_TABLES})
     return records.select("line_id", "table_name", *PERSON_KEY, "clave", "ing_tri", "gasto_tri", "gas_nm_tri")
 
 
@@ -191,8 +85,9 @@ def load_all_files(spark: SparkSession, raw: str, target: str | None = None) ->
     delivery = read_delivery(spark, raw)
     checked, noted = together(spark, lambda: check_delivery(delivery), lambda: receipts(delivery))
     staged = _stage_reload(store, checked)
-    tables = {table: staged[table].after(*noted) for table in BASE_TABLES}
-    store.publish(*tables.values(), staged[QUARANTINE], stage_load_log(store, checked, {}, tables, staged[QUARANTINE]))
+    tables, quarantine = [staged[table].after(*noted) for table in BASE_TABLES], staged[QUARANTINE]
+    load_log = stage_load_log(store, delivery, before=[], after=tables, refused=quarantine)
+    store.publish(*tables, quarantine, load_log)
     return logged_load(store, delivery).selectExpr(
         "table_name",
         "anio",
@@ -218,11 +113,10 @@ def inspect_census_file(spark: SparkSession, raw: str, preview_rows: int = 5) ->
     rows = []
     if csv := find_census_file(spark, raw):
         header, lines = header_names(csv.header), first_lines(spark, csv, preview_rows)
+        positions = {name: header.index(name) for name in header}
+        rows = [(name, csv.path, csv.size, positions.get(name), lines) for name in CENSUS.columns]
         if absent := [name for name in CENSUS.columns if name not in header]:
             log.warning("%s lacks the columns %s", csv.path, ", ".join(absent))
-        rows = [
-            (name, csv.path, csv.size, None if name in absent else header.index(name), lines) for name in CENSUS.columns
-        ]
     else:
         log.warning("There is no CSV file under %s/%s", raw, CENSUS.name)
     present = F.isnotnull("position")
@@ -258,7 +152,5 @@ def describe_store(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _table_sizes(store: Store) -> DataFrame:
-    names = union_all(
-        store.scan(store.entry(table)).select(F.lit(table.name).alias("table_name")) for table in BASE_TABLES
-    )
-    return names.groupBy("table_name").agg(F.count("*").alias("row_count"))
+    rows = stack_tables({table.name: store.scan(store.entry(table)).select() for table in BASE_TABLES})
+    return rows.groupBy("table_name").agg(F.count("*").alias("row_count"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.frames import local_frame, union_all
+from rollcall.frames import local_frame, stack_tables, union_all
 from rollcall.functions.person import HEAD
 from rollcall.functions.weighted import has_weight
 from rollcall.operators import census, households, integrity, money
 from rollcall.operators.conform import conform, count_cells
-from rollcall.operators.joins import attach
+from rollcall.operators.joins import attach, pair_up
 from rollcall.sources.delivery import read_delivery
 from rollcall.sources.microdata import Microdata
 from rollcall.tables import BASE_TABLES, HOUSEHOLD_KEY, KEYED_TABLES, MONEY_TABLES, PERSON_KEY, PERSONS
@@ -52,28 +52,23 @@ def check_file_columns(spark: SparkSession, raw: str) -> DataFrame:
 def check_repeated_keys(spark: SparkSession, raw: str) -> DataFrame:
     """Find keys that a delivery holds more than once. One version means copies; more, a conflict."""
     delivery = read_delivery(spark, raw, KEYED_TABLES)
-    return union_all(
-        integrity.repeated_keys(conform(delivery, table).where("fault IS NULL"), table.key, table.columns).select(
-            F.lit(table.name).alias("table_name"),
-            F.concat_ws("|", *table.key).alias("key_text"),
-            *("line_count", "versions", "first_line_id"),
-        )
-        for table in KEYED_TABLES
-    )
+    repeats = {}
+    for table in KEYED_TABLES:
+        keys = integrity.repeated_keys(conform(delivery, table).where("fault IS NULL"), table.key, table.columns)
+        repeats[table.name] = keys.withColumn("key_text", F.concat_ws("|", *table.key))
+    return stack_tables(repeats).select("table_name", "key_text", "line_count", "versions", "first_line_id")
 
 
 def check_not_null(spark: SparkSession, location: str) -> DataFrame:
     """Count the nulls in every required column of the stored tables."""
     data = Microdata.at(spark, location)
-    return union_all(
-        _of_table(table.name, integrity.null_counts(data.read(table), table.required)) for table in BASE_TABLES
-    )
+    return stack_tables({table.name: integrity.null_counts(data.read(table), table.required) for table in BASE_TABLES})
 
 
 def check_unique_key(spark: SparkSession, location: str) -> DataFrame:
     """Count the keys of every keyed stored table, and those among them that repeat."""
     data = Microdata.at(spark, location)
-    return union_all(_of_table(table.name, integrity.key_counts(data.read(table), table.key)) for table in KEYED_TABLES)
+    return stack_tables({table.name: integrity.key_counts(data.read(table), table.key) for table in KEYED_TABLES})
 
 
 def check_orphans(spark: SparkSession, location: str) -> DataFrame:
@@ -90,11 +85,11 @@ def check_orphans(spark: SparkSession, location: str) -> DataFrame:
 def check_repeated_money_records(spark: SparkSession, location: str) -> DataFrame:
     """Measure exact repeats in the money tables, which have no key and can double unnoticed."""
     data = Microdata.at(spark, location)
-    reports = []
+    reports = {}
     for table in MONEY_TABLES:
         amount = sum(F.zeroifnull(name) for name, kind in table.types.items() if kind == "double")
-        reports.append(_of_table(table.name, integrity.repeated_records(data.read(table), amount)))
-    return union_all(reports)
+        reports[table.name] = integrity.repeated_records(data.read(table), amount)
+    return stack_tables(reports)
 
 
 def check_household_totals(spark: SparkSession, location: str) -> DataFrame:
@@ -133,7 +128,7 @@ def analytic_coverage_audit(spark: SparkSession, location: str) -> DataFrame:
     data = Microdata.at(spark, location)
     only_expenses = F.expr("expense_records > 0 AND income_records IS NULL")
     families = (
-        data.persons.join(money.ledger(data.incomes, data.personal_expenses), PERSON_KEY, "left")
+        pair_up(data.persons, money.ledger(data.incomes, data.personal_expenses), PERSON_KEY, "left")
         .groupBy(HOUSEHOLD_KEY)
         .agg(
             F.count("*").alias("persons"),
@@ -207,7 +202,3 @@ def weight_diagnostics(spark: SparkSession, location: str) -> DataFrame:
         *("households", "units", "strata", "single_unit_strata", "unusable_weights", "differing_weights"),
         *("weight_sum", "weight_max", "try_divide(weight_sum * weight_sum, square_sum) AS effective_size"),
     )
-
-
-def _of_table(name: str, report: DataFrame) -> DataFrame:
-    return report.select(F.lit(name).alias("table_name"), "*")

@@ -15,9 +15,14 @@ Result = TypeVar("Result")
 # Results never depend on these settings; they only affect speed and memory.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Hot keys in joins are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A table is written by wave without being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A job consists of many short plans, so building and compiling them has to be cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rollcall.frames import local_frame, union_all
 from rollcall.functions.cells import BYTE_ORDER_MARK, header_names, is_blank
 from rollcall.operators.joins import broadcast_if_small
-from rollcall.sources.files import Files, Listed, literal_path
+from rollcall.sources.files import Files, Listed, is_hidden, literal_path
 from rollcall.sources.scratch import materialize
 from rollcall.sources.store import Store
 from rollcall.tables import BASE_TABLES, CENSUS, CENSUS_YEAR, RAW_FILES, RAW_LINES, WAVES, Table
@@ -66,12 +66,17 @@ class Delivery:
         )
 
     def fingerprint(self, tables: Sequence[Table] = BASE_TABLES) -> str:
-        """A name for the content of these tables' files, the same wherever and whenever they are sent."""
+        """A name for the content of these tables' files, which stays the same when they are moved or copied."""
         content = [
             (file.path, file.header, self._digests.get(file.file_id)) for file in self.files if file.table in tables
         ]
         return hashlib.sha256(repr(sorted(content)).encode()).hexdigest()[:24]
 
+    def line_counts(self) -> DataFrame:
+        """How many lines were read from each file that has any."""
+        counts = [(file_id, count) for file_id, (count, _) in self._digests.items()]
+        return local_frame(self.lines.sparkSession, counts, "file_id bigint, lines_read bigint")
+
     @cached_property
     def _digests(self) -> dict[int, tuple[int, int]]:
         by_file = self.lines.groupBy("file_id").agg(F.count("*"), F.bit_xor(F.xxhash64("line_id", "line_text")))
@@ -255,7 +260,7 @@ def _numbered_lines(spark: SparkSession, csvs: Mapping[int, CsvFile]) -> DataFra
 
 
 def _scan(spark: SparkSession, file_id: int, csv: CsvFile) -> DataFrame:
-    if csv.pieces[0].rpartition("/")[2].startswith(("_", ".")):
+    if is_hidden(csv.pieces[0]):
         raise ValueError(f"Spark would skip {csv.path} as a hidden file; rename it")
     return spark.read.text([literal_path(piece) for piece in csv.pieces]).select(
         F.expr(f"{file_id}L AS file_id"),

@@ -48,7 +48,9 @@ class Files:
         return sorted(Listed(entry.getPath().getName(), entry.getLen(), entry.isDirectory()) for entry in found)
 
     def subfolders(self, folder: str) -> list[str]:
-        return [f"{folder}/{entry.name}" for entry in self.listing(folder) if entry.is_folder]
+        """The folders in a folder, without the hidden ones that Spark works in while it writes."""
+        names = [entry.name for entry in self.listing(folder) if entry.is_folder]
+        return [f"{folder}/{name}" for name in names if not is_hidden(name)]
 
     def lines(self, location: str) -> Iterator[str]:
         """A UTF-8 file's lines from the top, read only as far as they are consumed."""
@@ -80,6 +82,11 @@ class Files:
         return location
 
 
+def is_hidden(location: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return location.rpartition("/")[2].startswith(("_", "."))
+
+
 def literal_path(location: str) -> str:
     """Escape a path, which Spark's readers would otherwise take for a glob pattern."""
     return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in location)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rollcall.frames import union_all
 from rollcall.operators import validation
-from rollcall.plans.loading import CheckedDelivery, conform_all
+from rollcall.operators.conform import conform_all
+from rollcall.operators.validation import CheckedDelivery
 from rollcall.session import side_by_side, together
 from rollcall.sources.delivery import Delivery, data_lines, read_landed
 from rollcall.sources.rewrite import with_rows_replaced

@@ -150,7 +150,8 @@ SCHOOL_SUPPLY = Table(
 RAW_FILES = Table(name="raw_files", schema="file_id bigint, file_path string, header_text string")
 RAW_LINES = Table(name="raw_lines", schema="line_id bigint, file_id bigint, line_text string")
 
-MONEY_TABLES = (INCOMES, PERSONAL_EXPENSES, HOUSEHOLD_EXPENSES)
+PERSON_MONEY_TABLES = (INCOMES, PERSONAL_EXPENSES)
+MONEY_TABLES = (*PERSON_MONEY_TABLES, HOUSEHOLD_EXPENSES)
 SURVEY_TABLES = (DWELLINGS, HOUSEHOLDS, PERSONS, *MONEY_TABLES)
 BASE_TABLES = (*SURVEY_TABLES, CENSUS)
 KEYED_TABLES = tuple(table for table in BASE_TABLES if table.key)

@@ -6,6 +6,7 @@ order stack into one table. Extra columns drop and absent ones are null.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -50,36 +51,43 @@ def _typed_cells(files: Sequence[DeliveredFile], kind: str, columns: Sequence[st
     return F.transform(positions, lambda position: READERS[kind](F.get("cells", position)))
 
 
-def conform(delivery: Delivery, table: Table) -> DataFrame:
-    """One row per line of the table's files: its typed columns, `line_id`, and `fault`.
-
-    `fault` names what is wrong with the line on its own, and is null for a sound one. An unreadable
-    number is no fault; it becomes null.
-    """
-    files = delivery.files_of(table)
-    if not files:
-        return local_frame(delivery.lines.sparkSession, [], f"{table.schema}, line_id bigint, fault string")
-
-    by_type: dict[str, list[str]] = {}
+def _typed_columns(lines: DataFrame, files: Sequence[DeliveredFile], table: Table) -> DataFrame:
+    by_type = defaultdict(list)
     for name, kind in table.types.items():
         if name != "anio":
-            by_type.setdefault(kind, []).append(name)
+            by_type[kind].append(name)
     arrays = {f"{kind}s": _typed_cells(files, kind, names) for kind, names in by_type.items()}
     values = [f"{kind}s[{i}] AS {name}" for kind, names in by_type.items() for i, name in enumerate(names)]
-    rows = _with_cells(delivery.lines, files).withColumns(arrays).selectExpr("line_id", "file_id", "surplus", *values)
+    return lines.withColumns(arrays).selectExpr("line_id", "file_id", "surplus", *values)
+
 
-    mended = {
-        name: mend_identifier(F.col(name), IDENTIFIER_WIDTHS[name]) for name in table.types if name in IDENTIFIER_WIDTHS
-    }
+def _mended_columns(files: Sequence[DeliveredFile], table: Table) -> dict[str, Column]:
+    """Identifiers with their zeros back, the year of the file's name, and the state where a file lacks it."""
+    identifiers = [name for name in table.columns if name in IDENTIFIER_WIDTHS]
+    mended = {name: mend_identifier(F.col(name), IDENTIFIER_WIDTHS[name]) for name in identifiers}
     mended["anio"] = _by_file(files, lambda file: file.anio)
     if any(map(_derives_state, files)):
         derived, location = _by_file(files, _derives_state), mend_identifier(F.col("ubica_geo"), LOCATION_WIDTH)
         mended["ubica_geo"] = F.when(derived, location).otherwise(F.col("ubica_geo"))
         mended["entidad"] = F.when(derived, F.substring(location, 1, 2)).otherwise(F.col("entidad"))
+    return mended
+
+
+def conform(delivery: Delivery, table: Table) -> DataFrame:
+    """One row per line of the table's files: its typed columns, `line_id`, and `fault`.
+
+    `fault` names what is wrong with the line on its own, and is null for a sound one. An unreadable
+    number is no fault; it becomes null. Spark would repeat the parsing for every column that a
+    filter on these rows mentions, so filter those of `conform_all` instead.
+    """
+    files = delivery.files_of(table)
+    if not files:
+        return local_frame(delivery.lines.sparkSession, [], f"{table.schema}, line_id bigint, fault string")
 
+    rows = _typed_columns(_with_cells(delivery.lines, files), files, table).withColumns(_mended_columns(files, table))
     incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in table.required))
     fault = F.when(F.col("surplus"), SURPLUS_CELLS).when(incomplete, NULL_REQUIRED)
-    return rows.withColumns(mended).select(*table.columns, "line_id", fault.alias("fault"))
+    return rows.select(*table.columns, "line_id", fault.alias("fault"))
 
 
 def conform_all(delivery: Delivery, keys_only: Collection[Table] = ()) -> dict[Table, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.frames import union_all
+from rollcall.operators.joins import attach
 
 
 def null_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -30,13 +31,18 @@ def key_counts(rows: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def repeated_keys(lines: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
-    """The keys that several lines hold, and in how many `versions` over `columns`."""
+def lines_sharing_a_key(lines: DataFrame, key: list[str]) -> DataFrame:
+    """The `line_id` of every line whose key is on another line too."""
+    repeated = lines.groupBy(key).count().where("count > 1")
+    return attach(lines, repeated, key, "left_semi").select("line_id")
+
+
+def key_versions(lines: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """How many lines hold each key, and in how many `versions` over `columns`."""
     versions = lines.groupBy(columns).agg(F.count("*").alias("copies"), F.min("line_id").alias("line_id"))
-    keys = versions.groupBy(key).agg(
+    return versions.groupBy(key).agg(
         F.sum("copies").alias("line_count"), F.count("*").alias("versions"), F.min("line_id").alias("first_line_id")
     )
-    return keys.where("line_count > 1")
 
 
 def missing_parents(parents: DataFrame, children: Mapping[str, DataFrame], key: list[str]) -> DataFrame:

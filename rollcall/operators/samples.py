@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,7 @@ FACTORS = ("escolaridad_padres", "region")
 
 def all_samples(spark: SparkSession) -> DataFrame:
     """Every wave and cohort, for reports that list a sample even when it is empty."""
-    return local_frame(
-        spark, [(wave, cohort) for wave in WAVES for cohort in person.COHORTS], "anio int, cohort string"
-    )
+    return local_frame(spark, product(WAVES, person.COHORTS), "anio int, cohort string")
 
 
 def cohort_members(data: Microdata) -> DataFrame:
@@ -92,10 +91,8 @@ def with_bounds(members: DataFrame) -> DataFrame:
 def survives_trimming() -> Column:
     """The head's children who lie strictly within all bounds. A value equal to a bound drops."""
     low, high = TRIM_PERCENTS
-    return (
-        person.is_child_of_head()
-        & F.expr(" AND ".join(f"{name}_p{low} < {name} AND {name} < {name}_p{high}" for name in TRIMMED))
-    )
+    within = " AND ".join(f"{name}_p{low} < {name} AND {name} < {name}_p{high}" for name in TRIMMED)
+    return person.is_child_of_head() & F.expr(within)
 
 
 def is_complete() -> Column:
@@ -124,9 +121,8 @@ def sample_rows(data: Microdata, more_indicators: Sequence[str] = ()) -> DataFra
         return analytic.census_covariates(data, more_indicators)
 
     trimmed, indicators = together(data.persons.sparkSession, survey_side, census_side)
-    return materialize(
-        analytic.with_state_context(trimmed, indicators, data.school_supply).where(is_complete()), "samples"
-    )
+    complete = analytic.with_state_context(trimmed, indicators, data.school_supply).where(is_complete())
+    return materialize(complete, "samples")
 
 
 def attendance_design(data: Microdata) -> Design:

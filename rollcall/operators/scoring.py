@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -21,12 +20,11 @@ Models = Mapping[tuple, Mapping[str, float | None]]
 
 
 def models_of(fits: Sequence[Fit]) -> Models:
-    return {
-        fit.sample.labels: {
-            term: None if math.isnan(coef) else coef for term, coef in zip(fit.sample.terms, fit.coef.tolist())
-        }
-        for fit in fits
-    }
+    models = {}
+    for fit in fits:
+        terms = fit.sample.terms
+        models[fit.sample.labels] = dict.fromkeys(terms) if fit.problem else dict(zip(terms, fit.coef.tolist()))
+    return models
 
 
 def models_to_table(design: Design, models: Models) -> DataFrame:
@@ -72,15 +70,10 @@ def split_into_folds(design: Design, cluster: str, folds: int) -> Design:
     key = [*design.by, cluster]
     clusters = number_rows(design.rows.select(key).distinct(), design.by, cluster)
     rows = attach(design.rows, clusters.selectExpr(*key, f"int(position % {folds}) AS fold"), key)
-    samples = [
-        Sample(
-            (*sample.labels, fold),
-            sample.terms,
-            tuple((*sample.labels, other) for other in range(folds) if other != fold),
-        )
-        for sample in design.samples
-        for fold in range(folds)
-    ]
+    samples = []
+    for sample in design.samples:
+        parts = [(*sample.labels, fold) for fold in range(folds)]
+        samples += [Sample(part, sample.terms, tuple(other for other in parts if other != part)) for part in parts]
     return replace(design, rows=materialize(rows, "folds"), by=[*design.by, "fold"], samples=samples)
 
 

@@ -43,20 +43,14 @@ def linearized_rates(totals: DataFrame, domain: list[str]) -> DataFrame:
     """
     pairs = [("y", "y"), ("y", "w"), ("w", "w")]
     sums = [F.sum(name).alias(name) for name in ("persons", "y", "w")]
-    strata = totals.groupBy(*STRATUM, *domain).agg(*sums, *(F.expr(f"sum({a} * {b}) AS {a}{b}") for a, b in pairs))
-    spreads = [
-        F.expr(f"zeroifnull(sum(try_divide(units * {a}{b} - {a} * {b}, units - 1))) AS {a}{b}") for a, b in pairs
-    ]
+    products = [F.expr(f"sum({a} * {b}) AS {a}{b}") for a, b in pairs]
+    covariances = [F.expr(f"sum(try_divide(units * {a}{b} - {a} * {b}, units - 1)) AS {a}{b}") for a, b in pairs]
+    strata = totals.groupBy(*STRATUM, *domain).agg(*sums, *products)
     return (
         attach(strata, stratum_sizes(totals), STRATUM)
         .groupBy("anio", *domain)
-        .agg(*sums, *spreads)
+        .agg(*sums, *covariances)
         .withColumn("rate", F.expr("y / w"))
-        .selectExpr(
-            "anio",
-            *domain,
-            "persons",
-            "rate",
-            "greatest(yy - 2 * rate * yw + rate * rate * ww, 0) / (w * w) AS variance",
-        )
+        .withColumn("variance", F.expr("greatest(yy - 2 * rate * yw + rate * rate * ww, 0) / (w * w)"))
+        .select("anio", *domain, "persons", "rate", "variance")
     )

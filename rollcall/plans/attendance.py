@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +37,9 @@ def write_attendance_report(analytic_table: DataFrame, store: Store, year: int)
     """Publish a year's report from the analytic table, with the two series for its charts."""
     report = store.stage(REPORT, _breakdowns(analytic_table.where(F.col("anio") == year)))
     rates = store.scan(report).coalesce(1)
-    by_age = rates.where("breakdown = 'edad'").selectExpr("int(category) AS edad", "tasa_asistencia", "tasa_sin_nulos")
-    by_region = rates.where("breakdown = 'region'").selectExpr(
-        "region_rank", "category AS region", "tasa_asistencia", "tasa_sin_nulos"
-    )
+    values = ["tasa_asistencia", "tasa_sin_nulos"]
+    by_age = rates.where("breakdown = 'edad'").selectExpr("int(category) AS edad", *values)
+    by_region = rates.where("breakdown = 'region'").selectExpr("region_rank", "category AS region", *values)
     series = store.stage_all({AGE_SERIES: by_age.orderBy("edad"), REGION_SERIES: by_region.orderBy("region_rank")})
     store.publish(report, *series.values())
     return store.read(REPORT)
@@ -153,13 +154,13 @@ def attendance_cube(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("anio", "cohort", *dimensions, person.attends_school().alias("attends"))
         .agg(*head_count())
     )
-    for name in dimensions:
-        cells = cells.withColumn(name, F.explode(F.array(name, F.lit("Total"))))
-    return cells.groupBy("anio", "cohort", *dimensions).agg(
+    subsets = (subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size))
+    cube = cells.groupingSets([["anio", "cohort", *subset] for subset in subsets], "anio", "cohort", *dimensions).agg(
         F.sum("persons").alias("persons"),
         F.sum("population").alias("population"),
         weighted_share(F.col("attends"), weight="population").alias("rate"),
     )
+    return cube.fillna("Total", subset=list(dimensions))
 
 
 def attendance_by_income_decile(spark: SparkSession, location: str) -> DataFrame:
@@ -169,36 +170,29 @@ def attendance_by_income_decile(spark: SparkSession, location: str) -> DataFrame
     an income that a great many households share, such as zero.
     """
     data = Microdata.at(spark, location)
-    cohorts = list(enumerate(person.COHORTS))
-    youth = young_people(data.persons).groupBy(HOUSEHOLD_KEY).agg(
-        *(F.count_if(F.col("cohort") == cohort).alias(f"young{i}") for i, cohort in cohorts),
-        *(
-            F.count_if((F.col("cohort") == cohort) & person.attends_school()).alias(f"students{i}")
-            for i, cohort in cohorts
-        ),
-    )
-    totals = [
-        "sum(young{i}) AS persons{i}",
-        "sum(young{i} * factor) AS population{i}",
-        "sum(students{i} * factor) AS attending{i}",
-    ]
+    counts, totals = [], []
+    for cohort, ages in person.COHORTS.items():
+        persons, students = f"persons {cohort}", f"students {cohort}"
+        counts.append(F.count_if(person.is_young(ages)).alias(persons))
+        counts.append(F.count_if(person.is_young(ages) & person.attends_school()).alias(students))
+        totals.append(
+            F.struct(
+                F.lit(cohort).alias("cohort"),
+                F.sum(persons).alias("persons"),
+                F.sum(F.col(persons) * F.col("factor")).alias("population"),
+                F.sum(F.col(students) * F.col("factor")).alias("attending"),
+            )
+        )
     histogram = (
         analytic.households_with_resources(data)
         .where(has_weight())
-        .join(youth, HOUSEHOLD_KEY, "left")
+        .join(young_people(data.persons).groupBy(HOUSEHOLD_KEY).agg(*counts), HOUSEHOLD_KEY, "left")
         .groupBy("anio", comparable_income().alias("income"))
-        .agg(F.sum("factor").alias("weight"), *(F.expr(total.format(i=i)) for i, _ in cohorts for total in totals))
+        .agg(F.sum("factor").alias("weight"), F.array(*totals).alias("cohorts"))
     )
-    per_cohort = ", ".join(f"'{cohort}', persons{i}, population{i}, attending{i}" for i, cohort in cohorts)
     return (
         running_totals(histogram, ["anio"], "income", ["weight"])
-        .withColumn("decile", weighted_tile("weight", 10))
-        .selectExpr(
-            "anio",
-            "decile",
-            "income",
-            f"stack({len(cohorts)}, {per_cohort}) AS (cohort, persons, population, attending)",
-        )
+        .select("anio", "income", weighted_tile("weight", 10).alias("decile"), F.inline("cohorts"))
         .where("persons > 0")
         .groupBy("anio", "cohort", "decile")
         .agg(

@@ -75,24 +75,21 @@ def approx_census_income_percentiles(spark: SparkSession, location: str) -> Data
     """Approximate weighted percentiles of labor income per state and school level, to half a percent of rank."""
     group = ["entidad", "nivacad"]
     earners = _covered(spark, location).where(who.has_income() & has_weight())
-    return weighted_summary(earners, group, "ingtrmen", "factor").groupBy(group).agg(
-        F.sum("n").alias("persons"),
-        F.sum("factor").alias("population"),
-        *(
-            ranking.weighted_quantile("ingtrmen", "factor", percent / 100).alias(f"p{percent}")
-            for percent in INCOME_PERCENTS
-        ),
+    percentiles = [ranking.weighted_quantile("ingtrmen", "factor", n / 100).alias(f"p{n}") for n in INCOME_PERCENTS]
+    return (
+        weighted_summary(earners, group, "ingtrmen", "factor")
+        .groupBy(group)
+        .agg(F.sum("n").alias("persons"), F.sum("factor").alias("population"), *percentiles)
     )
 
 
 def census_attendance_by_dwelling_schooling(spark: SparkSession, location: str) -> DataFrame:
     """Relate youth attendance in each state to the highest schooling of the adults in the same dwelling."""
     residents = _covered(spark, location)
-    adults = (
-        residents.where(who.is_adult_with_known_level()).groupBy("id_viv").agg(F.max("nivacad").alias("adult_nivacad"))
-    )
+    adults = residents.where(who.is_adult_with_known_level())
+    dwellings = adults.groupBy("id_viv").agg(F.max("nivacad").alias("adult_nivacad"))
     return (
-        attach(young_people(residents).where(has_weight()), adults, ["id_viv"], "left")
+        attach(young_people(residents).where(has_weight()), dwellings, ["id_viv"], "left")
         .groupBy("entidad", "cohort", "adult_nivacad")
         .agg(*head_count(), weighted_share(who.attends_school()).alias("rate"))
     )
@@ -100,15 +97,12 @@ def census_attendance_by_dwelling_schooling(spark: SparkSession, location: str)
 
 def census_earnings_regression(spark: SparkSession, location: str) -> DataFrame:
     """Estimate each state's earnings premium for upper-secondary school and for a degree, given age."""
-    earners = _covered(spark, location).where(
-        who.is_working_age() & who.has_income() & who.has_known_schooling() & has_weight()
-    )
+    usable = who.is_working_age() & who.has_income() & who.has_known_schooling() & has_weight()
     terms = {
         "log_income": F.log("ingtrmen"),
         "edad2": F.col("edad") * F.col("edad"),
         "prepa": indicator(who.has_upper_secondary()),
         "lic": indicator(who.has_degree()),
     }
-    return regress_by_group(
-        earners.withColumns(terms), ["entidad"], "log_income", ["edad", "edad2", "prepa", "lic"], "factor"
-    )
+    earners = _covered(spark, location).where(usable).withColumns(terms)
+    return regress_by_group(earners, ["entidad"], "log_income", ["edad", "edad2", "prepa", "lic"], "factor")

@@ -66,9 +66,8 @@ def spending_shares(spark: SparkSession, location: str) -> DataFrame:
     stratum = ["anio", "est_socio"]
     weighted = data.households.where(has_weight())
     initial = F.substring(F.trim("clave"), 1, 1)
-    category = (
-        F.when(initial.between("A", "Z"), initial).when(initial.between("a", "z"), F.upper(initial)).otherwise("?")
-    )
+    is_letter = initial.between("A", "Z") | initial.between("a", "z")
+    category = F.when(is_letter, F.upper(initial)).otherwise("?")
     per_household = data.household_expenses.groupBy(*HOUSEHOLD_KEY, category.alias("category")).agg(
         F.zeroifnull(F.sum("gasto_tri")).alias("paid"), F.zeroifnull(F.sum("gas_nm_tri")).alias("in_kind")
     )

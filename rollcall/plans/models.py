@@ -16,6 +16,7 @@ from rollcall.operators import analytic, households, inference, samples
 from rollcall.operators.binary_models import fit_models, logit
 from rollcall.operators.covariance import Estimate, cluster_robust, design_based
 from rollcall.operators.design import Design, build_design
+from rollcall.operators.joins import attach
 from rollcall.operators.persons import young_people
 from rollcall.operators.samples import SAMPLE
 from rollcall.operators.survey_design import stratum_sizes
@@ -34,16 +35,8 @@ MODEL_STATUS = "probit_status"
 
 CLUSTER = ["upm"]
 
-LOGIT_TERMS = (
-    "ln_sacrificio",
-    "tasa_desempleo_ent",
-    "tasa_cuenta_propia_ent",
-    "ln_ingreso",
-    "edad",
-    "hombre",
-    "urbano",
-    "anio_2024",
-)
+LABOR_MARKET_TERMS = ("tasa_desempleo_ent", "tasa_cuenta_propia_ent")
+LOGIT_TERMS = ("ln_sacrificio", *LABOR_MARKET_TERMS, "ln_ingreso", "edad", "hombre", "urbano", "anio_2024")
 
 # A state gets a model of its own with at least this many attenders, and as many non-attenders.
 STATE_MODEL_TERMS = ("edad", "hombre", "ln_ingreso")
@@ -120,7 +113,7 @@ def probit_design_errors(spark: SparkSession, location: str) -> DataFrame:
 def opportunity_cost_logit(spark: SparkSession, location: str) -> DataFrame:
     """Fit a logit per cohort over both waves, to see if a state's wage sacrifice explains attendance."""
     pooled = (
-        samples.sample_rows(Microdata.at(spark, location))
+        samples.sample_rows(Microdata.at(spark, location), ["ratio_sacrificio_crudo", *LABOR_MARKET_TERMS])
         .selectExpr("*", "ln(ratio_sacrificio_crudo) AS ln_sacrificio", "int(anio = 2024) AS anio_2024")
         .dropna(subset=LOGIT_TERMS)
     )
@@ -143,9 +136,8 @@ def state_attendance_probits(spark: SparkSession, location: str) -> DataFrame:
     states = states.withColumn("eligible", F.expr(f"least(attenders, n_rows - attenders) >= {STATE_MODEL_MINIMUM}"))
     states = materialize(states, "states")
 
-    design = build_design(
-        usable.join(states.where("eligible"), "entidad", "left_semi"), ["entidad"], lambda _: STATE_MODEL_TERMS
-    )
+    eligible = attach(usable, states.where("eligible"), ["entidad"], "left_semi")
+    design = build_design(eligible, ["entidad"], lambda _: STATE_MODEL_TERMS)
     rows = [
         (*fit.sample.labels, *fit.coef, inference.average_effects(fit)[fit.sample.terms.index("ln_ingreso")])
         for fit in fit_models(design)

@@ -24,10 +24,9 @@ def attendance_risk_scores(spark: SparkSession, location: str, target: str | Non
     """Save the models, and write each sampled person's risk of being out of school as they predict it."""
     store = Store.at(spark, target)
     design = samples.attendance_design(Microdata.at(spark, location))
-    models = store.stage(
-        SAVED_MODELS, scoring.models_to_table(design, scoring.models_of(fit_models(design))).coalesce(1)
-    )
-    store.publish(models, store.stage(RISK_SCORES, risk_scores(design.rows, store.scan(models))))
+    models = scoring.models_to_table(design, scoring.models_of(fit_models(design)))
+    saved = store.stage(SAVED_MODELS, models.coalesce(1))
+    store.publish(saved, store.stage(RISK_SCORES, risk_scores(design.rows, store.scan(saved))))
     return store.read(RISK_SCORES)
 
 
@@ -47,7 +46,8 @@ def probit_discrete_effects(spark: SparkSession, location: str) -> DataFrame:
     coefficients = design.table(
         [(*labels, [model[trait] for trait in TRAITS]) for labels, model in models.items()], "coef array<double>"
     )
-    # Setting a trait only shifts the linear index, so each row is expanded into its scenarios in place.
+    # Setting a trait only shifts the linear index, so each row is expanded into its scenarios in
+    # place: first as it is, then without and with each trait in turn.
     shifts = ["0D", *(f"({value} - {trait}) * coef[{i}]" for i, trait in enumerate(TRAITS) for value in (0, 1))]
     scenarios = (
         scoring.with_linear_index(design.rows, SAMPLE, models)
@@ -64,9 +64,8 @@ def probit_discrete_effects(spark: SparkSession, location: str) -> DataFrame:
     )
     return (
         rates.select("*", F.posexplode(F.lit(list(TRAITS))).alias("i", "term"))
-        .selectExpr(
-            *SAMPLE, "term", "rates[0] AS rate_as_is", "rates[2 * i + 1] AS rate_if_0", "rates[2 * i + 2] AS rate_if_1"
-        )
+        .selectExpr(*SAMPLE, "term", "rates[0]", "rates[2 * i + 1]", "rates[2 * i + 2]")
+        .toDF(*SAMPLE, "term", "rate_as_is", "rate_if_0", "rate_if_1")
         .withColumn("effect", F.expr("rate_if_1 - rate_if_0"))
     )
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.frames import local_frame, stack_tables, union_all
 from rollcall.functions.person import HEAD
 from rollcall.functions.weighted import has_weight
 from rollcall.operators import census, households, integrity, money
-from rollcall.operators.conform import conform, count_cells
+from rollcall.operators.conform import conform, conform_all, count_cells
 from rollcall.operators.joins import attach, pair_up
 from rollcall.sources.delivery import read_delivery
 from rollcall.sources.microdata import Microdata
+from rollcall.sources.scratch import materialize
 from rollcall.tables import BASE_TABLES, HOUSEHOLD_KEY, KEYED_TABLES, MONEY_TABLES, PERSON_KEY, PERSONS
 
 # Recorded income may exceed the declared one by this much, which is only cents being cut off.
@@ -50,11 +53,18 @@ def check_file_columns(spark: SparkSession, raw: str) -> DataFrame:
 
 
 def check_repeated_keys(spark: SparkSession, raw: str) -> DataFrame:
-    """Find keys that a delivery holds more than once. One version means copies; more, a conflict."""
+    """Find keys that a delivery holds more than once. One version means copies; more, a conflict.
+
+    Keys are compared first, and only the lines that share one are parsed in full.
+    """
     delivery = read_delivery(spark, raw, KEYED_TABLES)
+    keyed = conform_all(delivery, keys_only=KEYED_TABLES)
+    sharing = [integrity.lines_sharing_a_key(rows.where("fault IS NULL"), table.key) for table, rows in keyed.items()]
+    lines = delivery.lines.join(materialize(union_all(sharing), "repeats"), "line_id", "left_semi")
+    suspects = replace(delivery, lines=lines)
     repeats = {}
     for table in KEYED_TABLES:
-        keys = integrity.repeated_keys(conform(delivery, table).where("fault IS NULL"), table.key, table.columns)
+        keys = integrity.key_versions(conform(suspects, table), table.key, table.columns)
         repeats[table.name] = keys.withColumn("key_text", F.concat_ws("|", *table.key))
     return stack_tables(repeats).select("table_name", "key_text", "line_count", "versions", "first_line_id")
 
@@ -150,20 +160,23 @@ def analytic_coverage_audit(spark: SparkSession, location: str) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in ("persons", "in_kind_persons", "in_kind_lost")))
     )
     states = census.state_indicators(data.census).selectExpr("entidad", "true AS in_census")
-    totals = {
-        "persons": ("persons", "true"),
-        "dropped_persons": ("persons", "kept IS NULL"),
-        "without_census": ("persons", "kept AND in_census IS NULL"),
-        "without_weight": ("persons", "kept AND weighted IS NOT TRUE"),
-        "in_kind_persons": ("in_kind_persons", "kept"),
-        "in_kind_lost": ("in_kind_lost", "kept"),
-        "borrowed_internet": ("persons", "borrowed"),
-    }
-    sums = [
-        F.expr(f"zeroifnull(sum({amount}) FILTER (WHERE {among})) AS {name}")
-        for name, (amount, among) in totals.items()
-    ]
-    return attach(cells, states, ["entidad"], "left").groupBy("anio").agg(*sums)
+
+    def total(amount: str, among: str) -> Column:
+        return F.expr(f"zeroifnull(sum({amount}) FILTER (WHERE {among}))")
+
+    return (
+        attach(cells, states, ["entidad"], "left")
+        .groupBy("anio")
+        .agg(
+            F.sum("persons").alias("persons"),
+            total("persons", among="kept IS NULL").alias("dropped_persons"),
+            total("persons", among="kept AND in_census IS NULL").alias("without_census"),
+            total("persons", among="kept AND weighted IS NOT TRUE").alias("without_weight"),
+            total("in_kind_persons", among="kept").alias("in_kind_persons"),
+            total("in_kind_lost", among="kept").alias("in_kind_lost"),
+            total("persons", among="borrowed").alias("borrowed_internet"),
+        )
+    )
 
 
 def weight_diagnostics(spark: SparkSession, location: str) -> DataFrame:

@@ -39,9 +39,8 @@ def _members(data: Microdata) -> DataFrame:
 
 
 def _attendance_per_unit(data: Microdata, domain: list[str]) -> DataFrame:
-    return survey_design.unit_totals(
-        _members(data).withColumn("cohort", person.cohort()), domain, person.attends_school()
-    )
+    members = _members(data).withColumn("cohort", person.cohort())
+    return survey_design.unit_totals(members, domain, person.attends_school())
 
 
 def attendance_design_errors(spark: SparkSession, location: str) -> DataFrame:
@@ -124,12 +123,8 @@ def rake_weights_to_census(spark: SparkSession, location: str, target: str | Non
 
     raked = store.read(RAKED_CELLS)
     for anio, iterations, converged in sorted(raked.select("anio", "iterations", "converged").distinct().collect()):
-        outcome = "converged" if converged else "had not converged"
-        log.log(
-            logging.INFO if converged else logging.WARNING,
-            "Raking of %d %s after %d iterations",
-            anio,
-            outcome,
-            iterations,
-        )
+        if converged:
+            log.info("Raking of %d converged in %d iterations", anio, iterations)
+        else:
+            log.warning("Raking of %d had not converged after %d iterations", anio, iterations)
     return raked.select(*cell, "survey_weight", "census_weight", "raked_weight", "multiplier")

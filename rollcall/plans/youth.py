@@ -30,9 +30,8 @@ STUDY_WORK_STATUSES = {
 
 def _weighted_youth(spark: SparkSession, location: str) -> DataFrame:
     data = Microdata.at(spark, location)
-    return households.weighted_members(
-        young_people(data.persons), data.households
-    ).withColumn("sexo_lbl", person.sex_label())
+    youth = young_people(data.persons).withColumn("sexo_lbl", person.sex_label())
+    return households.weighted_members(youth, data.households)
 
 
 def _share_within(*group: str) -> Column:
@@ -98,9 +97,8 @@ def scholarship_coverage(spark: SparkSession, location: str) -> DataFrame:
 def youth_time_use(spark: SparkSession, location: str) -> DataFrame:
     """Compare weekly hours on each recorded activity between young people in and out of school."""
     group = ["anio", "cohort", "sexo_lbl", "attends"]
-    per_activity = F.map_from_arrays(
-        F.lit(list(ACTIVITIES)), F.array(*(person.weekly_minutes([n]) for n in ACTIVITIES))
-    )
+    minutes = [person.weekly_minutes([activity]) for activity in ACTIVITIES]
+    per_activity = F.map_from_arrays(F.lit(list(ACTIVITIES)), F.array(*minutes))
     hours, takes_part = F.col("minutes") / 60, F.col("minutes") > 0
     return (
         _weighted_youth(spark, location)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -24,6 +25,8 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_starting = threading.Lock()
+
 
 def arrivals(spark: SparkSession, inbox: str, table: Table, pace: Pace) -> DataFrame:
     """A table's rows as a stream with its declared schema."""
@@ -44,7 +47,7 @@ def run(
     A stream keeps the session settings that it starts with, so `settings` apply to this one alone.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _overridden(store.spark, settings or {}):
+    with _starting, _overridden(store.spark, settings or {}):
         query = writer.option("checkpointLocation", f"{store.location}/_streams/{name}").trigger(**trigger).start()
     try:
         query.awaitTermination()

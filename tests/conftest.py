@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from rollcall.session import build_session
 from tests.awkward_data import write_awkward_tables
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -45,8 +46,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Plan small tables the way large ones are planned: nothing is broadcast or merged for being small."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

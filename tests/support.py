@@ -22,6 +22,9 @@ from rollcall.tables import BASE_TABLES, RAW_FILES, RAW_LINES, SCHOOL_SUPPLY, Ta
 ALL_TABLES = (*BASE_TABLES, SCHOOL_SUPPLY, RAW_FILES, RAW_LINES)
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 
+# Settings under which small tables are planned like large ones: nothing is broadcast or merged for being small.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()

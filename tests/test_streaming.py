@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -36,16 +38,20 @@ class Inbox:
         folder.mkdir()
         for table in ALL_TABLES:
             name = f"{table.name}.parquet"
-            (folder / name).mkdir() if table in streamed else shutil.copy(self.source / name, folder)
+            if table in streamed:
+                (folder / name).mkdir()
+            else:
+                shutil.copy(self.source / name, folder)
 
     def deliver(self, *pieces: int) -> None:
+        """Each piece is written elsewhere and moved in, so that a running stream never sees half a file."""
         for table in self.streamed:
-            rows = pq.read_table(self.source / f"{table.name}.parquet")
+            name, draft = f"{table.name}.parquet", self.folder / "draft"
+            rows = pq.read_table(self.source / name)
             order = np.random.default_rng(0).permutation(rows.num_rows)
             for piece in pieces:
-                pq.write_table(
-                    rows.take(order[piece::PIECES]), self.folder / f"{table.name}.parquet" / f"{piece}.parquet"
-                )
+                pq.write_table(rows.take(order[piece::PIECES]), draft)
+                draft.rename(self.folder / name / f"{piece}.parquet")
 
 
 def forget_last_commit(target: Path) -> None:
@@ -91,6 +97,24 @@ def test_a_load_that_stops_within_a_batch_resumes_to_the_same_tables(spark, awkw
     )
 
 
+def test_a_continuous_stream_publishes_while_it_runs(spark, awkward, tmp_path):
+    inbox, target = Inbox(awkward, tmp_path / "inbox", [tables.CENSUS]), tmp_path / "store"
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(aggregates.stream_state_indicators, spark, inbox.folder, target, Pace(every="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            inbox.deliver(*range(PIECES))
+            query.processAllAvailable()
+            published = Store(spark, target).read(aggregates.STATE_INDICATORS)
+        finally:
+            query.stop()
+
+    assert_same_rows(published, defined(awkward, "state_indicators_with_persons"))
+    assert_same_rows(running.result(), published)
+
+
 def test_money_totals_are_right_while_versions_are_being_compacted(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(aggregates, "BATCHES_PER_COMPACTION", 1)
     inbox = Inbox(awkward, tmp_path / "inbox", [tables.INCOMES, tables.PERSONAL_EXPENSES])

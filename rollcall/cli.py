@@ -21,6 +21,8 @@ _PARAMETER_HELP = {
     "location": "the store to read",
     "raw": "the delivery: a folder of CSV files, or of landed tables",
     "inbox": "the folder that files arrive in",
+    "school_supply": "the folder that holds oferta_educativa.parquet",
+    "census_file": "the census file's path within the delivery",
     "target": "the store to write, which may be the one that is read; without it, a trial run",
 }
 
@@ -55,7 +57,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     command.add_argument("--output", help="write the result to this new folder instead of showing it")
     command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="of the output")
     command.add_argument("--rows", type=int, default=50, help="how many rows to show")
-    command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
+    command.add_argument("--master", help="the Spark master; by default, that of Spark's own configuration")
+    command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -72,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, output, output_format, rows, master = map(options.pop, ("job", "output", "format", "rows", "master"))
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     if "every" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
 
@@ -80,7 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "target" in options and not options["target"]:
         log.warning("This is a trial run; give --target to keep what it writes")
 
-    result = job(build_session(master), **options)
+    result = job(build_session(master, settings), **options)
     if output:
         result.write.format(output_format).option("header", True).save(output)
     else:

@@ -112,7 +112,10 @@ def census_covariates(data: Microdata, more_indicators: Sequence[str] = ()) -> D
     return broadcast_if_small(indicators.select("entidad", *CENSUS_COVARIATES, *more_indicators))
 
 
-def with_state_context(rows: DataFrame, indicators: DataFrame, school_supply: DataFrame) -> DataFrame:
-    """Add the state's census indicators and school supply. Repeated supply rows are averaged."""
+def with_state_context(rows: DataFrame, indicators: DataFrame, school_supply: DataFrame | None) -> DataFrame:
+    """Add the state's census indicators and, if given, its school supply. Repeated supply rows are averaged."""
+    rows = attach(rows, indicators, ["entidad"], "left")
+    if school_supply is None:
+        return rows
     supply = school_supply.groupBy(STATE_YEAR).agg(*(F.avg(name).alias(name) for name in SUPPLY_COVARIATES))
-    return attach(attach(rows, indicators, ["entidad"], "left"), supply, STATE_YEAR, "left")
+    return attach(rows, supply, STATE_YEAR, "left")

@@ -67,9 +67,9 @@ class Design:
         return F.coalesce(*own, F.lit(None).cast("array<double>"))
 
     def table(self, rows: Iterable[Sequence], schema: str) -> DataFrame:
-        """A small result table whose rows start with a sample's labels."""
+        """A small result table whose rows start with a sample's labels. It is written as a single file."""
         labels = self.rows.select(self.by).schema.toNullable().toDDL()
-        return local_frame(self.rows.sparkSession, rows, f"{labels}, {schema}")
+        return local_frame(self.rows.sparkSession, rows, f"{labels}, {schema}").coalesce(1)
 
 
 def build_design(

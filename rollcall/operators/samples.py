@@ -95,13 +95,19 @@ def survives_trimming() -> Column:
     return person.is_child_of_head() & F.expr(within)
 
 
-def is_complete() -> Column:
+def state_terms(data: Microdata) -> dict[str, tuple[str, ...]]:
+    """`STATE_TERMS`, without those of school supply if the analyst hasn't provided any."""
+    lacking = analytic.SUPPLY_COVARIATES if data.school_supply is None else []
+    return {cohort: tuple(term for term in terms if term not in lacking) for cohort, terms in STATE_TERMS.items()}
+
+
+def is_complete(cohort_terms: dict[str, tuple[str, ...]]) -> Column:
     """Rows with a sampling unit, a weight that isn't negative, and every term of their own cohort."""
 
     def known(names: tuple[str, ...]) -> Column:
         return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
-    own_terms = ((F.col("cohort") == cohort) & known(terms) for cohort, terms in STATE_TERMS.items())
+    own_terms = ((F.col("cohort") == cohort) & known(terms) for cohort, terms in cohort_terms.items())
     return (F.col("factor") >= 0) & known(("upm", *PERSONAL_TERMS, *FACTORS)) & reduce(operator.or_, own_terms)
 
 
@@ -121,10 +127,11 @@ def sample_rows(data: Microdata, more_indicators: Sequence[str] = ()) -> DataFra
         return analytic.census_covariates(data, more_indicators)
 
     trimmed, indicators = together(data.persons.sparkSession, survey_side, census_side)
-    complete = analytic.with_state_context(trimmed, indicators, data.school_supply).where(is_complete())
-    return materialize(complete, "samples")
+    rows = analytic.with_state_context(trimmed, indicators, data.school_supply)
+    return materialize(rows.where(is_complete(state_terms(data))), "samples")
 
 
 def attendance_design(data: Microdata) -> Design:
     """The attendance models: one per wave and cohort that has rows."""
-    return build_design(sample_rows(data), SAMPLE, lambda sample: PERSONAL_TERMS + STATE_TERMS[sample.cohort], FACTORS)
+    own_terms = state_terms(data)
+    return build_design(sample_rows(data), SAMPLE, lambda sample: PERSONAL_TERMS + own_terms[sample.cohort], FACTORS)

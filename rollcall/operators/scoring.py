@@ -1,4 +1,4 @@
-"""Score rows with probit coefficients, and judge the scores. All of it runs as column expressions."""
+"""Score rows with probit coefficients, and measure the scores. All of it runs as column expressions."""
 
 from __future__ import annotations
 

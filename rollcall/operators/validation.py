@@ -60,13 +60,13 @@ def check_delivery(
     return CheckedDelivery(delivery, conformed, materialize(refused_lines(conformed, stored), "refused"))
 
 
-def judge_keys(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+def assess_keys(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
     """For each keyed table, one row per key that is stored or on a sound line. Tables come parents first.
 
     A key has its `first_line` and `last_line`, and `is_stored` or not. It `stands` if it is stored
     or its parent stands, so the loss of a dwelling cascades to its households and their persons.
     """
-    judged: dict[Table, DataFrame] = {}
+    assessed: dict[Table, DataFrame] = {}
     for table in (table for table in conformed if table.key):
         mentions = conformed[table].where("fault IS NULL").select(*table.key, "line_id")
         if table in stored:
@@ -77,11 +77,11 @@ def judge_keys(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, Data
             F.expr("bool_or(line_id IS NULL) AS is_stored"),
         )
         if table.parent:
-            parents = judged[table.parent].where("stands").selectExpr(*table.parent.key, "true AS has_parent")
+            parents = assessed[table.parent].where("stands").selectExpr(*table.parent.key, "true AS has_parent")
             keys = attach(keys, parents, table.parent.key, "left")
         stands = "is_stored OR has_parent IS TRUE" if table.parent else "true"
-        judged[table] = keys.selectExpr(*table.key, "first_line", "last_line", "is_stored", f"{stands} AS stands")
-    return judged
+        assessed[table] = keys.selectExpr(*table.key, "first_line", "last_line", "is_stored", f"{stands} AS stands")
+    return assessed
 
 
 def refused_lines(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame] | None = None) -> DataFrame:
@@ -89,10 +89,10 @@ def refused_lines(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, D
 
     The reason is the first that applies: the line's own fault, an earlier sound line with the same
     key, a key that is in `stored` already, or a parent that is neither accepted nor stored. A money
-    record has no key of its own and is judged by that of its owner.
+    record has no key of its own and goes by that of its owner.
     """
     verdicts = []
-    for owner, keys in judge_keys(conformed, stored or {}).items():
+    for owner, keys in assess_keys(conformed, stored or {}).items():
         lines = union_all(
             rows.selectExpr(*owner.key, "line_id", "fault", f"{table is owner} AS owns_key")
             for table, rows in conformed.items()

@@ -36,7 +36,7 @@ LEAST_RESOURCES = 0.005
 def write_attendance_report(analytic_table: DataFrame, store: Store, year: int) -> DataFrame:
     """Publish a year's report from the analytic table, with the two series for its charts."""
     report = store.stage(REPORT, _breakdowns(analytic_table.where(F.col("anio") == year)))
-    rates = store.scan(report).coalesce(1)
+    rates = store.scan(report)
     values = ["tasa_asistencia", "tasa_sin_nulos"]
     by_age = rates.where("breakdown = 'edad'").selectExpr("int(category) AS edad", *values)
     by_region = rates.where("breakdown = 'region'").selectExpr("region_rank", "category AS region", *values)

@@ -17,7 +17,7 @@ from rollcall.functions.cells import header_names, split_cells
 from rollcall.operators.validation import CheckedDelivery, check_delivery
 from rollcall.plans.bookkeeping import QUARANTINE, logged_load, receipts, renewed_quarantine, stage_load_log
 from rollcall.session import together
-from rollcall.sources.delivery import find_census_file, first_lines, read_delivery
+from rollcall.sources.delivery import Delivery, find_census_file, first_lines, read_delivery
 from rollcall.sources.store import Entry, Store
 from rollcall.tables import (
     BASE_TABLES,
@@ -39,7 +39,7 @@ def _stage_reload(store: Store, checked: CheckedDelivery) -> dict[Table | str, E
     return store.stage_all({**tables, QUARANTINE: renewed_quarantine(store, checked)})
 
 
-def load_tables(spark: SparkSession, raw: str, tables: Sequence[Table], store: Store) -> CheckedDelivery:
+def _load_tables(spark: SparkSession, raw: str, tables: Sequence[Table], store: Store) -> CheckedDelivery:
     """Replace some tables, given parents first, by what the delivery holds for them."""
     checked = check_delivery(read_delivery(spark, raw, tables))
     store.publish(*_stage_reload(store, checked).values())
@@ -48,7 +48,7 @@ def load_tables(spark: SparkSession, raw: str, tables: Sequence[Table], store: S
 
 def _load_with_ancestors(spark: SparkSession, raw: str, table: Table, target: str | None) -> DataFrame:
     store = Store.at(spark, target)
-    load_tables(spark, raw, table.lineage, store)
+    _load_tables(spark, raw, table.lineage, store)
     return store.read(table)
 
 
@@ -74,20 +74,24 @@ def load_census(spark: SparkSession, raw: str, target: str | None = None) -> Dat
 
 def load_money_records(spark: SparkSession, raw: str, target: str | None = None) -> DataFrame:
     """Load the six survey tables, and return each accepted income and expense with its line."""
-    checked = load_tables(spark, raw, SURVEY_TABLES, Store.at(spark, target))
+    checked = _load_tables(spark, raw, SURVEY_TABLES, Store.at(spark, target))
     records = stack_tables({table.name: checked.accepted_lines(table) for table in MONEY_TABLES})
     return records.select("line_id", "table_name", *PERSON_KEY, "clave", "ing_tri", "gasto_tri", "gas_nm_tri")
 
 
-def load_all_files(spark: SparkSession, raw: str, target: str | None = None) -> DataFrame:
-    """Load a whole delivery in place of the seven base tables, and report on each expected file."""
-    store = Store.at(spark, target)
-    delivery = read_delivery(spark, raw)
-    checked, noted = together(spark, lambda: check_delivery(delivery), lambda: receipts(delivery))
+def load_delivery(delivery: Delivery, store: Store) -> None:
+    """Replace all the delivery's tables, and log the load so that it can't be appended again by mistake."""
+    checked, noted = together(store.spark, lambda: check_delivery(delivery), lambda: receipts(delivery))
     staged = _stage_reload(store, checked)
-    tables, quarantine = [staged[table].after(*noted) for table in BASE_TABLES], staged[QUARANTINE]
+    tables, quarantine = [staged[table].after(*noted) for table in delivery.tables], staged[QUARANTINE]
     load_log = stage_load_log(store, delivery, before=[], after=tables, refused=quarantine)
     store.publish(*tables, quarantine, load_log)
+
+
+def load_all_files(spark: SparkSession, raw: str, target: str | None = None) -> DataFrame:
+    """Load a whole delivery in place of the seven base tables, and report on each expected file."""
+    store, delivery = Store.at(spark, target), read_delivery(spark, raw)
+    load_delivery(delivery, store)
     return logged_load(store, delivery).selectExpr(
         "table_name",
         "anio",

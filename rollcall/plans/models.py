@@ -59,7 +59,7 @@ def write_models(design: Design, store: Store) -> None:
         MARGINAL_EFFECTS: inference.marginal_effect_table(design, estimates),
         MODEL_STATUS: status,
     }
-    store.save({name: table.coalesce(1) for name, table in tables.items()})
+    store.save(tables)
     log.info("Sample sizes: %s", {each.fit.sample.labels: int(each.fit.sums.rows) for each in estimates})
 
 

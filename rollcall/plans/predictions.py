@@ -25,7 +25,7 @@ def attendance_risk_scores(spark: SparkSession, location: str, target: str | Non
     store = Store.at(spark, target)
     design = samples.attendance_design(Microdata.at(spark, location))
     models = scoring.models_to_table(design, scoring.models_of(fit_models(design)))
-    saved = store.stage(SAVED_MODELS, models.coalesce(1))
+    saved = store.stage(SAVED_MODELS, models)
     store.publish(saved, store.stage(RISK_SCORES, risk_scores(design.rows, store.scan(saved))))
     return store.read(RISK_SCORES)
 

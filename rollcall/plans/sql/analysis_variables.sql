@@ -10,7 +10,8 @@ SELECT folioviv, foliohog, numren, anio, edad, parentesco, region, entidad, upm,
        censo_pct_prepa AS pct_prepa_o_mas, censo_pct_lic AS pct_lic_o_mas,
        razon_alumnos_escuelas, ratio_ems_ent, ratio_superior_ent
 FROM analytic_table
-JOIN (SELECT folioviv, foliohog, numren, anio, parentesco, asis_esc FROM poblacion) USING (folioviv, foliohog, numren, anio)
+JOIN (SELECT folioviv, foliohog, numren, anio, parentesco, asis_esc FROM poblacion)
+    USING (folioviv, foliohog, numren, anio)
 JOIN (SELECT folioviv, anio, upm FROM viviendas) USING (folioviv, anio)
 JOIN household_income_per_capita USING (folioviv, foliohog, anio)
 LEFT JOIN (SELECT entidad, anio, avg(COLUMNS('^ra')) FROM oferta_educativa GROUP BY ALL) USING (entidad, anio)

@@ -8,7 +8,8 @@ SELECT entidad,
        sum(mass) FILTER (ordinary) / nullif(sum(factor) FILTER (ordinary), 0) AS ingreso_ent_promedio
 FROM (
     SELECT *, ingtrmen * factor AS mass, ingtrmen BETWEEN 0 AND 200000 AS ordinary,
-           earns AND edad BETWEEN 25 AND 65 AND (nivacad IN (12, 13, 14) OR (nivacad = 11 AND escolari >= 4)) AS graduate
+           earns AND edad BETWEEN 25 AND 65 AND (nivacad IN (12, 13, 14) OR (nivacad = 11 AND escolari >= 4))
+               AS graduate
     FROM covered_census
 )
 GROUP BY ALL

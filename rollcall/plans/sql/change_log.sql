@@ -1,5 +1,6 @@
 -- uses: late_lines, declared_columns
-WITH winners AS (FROM late_lines WHERE table_name IN ('viviendas', 'hogares', 'poblacion') AND fault IS NULL AND is_last),
+WITH winners AS (FROM late_lines
+    WHERE table_name IN ('viviendas', 'hogares', 'poblacion') AND fault IS NULL AND is_last),
 stored_values AS (
     UNPIVOT (
         SELECT 'viviendas' AS table_name, [folioviv] AS key, COLUMNS(*)::VARCHAR FROM viviendas

@@ -7,7 +7,8 @@ WITH split AS (
     FROM raw_lines JOIN expected_files USING (file_id)
     WHERE trim(line_text, ' ') != ''
 ),
-texts AS (SELECT *, [if(cell IN ('', 'NA', 'nan'), NULL, cell) FOR cell IN list_resize(cells, len(names))] AS texts FROM split),
+texts AS (SELECT *, [if(cell IN ('', 'NA', 'nan'), NULL, cell) FOR cell IN list_resize(cells, len(names))] AS texts
+    FROM split),
 numbers AS (
     SELECT *,
            [if(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(cell AS DOUBLE)),
@@ -23,7 +24,8 @@ mapped AS (
 identified AS (
     SELECT *, repeat('0', 10 - length(id['folioviv'])) || id['folioviv'] AS folioviv,
            if(table_name = 'viviendas', NULL, id['foliohog']) AS foliohog,
-           if('poblacion' IN (table_name, parent_table), repeat('0', 2 - length(id['numren'])) || id['numren'], NULL) AS numren,
+           if('poblacion' IN (table_name, parent_table), repeat('0', 2 - length(id['numren'])) || id['numren'], NULL)
+               AS numren,
            CASE WHEN table_name = 'censo_2020' THEN [id['id_viv'], id['id_persona']]
                 WHEN table_name = 'viviendas' THEN [folioviv]
                 WHEN table_name IN ('hogares', 'gastos_hogar') THEN [folioviv, foliohog]

@@ -1,4 +1,5 @@
-SELECT table_name, anio, count(*) AS row_count, count(DISTINCT folioviv) AS dwellings, ifnull(sum(x), 0) AS control_total
+SELECT table_name, anio, count(*) AS row_count, count(DISTINCT folioviv) AS dwellings,
+       ifnull(sum(x), 0) AS control_total
 FROM (
     SELECT 'viviendas', anio, folioviv, factor FROM viviendas
     UNION ALL SELECT 'hogares', anio, folioviv, factor FROM hogares

@@ -2,8 +2,10 @@
 WITH file_columns AS (
     SELECT file_path, column_name, data_type, required,
            CASE WHEN data_type IS NULL THEN 'extra' WHEN in_header THEN 'present' ELSE 'absent' END AS status
-    FROM (FROM expected_files JOIN declared_columns USING (table_name) WHERE file_path IS NOT NULL AND column_name != 'anio')
-    FULL JOIN (SELECT file_path, unnest(names) AS column_name, true AS in_header FROM expected_files) USING (file_path, column_name)
+    FROM (FROM expected_files JOIN declared_columns USING (table_name)
+        WHERE file_path IS NOT NULL AND column_name != 'anio')
+    FULL JOIN (SELECT file_path, unnest(names) AS column_name, true AS in_header FROM expected_files)
+        USING (file_path, column_name)
 ),
 examined AS (
     SELECT c.*, line_id, txt[column_name] IS NOT NULL AS filled,

@@ -8,5 +8,6 @@ LEFT JOIN (
     FROM poblacion
     GROUP BY ALL
 ) USING (folioviv, foliohog, anio)
-LEFT JOIN (SELECT folioviv, foliohog, anio, sum(ing_tri) AS recorded FROM ingresos GROUP BY ALL) USING (folioviv, foliohog, anio)
+LEFT JOIN (SELECT folioviv, foliohog, anio, sum(ing_tri) AS recorded FROM ingresos GROUP BY ALL)
+    USING (folioviv, foliohog, anio)
 WHERE size_differs OR head_wrong OR income_short

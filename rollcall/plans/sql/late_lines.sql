@@ -10,7 +10,8 @@ WITH RECURSIVE known_keys AS (
 )
 SELECT c.*, s.key IS NOT NULL AS is_stored, c.parent_table IS NULL OR p.key IS NOT NULL AS has_parent,
        line_id = max(line_id) OVER same_key AS is_last,
-       fault IS NULL AND NOT is_stored AND has_parent AND (c.key IS NULL OR line_id = min(line_id) OVER same_key) AS appended
+       fault IS NULL AND NOT is_stored AND has_parent AND (c.key IS NULL OR line_id = min(line_id) OVER same_key)
+           AS appended
 FROM cleaned_lines c
 LEFT JOIN stored_keys s ON s.table_name = c.table_name AND s.anio = c.anio AND s.key = c.key
 LEFT JOIN known_keys p ON p.table_name = c.parent_table AND p.anio = c.anio AND p.key = c.parent_key

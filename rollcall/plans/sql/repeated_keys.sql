@@ -9,7 +9,8 @@ WITH cleaned_values AS (
                 WHEN data_type = 'int' THEN whole[column_name]::VARCHAR
                 WHEN data_type = 'double' THEN if(num[column_name] = 0, 0, num[column_name])::VARCHAR
                 ELSE txt[column_name] END AS cleaned
-    FROM (FROM cleaned_lines WHERE fault IS NULL AND key IS NOT NULL QUALIFY count(*) OVER (PARTITION BY file_id, key) > 1)
+    FROM (FROM cleaned_lines WHERE fault IS NULL AND key IS NOT NULL
+        QUALIFY count(*) OVER (PARTITION BY file_id, key) > 1)
     JOIN declared_columns USING (table_name)
 )
 SELECT table_name, key_text, count(*) AS line_count, count(DISTINCT version) AS versions, min(line_id) AS first_line_id

@@ -7,7 +7,8 @@ FROM (
     UNION ALL BY NAME
     SELECT 'ingresos' AS table_name, count(*) AS row_count, count(COLUMNS('folio|numren|anio|clave')) FROM ingresos
     UNION ALL BY NAME
-    SELECT 'gastos_persona' AS table_name, count(*) AS row_count, count(COLUMNS('folio|numren|anio')) FROM gastos_persona
+    SELECT 'gastos_persona' AS table_name, count(*) AS row_count, count(COLUMNS('folio|numren|anio'))
+    FROM gastos_persona
     UNION ALL BY NAME
     SELECT 'gastos_hogar' AS table_name, count(*) AS row_count, count(COLUMNS('folio|anio')) FROM gastos_hogar
     UNION ALL BY NAME SELECT 'censo_2020' AS table_name, count(*) AS row_count, count(COLUMNS('^id_')) FROM censo_2020

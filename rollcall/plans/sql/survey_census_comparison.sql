@@ -12,8 +12,10 @@ counted AS (
     GROUP BY ALL
 ),
 cells AS (SELECT entidad, cohort FROM surveyed UNION SELECT entidad, cohort FROM counted)
-SELECT anio, entidad, cohort, ifnull(s.population, 0) AS survey_population, ifnull(c.population, 0) AS census_population,
-       survey_population / c.population AS population_ratio, survey_rate, census_rate, survey_rate - census_rate AS rate_gap
+SELECT anio, entidad, cohort, ifnull(s.population, 0) AS survey_population,
+       ifnull(c.population, 0) AS census_population,
+       survey_population / c.population AS population_ratio, survey_rate, census_rate,
+       survey_rate - census_rate AS rate_gap
 FROM (SELECT unnest([2018, 2024]) AS anio, * FROM cells)
 LEFT JOIN surveyed s USING (anio, entidad, cohort)
 LEFT JOIN counted c USING (entidad, cohort)

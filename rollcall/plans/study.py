@@ -9,10 +9,11 @@ from rollcall.functions import person
 from rollcall.functions.weighted import has_weight, weight_of, weighted_mean, weighted_share
 from rollcall.operators import samples
 from rollcall.plans.attendance import write_attendance_report
-from rollcall.plans.loading import load_all_files
+from rollcall.plans.loading import load_delivery
 from rollcall.plans.models import write_models
 from rollcall.plans.transform import write_analytic_table
 from rollcall.session import together
+from rollcall.sources.delivery import read_delivery
 from rollcall.sources.microdata import Microdata
 from rollcall.sources.store import Store
 from rollcall.tables import SCHOOL_SUPPLY, WAVES
@@ -23,14 +24,13 @@ def study_from_raw_files(
 ) -> DataFrame:
     """Load, transform, report and estimate into one store, and summarize the result by year and region.
 
-    `school_supply` is the location of the analyst's table `oferta_educativa`; by default, `raw`.
-    Every step replaces its tables whole, so a stopped run is simply started again.
+    `school_supply` is the location of the analyst's optional table `oferta_educativa`, which is copied
+    into the store. Every step replaces its tables whole, so a stopped run is simply started again.
     """
-    supply = Store(spark, school_supply or raw).read(SCHOOL_SUPPLY)
-    location = Store.at(spark, target).location
-    load_all_files(spark, raw, location)
-    store = Store(spark, location)
-    store.save({SCHOOL_SUPPLY: supply})
+    store = Store.at(spark, target)
+    if school_supply:
+        store.save({SCHOOL_SUPPLY: Store(spark, school_supply).read(SCHOOL_SUPPLY)})
+    load_delivery(read_delivery(spark, raw), store)
     data = Microdata(store.read)
 
     def describe() -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import cached_property
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall import tables
 from rollcall.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def _table(declared: tables.Table) -> cached_property[DataFrame]:
     return cached_property(lambda data: data.read(declared))
@@ -28,11 +31,19 @@ class Microdata:
     personal_expenses = _table(tables.PERSONAL_EXPENSES)
     household_expenses = _table(tables.HOUSEHOLD_EXPENSES)
     census = _table(tables.CENSUS)
-    school_supply = _table(tables.SCHOOL_SUPPLY)
 
     def __init__(self, read: Callable[[tables.Table], DataFrame]):
         self.read = read
 
+    @cached_property
+    def school_supply(self) -> DataFrame | None:
+        """The analyst's state covariates, which are optional."""
+        try:
+            return self.read(tables.SCHOOL_SUPPLY)
+        except FileNotFoundError:
+            log.warning("There is no table %s; its covariates are left out", tables.SCHOOL_SUPPLY.name)
+            return None
+
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Microdata:
         """The tables of the store at a location."""

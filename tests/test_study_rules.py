@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from rollcall import tables
-from rollcall.operators import census, households, money, samples
+from rollcall.operators import analytic, census, households, money, samples
 from rollcall.plans import attendance, living_standards, transform
+from rollcall.sources.microdata import Microdata
 from rollcall.sources.store import Store
 from tests.support import arrow_table, write_tables
 
@@ -104,6 +107,16 @@ def test_trimming_drops_values_equal_to_a_bound(spark):
     assert samples.with_bounds(members).where(samples.survives_trimming()).count() == 97
 
 
+def test_models_go_without_school_supply_if_there_is_none(spark, tiny, tmp_path):
+    for table in tables.BASE_TABLES:
+        shutil.copy(f"{tiny}/{table.name}.parquet", tmp_path)
+
+    design = samples.attendance_design(Microdata.at(spark, tmp_path))
+
+    assert len(design.samples) == 4
+    assert "pct_lic_o_mas" in design.terms and not set(analytic.SUPPLY_COVARIATES) & set(design.terms)
+
+
 def test_gini_of_equal_incomes_is_exactly_zero_and_of_none_is_null(spark, tmp_path):
     def homes(anio: int, income: float) -> list[dict]:
         declared = [

@@ -31,13 +31,17 @@ def pair_up(rows: DataFrame, others: DataFrame, key: list[str], how: str = "inne
     return rows.join(others.hint("merge"), key, how)
 
 
+def held_in_memory(lookup: DataFrame, row_limit: int) -> DataFrame | None:
+    """Compute a narrow table now and keep its rows, or give None if there are more than `row_limit`."""
+    head = lookup.limit(row_limit + 1).toArrow()
+    return lookup.sparkSession.createDataFrame(head, lookup.schema) if head.num_rows <= row_limit else None
+
+
 def broadcast_if_small(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Compute a narrow lookup table now, and broadcast it if it has at most `row_limit` rows.
 
     The planner can't tell that an aggregate of a large table is tiny, and would shuffle the other
     side before finding out. A lookup that is over the limit comes back as it is, for a shuffle join.
     """
-    head = lookup.limit(row_limit + 1).toArrow()
-    if head.num_rows > row_limit:
-        return lookup
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    small = held_in_memory(lookup, row_limit)
+    return lookup if small is None else F.broadcast(small)

@@ -13,7 +13,7 @@ from rollcall.functions import person
 from rollcall.functions.distributions import Z_95
 from rollcall.functions.weighted import has_weight, weight_of, weighted_share
 from rollcall.operators import bootstrap, census, households, survey_design
-from rollcall.operators.joins import attach, broadcast_if_small
+from rollcall.operators.joins import attach
 from rollcall.operators.persons import young_people
 from rollcall.operators.raking import rake
 from rollcall.sources.microdata import Microdata
@@ -114,14 +114,12 @@ def rake_weights_to_census(spark: SparkSession, location: str, target: str | Non
     )
     cells = people.groupBy(cell).agg(F.sum("factor").alias("survey_weight")).join(counted, margins)
 
-    raked = rake(cells, ["anio"], margins, "survey_weight", "census_weight")
-    raked = broadcast_if_small(raked.withColumn("multiplier", F.expr("raked_weight / survey_weight")))
-    calibrated = attach(people, raked, cell).selectExpr(
-        *PERSON_KEY, *margins, "factor", "factor * multiplier AS calibrated_factor"
-    )
-    store.save({RAKED_CELLS: raked, CALIBRATED_WEIGHTS: calibrated})
+    fitted = rake(cells, ["anio"], margins, "survey_weight", "census_weight")
+    staged = store.stage(RAKED_CELLS, fitted.withColumn("multiplier", F.expr("raked_weight / survey_weight")))
+    raked = store.scan(staged)
+    calibrated = attach(people, raked, cell).selectExpr(*people.columns, "factor * multiplier AS calibrated_factor")
+    store.publish(staged, store.stage(CALIBRATED_WEIGHTS, calibrated))
 
-    raked = store.read(RAKED_CELLS)
     for anio, iterations, converged in sorted(raked.select("anio", "iterations", "converged").distinct().collect()):
         if converged:
             log.info("Raking of %d converged in %d iterations", anio, iterations)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rollcall.frames import local_frame, union_all
 from rollcall.functions.cells import BYTE_ORDER_MARK, header_names, is_blank
-from rollcall.operators.joins import broadcast_if_small
+from rollcall.operators.joins import held_in_memory
 from rollcall.sources.files import Files, Listed, is_hidden, literal_path
 from rollcall.sources.scratch import materialize
 from rollcall.sources.store import Store
@@ -31,7 +31,8 @@ log = logging.getLogger(__name__)
 # In a folder, a line's `line_id` is its file's `file_id` times this, plus its line number.
 LINE_IDS_PER_FILE = 10**13
 
-# There is one row per 128 MB of text, so a million of them cover more than 100 TB.
+# A split is up to 128 MB of text, so a million of them cover more than 100 TB.
+_SPLIT = ["file_id", "piece", "split_start"]
 _BROADCAST_SPLIT_LIMIT = 1_000_000
 
 
@@ -238,25 +239,29 @@ def _numbered_lines(spark: SparkSession, csvs: Mapping[int, CsvFile]) -> DataFra
     if not csvs:
         return local_frame(spark, [], RAW_LINES.schema)
     landed = materialize(union_all(_scan(spark, file_id, csv) for file_id, csv in csvs.items()), "landed", ["file_id"])
-    split = ["file_id", "piece", "split_start"]
+    splits = _split_offsets(landed)
+    few_splits = held_in_memory(splits, _BROADCAST_SPLIT_LIMIT)
+    if stray := (few_splits or splits).where("split_start = 0 AND NOT starts_with_header").first():
+        raise ValueError(f"The pieces of {csvs[stray.file_id].path} differ in their header: see {stray.piece}")
+    line_number = "2 + lines_before + position - data_start"
+    return (
+        landed.join(F.broadcast(few_splits) if few_splits else splits, _SPLIT)
+        .where("position >= data_start")
+        .selectExpr(f"file_id * {LINE_IDS_PER_FILE} + {line_number} AS line_id", "file_id", "line_text")
+    )
+
+
+def _split_offsets(landed: DataFrame) -> DataFrame:
+    """Per split: the position of its first data line, and the number of the file's data lines before it."""
     header_lines = "int(split_start = 0)"
-    splits = landed.groupBy(split).agg(
+    splits = landed.groupBy(_SPLIT).agg(
         F.expr(f"min(position) + {header_lines} AS data_start"),
         F.expr(f"count(*) - {header_lines} AS data_lines"),
         F.expr("min_by(is_header, position) AS starts_with_header"),
     )
     in_file_order = Window.partitionBy("file_id").orderBy(F.length("piece"), "piece", "split_start")
     earlier_splits = in_file_order.rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("lines_before", F.zeroifnull(F.sum("data_lines").over(earlier_splits)))
-    splits = broadcast_if_small(splits, _BROADCAST_SPLIT_LIMIT)
-    if stray := splits.where("split_start = 0 AND NOT starts_with_header").first():
-        raise ValueError(f"The pieces of {csvs[stray.file_id].path} differ in their header: see {stray.piece}")
-    line_number = "2 + lines_before + position - data_start"
-    return (
-        landed.join(splits, split)
-        .where("position >= data_start")
-        .selectExpr(f"file_id * {LINE_IDS_PER_FILE} + {line_number} AS line_id", "file_id", "line_text")
-    )
+    return splits.withColumn("lines_before", F.zeroifnull(F.sum("data_lines").over(earlier_splits)))
 
 
 def _scan(spark: SparkSession, file_id: int, csv: CsvFile) -> DataFrame:

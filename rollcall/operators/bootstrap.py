@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.ranking import number_rows
 from rollcall.operators.survey_design import STRATUM, UNIT
-from rollcall.operators.vector_sums import group_masks
+from rollcall.operators.vector_sums import rows_by_group
 
 
 def replicate_multipliers(units: DataFrame, replicates: int, seed: int, block_size: int = 1024) -> DataFrame:
@@ -28,7 +28,7 @@ def replicate_multipliers(units: DataFrame, replicates: int, seed: int, block_si
             seeds, sizes, positions = (batch[name].to_numpy() for name in ("seed", "group_size", "position"))
             blocks, block_of_row = np.unique([seeds, sizes, positions // block_size], axis=1, return_inverse=True)
             multipliers = np.empty((batch.num_rows, replicates))
-            for number, rows in group_masks(block_of_row.ravel()):
+            for number, rows in rows_by_group(block_of_row.ravel()):
                 whole_block = _block_multipliers(*blocks[:, number].tolist(), block_size, replicates)
                 multipliers[rows] = whole_block[positions[rows] % block_size]
             arrays = pa.FixedSizeListArray.from_arrays(multipliers.ravel(), replicates).cast(pa.list_(pa.float64()))

@@ -18,7 +18,7 @@ from rollcall.operators.binary_models import Fit
 from rollcall.operators.design import Design
 from rollcall.operators.joins import attach
 from rollcall.operators.survey_design import STRATUM, UNIT
-from rollcall.operators.vector_sums import as_matrix, group_masks, sum_vectors
+from rollcall.operators.vector_sums import as_matrix, rows_by_group, sum_vectors
 
 
 @dataclass(frozen=True)
@@ -71,11 +71,11 @@ def _summed_scores(design: Design, fits: Sequence[Fit], cluster: list[str]) -> D
         for batch in batches:
             matrix = as_matrix(batch.drop_columns(cluster))
             scores = np.zeros((len(names), len(matrix)))
-            for sample, mask in group_masks(matrix[:, 0]):
-                (coef, link), block = models[sample], matrix[mask]
+            for sample, rows in rows_by_group(matrix[:, 0]):
+                (coef, link), block = models[sample], matrix[rows]
                 sign, w, x = 2 * block[:, 1] - 1, block[:, 2], block[:, 3:][:, positions[sample]]
                 _, slope, _ = link(sign * (x @ coef))
-                scores[np.ix_(positions[sample], mask)] = x.T * (sign * w * slope)
+                scores[np.ix_(positions[sample], rows)] = x.T * (sign * w * slope)
             yield pa.record_batch([*batch.select(["sample", *cluster]).columns, *scores], ["sample", *cluster, *names])
 
     matrix = design.matrix(*cluster)

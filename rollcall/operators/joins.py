@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.frames import held_in_memory
+
 BROADCAST_ROW_LIMIT = 100_000
 
 
@@ -31,12 +33,6 @@ def pair_up(rows: DataFrame, others: DataFrame, key: list[str], how: str = "inne
     return rows.join(others.hint("merge"), key, how)
 
 
-def held_in_memory(lookup: DataFrame, row_limit: int) -> DataFrame | None:
-    """Compute a narrow table now and keep its rows, or give None if there are more than `row_limit`."""
-    head = lookup.limit(row_limit + 1).toArrow()
-    return lookup.sparkSession.createDataFrame(head, lookup.schema) if head.num_rows <= row_limit else None
-
-
 def broadcast_if_small(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Compute a narrow lookup table now, and broadcast it if it has at most `row_limit` rows.
 

@@ -22,8 +22,11 @@ def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], dtype=float).T
 
 
-def group_masks(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    return ((int(group), groups == group) for group in np.unique(groups))
+def rows_by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group number in an array, with the positions that hold it."""
+    order = np.argsort(groups, kind="stable")
+    numbers, starts = np.unique(groups[order], return_index=True)
+    return zip(map(int, numbers), np.split(order, starts[1:]))
 
 
 def sum_vectors(rows: DataFrame, kernel: Kernel, partitions: int | None = None) -> dict[int, np.ndarray]:
@@ -38,8 +41,8 @@ def sum_vectors(rows: DataFrame, kernel: Kernel, partitions: int | None = None)
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for matrix in map(as_matrix, batches):
-            for group, mask in group_masks(matrix[:, 0]):
-                for key, vector in kernel(group, matrix[mask, 1:]):
+            for group, own in rows_by_group(matrix[:, 0]):
+                for key, vector in kernel(group, matrix[own, 1:]):
                     totals[key] = totals.get(key, 0.0) + vector
         for key, total in totals.items():
             yield pa.record_batch({"key": np.full(total.size, key), "slot": np.arange(total.size), "value": total})
@@ -48,4 +51,4 @@ def sum_vectors(rows: DataFrame, kernel: Kernel, partitions: int | None = None)
     if partitions is None or partitions > FEW_PARTITIONS:
         partial = partial.groupBy("key", "slot").sum("value")
     keys, slots, values = (column.to_numpy() for column in partial.toArrow().columns)
-    return {key: np.bincount(slots[mask], values[mask]) for key, mask in group_masks(keys)}
+    return {key: np.bincount(slots[own], values[own]) for key, own in rows_by_group(keys)}

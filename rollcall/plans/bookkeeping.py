@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.frames import union_all
+from rollcall.frames import local_frame, union_all
 from rollcall.operators.validation import CheckedDelivery
 from rollcall.sources.delivery import Delivery
 from rollcall.sources.store import Entry, Store
@@ -17,6 +18,10 @@ QUARANTINE = "quarantine"
 LOAD_LOG = "load_log"
 
 _FILE = ["table_name", "anio"]
+_LOG_SCHEMA = (
+    "delivery string, table_name string, anio int, file_path string, "
+    "lines_read bigint, rows_before bigint, rows_after bigint, rows_rejected bigint"
+)
 
 
 def renewed_quarantine(store: Store, checked: CheckedDelivery) -> DataFrame:
@@ -39,20 +44,25 @@ def stage_load_log(
 
     def rows_of(entry: Entry, measure: str) -> DataFrame:
         year = CENSUS_YEAR if entry.name == CENSUS.name else "anio"
-        return store.scan(entry).selectExpr(f"'{entry.name}' AS table_name", f"{year} AS anio", f"1 AS {measure}")
+        return store.scan(entry).selectExpr(
+            f"'{entry.name}' AS table_name", f"{year} AS anio", f"'{measure}' AS measure"
+        )
 
-    measures = ["lines_read", "rows_before", "rows_after", "rows_rejected"]
-    files = delivery.manifest().join(delivery.line_counts(), "file_id", "left")
-    tallies = union_all(
+    written = union_all(
         [
-            files.withColumns(dict.fromkeys(measures[1:], F.lit(0))),
-            *(rows_of(entry, "rows_before") for entry in before),
-            *(rows_of(entry, "rows_after") for entry in after),
-            store.scan(refused).selectExpr(*_FILE, "1 AS rows_rejected"),
+            *(rows_of(entry, "before") for entry in before),
+            *(rows_of(entry, "after") for entry in after),
+            store.scan(refused).selectExpr(*_FILE, "'rejected' AS measure"),
         ]
     )
-    totals = tallies.groupBy(_FILE).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
-    logged = delivery.manifest().join(totals, _FILE).withColumn("delivery", F.lit(delivery.fingerprint()))
+    counts = Counter({row[:3]: row["count"] for row in written.groupBy(*_FILE, "measure").count().collect()})
+    files = [(file.table.name, file.anio, file.path, delivery.lines_in(file)) for file in delivery.files]
+    files += [(table.name, anio, None, 0) for table, anio in delivery.missing]
+    rows = []
+    for name, anio, path, lines in files:
+        tallies = (counts[name, anio, measure] for measure in ("before", "after", "rejected"))
+        rows.append((delivery.fingerprint(), name, anio, path, lines, *tallies))
+    logged = local_frame(store.spark, rows, _LOG_SCHEMA).coalesce(1)
     if store.has(LOAD_LOG):
         logged = logged.unionByName(store.read(LOAD_LOG).where(F.col("delivery") != delivery.fingerprint()))
     return store.stage(LOAD_LOG, logged)

@@ -17,7 +17,8 @@ from rollcall.functions.cells import header_names, split_cells
 from rollcall.operators.validation import CheckedDelivery, check_delivery
 from rollcall.plans.bookkeeping import QUARANTINE, logged_load, receipts, renewed_quarantine, stage_load_log
 from rollcall.session import together
-from rollcall.sources.delivery import Delivery, find_census_file, first_lines, read_delivery
+from rollcall.sources.csv_files import first_lines
+from rollcall.sources.delivery import Delivery, find_census_file, read_delivery
 from rollcall.sources.store import Entry, Store
 from rollcall.tables import (
     BASE_TABLES,

@@ -20,9 +20,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A table is written by wave without being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The sketches of a few thousand expense items stay in a hash table instead of being sorted.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A job consists of many short plans, so building and compiling them has to be cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,27 +2,25 @@
 
 A delivery comes as a folder of files, or already landed as the tables `raw_files` and `raw_lines`.
 Either way, survey files are named `<module>_<year>.csv`, the census is the largest CSV anywhere
-under `censo_2020/`, and everything else is ignored. In a folder, a large CSV may itself be a folder
-of `part-*` files that each start with the header, which is how Spark writes one.
+under `censo_2020/`, and everything else is ignored.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.frames import local_frame, union_all
-from rollcall.functions.cells import BYTE_ORDER_MARK, header_names, is_blank
-from rollcall.operators.joins import held_in_memory
-from rollcall.sources.files import Files, Listed, is_hidden, literal_path
-from rollcall.sources.scratch import materialize
+from rollcall.frames import local_frame
+from rollcall.functions.cells import header_names, is_blank
+from rollcall.sources import csv_files
+from rollcall.sources.files import Files
 from rollcall.sources.store import Store
 from rollcall.tables import BASE_TABLES, CENSUS, CENSUS_YEAR, RAW_FILES, RAW_LINES, WAVES, Table
 
@@ -31,13 +29,16 @@ log = logging.getLogger(__name__)
 # In a folder, a line's `line_id` is its file's `file_id` times this, plus its line number.
 LINE_IDS_PER_FILE = 10**13
 
-# A split is up to 128 MB of text, so a million of them cover more than 100 TB.
-_SPLIT = ["file_id", "piece", "split_start"]
-_BROADCAST_SPLIT_LIMIT = 1_000_000
+
+class _FileAtHand(NamedTuple):
+    file_id: int
+    header: str
 
 
 @dataclass(frozen=True)
 class DeliveredFile:
+    """A file that a load reads: the table and year it is for, and its cleaned column names."""
+
     file_id: int
     path: str
     table: Table
@@ -62,9 +63,8 @@ class Delivery:
         """One row per expected file. `file_id` and `file_path` are null for a missing one."""
         rows = [(file.table.name, file.anio, file.file_id, file.path) for file in self.files]
         rows += [(table.name, anio, None, None) for table, anio in self.missing]
-        return local_frame(
-            self.lines.sparkSession, rows, "table_name string, anio int, file_id bigint, file_path string"
-        )
+        schema = "table_name string, anio int, file_id bigint, file_path string"
+        return local_frame(self.lines.sparkSession, rows, schema)
 
     def fingerprint(self, tables: Sequence[Table] = BASE_TABLES) -> str:
         """A name for the content of these tables' files, which stays the same when they are moved or copied."""
@@ -73,27 +73,17 @@ class Delivery:
         ]
         return hashlib.sha256(repr(sorted(content)).encode()).hexdigest()[:24]
 
-    def line_counts(self) -> DataFrame:
-        """How many lines were read from each file that has any."""
-        counts = [(file_id, count) for file_id, (count, _) in self._digests.items()]
-        return local_frame(self.lines.sparkSession, counts, "file_id bigint, lines_read bigint")
+    def lines_in(self, file: DeliveredFile) -> int:
+        count, _ = self._digests.get(file.file_id, (0, None))
+        return count
 
     @cached_property
     def _digests(self) -> dict[int, tuple[int, int]]:
+        """By `file_id`, the number of lines and a hash of them."""
         by_file = self.lines.groupBy("file_id").agg(F.count("*"), F.bit_xor(F.xxhash64("line_id", "line_text")))
         return {file_id: (count, digest) for file_id, count, digest in by_file.collect()}
 
 
-@dataclass(frozen=True)
-class CsvFile:
-    """A CSV file in a folder: its path there, its header line, and the pieces that hold its text."""
-
-    path: str
-    header: str
-    pieces: tuple[str, ...]
-    size: int
-
-
 def read_delivery(
     spark: SparkSession, location: str, tables: Sequence[Table] = BASE_TABLES, waves: Sequence[int] = WAVES
 ) -> Delivery:
@@ -110,15 +100,18 @@ def read_folder(
     if not files.is_folder(folder):
         raise FileNotFoundError(f"No delivery folder {folder}")
     expected = _survey_files(tables, waves)
-    found = {
-        expected[entry.name]: _csv_file(files, folder, entry.name, entry)
-        for entry in files.listing(folder)
-        if entry.name in expected
-    }
-    census = found[CENSUS, CENSUS_YEAR] = find_census_file(spark, folder) if CENSUS in tables else None
-    csvs = {folder_file_id(table, anio): csv for (table, anio), csv in found.items() if csv}
-    headers = {csv.path: (file_id, csv.header) for file_id, csv in csvs.items()}
-    return _delivery(folder, tables, waves, headers, census and census.path, _numbered_lines(spark, csvs))
+    csvs = {}
+    for entry in files.listing(folder):
+        if entry.name in expected and (csv := csv_files.describe(files, folder, entry.name, entry)):
+            csvs[folder_file_id(*expected[entry.name])] = csv
+    census = find_census_file(spark, folder) if CENSUS in tables else None
+    if census:
+        csvs[folder_file_id(CENSUS, CENSUS_YEAR)] = census
+    lines = csv_files.numbered_lines(spark, csvs).selectExpr(
+        f"file_id * {LINE_IDS_PER_FILE} + line_number AS line_id", "file_id", "line_text"
+    )
+    at_hand = {csv.path: _FileAtHand(file_id, csv.header) for file_id, csv in csvs.items()}
+    return _delivery(folder, tables, waves, at_hand, census and census.path, lines)
 
 
 def folder_file_id(table: Table, anio: int) -> int:
@@ -138,12 +131,11 @@ def read_landed(
     lines = landed.read(RAW_LINES)
     path = F.col("file_path")
     relevant = path.isin(list(_survey_files(tables, waves))) | path.startswith(f"{CENSUS.name}/")
-    headers = {
-        row.file_path: (row.file_id, row.header_text) for row in landed.read(RAW_FILES).where(relevant).collect()
-    }
+    listed = landed.read(RAW_FILES).where(relevant).collect()
+    at_hand = {row.file_path: _FileAtHand(row.file_id, row.header_text) for row in listed}
     if CENSUS in tables and not census_path:
-        census_path = _landed_census_path(headers, lines)
-    return _delivery(location, tables, waves, headers, census_path, lines)
+        census_path = _landed_census_path(at_hand, lines)
+    return _delivery(location, tables, waves, at_hand, census_path, lines)
 
 
 def data_lines(lines: DataFrame, files: Iterable[DeliveredFile]) -> DataFrame:
@@ -151,27 +143,16 @@ def data_lines(lines: DataFrame, files: Iterable[DeliveredFile]) -> DataFrame:
     return lines.where(F.col("file_id").isin([file.file_id for file in files]) & ~is_blank(F.col("line_text")))
 
 
-def find_census_file(spark: SparkSession, folder: str) -> CsvFile | None:
+def find_census_file(spark: SparkSession, folder: str) -> csv_files.CsvFile | None:
     """The largest CSV under the delivery's census folder; the others are catalogs and extracts."""
-    candidates = {csv.path: csv for csv in _csv_tree(Files(spark), folder, CENSUS.name)}
+    candidates = {csv.path: csv for csv in csv_files.search(Files(spark), folder, CENSUS.name)}
     return candidates.get(_largest({path: csv.size for path, csv in candidates.items()}))
 
 
-def first_lines(spark: SparkSession, csv: CsvFile, count: int) -> list[str]:
-    """A file's first non-blank data lines, without reading the rest of it."""
-    files = Files(spark)
-    lines = (line for piece in csv.pieces for line in islice(files.lines(piece), 1, None) if line.strip(" "))
-    return list(islice(lines, count))
-
-
 def _survey_files(tables: Sequence[Table], waves: Sequence[int]) -> dict[str, tuple[Table, int]]:
     return {f"{table.module}_{wave}.csv": (table, wave) for table in tables if table.module for wave in waves}
 
 
-def _is_csv(path: str) -> bool:
-    return path.lower().endswith(".csv")
-
-
 def _largest(sizes: Mapping[str, int]) -> str | None:
     return min(sizes, key=lambda path: (-sizes[path], path), default=None)
 
@@ -180,16 +161,16 @@ def _delivery(
     location: str,
     tables: Sequence[Table],
     waves: Sequence[int],
-    headers: Mapping[str, tuple[int, str]],
+    at_hand: Mapping[str, _FileAtHand],
     census_path: str | None,
     lines: DataFrame,
 ) -> Delivery:
-    """Match the expected files with those at hand, which `headers` maps to a file id and header line."""
+    """Match the expected files with those at hand, and warn about the missing ones."""
     expected = _survey_files(tables, waves) | ({census_path: (CENSUS, CENSUS_YEAR)} if CENSUS in tables else {})
     found, missing = [], []
     for path, (table, anio) in expected.items():
-        if path in headers:
-            file_id, header = headers[path]
+        if path in at_hand:
+            file_id, header = at_hand[path]
             found.append(DeliveredFile(file_id, path, table, anio, header_names(header)))
         else:
             log.warning("The delivery has no %s; going on without it", path or f"CSV file under {CENSUS.name}/")
@@ -197,81 +178,14 @@ def _delivery(
     return Delivery(location, tuple(tables), tuple(found), tuple(missing), data_lines(lines, found))
 
 
-def _landed_census_path(headers: Mapping[str, tuple[int, str]], lines: DataFrame) -> str | None:
-    paths = {headers[path][0]: path for path in headers if path.startswith(f"{CENSUS.name}/") and _is_csv(path)}
-    sizes = {path: len(headers[path][1].encode()) + 1 for path in paths.values()}
+def _landed_census_path(at_hand: Mapping[str, _FileAtHand], lines: DataFrame) -> str | None:
+    csvs = {
+        path: file for path, file in at_hand.items() if path.startswith(f"{CENSUS.name}/") and csv_files.is_csv(path)
+    }
+    paths = {file.file_id: path for path, file in csvs.items()}
+    sizes = {path: len(file.header.encode()) + 1 for path, file in csvs.items()}
     if len(paths) > 1:
         candidates = lines.where(F.col("file_id").isin(list(paths)))
         for file_id, size in candidates.groupBy("file_id").agg(F.sum(F.octet_length("line_text") + 1)).collect():
             sizes[paths[file_id]] += size
     return _largest(sizes)
-
-
-def _csv_tree(files: Files, folder: str, subfolder: str) -> Iterator[CsvFile]:
-    for entry in files.listing(f"{folder}/{subfolder}"):
-        path = f"{subfolder}/{entry.name}"
-        if _is_csv(path) and (csv := _csv_file(files, folder, path, entry)):
-            yield csv
-        elif entry.is_folder:
-            yield from _csv_tree(files, folder, path)
-
-
-def _csv_file(files: Files, folder: str, path: str, entry: Listed) -> CsvFile | None:
-    """Describe a file, or a folder of pieces as the one file that it stands for."""
-    location = f"{folder}/{path}"
-    sizes = {location: entry.size}
-    if entry.is_folder:
-        parts = (part for part in files.listing(location) if part.name.startswith("part-") and not part.is_folder)
-        sizes = {f"{location}/{part.name}": part.size for part in parts if part.size}
-    if not sizes:
-        return None
-    pieces = tuple(sorted(sizes, key=lambda piece: (len(piece), piece)))
-    header = next(files.lines(pieces[0]), "")
-    return CsvFile(path, header, pieces, sum(sizes.values()) - (len(pieces) - 1) * (len(header.encode()) + 1))
-
-
-def _numbered_lines(spark: SparkSession, csvs: Mapping[int, CsvFile]) -> DataFrame:
-    """Read files in parallel splits, and give every data line its true line number.
-
-    A line's number is its place in its split plus the lines in the file's earlier splits. The text
-    is landed first, because a second read could be split differently once executors come or go.
-    """
-    if not csvs:
-        return local_frame(spark, [], RAW_LINES.schema)
-    landed = materialize(union_all(_scan(spark, file_id, csv) for file_id, csv in csvs.items()), "landed", ["file_id"])
-    splits = _split_offsets(landed)
-    few_splits = held_in_memory(splits, _BROADCAST_SPLIT_LIMIT)
-    if stray := (few_splits or splits).where("split_start = 0 AND NOT starts_with_header").first():
-        raise ValueError(f"The pieces of {csvs[stray.file_id].path} differ in their header: see {stray.piece}")
-    line_number = "2 + lines_before + position - data_start"
-    return (
-        landed.join(F.broadcast(few_splits) if few_splits else splits, _SPLIT)
-        .where("position >= data_start")
-        .selectExpr(f"file_id * {LINE_IDS_PER_FILE} + {line_number} AS line_id", "file_id", "line_text")
-    )
-
-
-def _split_offsets(landed: DataFrame) -> DataFrame:
-    """Per split: the position of its first data line, and the number of the file's data lines before it."""
-    header_lines = "int(split_start = 0)"
-    splits = landed.groupBy(_SPLIT).agg(
-        F.expr(f"min(position) + {header_lines} AS data_start"),
-        F.expr(f"count(*) - {header_lines} AS data_lines"),
-        F.expr("min_by(is_header, position) AS starts_with_header"),
-    )
-    in_file_order = Window.partitionBy("file_id").orderBy(F.length("piece"), "piece", "split_start")
-    earlier_splits = in_file_order.rowsBetween(Window.unboundedPreceding, -1)
-    return splits.withColumn("lines_before", F.zeroifnull(F.sum("data_lines").over(earlier_splits)))
-
-
-def _scan(spark: SparkSession, file_id: int, csv: CsvFile) -> DataFrame:
-    if is_hidden(csv.pieces[0]):
-        raise ValueError(f"Spark would skip {csv.path} as a hidden file; rename it")
-    return spark.read.text([literal_path(piece) for piece in csv.pieces]).select(
-        F.expr(f"{file_id}L AS file_id"),
-        F.expr("_metadata.file_name AS piece"),
-        F.expr("_metadata.file_block_start AS split_start"),
-        F.expr("monotonically_increasing_id() AS position"),
-        F.expr("value AS line_text"),
-        (F.col("value") == csv.header.removeprefix(BYTE_ORDER_MARK)).alias("is_header"),
-    )

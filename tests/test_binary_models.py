@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from rollcall.frames import union_all
-from rollcall.operators import inference, scoring
+from rollcall.operators import inference, scoring, vector_sums
 from rollcall.operators.binary_models import fit_models, logit, probit
 from rollcall.operators.covariance import cluster_robust
 from rollcall.operators.design import build_design
@@ -72,6 +72,17 @@ def test_fit_does_not_depend_on_weight_scale_partitioning_or_repeating_rows(peop
     assert estimates["repeated"].fit.coef == pytest.approx(estimates["plain"].fit.coef)
 
 
+def test_many_tasks_are_added_up_by_a_shuffle_with_the_same_result(people, monkeypatch):
+    design = design_of({"all": people})
+    (collected,) = fit_models(design)
+
+    monkeypatch.setattr(vector_sums, "FEW_PARTITIONS", 0)
+    (shuffled,) = fit_models(design)
+
+    assert shuffled.coef == pytest.approx(collected.coef)
+    assert shuffled.sums.information == pytest.approx(collected.sums.information)
+
+
 def test_each_hopeless_sample_is_diagnosed_and_the_sound_one_is_fitted(people):
     def changed(name: str, expression: str):
         return people.withColumn(name, F.expr(expression)).coalesce(1)

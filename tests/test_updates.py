@@ -109,3 +109,11 @@ def test_refreshed_totals_equal_a_full_computation(spark, location, raw, steps):
     totals = money.earners(Store(spark, location).read(updates.PERSON_LEDGER))
     assert_same_rows(totals, transform.person_money(spark, location))
     assert totals.where("numren = '02'").first().gasto_no_monetario > 0
+
+
+def test_rebuilt_totals_follow_the_stored_records(spark, location):
+    assert updates.rebuild_person_money(spark, location, location).count() == 1
+
+    loading.reset_base_tables(spark, location, location)
+
+    assert updates.rebuild_person_money(spark, location, location).isEmpty()

@@ -64,8 +64,9 @@ def bootstrap_rates(totals: DataFrame, multipliers: DataFrame, domain: list[str]
     group = ["anio", *domain]
     # The original weights go along as replicate 0.
     weightings = F.posexplode(F.array_prepend("multipliers", 1.0)).alias("replicate", "multiplier")
+    # Multipliers compress so well that the planner would take them for small enough to broadcast.
     rates = (
-        totals.join(multipliers, UNIT)
+        totals.join(multipliers.hint("merge"), UNIT)
         .select(*group, "persons", "w", "y", weightings)
         .groupBy(*group, "replicate")
         .agg(F.sum("persons").alias("persons"), F.expr("try_divide(sum(y * multiplier), sum(w * multiplier)) AS rate"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.frames import union_all
 from rollcall.operators.joins import attach
+from rollcall.sources.scratch import materialize
 
 
 def null_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -48,19 +49,18 @@ def key_versions(lines: DataFrame, key: list[str], columns: list[str]) -> DataFr
 def missing_parents(parents: DataFrame, children: Mapping[str, DataFrame], key: list[str]) -> DataFrame:
     """The parent keys that a `child_table` uses but `parents` lacks, with their `orphan_rows`.
 
-    `in_other_year` tells whether the same identifiers are a parent in another wave. Rows are counted
-    per key first, so the window holds at most one row for each table and year.
+    `in_other_year` tells whether the same identifiers are a parent in another wave. The missing keys
+    are written down first: as long as they are few, looking them up again takes no shuffle.
     """
-    uses = [rows.select(*key, F.lit(name).alias("child_table")) for name, rows in children.items()]
-    counted = union_all(uses).groupBy(*key, "child_table").agg(F.count("*").alias("orphan_rows"))
-    same_identifiers = Window.partitionBy([name for name in key if name != "anio"])
-    parent_years = F.collect_set(F.when(F.isnull("child_table"), F.col("anio"))).over(same_identifiers)
-    return (
-        union_all([counted, parents.select(key)])
-        .withColumn("parent_years", parent_years)
-        .where(~F.array_contains("parent_years", F.col("anio")))
-        .select("child_table", *key, "orphan_rows", (F.size("parent_years") > 0).alias("in_other_year"))
-    )
+    orphans = []
+    for name, rows in children.items():
+        counted = rows.groupBy(key).agg(F.count("*").alias("orphan_rows"))
+        orphans.append(counted.join(parents, key, "left_anti").withColumn("child_table", F.lit(name)))
+    missing = materialize(union_all(orphans), "orphans")
+    identifiers = [name for name in key if name != "anio"]
+    elsewhere = parents.select(identifiers).join(missing, identifiers, "left_semi").distinct()
+    flagged = missing.join(elsewhere.withColumn("in_other_year", F.lit(True)), identifiers, "left")
+    return flagged.fillna({"in_other_year": False})
 
 
 def repeated_records(records: DataFrame, amount: Column) -> DataFrame:

@@ -13,10 +13,11 @@ from rollcall.functions.weighted import has_weight
 from rollcall.operators import census, households, integrity, money
 from rollcall.operators.conform import conform, conform_all, count_cells
 from rollcall.operators.joins import attach, pair_up
+from rollcall.session import side_by_side
 from rollcall.sources.delivery import read_delivery
 from rollcall.sources.microdata import Microdata
 from rollcall.sources.scratch import materialize
-from rollcall.tables import BASE_TABLES, HOUSEHOLD_KEY, KEYED_TABLES, MONEY_TABLES, PERSON_KEY, PERSONS
+from rollcall.tables import BASE_TABLES, HOUSEHOLD_KEY, KEYED_TABLES, MONEY_TABLES, PERSON_KEY, PERSONS, Table
 
 # Recorded income may exceed the declared one by this much, which is only cents being cut off.
 INCOME_TOLERANCE = 0.005
@@ -84,12 +85,14 @@ def check_unique_key(spark: SparkSession, location: str) -> DataFrame:
 def check_orphans(spark: SparkSession, location: str) -> DataFrame:
     """List every parent that a stored survey table points to in vain. Only direct parents count."""
     data = Microdata.at(spark, location)
-    links = []
-    for parent in PERSONS.lineage:
+
+    def missing(parent: Table) -> DataFrame:
         children = {table.name: data.read(table) for table in BASE_TABLES if table.parent is parent}
-        missing = integrity.missing_parents(data.read(parent), children, parent.key)
-        links.append(missing.withColumn("parent_table", F.lit(parent.name)))
-    return union_all(links).select("child_table", "parent_table", *PERSON_KEY, "orphan_rows", "in_other_year")
+        keys = integrity.missing_parents(data.read(parent), children, parent.key)
+        return keys.withColumn("parent_table", F.lit(parent.name))
+
+    links = union_all(side_by_side(spark, missing, PERSONS.lineage).values())
+    return links.select("child_table", "parent_table", *PERSON_KEY, "orphan_rows", "in_other_year")
 
 
 def check_repeated_money_records(spark: SparkSession, location: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.weighted import has_weight, weighted_mean
 from rollcall.operators import samples
+from rollcall.operators.design import INTERCEPT
 from rollcall.operators.samples import SAMPLE, TRIM_PERCENTS, TRIMMED
 from rollcall.sources.microdata import Microdata
 from rollcall.sources.scratch import materialize
@@ -53,18 +54,25 @@ def model_sample_profile(spark: SparkSession, location: str) -> DataFrame:
     """Describe every term in each sample: weighted mean, spread and range, and its means by attendance."""
     design = samples.attendance_design(Microdata.at(spark, location))
     value, attends = F.col("value"), F.col("asis_esc_bin") == 1
-    cell = [*SAMPLE, "position"]
-    values = design.rows.where(has_weight()).select(
-        *SAMPLE, "asis_esc_bin", "factor", F.posexplode(design.features()).alias("position", "value")
+    # Each sample and term is a numbered `cell`, which is cheaper to group by than their names.
+    width = len(design.terms)
+    cells = [
+        (*sample.labels, term, number * width + position)
+        for number, sample in enumerate(design.samples)
+        for position, term in enumerate(sample.terms)
+        if term != INTERCEPT
+    ]
+    values = (
+        design.rows.where(has_weight())
+        .withColumn("first_cell", design.sample_number() * width)
+        .select("asis_esc_bin", "factor", "first_cell", F.posexplode(design.features()).alias("position", "value"))
+        .withColumn("cell", F.col("first_cell") + F.col("position"))
     )
-    terms = design.table(
-        [(*sample.labels, *term) for sample in design.samples for term in enumerate(sample.terms[1:], start=1)],
-        "position int, term string",
-    )
-    # One row per sample and term. Taking deviations from it in a second pass loses no precision.
-    means = values.groupBy(cell).agg(weighted_mean(value).alias("mean")).join(terms, cell)
-    spread = F.sqrt(weighted_mean((value - F.col("mean")) ** 2))
-    return values.join(F.broadcast(means), cell).groupBy(*SAMPLE, "term").agg(
+    # Taking deviations from the means in a second pass loses no precision. There is one mean per cell.
+    means = F.broadcast(values.groupBy("cell").agg(weighted_mean(value).alias("mean")))
+    deviation = value - F.col("mean")
+    spread = F.sqrt(weighted_mean(deviation * deviation))
+    profile = values.join(means, "cell").groupBy("cell").agg(
         F.count("*").alias("n_rows"),
         F.max("mean").alias("mean_all"),
         F.when(F.min(value) < F.max(value), spread).otherwise(0.0).alias("std_dev"),
@@ -73,3 +81,4 @@ def model_sample_profile(spark: SparkSession, location: str) -> DataFrame:
         weighted_mean(value, attends).alias("mean_attending"),
         weighted_mean(value, ~attends).alias("mean_not_attending"),
     )
+    return design.table(cells, "term string, cell int").join(profile, "cell").drop("cell")

@@ -69,8 +69,8 @@ def stream_attendance_rates(
     homes = materialize(located.select(*HOUSEHOLD_KEY, "region", "factor"), "households")
     cell = ["anio", "region", "edad"]
 
-    def add(persons: DataFrame) -> list[Entry]:
-        by_age = persons.dropna(subset="edad").groupBy(*HOUSEHOLD_KEY, "edad")
+    def add(batch: DataFrame) -> list[Entry]:
+        by_age = batch.groupBy(*HOUSEHOLD_KEY, "edad")
         counted = by_age.agg(F.count("*").alias("persons"), F.count_if(person.attends_school()).alias("students"))
         added = households.weighted_members(counted, homes).selectExpr(
             *cell, "persons", "persons * factor AS population", "students * factor AS attending"
@@ -80,8 +80,9 @@ def stream_attendance_rates(
         return [store.stage(ATTENDANCE_RATES, totals.withColumn("rate", F.expr("attending / population")))]
 
     declare(store, Entry(ATTENDANCE_RATES, _RATES_SCHEMA))
-    sink = once_per_batch(store, ATTENDANCE_RATES, add)
-    run(arrivals(spark, inbox, PERSONS, pace).writeStream.foreachBatch(sink), store, ATTENDANCE_RATES, pace)
+    # Nothing is pushed from a batch's own plan down to the scan, so columns are chosen beforehand.
+    persons = arrivals(spark, inbox, PERSONS, pace).select(*HOUSEHOLD_KEY, "edad", "asis_esc").dropna(subset="edad")
+    run(persons.writeStream.foreachBatch(once_per_batch(store, ATTENDANCE_RATES, add)), store, ATTENDANCE_RATES, pace)
     return store.read(ATTENDANCE_RATES).drop("attending")
 
 

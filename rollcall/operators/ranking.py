@@ -22,9 +22,9 @@ def running_totals(histogram: DataFrame, group: list[str], order: str, amounts:
     running sum within each range is shifted by the totals of the ranges before it. The ranges are
     written down first, because their bounds come from a sample and both steps must see the same ones.
     """
-    ranged = materialize(
-        histogram.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id()), "ranges"
-    ).withColumn("_group", F.struct(*group))
+    cut = histogram.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id())
+    # As a struct, a group with a null label still joins to itself.
+    ranged = materialize(cut, "ranges").withColumn("_group", F.struct(*group))
 
     def sum_before(amount: str, ordered: Window) -> Column:
         return F.zeroifnull(F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))

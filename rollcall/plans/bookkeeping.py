@@ -17,6 +17,9 @@ from rollcall.tables import CENSUS, CENSUS_YEAR, PERSON_MONEY_TABLES
 QUARANTINE = "quarantine"
 LOAD_LOG = "load_log"
 
+# The first note of a table that a load has replaced whole.
+FULL_LOAD = "full load"
+
 _FILE = ["table_name", "anio"]
 _LOG_SCHEMA = (
     "delivery string, table_name string, anio int, file_path string, "
@@ -37,6 +40,12 @@ def receipts(delivery: Delivery) -> tuple[str, str]:
     return delivery.fingerprint(), delivery.fingerprint(PERSON_MONEY_TABLES)
 
 
+def holds_just(store: Store, delivery: Delivery) -> bool:
+    """Whether the store's tables were loaded from this very delivery, and have taken in nothing since."""
+    notes = [store.entry(table).applied for table in delivery.tables]
+    return all(notes) and all(note == [FULL_LOAD, *receipts(delivery)] for note in notes)
+
+
 def stage_load_log(
     store: Store, delivery: Delivery, before: Iterable[Entry], after: Iterable[Entry], refused: Entry
 ) -> Entry:

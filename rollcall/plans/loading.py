@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollcall.frames import local_frame, stack_tables
 from rollcall.functions.cells import header_names, split_cells
 from rollcall.operators.validation import CheckedDelivery, check_delivery
-from rollcall.plans.bookkeeping import QUARANTINE, logged_load, receipts, renewed_quarantine, stage_load_log
+from rollcall.plans.bookkeeping import FULL_LOAD, QUARANTINE, logged_load, receipts, renewed_quarantine, stage_load_log
 from rollcall.session import together
 from rollcall.sources.csv_files import first_lines
 from rollcall.sources.delivery import Delivery, find_census_file, read_delivery
@@ -84,7 +84,7 @@ def load_delivery(delivery: Delivery, store: Store) -> None:
     """Replace all the delivery's tables, and log the load so that it can't be appended again by mistake."""
     checked, noted = together(store.spark, lambda: check_delivery(delivery), lambda: receipts(delivery))
     staged = _stage_reload(store, checked)
-    tables, quarantine = [staged[table].after(*noted) for table in delivery.tables], staged[QUARANTINE]
+    tables, quarantine = [staged[table].after(FULL_LOAD, *noted) for table in delivery.tables], staged[QUARANTINE]
     load_log = stage_load_log(store, delivery, before=[], after=tables, refused=quarantine)
     store.publish(*tables, quarantine, load_log)
 

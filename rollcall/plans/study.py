@@ -9,6 +9,7 @@ from rollcall.functions import person
 from rollcall.functions.weighted import has_weight, weight_of, weighted_mean, weighted_share
 from rollcall.operators import samples
 from rollcall.plans.attendance import write_attendance_report
+from rollcall.plans.bookkeeping import holds_just
 from rollcall.plans.loading import load_delivery
 from rollcall.plans.models import write_models
 from rollcall.plans.transform import write_analytic_table
@@ -25,12 +26,15 @@ def study_from_raw_files(
     """Load, transform, report and estimate into one store, and summarize the result by year and region.
 
     `school_supply` is the location of the analyst's optional table `oferta_educativa`, which is copied
-    into the store. Every step replaces its tables whole, so a stopped run is simply started again.
+    into the store. Every step replaces its tables whole, so a stopped run is simply started again; it
+    skips the load if that had finished.
     """
     store = Store.at(spark, target)
     if school_supply:
         store.save({SCHOOL_SUPPLY: Store(spark, school_supply).read(SCHOOL_SUPPLY)})
-    load_delivery(read_delivery(spark, raw), store)
+    delivery = read_delivery(spark, raw)
+    if not holds_just(store, delivery):
+        load_delivery(delivery, store)
     data = Microdata(store.read)
 
     def describe() -> DataFrame:

@@ -113,5 +113,5 @@ def _scan(spark: SparkSession, file_id: int, csv: CsvFile) -> DataFrame:
         F.expr("_metadata.file_block_start AS split_start"),
         F.expr("monotonically_increasing_id() AS position"),
         F.expr("value AS line_text"),
-        (F.col("value") == csv.header.removeprefix(BYTE_ORDER_MARK)).alias("is_header"),
+        (F.make_valid_utf8("value") == csv.header.removeprefix(BYTE_ORDER_MARK)).alias("is_header"),
     )

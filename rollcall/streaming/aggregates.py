@@ -92,9 +92,8 @@ def stream_internet_households(
     """Announce each household once, as soon as its expenses show that it pays for internet."""
     store = Store.at(spark, target)
     table = f"{store.location}/{INTERNET_HOUSEHOLDS}.parquet"
-    payers = households.internet_expenses(
-        arrivals(spark, inbox, HOUSEHOLD_EXPENSES, pace)
-    ).select(households.ANY_YEAR_KEY)
+    expenses = arrivals(spark, inbox, HOUSEHOLD_EXPENSES, pace)
+    payers = households.internet_expenses(expenses).select(households.ANY_YEAR_KEY)
     announced = payers.mapInArrow(_drop_nearby_repeats, payers.schema).dropDuplicates()
     run(announced.writeStream.format("parquet").option("path", table), store, INTERNET_HOUSEHOLDS, pace, _LARGE_STATE)
     return spark.read.schema(payers.schema).parquet(literal_path(table))

@@ -25,12 +25,15 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# By default, Spark passes over a file that is dated more than a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 _starting = threading.Lock()
 
 
 def arrivals(spark: SparkSession, inbox: str, table: Table, pace: Pace) -> DataFrame:
     """A table's rows as a stream with its declared schema."""
-    reader = spark.readStream.schema(table.schema)
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     name = f"{table.name}.parquet"

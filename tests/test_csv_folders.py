@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
 from rollcall import tables
@@ -71,6 +73,15 @@ def test_pieces_with_different_headers_are_refused(spark, tmp_path):
         read_folder(spark, write_csv_files(tmp_path, pieces), [tables.DWELLINGS])
 
 
+def test_an_empty_file_and_stray_latin_1_text_do_no_harm(spark, tmp_path):
+    (tmp_path / "viviendas_2018.csv").write_bytes("folioviv,descripción,factor\n7,cabaña,12\n".encode("latin-1"))
+    (tmp_path / "viviendas_2024.csv").touch()
+
+    loaded = loading.load_dwellings(spark, tmp_path)
+
+    assert loaded.select("folioviv", "anio", "factor").collect() == [("0000000007", 2018, 12)]
+
+
 def test_tables_written_as_csv_by_spark_load_back_exactly(spark, tiny, tmp_path):
     census = Store(spark, tiny).read(tables.CENSUS)
     census.repartition(3).write.csv(str(tmp_path / "censo_2020" / "personas.csv"), header=True)
@@ -102,10 +113,15 @@ def test_a_mistyped_folder_does_not_empty_the_store(spark, tmp_path):
         loading.load_all_files(spark, tmp_path / "no such folder", tmp_path / "store")
 
 
-def test_the_whole_study_runs_on_what_was_loaded(spark, raw, awkward, tmp_path):
+def test_a_stopped_study_resumes_after_its_load_and_runs_on_what_was_loaded(spark, raw, awkward, tmp_path):
+    with patch.object(study, "together", side_effect=OSError("stopped")), pytest.raises(OSError, match="stopped"):
+        study.study_from_raw_files(spark, raw, tmp_path / "study", school_supply=awkward)
+    persons = Store(spark, tmp_path / "study").entry(tables.PERSONS)
+
     summary = study.study_from_raw_files(spark, raw, tmp_path / "study", school_supply=awkward)
 
     store = Store(spark, tmp_path / "study")
+    assert store.entry(tables.PERSONS) == persons
     loaded = {table: records(store.read(table)) for table in (*tables.BASE_TABLES, tables.SCHOOL_SUPPLY)}
     copy = write_tables(tmp_path / "copy", loaded)
     assert len(loaded[tables.PERSONS]) == defined(awkward, "loaded_persons").num_rows

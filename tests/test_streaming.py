@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -97,6 +98,18 @@ def test_a_load_that_stops_within_a_batch_resumes_to_the_same_tables(spark, awkw
     )
 
 
+def test_a_file_with_an_old_timestamp_is_not_too_late(spark, awkward, tmp_path):
+    inbox, target = Inbox(awkward, tmp_path / "inbox", [tables.CENSUS]), tmp_path / "store"
+    inbox.deliver(0, 1)
+    aggregates.stream_state_indicators(spark, inbox.folder, target)
+
+    inbox.deliver(2)
+    os.utime(inbox.folder / "censo_2020.parquet" / "2.parquet", (1e9, 1e9))
+    result = aggregates.stream_state_indicators(spark, inbox.folder, target)
+
+    assert_same_rows(result, defined(awkward, "state_indicators_with_persons"))
+
+
 def test_a_continuous_stream_publishes_while_it_runs(spark, awkward, tmp_path):
     inbox, target = Inbox(awkward, tmp_path / "inbox", [tables.CENSUS]), tmp_path / "store"
     with ThreadPoolExecutor(1) as pool:

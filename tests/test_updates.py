@@ -7,6 +7,8 @@ import pytest
 from rollcall import tables
 from rollcall.operators import money
 from rollcall.plans import loading, transform, updates
+from rollcall.plans.bookkeeping import holds_just
+from rollcall.sources.delivery import read_delivery
 from rollcall.sources.store import Store
 from tests.awkward_data import write_csv_files
 from tests.support import assert_same_rows, records, stop_before_publishing, write_tables
@@ -81,6 +83,16 @@ def test_replacing_a_wave_twice_equals_once_and_spares_other_years(spark, locati
     assert len(stored(spark, location, loading.QUARANTINE, "line_id")) == 6
 
 
+def test_a_corrected_store_no_longer_passes_for_a_finished_load(spark, location, raw):
+    delivery = read_delivery(spark, raw, tables.PERSONS.lineage)
+    loading.load_delivery(delivery, Store(spark, location))
+    assert holds_just(Store(spark, location), delivery)
+
+    updates.upsert_corrected_release(spark, location, raw, location)
+
+    assert not holds_just(Store(spark, location), delivery)
+
+
 def test_a_corrected_release_replaces_whole_rows_and_then_changes_nothing(spark, location, raw):
     def apply() -> list[tuple]:
         log = updates.upsert_corrected_release(spark, location, raw, location)

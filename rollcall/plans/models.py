@@ -16,7 +16,7 @@ from rollcall.operators import analytic, households, inference, samples
 from rollcall.operators.binary_models import fit_models, logit
 from rollcall.operators.covariance import Estimate, cluster_robust, design_based
 from rollcall.operators.design import Design, build_design
-from rollcall.operators.joins import attach
+from rollcall.operators.joins import attach, broadcast_if_small
 from rollcall.operators.persons import young_people
 from rollcall.operators.samples import SAMPLE
 from rollcall.operators.survey_design import stratum_sizes
@@ -38,8 +38,9 @@ CLUSTER = ["upm"]
 LABOR_MARKET_TERMS = ("tasa_desempleo_ent", "tasa_cuenta_propia_ent")
 LOGIT_TERMS = ("ln_sacrificio", *LABOR_MARKET_TERMS, "ln_ingreso", "edad", "hombre", "urbano", "anio_2024")
 
-# A state gets a model of its own with at least this many attenders, and as many non-attenders.
 STATE_MODEL_TERMS = ("edad", "hombre", "ln_ingreso")
+
+# A state gets a model of its own with at least this many attenders, and as many non-attenders.
 STATE_MODEL_MINIMUM = 10
 
 
@@ -136,7 +137,7 @@ def state_attendance_probits(spark: SparkSession, location: str) -> DataFrame:
     states = states.withColumn("eligible", F.expr(f"least(attenders, n_rows - attenders) >= {STATE_MODEL_MINIMUM}"))
     states = materialize(states, "states")
 
-    eligible = attach(usable, states.where("eligible"), ["entidad"], "left_semi")
+    eligible = attach(usable, broadcast_if_small(states.where("eligible")), ["entidad"], "left_semi")
     design = build_design(eligible, ["entidad"], lambda _: STATE_MODEL_TERMS)
     rows = [
         (*fit.sample.labels, *fit.coef, inference.average_effects(fit)[fit.sample.terms.index("ln_ingreso")])

@@ -43,7 +43,7 @@ def probit_discrete_effects(spark: SparkSession, location: str) -> DataFrame:
     """Predict attendance if everyone, or no one, had a trait such as internet at home."""
     design = samples.attendance_design(Microdata.at(spark, location))
     models = scoring.models_of(fit_models(design))
-    coefficients = design.table(
+    per_model = design.table(
         [(*labels, [model[trait] for trait in TRAITS]) for labels, model in models.items()], "coef array<double>"
     )
     # Setting a trait only shifts the linear index, so each row is expanded into its scenarios in
@@ -51,7 +51,7 @@ def probit_discrete_effects(spark: SparkSession, location: str) -> DataFrame:
     shifts = ["0D", *(f"({value} - {trait}) * coef[{i}]" for i, trait in enumerate(TRAITS) for value in (0, 1))]
     scenarios = (
         scoring.with_linear_index(design.rows, SAMPLE, models)
-        .join(coefficients, SAMPLE)
+        .join(F.broadcast(per_model), SAMPLE)
         .selectExpr(*SAMPLE, "factor", "linear_index", f"posexplode(array({', '.join(shifts)})) AS (scenario, shift)")
         .withColumn("linear_index", F.expr("linear_index + shift"))
     )

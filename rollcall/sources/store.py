@@ -48,12 +48,15 @@ class Entry:
         return cls(name, rows.schema.toNullable().toDDL())
 
     def holding(self, folders: list[str]) -> Entry:
+        """The same table with just these folders."""
         return replace(self, folders=folders)
 
     def plus(self, added: Entry) -> Entry:
+        """The same table with another entry's folders appended."""
         return self.holding(self.folders + added.folders)
 
     def without(self, folders: list[str]) -> Entry:
+        """The same table without these folders. Their files stay where they are."""
         return self.holding([folder for folder in self.folders if folder not in folders])
 
     def after(self, *inputs: str) -> Entry:

@@ -28,18 +28,25 @@ _PARAMETER_HELP = {
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `plans` and `streaming` that take a session and return a DataFrame."""
+    """The jobs that the modules of `plans` and `streaming` define, by name."""
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(listed.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                is_job = list(signature.parameters)[:1] == ["spark"] and signature.return_annotation == "DataFrame"
-                if is_job and function.__module__ == listed.name and not name.startswith("_"):
+                if function.__module__ == listed.name and _is_job(function):
                     found[name] = function
     return found
 
 
+def _is_job(function: Callable) -> bool:
+    """A job is public, needs only a session and one location, and returns a DataFrame."""
+    signature = inspect.signature(function)
+    if function.__name__.startswith("_") or signature.return_annotation != "DataFrame":
+        return False
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return len(required) == 2 and required[0] == "spark"
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     _, source, *options = inspect.signature(job).parameters.values()
     command.add_argument(source.name, help=_PARAMETER_HELP[source.name])

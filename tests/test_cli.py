@@ -17,6 +17,11 @@ def test_every_job_explains_itself(name, capsys):
     assert cli.jobs()[name].__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_helpers_are_not_offered_as_jobs():
+    assert {"load_all_files", "stream_load_census"} <= set(cli.jobs())
+    assert not {"arrivals", "risk_scores", "write_models"} & set(cli.jobs())
+
+
 def test_result_is_shown(spark, tiny, capsys):
     cli.main(["attendance_by_region", tiny, "--year", "2024"])
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rollcall.frames import union_all
 from rollcall.llm.rows import in_blocks, sized, uniform
@@ -46,7 +47,7 @@ def overlapping_shards(points: DataFrame, shard_size: int, overlap: int, seed: i
         return pa.table({"shard": [shard] * wanted, "branch": np.arange(wanted), "center": list(centers)})
 
     def distribute(block: pa.Table, centers: pa.Table) -> pa.Table:
-        block = block.select(schema.names)
+        block = block.select(schema.names).cast(to_arrow_schema(schema))
         if not len(block):
             return block
         parent = scramble(centers["shard"].to_numpy().view(np.uint64))

@@ -13,6 +13,8 @@ from rollcall.frames import union_all
 from rollcall.llm.rows import doc_id, uniform
 from rollcall.sources.scratch import materialize
 
+Columns = dict[str, np.ndarray]
+
 
 def sample_labels(labels: DataFrame, docs: DataFrame, per_class: int, seed: int) -> DataFrame:
     """At most `per_class` ids of `docs` for each `label`, 0 and 1, with the `weight` that undoes the sampling.
@@ -46,10 +48,14 @@ def cutoff(counts: DataFrame, limit: int) -> int:
     return 0
 
 
-def as_arrays(table: pa.Table) -> dict[str, np.ndarray]:
+def as_arrays(table: pa.Table) -> Columns:
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
+def as_struct(fields: Columns) -> pa.StructArray:
+    return pa.record_batch(fields).to_struct_array()
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 

@@ -2,9 +2,10 @@
 
 Two models that were trained apart would differ mostly by chance, as each has seen other rare
 expressions. So both start from the same pooled counts. A word or pair is split between the classes
-as observed only if that split is too lopsided to be chance. Otherwise it backs off to the shared
-count, of which each class gets its expected part. A text's evidence is the difference between its two
-log-likelihoods per word, and a logistic curve turns that into a probability.
+as observed only if it leans too far to the toxic side to be chance. Otherwise it backs off to the
+shared count, of which each class gets its expected part; so no boilerplate can outweigh an insult. A
+text is judged by the difference between its two log-likelihoods per word, which a logistic curve
+turns into a probability.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.frames import union_all
-from rollcall.llm.learning import Logistic, as_arrays, cutoff, fit_logistic, sample_labels, sigmoid
+from rollcall.llm.learning import Columns, Logistic, as_arrays, as_struct, cutoff, fit_logistic, sample_labels, sigmoid
 from rollcall.llm.text import Tokens, per_text, scramble, slices, tokenize, whole_text
 from rollcall.sources.scratch import materialize
 
@@ -32,33 +33,38 @@ EVIDENCE = 8.0
 # The calibration is linear in the log-likelihood ratio up to about this many nats per word, and logarithmic beyond.
 RATIO_SCALE = 0.01
 
+# A text is judged as if this many ordinary words came with it.
+PRIOR_WORDS = 20
+
 # The contexts of a word that is counted by itself, and of the first word of a text.
 _ALONE, _START = 0, 1
 
-_LIKELIHOODS = "n_words bigint, ordinary_log_likelihood double, toxic_log_likelihood double"
-
-Counts = dict[str, np.ndarray]
+_MEASURES = "n_words bigint, ordinary_log_likelihood double, toxic_log_likelihood double"
 
 
 class ClassModels:
     """Interpolated Kneser-Ney models of both classes. Tables have a column for ordinary and one for toxic.
 
     `words` and `pairs` have each expression's `count` of documents and how many are `toxic`. A word
-    also has its number of different `contexts`, and the count of the pairs that it `starts`. The last
-    word stands for all that are left out, and pairs that are left out give their mass to the backoff.
+    also has its number of different `contexts`, the toxic part of them, and the count of the pairs
+    that it `starts`. The last word stands for all others, and unlisted pairs add to the backoff mass.
     With `leave_out`, one document of that label is taken off every count, which shows a training
     document the models as they would be without it.
     """
 
-    def __init__(self, words: Counts, pairs: Counts, toxic_rate: float, leave_out: int | None = None):
+    def __init__(self, words: Columns, pairs: Columns, toxic_rate: float, leave_out: int | None = None):
         self._words = pd.Index(words["word"][:-1])
         self._pairs = pd.Index(_pair_keys(pairs["context"], pairs["word"]))
         first, second = self._places(pairs["context"]), self._places(pairs["word"])
 
-        # Near copies repeat a word in the same context, and must not pass for independent witnesses.
+        # Near copies put a word into many documents but one context, and a long document does the opposite.
         prior = np.log(toxic_rate / (1 - toxic_rate))
-        word_odds = _class_log_odds(words, words["contexts"], prior, leave_out)
-        pair_odds = _class_log_odds(pairs, pairs["count"], word_odds[first] + word_odds[second] - prior, leave_out)
+        word_odds = prior + np.minimum(
+            _leaning(words["toxic"], words["count"], prior, leave_out),
+            _leaning(words["toxic_contexts"], words["contexts"], prior, leave_out),
+        )
+        pair_odds = word_odds[first] + word_odds[second] - prior
+        pair_odds += _leaning(pairs["toxic"], pairs["count"], pair_odds, leave_out)
         word_parts, pair_parts = (sigmoid(np.column_stack([-odds, odds])) for odds in (word_odds, pair_odds))
 
         continuations = words["contexts"][:, None] * word_parts
@@ -80,17 +86,12 @@ class ClassModels:
         seen = self._discounted[self._pairs.get_indexer(_pair_keys(contexts, words))]
         return seen + self._backoff[self._places(contexts)] * self._continuation[self._places(words)]
 
-    def log_likelihoods(self) -> Column:
-        """A struct of the `text`'s number of words and its log-likelihood per word in either class."""
-
-        def measure(texts: pa.Array) -> pa.Array:
-            words = tokenize(texts).words()
-            logs = np.log(self.probabilities(_contexts(words), words.hashes))
-            means = [words.sums(column) / np.maximum(words.counts(), 1) for column in logs.T]
-            names = ["n_words", "ordinary_log_likelihood", "toxic_log_likelihood"]
-            return pa.StructArray.from_arrays([words.counts(), *means], names)
-
-        return per_text(measure, _LIKELIHOODS)
+    def measure(self, texts: pa.Array) -> Columns:
+        """The `_MEASURES` of each text: its number of words, and its log-likelihood per word in either class."""
+        words = tokenize(texts).words()
+        logs = np.log(self.probabilities(_contexts(words), words.hashes))
+        ordinary, toxic = (words.sums(column) / np.maximum(words.counts(), 1) for column in logs.T)
+        return {"n_words": words.counts(), "ordinary_log_likelihood": ordinary, "toxic_log_likelihood": toxic}
 
 
 @dataclass(frozen=True)
@@ -98,26 +99,30 @@ class ToxicityModel:
     """Scores texts where they lie, without a shuffle. Nothing but the text has any bearing on a score."""
 
     classes: ClassModels
+    usual_ratio: float
     calibration: Logistic
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """For every row, its `doc_id`, its `score` from 0 to 1, `predicted` and both log-likelihoods per word.
+        """For every row, its `doc_id`, `predicted`, its `score` from 0 to 1, and both log-likelihoods per word.
 
-        A text without words has no evidence either way, and scores like any text that both models
-        like equally. Repeated rows and rows without an id are scored like all others.
+        A text without words has no evidence either way, and scores like a typical ordinary text.
+        Repeated rows and rows without an id are scored like all others.
         """
-        measured = docs.select("doc_id", self.classes.log_likelihoods().alias("measures"))
-        score = self._probability(F.col("measures"))
-        return measured.select(
-            "doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"), "measures.*"
-        )
+        judged = docs.select("doc_id", self._judgement().alias("judgement"))
+        predicted = (F.col("judgement.score") >= threshold).cast("int")
+        return judged.select("doc_id", predicted.alias("predicted"), "judgement.*")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, unchanged, that score below the threshold."""
-        return docs.where(self._probability(self.classes.log_likelihoods()) < threshold)
+        return docs.where(self._judgement()["score"] < threshold)
+
+    def _judgement(self) -> Column:
+        def judge(texts: pa.Array) -> pa.Array:
+            measures = self.classes.measure(texts)
+            score = sigmoid(self.calibration.log_odds(_evidence(measures, self.usual_ratio)))
+            return as_struct({"score": score, **measures})
 
-    def _probability(self, measures: Column) -> Column:
-        return 1 / (1 + F.exp(-_evidence(measures) * float(self.calibration.slopes[0]) - self.calibration.intercept))
+        return per_text(judge, f"score double, {_MEASURES}")
 
 
 def fit_toxicity(
@@ -136,17 +141,25 @@ def fit_toxicity(
     toxic_rate = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
     words, pairs = _count_expressions(sample, model_size)
 
-    def unseen_evidence(label: int) -> DataFrame:
-        measures = ClassModels(words, pairs, toxic_rate, leave_out=label).log_likelihoods()
-        return sample.where(F.col("label") == label).select(_evidence(measures).alias("evidence"), "label", "weight")
+    def as_if_unseen(label: int) -> DataFrame:
+        models = ClassModels(words, pairs, toxic_rate, leave_out=label)
+        measures = per_text(lambda texts: as_struct(models.measure(texts)), _MEASURES)
+        return sample.where(F.col("label") == label).select("label", "weight", measures.alias("measures"))
+
+    trial = as_arrays(union_all(map(as_if_unseen, (0, 1))).select("label", "weight", "measures.*").toArrow())
+    usual_ratio = float(np.median(_ratios(trial)[trial["label"] == 0])) if 0 in sizes else 0.0
+    calibration = fit_logistic(_evidence(trial, usual_ratio), trial["label"], trial["weight"], penalty=0.01)
+    return ToxicityModel(ClassModels(words, pairs, toxic_rate), usual_ratio, calibration)
+
 
-    trial = as_arrays(union_all([unseen_evidence(0), unseen_evidence(1)]).toArrow())
-    calibration = fit_logistic(trial["evidence"][:, None], trial["label"], trial["weight"], penalty=0.01)
-    return ToxicityModel(ClassModels(words, pairs, toxic_rate), calibration)
+def _ratios(measures: Columns) -> np.ndarray:
+    return measures["toxic_log_likelihood"] - measures["ordinary_log_likelihood"]
 
 
-def _evidence(measures: Column) -> Column:
-    return F.asinh((measures["toxic_log_likelihood"] - measures["ordinary_log_likelihood"]) / RATIO_SCALE)
+def _evidence(measures: Columns, usual_ratio: float) -> np.ndarray:
+    """What the calibration goes by: how far a text's ratio is above that of ordinary text, damped if it is short."""
+    trust = measures["n_words"] / (measures["n_words"] + PRIOR_WORDS)
+    return np.arcsinh((_ratios(measures) - usual_ratio) * trust / RATIO_SCALE)[:, None]
 
 
 def _contexts(words: Tokens) -> np.ndarray:
@@ -157,21 +170,19 @@ def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return scramble(contexts.view(np.uint64)).view(np.int64) ^ words
 
 
-def _class_log_odds(counts: Counts, witnesses: np.ndarray, expected: np.ndarray, leave_out: int | None) -> np.ndarray:
-    """The log-odds by which each count is split: the observed ones if a G-test bears them out, else the expected."""
-    toxic = np.maximum(counts["toxic"] - (leave_out == 1), 0)
-    ordinary = np.maximum(counts["count"] - counts["toxic"] - (leave_out == 0), 0)
-    total = np.maximum(toxic + ordinary, 1)
+def _leaning(toxic: np.ndarray, total: np.ndarray, expected: np.ndarray, leave_out: int | None) -> np.ndarray:
+    """By how much counts' log-odds of being toxic exceed the expected ones, as far as a G-test bears that out."""
+    ordinary = np.maximum(total - toxic - (leave_out == 0), 0)
+    toxic = np.maximum(toxic - (leave_out == 1), 0)
     surprise = sum(
-        seen * np.log(np.maximum(seen, 1) / (total * sigmoid(odds)))
+        seen * np.log(np.maximum(seen, 1e-9) / np.maximum(toxic + ordinary, 1e-9) / sigmoid(odds))
         for seen, odds in ((toxic, expected), (ordinary, -expected))
     )
-    belief = sigmoid(surprise * np.minimum(witnesses / total, 1) - EVIDENCE)
     observed = np.log((toxic + sigmoid(expected)) / (ordinary + sigmoid(-expected)))
-    return expected + belief * (observed - expected)
+    return sigmoid(surprise - EVIDENCE) * np.maximum(observed - expected, 0)
 
 
-def _count_expressions(sample: DataFrame, model_size: int) -> tuple[Counts, Counts]:
+def _count_expressions(sample: DataFrame, model_size: int) -> tuple[Columns, Columns]:
     """Count all words and pairs of the sample, and fetch the most frequent. See `ClassModels` for the columns."""
     tallies = sample.drop("weight").mapInArrow(_tally, "context bigint, word bigint, count bigint, toxic bigint")
     grams = tallies.groupBy("context", "word").agg(F.sum("count").alias("count"), F.sum("toxic").alias("toxic"))
@@ -180,15 +191,16 @@ def _count_expressions(sample: DataFrame, model_size: int) -> tuple[Counts, Coun
 
     roles = [
         grams.where(F.col("context") == _ALONE).drop("context"),
-        pairs.selectExpr("word", "1 AS contexts"),
+        pairs.selectExpr("word", "1 AS contexts", "toxic / count AS toxic_contexts"),
         pairs.selectExpr("context AS word", "count AS starts"),
     ]
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("count", "toxic", "contexts", "starts")]
+    totals = ("count", "toxic", "contexts", "toxic_contexts", "starts")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in totals]
     words = materialize(union_all(roles).groupBy("word").agg(*sums), "words")
 
     listed = (F.col("count") > max(cutoff(words, model_size), 1)) | (F.col("word") == _START)
     others = words.where(~listed).agg(*sums).first()
-    unknown = {"word": 0, "count": 0, "toxic": 0, "contexts": others.contexts + 1, "starts": 0}
+    unknown = dict.fromkeys(words.columns, 0) | {"contexts": others.contexts + 1}
     known = as_arrays(words.where(listed).toArrow())
     known = {name: np.append(values, unknown[name]) for name, values in known.items()}
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,20 +49,13 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> np.uint64(31))
 
 
-class Tokens(NamedTuple):
+@dataclass(frozen=True)
+class Positions:
     """The tokens of some texts, in reading order. `owners` says which of the `texts` each belongs to."""
 
-    hashes: np.ndarray
-    kinds: np.ndarray
-    lengths: np.ndarray
     owners: np.ndarray
     texts: int
 
-    def words(self) -> Tokens:
-        """These tokens without the punctuation."""
-        keep = self.kinds == WORD
-        return Tokens(self.hashes[keep], self.kinds[keep], self.lengths[keep], self.owners[keep], self.texts)
-
     def counts(self) -> np.ndarray:
         """The number of tokens in each text."""
         return np.diff(np.searchsorted(self.owners, np.arange(self.texts + 1)))
@@ -82,6 +75,18 @@ class Tokens(NamedTuple):
         return np.unique(hashes.view(np.uint64) ^ scramble(self.owners.astype(np.uint64)), return_index=True)[1]
 
 
+@dataclass(frozen=True)
+class Tokens(Positions):
+    hashes: np.ndarray
+    kinds: np.ndarray
+    lengths: np.ndarray
+
+    def words(self) -> Tokens:
+        """These tokens without the punctuation."""
+        keep = self.kinds == WORD
+        return Tokens(self.owners[keep], self.texts, self.hashes[keep], self.kinds[keep], self.lengths[keep])
+
+
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts, each followed by a space, and the offsets at which the texts start and end."""
     characters = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), np.uint32)
@@ -107,8 +112,8 @@ def tokenize(texts: pa.Array) -> Tokens:
     starts, ends = changes[visible], changes[visible + 1]
 
     terms = np.cumprod(np.full(len(characters), _BASE, np.uint64))
-    terms *= characters
+    terms *= characters + 1
     sums = np.add.reduceat(terms, changes)[visible]
     hashes = scramble(sums * np.cumprod(np.full(len(characters), _INVERSE_BASE, np.uint64))[starts])
     owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    return Tokens(hashes.view(np.int64), kinds[starts], ends - starts, owners, len(texts))
+    return Tokens(owners, len(texts), hashes.view(np.int64), kinds[starts], ends - starts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,11 @@ class Files:
         system, path = self._resolve(location)
         return system.isDirectory(path)
 
+    def stamp(self, location: str) -> tuple[int, int]:
+        """The size and date of a file, or of a folder with all that is in it, which change when it is rewritten."""
+        system, path = self._resolve(location)
+        return system.getContentSummary(path).getLength(), system.getFileStatus(path).getModificationTime()
+
     def listing(self, folder: str) -> list[Listed]:
         """What lies directly in a folder, by name; nothing if there is no such folder."""
         system, path = self._resolve(folder)
@@ -81,6 +87,17 @@ class Files:
         system.deleteOnExit(path)
         return location
 
+    @contextmanager
+    def passing_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder under `parent` that lasts until the block ends."""
+        location = self.temporary_folder(parent)
+        system, path = self._resolve(location)
+        try:
+            yield location
+        finally:
+            system.cancelDeleteOnExit(path)
+            system.delete(path, True)
+
 
 def is_hidden(location: str) -> bool:
     """Whether Spark's readers pass over a file or folder of this name."""

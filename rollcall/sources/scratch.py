@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from rollcall.sources.files import Files, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A property of the thread, which Spark hands on to the threads that it starts.
+_SCOPE = "rollcall.scratch"
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -29,12 +33,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """An unused path for data that is needed only while the application runs."""
+    """An unused path for data that is needed only while the application runs, or within the `scratch_scope`."""
+    return f"{spark.sparkContext.getLocalProperty(_SCOPE) or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a step scratch space of its own, and free it afterwards. Nothing materialized in it can be read later."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with Files(spark).passing_folder(_application_folder(spark)) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     if owner not in _application_folders:
         _application_folders[owner] = Files(spark).temporary_folder(parent)
-    return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
+    return _application_folders[owner]
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:

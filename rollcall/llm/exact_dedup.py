@@ -6,8 +6,10 @@ by a sort-merge anti-join, for which only the new digests are shuffled, and what
 
 from __future__ import annotations
 
-import hashlib
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,16 +48,10 @@ class DigestIndex:
         if buckets not in (None, self.buckets):
             raise ValueError(f"The index at {self.location} has {self.buckets} buckets; use copy_to to change that")
 
-        self._table = f"digest_index_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}_{self.buckets}"
-        quoted = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{quoted}'"
-        )
-        spark.catalog.refreshTable(self._table)
-
     def entries(self) -> DataFrame:
-        return self._spark.table(self._table)
+        """The index as it is now."""
+        with self._as_table() as name:
+            return self._spark.table(name)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose `digest` is not in the index, which is read bucket by bucket and never shuffled."""
@@ -100,4 +96,18 @@ class DigestIndex:
         return copy
 
     def _append(self, entries: DataFrame) -> None:
-        entries.select("digest", "keep_id").repartition(self.buckets, "digest").write.insertInto(self._table)
+        with self._as_table() as name:
+            entries.select("digest", "keep_id").repartition(self.buckets, "digest").write.insertInto(name)
+
+    @contextmanager
+    def _as_table(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog, so the folder is briefly listed as an external table."""
+        name, quoted = f"digest_index_{uuid.uuid4().hex}", self.location.replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(
+            f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{quoted}'"
+        )
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")

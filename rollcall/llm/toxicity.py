@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rollcall.frames import union_all
 from rollcall.llm.learning import Columns, Logistic, as_arrays, as_struct, cutoff, fit_logistic, sample_labels, sigmoid
 from rollcall.llm.text import Tokens, per_text, scramble, slices, tokenize, whole_text
-from rollcall.sources.scratch import materialize
+from rollcall.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
 DISCOUNT = 0.75
@@ -103,14 +103,14 @@ class ToxicityModel:
     calibration: Logistic
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """For every row, its `doc_id`, `predicted`, its `score` from 0 to 1, and both log-likelihoods per word.
+        """For every row, its `doc_id`, its `score` from 0 to 1, `predicted`, and both log-likelihoods per word.
 
         A text without words has no evidence either way, and scores like a typical ordinary text.
         Repeated rows and rows without an id are scored like all others.
         """
-        judged = docs.select("doc_id", self._judgement().alias("judgement"))
-        predicted = (F.col("judgement.score") >= threshold).cast("int")
-        return judged.select("doc_id", predicted.alias("predicted"), "judgement.*")
+        judged = docs.select("doc_id", self._judgement().alias("judgement")).select("doc_id", "judgement.*")
+        predicted = (F.col("score") >= threshold).cast("int")
+        return judged.select("doc_id", "score", predicted.alias("predicted"), *judged.columns[2:])
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, unchanged, that score below the threshold."""
@@ -134,9 +134,13 @@ def fit_toxicity(
     at most `model_size` words and as many pairs, and the rarer ones are smoothed. Unless both labels
     occur, there is nothing to compare, and every text scores 0.5.
     """
-    chosen = F.broadcast(sample_labels(labels, docs, per_class, seed))
-    sample = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").drop("doc_id").distinct()
-    sample = materialize(sample, "toxicity-sample")
+    with scratch_scope(docs.sparkSession):
+        chosen = F.broadcast(sample_labels(labels, docs, per_class, seed))
+        sample = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").drop("doc_id").distinct()
+        return _fit_to_sample(materialize(sample, "toxicity-sample"), model_size)
+
+
+def _fit_to_sample(sample: DataFrame, model_size: int) -> ToxicityModel:
     sizes = dict(sample.groupBy("label").count().collect())
     toxic_rate = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
     words, pairs = _count_expressions(sample, model_size)

@@ -8,6 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,8 @@ from rollcall.streaming.arrivals import Pace
 
 log = logging.getLogger(__name__)
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _PARAMETER_HELP = {
     "location": "the store to read",
     "raw": "the delivery: a folder of CSV files, or of landed tables",
@@ -27,17 +30,20 @@ _PARAMETER_HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """The jobs that the modules of `plans` and `streaming` define, by name."""
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(listed.name), inspect.isfunction):
-                if function.__module__ == listed.name and _is_job(function):
-                    found[name] = function
+            found |= jobs_of(import_module(listed.name))
     return found
 
 
+def jobs_of(module: ModuleType) -> Jobs:
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: own for name, own in functions if own.__module__ == module.__name__ and _is_job(own)}
+
+
 def _is_job(function: Callable) -> bool:
     """A job is public, needs only a session and one location, and returns a DataFrame."""
     signature = inspect.signature(function)
@@ -68,10 +74,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rollcall", description="Household-survey and census analytics on Spark.")
+def _parser(offered: Jobs, program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=import_module(program).__doc__.splitlines()[0])
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         summary = job.__doc__.splitlines()[0]
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=job.__doc__)
         command.set_defaults(job=job)
@@ -79,8 +85,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None, program: str = "rollcall") -> None:
+    options = vars(_parser(offered or jobs(), program).parse_args(arguments))
     job, output, output_format, rows, master = map(options.pop, ("job", "output", "format", "rows", "master"))
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     if "every" in options:

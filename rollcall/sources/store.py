@@ -8,27 +8,31 @@ simply be run again. A store has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.frames import local_frame, union_all
 from rollcall.session import side_by_side
 from rollcall.sources.files import Files, literal_path
 from rollcall.sources.scratch import scratch_location
-from rollcall.tables import DWELLING_KEY, Table
+from rollcall.tables import ALL_TABLES, DWELLING_KEY, Table
 
 
 @dataclass(frozen=True)
 class Entry:
-    """A table in the catalog: its declaration, its folders, and the inputs that it has taken in."""
+    """A table in the catalog: its declaration, its folders, and the inputs that it has taken in.
+
+    `retired` names the files in these folders, by `file_of_row`, whose rows have been written anew.
+    """
 
     name: str
     schema: str
@@ -37,6 +41,7 @@ class Entry:
     parent: str | None = None
     folders: list[str] = field(default_factory=list)
     applied: list[str] = field(default_factory=list)
+    retired: list[str] = field(default_factory=list)
 
     @classmethod
     def empty(cls, table: Table) -> Entry:
@@ -70,6 +75,11 @@ def wave_of(folder: str) -> int | None:
     return int(match[1]) if match else None
 
 
+def file_of_row() -> Column:
+    """The name of the file that a row is read from, with its partition folders. Moving a store doesn't change it."""
+    return F.regexp_extract("_metadata.file_path", "/(([^/]*=[^/]*/)*[^/]*)$", 1)
+
+
 class Store:
     """The tables at a location, as they were when it was opened or last published to."""
 
@@ -77,7 +87,6 @@ class Store:
         self.spark = spark
         self._files = Files(spark)
         self.location = self._files.absolute(str(location))
-        self._origin = self.location
         self._publishing = threading.Lock()
         self._version = 0
         self._entries: dict[str, Entry] = {}
@@ -92,23 +101,25 @@ class Store:
         """The store that a change to this one's tables goes to.
 
         That is this store itself if `target` is its location. Any other target, or scratch space if
-        there is none, starts out with this store's tables, uncopied, and then goes its own way.
+        there is none, keeps the tables that it has and gets the rest from this store, uncopied.
         """
         store = Store.at(self.spark, target)
-        if not store._version:
-            store._origin, store._entries = self._origin, dict(self._entries)
+        for table in (*ALL_TABLES, *self._entries):
+            if self.has(table) and not store.has(table):
+                inherited = self.entry(table)
+                store._entries[inherited.name] = inherited
         return store
 
     def has(self, table: Table | str) -> bool:
         name = table if isinstance(table, str) else table.name
-        return name in self._entries or self._files.exists(f"{self._origin}/{name}.parquet")
+        return name in self._entries or self._files.exists(f"{self.location}/{name}.parquet")
 
     def entry(self, table: Table | str) -> Entry:
         """A table's current entry. A declared table that was never written is empty."""
         name = table if isinstance(table, str) else table.name
         if name in self._entries:
             return self._entries[name]
-        original = f"{self._origin}/{name}.parquet"
+        original = f"{self.location}/{name}.parquet"
         if isinstance(table, str):
             return Entry.like(name, self.spark.read.parquet(literal_path(original))).holding([original])
         return Entry.empty(table).holding([original] if self.has(table) else [])
@@ -120,14 +131,33 @@ class Store:
         entry = self.entry(table)
         return self.scan(entry if isinstance(table, str) else replace(entry, schema=table.schema))
 
-    def scan(self, entry: Entry) -> DataFrame:
-        """The rows in an entry's folders: one scan per wave, which a filter on `anio` prunes whole."""
+    def versions(self, tables: Iterable[Table]) -> list[str]:
+        """A name for the present content of each table. What is derived from them notes these, to tell if it's stale.
+
+        A folder that a job wrote never changes, and is known by its unique name. An original
+        `<name>.parquet` may be replaced by hand, and is known by its size and date.
+        """
+
+        def identity(folder: str) -> object:
+            return self._files.stamp(folder) if folder.endswith(".parquet") else folder.split("/")[-2:]
+
+        contents = {entry.name: [*map(identity, entry.folders), entry.retired] for entry in map(self.entry, tables)}
+        return [f"{name} {hashlib.sha256(repr(parts).encode()).hexdigest()[:24]}" for name, parts in contents.items()]
+
+    def is_current(self, name: str, versions: list[str]) -> bool:
+        """Whether the store has a table that was derived from just these `versions`."""
+        return name in self._entries and self._entries[name].applied == versions
+
+    def scan(self, entry: Entry, file_column: str | None = None) -> DataFrame:
+        """The rows of an entry, with their file if wanted: one scan per wave, which a filter on `anio` prunes whole."""
         by_wave = defaultdict(list)
         for folder in entry.folders:
             by_wave[wave_of(folder)].append(literal_path(folder))
         scans = []
         for wave, folders in by_wave.items():
             rows = self.spark.read.schema(entry.schema).parquet(*folders)
+            rows = rows.where(~file_of_row().isin(entry.retired)) if entry.retired else rows
+            rows = rows.withColumn(file_column, file_of_row()) if file_column else rows
             scans.append(rows if wave is None else rows.withColumn("anio", F.lit(wave)))
         return union_all(scans) if scans else local_frame(self.spark, [], entry.schema)
 
@@ -174,7 +204,7 @@ class Store:
         if not versions:
             return
         catalog = json.loads("".join(self._files.lines(f"{folder}/{versions[-1]}")))
-        self._version, self._origin = catalog["version"], _rebase(catalog["origin"], ".", self.location)
+        self._version = catalog["version"]
         for listed in catalog["tables"]:
             folders = [_rebase(path, ".", self.location) for path in listed["folders"]]
             self._entries[listed["name"]] = Entry(**listed).holding(folders)
@@ -185,7 +215,7 @@ class Store:
             asdict(entry.holding([_rebase(path, self.location, ".") for path in entry.folders]))
             for entry in entries.values()
         ]
-        catalog = {"version": version, "origin": _rebase(self._origin, self.location, "."), "tables": tables}
+        catalog = {"version": version, "tables": tables}
         self._files.create(f"{self.location}/_catalog/{version:010d}.json", json.dumps(catalog))
 
 

@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from rollcall.definitions import sql_definition
 from rollcall.frames import local_frame
 from rollcall.sources.store import Store
-from rollcall.tables import BASE_TABLES, RAW_FILES, RAW_LINES, SCHOOL_SUPPLY, Table
+from rollcall.tables import ALL_TABLES, Table
 
-ALL_TABLES = (*BASE_TABLES, SCHOOL_SUPPLY, RAW_FILES, RAW_LINES)
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 
 # Settings under which small tables are planned like large ones: nothing is broadcast or merged for being small.

@@ -8,7 +8,7 @@ one model per pass, and offers neither the observed information nor a test for s
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,10 @@ STEP_TOLERANCE = 1e-8
 # Relative eigenvalues below this count as zero.
 SINGULAR = 1e-11
 
+# The problems of a sample other than separation.
+NO_WEIGHT = "no row has a positive weight"
+COLLINEAR = "the terms are collinear"
+
 # Takes the linear index, with its sign flipped for failures. Gives the log-probability of the
 # outcome observed, its first derivative, and minus its second derivative.
 Link = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -110,14 +114,16 @@ class Fit:
         return inverse @ filling @ inverse
 
 
-def fit_models(design: Design, link: Link = probit) -> list[Fit]:
-    """Fit every sample's model. One that has no unique finite maximum is reported, and the rest go on."""
-    searches = [_NewtonSearch(sample, link) for sample in design.samples]
+def fit_models(design: Design, link: Link = probit, guesses: Mapping[tuple, np.ndarray] | None = None) -> list[Fit]:
+    """Fit every sample's model. One that has no unique finite maximum is reported, and the rest go on.
+
+    `guesses` has coefficients to try first, by a sample's labels. Those of an earlier fit save most passes.
+    """
+    searches = [_NewtonSearch(sample, link, (guesses or {}).get(sample.labels)) for sample in design.samples]
     matrix = design.matrix().persist()
     try:
-        partitions = matrix.rdd.getNumPartitions()
         while trials := {number: search.trial for number, search in enumerate(searches) if not search.fit}:
-            totals = sum_vectors(matrix, _kernel(design, trials, link), partitions)
+            totals = sum_vectors(matrix, _kernel(design, trials, link))
             for number, coef in trials.items():
                 searches[number].advance(Sums.from_vector(totals.get(number), len(coef)))
     finally:
@@ -162,8 +168,8 @@ def _kernel(design: Design, trials: dict[int, np.ndarray], link: Link) -> Kernel
 class _NewtonSearch:
     """The state of one model between passes: `trial` is to be evaluated next, until there is a `fit`."""
 
-    def __init__(self, sample: Sample, link: Link):
-        self.sample, self.link = sample, link
+    def __init__(self, sample: Sample, link: Link, guess: np.ndarray | None):
+        self.sample, self.link, self._guess = sample, link, guess
         self.trial = np.zeros(len(sample.terms))
         self.fit: Fit | None = None
         self._iterations = 0
@@ -188,6 +194,8 @@ class _NewtonSearch:
             self.trial = self.trial + step
             if step @ self._start.information @ step < STEP_TOLERANCE**2 * sums.weight:
                 self._finish(sums, None)
+            elif sums is self._start and self._guess is not None and self._guess @ sums.score > 0:
+                self.trial = self._guess
 
     def _overshot(self, sums: Sums) -> bool:
         """Whether the likelihood got worse by more than the noise of summing, or is no number at all."""
@@ -195,9 +203,9 @@ class _NewtonSearch:
 
     def _evident_problem(self, start: Sums) -> str | None:
         if start.weight <= 0:
-            return "no row has a positive weight"
+            return NO_WEIGHT
         if is_singular(start.information):
-            return "the terms are collinear"
+            return COLLINEAR
         # If every row pulls a coefficient the same way, nothing holds it back from infinity.
         one_sided = np.abs(start.score) >= start.absolute_score * (1 - 1e-13)
         culprits = [term for term, is_one_sided in zip(self.sample.terms, one_sided) if is_one_sided]

@@ -16,10 +16,6 @@ from rollcall.frames import local_frame
 
 INTERCEPT = "Intercept"
 
-# Models and their terms are held in memory, so a column of identifiers must not pass for a factor.
-MAX_SAMPLES = 10_000
-MAX_LEVELS = 200
-
 
 @dataclass(frozen=True)
 class Sample:
@@ -73,16 +69,27 @@ class Design:
 
 
 def build_design(
-    rows: DataFrame, by: list[str], numeric_terms: Callable[[Row], Sequence[str]], factors: Sequence[str] = ()
+    rows: DataFrame,
+    by: list[str],
+    numeric_terms: Callable[[Row], Sequence[str]],
+    factors: Sequence[str] = (),
+    max_samples: int = 10_000,
+    max_levels: int = 200,
 ) -> Design:
     """One sample per value of `by`: an intercept, its numeric terms, and dummies for the factors.
 
-    Levels are those found in the sample itself, and the lowest is the baseline.
+    Levels are those found in the sample itself, and the lowest is the baseline. Models and their terms
+    are held in memory, so more than `max_samples` samples, or `max_levels` levels of a factor in one
+    of them, is an error, which is raised before any level is gathered. So is a null in `by`.
     """
-    levels = [F.slice(F.sort_array(F.collect_set(name)), 1, MAX_LEVELS + 1).alias(name) for name in factors]
-    found = rows.groupBy(by).agg(F.count("*"), *levels).limit(MAX_SAMPLES + 1).collect()
-    if len(found) > MAX_SAMPLES or any(len(sample[name]) > MAX_LEVELS for sample in found for name in factors):
-        raise ValueError(f"A design may have {MAX_SAMPLES} samples and {MAX_LEVELS} levels per factor at most")
+    counts = [F.count_distinct(name).alias(name) for name in factors]
+    found = rows.groupBy(by).agg(F.count("*"), *counts).limit(max_samples + 1).collect()
+    if len(found) > max_samples or any(sample[name] > max_levels for sample in found for name in factors):
+        raise ValueError(f"There are more than {max_samples} samples or {max_levels} levels of a factor")
+    if any(None in sample[: len(by)] for sample in found):
+        raise ValueError(f"Some rows have a null in {', '.join(by)} and so belong to no sample; drop or label them")
+    if factors:
+        found = rows.groupBy(by).agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in factors)).collect()
     samples = []
     for sample in sorted(found):
         dummies = [f"{name}={level}" for name in factors for level in sample[name][1:]]

@@ -12,8 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-FEW_PARTITIONS = 64
-
 Kernel = Callable[[int, np.ndarray], Iterable[tuple[int, np.ndarray]]]
 
 
@@ -29,13 +27,12 @@ def rows_by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(map(int, numbers), np.split(order, starts[1:]))
 
 
-def sum_vectors(rows: DataFrame, kernel: Kernel, partitions: int | None = None) -> dict[int, np.ndarray]:
+def sum_vectors(rows: DataFrame, kernel: Kernel) -> dict[int, np.ndarray]:
     """Add up, by key, the vectors that `kernel` makes from blocks of rows.
 
     The first column of `rows` numbers its groups, and the rest are numeric. `kernel` gets a group's
     number and some of its rows, and yields (key, vector) pairs. Groups may span any number of tasks.
-    What is collected never depends on the number of rows. If these are known to have few
-    `partitions`, the tasks' sums are collected as they are, which saves a shuffle.
+    What is collected never depends on the number of rows.
     """
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,8 +44,6 @@ def sum_vectors(rows: DataFrame, kernel: Kernel, partitions: int | None = None)
         for key, total in totals.items():
             yield pa.record_batch({"key": np.full(total.size, key), "slot": np.arange(total.size), "value": total})
 
-    partial = rows.mapInArrow(sum_task, "key long, slot long, value double")
-    if partitions is None or partitions > FEW_PARTITIONS:
-        partial = partial.groupBy("key", "slot").sum("value")
-    keys, slots, values = (column.to_numpy() for column in partial.toArrow().columns)
+    totals = rows.mapInArrow(sum_task, "key long, slot long, value double").groupBy("key", "slot").sum("value")
+    keys, slots, values = (column.to_numpy() for column in totals.toArrow().columns)
     return {key: np.bincount(slots[own], values[own]) for key, own in rows_by_group(keys)}

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from rollcall.functions.distributions import Z_95, chi2_upper_tail, two_sided_p_value
-from rollcall.operators.binary_models import Fit, is_singular
+from rollcall.operators.binary_models import COLLINEAR, NO_WEIGHT, Fit, is_singular
 from rollcall.operators.covariance import Estimate
 from rollcall.operators.design import INTERCEPT, Design, split_term
 
@@ -57,7 +57,9 @@ def fit_statistics_table(design: Design, estimates: Sequence[Estimate]) -> DataF
         fit, sums = estimate.fit, estimate.fit.sums
         outcomes = (sums.success_weight, sums.weight - sums.success_weight)
         baseline = sum(weight * math.log(weight / sums.weight) for weight in outcomes if weight > 0)
-        fitted = (None, None) if fit.problem else (max(sums.log_likelihood, baseline), sums.pearson)
+        # A model that explains nothing equals the baseline but for rounding, which must not put it below.
+        likelihood = baseline if math.isclose(sums.log_likelihood, baseline, rel_tol=1e-12) else sums.log_likelihood
+        fitted = (None, None) if fit.problem else (likelihood, sums.pearson)
         sizes = (int(sums.rows), estimate.clusters, sums.weight, len(fit.coef))
         rows.append((*fit.sample.labels, *sizes, baseline, *fitted, fit.iterations))
     schema = (
@@ -95,9 +97,16 @@ def _wald_test(coef: np.ndarray, covariance: np.ndarray) -> tuple[float | None,
 
 
 def status_table(design: Design, estimates: Sequence[Estimate]) -> DataFrame:
-    """Each sample's size, and the `problem` if it has no estimates or no errors."""
+    """Each sample's sizes, its `status`, and the `problem` in words if it has no estimates."""
     rows = []
     for estimate in estimates:
-        problem = estimate.fit.problem or ("a single cluster gives no errors" if estimate.clusters < 2 else None)
-        rows.append((*estimate.fit.sample.labels, int(estimate.fit.sums.rows), estimate.clusters, problem))
-    return design.table(rows, "n_rows bigint, clusters bigint, problem string")
+        fit = estimate.fit
+        verdicts = {
+            "empty": fit.problem == NO_WEIGHT,
+            "one_cluster": estimate.clusters == 1,
+            "collinear": fit.problem == COLLINEAR,
+            "separated": fit.problem is not None,
+        }
+        status = next((verdict for verdict, applies in verdicts.items() if applies), "fitted")
+        rows.append((*fit.sample.labels, int(fit.sums.rows), estimate.clusters, len(fit.coef), status, fit.problem))
+    return design.table(rows, "n_rows bigint, clusters bigint, n_terms int, status string, problem string")

@@ -95,10 +95,9 @@ def survives_trimming() -> Column:
     return person.is_child_of_head() & F.expr(within)
 
 
-def state_terms(data: Microdata) -> dict[str, tuple[str, ...]]:
+def state_terms(rows: DataFrame) -> dict[str, tuple[str, ...]]:
     """`STATE_TERMS`, without those of school supply if the analyst hasn't provided any."""
-    lacking = analytic.SUPPLY_COVARIATES if data.school_supply is None else []
-    return {cohort: tuple(term for term in terms if term not in lacking) for cohort, terms in STATE_TERMS.items()}
+    return {cohort: tuple(term for term in terms if term in rows.columns) for cohort, terms in STATE_TERMS.items()}
 
 
 def is_complete(cohort_terms: dict[str, tuple[str, ...]]) -> Column:
@@ -111,8 +110,8 @@ def is_complete(cohort_terms: dict[str, tuple[str, ...]]) -> Column:
     return (F.col("factor") >= 0) & known(("upm", *PERSONAL_TERMS, *FACTORS)) & reduce(operator.or_, own_terms)
 
 
-def sample_rows(data: Microdata, more_indicators: Sequence[str] = ()) -> DataFrame:
-    """The trimmed, complete rows of all samples, with their terms and any `more_indicators` of their state.
+def trimmed_rows(data: Microdata, more_indicators: Sequence[str] = ()) -> DataFrame:
+    """The trimmed rows of all samples, `complete` or not, with their terms and any `more_indicators` of their state.
 
     The joins run once; the percentiles and every later pass read the much smaller rows they leave.
     """
@@ -128,10 +127,14 @@ def sample_rows(data: Microdata, more_indicators: Sequence[str] = ()) -> DataFra
 
     trimmed, indicators = together(data.persons.sparkSession, survey_side, census_side)
     rows = analytic.with_state_context(trimmed, indicators, data.school_supply)
-    return materialize(rows.where(is_complete(state_terms(data))), "samples")
+    return rows.withColumn("complete", is_complete(state_terms(rows)))
+
+
+def design_of(trimmed: DataFrame) -> Design:
+    """The attendance models of stored `trimmed_rows`: one per wave and cohort that has complete rows."""
+    own_terms = state_terms(trimmed)
+    return build_design(trimmed.where("complete"), SAMPLE, lambda own: PERSONAL_TERMS + own_terms[own.cohort], FACTORS)
 
 
 def attendance_design(data: Microdata) -> Design:
-    """The attendance models: one per wave and cohort that has rows."""
-    own_terms = state_terms(data)
-    return build_design(sample_rows(data), SAMPLE, lambda sample: PERSONAL_TERMS + own_terms[sample.cohort], FACTORS)
+    return design_of(materialize(trimmed_rows(data), "samples"))

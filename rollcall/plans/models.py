@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.weighted import has_weight
 from rollcall.operators import analytic, households, inference, samples
-from rollcall.operators.binary_models import fit_models, logit
+from rollcall.operators.binary_models import Fit, fit_models, logit
 from rollcall.operators.covariance import Estimate, cluster_robust, design_based
 from rollcall.operators.design import Design, build_design
 from rollcall.operators.joins import attach, broadcast_if_small
@@ -24,7 +24,7 @@ from rollcall.session import together
 from rollcall.sources.microdata import Microdata
 from rollcall.sources.scratch import materialize
 from rollcall.sources.store import Store
-from rollcall.tables import HOUSEHOLD_KEY
+from rollcall.tables import BASE_TABLES, HOUSEHOLD_KEY, SCHOOL_SUPPLY
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,9 @@ COEFFICIENTS = "probit_coefficients"
 FIT_STATISTICS = "probit_fit_statistics"
 MARGINAL_EFFECTS = "probit_marginal_effects"
 MODEL_STATUS = "probit_status"
+SAMPLE_ROWS = "probit_samples"
+
+MODEL_INPUTS = (*BASE_TABLES, SCHOOL_SUPPLY)
 
 CLUSTER = ["upm"]
 
@@ -44,49 +47,81 @@ STATE_MODEL_TERMS = ("edad", "hombre", "ln_ingreso")
 STATE_MODEL_MINIMUM = 10
 
 
-def estimate(design: Design) -> list[Estimate]:
-    """Fit the probit models, with errors clustered by sampling unit."""
-    return cluster_robust(design, fit_models(design), CLUSTER)
-
-
-def write_models(design: Design, store: Store) -> None:
-    """Estimate the models and publish their coefficients, fit statistics, marginal effects and status."""
-    estimates = estimate(design)
-    status = samples.all_samples(store.spark).join(inference.status_table(design, estimates), SAMPLE, "left")
-    status = status.withColumn("problem", F.expr("if(n_rows IS NULL, 'the sample is empty', problem)")).fillna(0)
+def write_models(source: Store, store: Store) -> Design:
+    """Estimate the models, and publish their samples, coefficients, fit statistics, marginal effects and status."""
+    versions = source.versions(MODEL_INPUTS)
+    sampled = store.stage(SAMPLE_ROWS, samples.trimmed_rows(Microdata(source.read)))
+    design = samples.design_of(store.scan(sampled))
+    estimates = cluster_robust(design, fit_models(design), CLUSTER)
+    status = (
+        samples.all_samples(store.spark)
+        .join(store.scan(sampled).groupBy(SAMPLE).agg(F.count("*").alias("sample_size")), SAMPLE, "left")
+        .join(inference.status_table(design, estimates), SAMPLE, "left")
+        .withColumn("problem", F.expr("if(n_rows IS NULL, 'the sample is empty', problem)"))
+    )
     tables = {
         COEFFICIENTS: inference.coefficient_table(design, estimates),
         FIT_STATISTICS: inference.fit_statistics_table(design, estimates),
         MARGINAL_EFFECTS: inference.marginal_effect_table(design, estimates),
-        MODEL_STATUS: status,
+        MODEL_STATUS: status.fillna(0).fillna({"status": "empty"}),
     }
-    store.save(tables)
+    store.publish(*(entry.after(*versions) for entry in [sampled, *store.stage_all(tables).values()]))
     log.info("Sample sizes: %s", {each.fit.sample.labels: int(each.fit.sums.rows) for each in estimates})
+    return design
+
+
+def fitted_models(spark: SparkSession, location: str) -> tuple[Design, list[Fit]]:
+    """The models of a store's tables. If it holds an estimation of just these tables, two passes confirm that one."""
+    design, store = current_design(spark, location), Store(spark, location)
+    if not store.is_current(COEFFICIENTS, store.versions(MODEL_INPUTS)):
+        return design, fit_models(design)
+    stored = {(row.anio, row.cohort, row.term): row.coef or 0.0 for row in store.read(COEFFICIENTS).collect()}
+    guesses = {own.labels: np.array([stored[*own.labels, term] for term in own.terms]) for own in design.samples}
+    return design, fit_models(design, guesses=guesses)
+
+
+def current_design(spark: SparkSession, location: str) -> Design:
+    """The samples of a store's tables: those of its last estimation, unless a table has changed since."""
+    store = Store(spark, location)
+    if store.is_current(SAMPLE_ROWS, store.versions(MODEL_INPUTS)):
+        return samples.design_of(store.read(SAMPLE_ROWS))
+    return samples.attendance_design(Microdata(store.read))
+
+
+def _estimates(spark: SparkSession, location: str) -> tuple[Design, list[Estimate]]:
+    design, fits = fitted_models(spark, location)
+    return design, cluster_robust(design, fits, CLUSTER)
 
 
 def attendance_probit_models(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Run the whole estimation, write all its tables, and return the coefficients."""
     store = Store.at(spark, target)
-    write_models(samples.attendance_design(Microdata.at(spark, location)), store)
+    write_models(Store(spark, location), store)
     return store.read(COEFFICIENTS)
 
 
+def probit_status(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Report each model's sample sizes, and whether it is fitted, empty, of one cluster, collinear or separated."""
+    store = source = Store(spark, location)
+    if not source.is_current(MODEL_STATUS, source.versions(MODEL_INPUTS)):
+        store = Store.at(spark, target)
+        write_models(source, store)
+    return store.read(MODEL_STATUS).drop("problem")
+
+
 def probit_fit_statistics(spark: SparkSession, location: str) -> DataFrame:
     """Summarize how well each attendance model fits."""
-    design = samples.attendance_design(Microdata.at(spark, location))
-    return inference.fit_statistics_table(design, estimate(design))
+    return inference.fit_statistics_table(*_estimates(spark, location))
 
 
 def probit_marginal_effects(spark: SparkSession, location: str) -> DataFrame:
     """Report each term's average marginal effect on the probability of attending, with clustered errors."""
-    design = samples.attendance_design(Microdata.at(spark, location))
-    return inference.marginal_effect_table(design, estimate(design))
+    return inference.marginal_effect_table(*_estimates(spark, location))
 
 
 def probit_joint_tests(spark: SparkSession, location: str) -> DataFrame:
     """Test whether parental schooling, region, and all terms together matter in each model."""
-    design = samples.attendance_design(Microdata.at(spark, location))
-    return inference.wald_test_table(design, estimate(design), samples.FACTORS)
+    return inference.wald_test_table(*_estimates(spark, location), samples.FACTORS)
 
 
 def probit_design_errors(spark: SparkSession, location: str) -> DataFrame:
@@ -95,8 +130,7 @@ def probit_design_errors(spark: SparkSession, location: str) -> DataFrame:
     Units and strata are those of the year's whole survey, of which a sample is only a domain.
     """
     data = Microdata.at(spark, location)
-    design = samples.attendance_design(data)
-    fits = fit_models(design)
+    design, fits = fitted_models(spark, location)
     inhabited = data.persons.select(HOUSEHOLD_KEY).distinct()
     surveyed = households.locate(data.households, data.dwellings).where(has_weight()).join(inhabited, HOUSEHOLD_KEY)
     estimates, covariances = together(
@@ -113,8 +147,9 @@ def probit_design_errors(spark: SparkSession, location: str) -> DataFrame:
 
 def opportunity_cost_logit(spark: SparkSession, location: str) -> DataFrame:
     """Fit a logit per cohort over both waves, to see if a state's wage sacrifice explains attendance."""
+    trimmed = samples.trimmed_rows(Microdata.at(spark, location), ["ratio_sacrificio_crudo", *LABOR_MARKET_TERMS])
     pooled = (
-        samples.sample_rows(Microdata.at(spark, location), ["ratio_sacrificio_crudo", *LABOR_MARKET_TERMS])
+        materialize(trimmed.where("complete"), "samples")
         .selectExpr("*", "ln(ratio_sacrificio_crudo) AS ln_sacrificio", "int(anio = 2024) AS anio_2024")
         .dropna(subset=LOGIT_TERMS)
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.distributions import normal_cdf
 from rollcall.functions.weighted import weighted_mean
-from rollcall.operators import samples, scoring
+from rollcall.operators import scoring
 from rollcall.operators.binary_models import fit_models
 from rollcall.operators.samples import SAMPLE
-from rollcall.sources.microdata import Microdata
+from rollcall.plans.models import current_design, fitted_models
 from rollcall.sources.store import Store
 from rollcall.tables import PERSON_KEY, WAVES
 
@@ -23,8 +23,8 @@ TRAITS = ("discapacidad", "internet", "hombre", "indigena", "urbano")
 def attendance_risk_scores(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Save the models, and write each sampled person's risk of being out of school as they predict it."""
     store = Store.at(spark, target)
-    design = samples.attendance_design(Microdata.at(spark, location))
-    models = scoring.models_to_table(design, scoring.models_of(fit_models(design)))
+    design, fits = fitted_models(spark, location)
+    models = scoring.models_to_table(design, scoring.models_of(fits))
     saved = store.stage(SAVED_MODELS, models)
     store.publish(saved, store.stage(RISK_SCORES, risk_scores(design.rows, store.scan(saved))))
     return store.read(RISK_SCORES)
@@ -41,8 +41,8 @@ def risk_scores(rows: DataFrame, saved_models: DataFrame) -> DataFrame:
 
 def probit_discrete_effects(spark: SparkSession, location: str) -> DataFrame:
     """Predict attendance if everyone, or no one, had a trait such as internet at home."""
-    design = samples.attendance_design(Microdata.at(spark, location))
-    models = scoring.models_of(fit_models(design))
+    design, fits = fitted_models(spark, location)
+    models = scoring.models_of(fits)
     per_model = design.table(
         [(*labels, [model[trait] for trait in TRAITS]) for labels, model in models.items()], "coef array<double>"
     )
@@ -72,7 +72,7 @@ def probit_discrete_effects(spark: SparkSession, location: str) -> DataFrame:
 
 def probit_cross_validation(spark: SparkSession, location: str, folds: int = 5) -> DataFrame:
     """Measure how well the models predict sampling units that they weren't fitted on."""
-    design = scoring.split_into_folds(samples.attendance_design(Microdata.at(spark, location)), "upm", folds)
+    design = scoring.split_into_folds(current_design(spark, location), "upm", folds)
     held_out = scoring.with_linear_index(design.rows, design.by, scoring.models_of(fit_models(design)))
     return scoring.prediction_quality(scoring.with_probability(held_out), design.by, design.outcome, design.weight)
 
@@ -83,9 +83,9 @@ def attendance_change_decomposition(spark: SparkSession, location: str) -> DataF
     The counterfactual is the later wave's young people under the earlier wave's model.
     """
     first, last = WAVES[0], WAVES[-1]
-    design = samples.attendance_design(Microdata.at(spark, location))
+    design, fits = fitted_models(spark, location)
     paired = design.rows.withColumn("model_year", F.explode(F.array_distinct(F.array("anio", F.lit(first)))))
-    scored = scoring.with_linear_index(paired, ["model_year", "cohort"], scoring.models_of(fit_models(design)))
+    scored = scoring.with_linear_index(paired, ["model_year", "cohort"], scoring.models_of(fits))
     means = {
         f"observed_{first}": ("asis_esc_bin", first, first),
         f"observed_{last}": ("asis_esc_bin", last, last),

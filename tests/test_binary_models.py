@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -9,9 +11,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from rollcall.frames import union_all
-from rollcall.operators import inference, scoring, vector_sums
+from rollcall.operators import inference, scoring
 from rollcall.operators.binary_models import fit_models, logit, probit
-from rollcall.operators.covariance import cluster_robust
+from rollcall.operators.covariance import Estimate, cluster_robust
 from rollcall.operators.design import build_design
 
 
@@ -72,15 +74,15 @@ def test_fit_does_not_depend_on_weight_scale_partitioning_or_repeating_rows(peop
     assert estimates["repeated"].fit.coef == pytest.approx(estimates["plain"].fit.coef)
 
 
-def test_many_tasks_are_added_up_by_a_shuffle_with_the_same_result(people, monkeypatch):
+def test_a_guess_changes_the_number_of_passes_but_never_the_fit(people):
     design = design_of({"all": people})
-    (collected,) = fit_models(design)
+    (plain,) = fit_models(design)
 
-    monkeypatch.setattr(vector_sums, "FEW_PARTITIONS", 0)
-    (shuffled,) = fit_models(design)
+    (good,), (bad,) = (fit_models(design, guesses={("all",): plain.coef * factor}) for factor in (1, -3))
 
-    assert shuffled.coef == pytest.approx(collected.coef)
-    assert shuffled.sums.information == pytest.approx(collected.sums.information)
+    assert good.coef == pytest.approx(plain.coef) and bad.coef == pytest.approx(plain.coef)
+    assert good.sums.information == pytest.approx(plain.sums.information)
+    assert good.iterations == 2 < plain.iterations
 
 
 def test_each_hopeless_sample_is_diagnosed_and_the_sound_one_is_fitted(people):
@@ -132,3 +134,18 @@ def test_a_level_that_the_model_has_not_seen_scores_as_its_baseline(spark):
 def test_identifiers_are_refused_as_factors(people):
     with pytest.raises(ValueError, match="levels"):
         build_design(people.withColumn("name", F.lit(1)), ["name"], lambda _: [], ["x"])
+    with pytest.raises(ValueError, match="2 levels"):
+        build_design(people.withColumn("name", F.lit(1)), ["name"], lambda _: [], ["level"], max_levels=2)
+
+
+def test_rows_without_a_sample_label_are_refused(people):
+    with pytest.raises(ValueError, match="null in name"):
+        build_design(people.withColumn("name", F.expr("nullif(level, 'a')")), ["name"], lambda _: ["x"])
+
+
+def test_a_fit_that_is_worse_than_the_baseline_shows_it(people):
+    design = design_of({"all": people.coalesce(1)})
+    (fit,) = fit_models(design)
+    spoiled = replace(fit, sums=replace(fit.sums, log_likelihood=-1e6))
+
+    assert inference.fit_statistics_table(design, [Estimate(spoiled, 41, np.eye(4))]).first().mcfadden_r2 < 0

@@ -84,14 +84,9 @@ def disability() -> Column:
     return indicator(by_code | by_item)
 
 
-def has_schooling(step: int) -> Column:
-    """Whether `completed_schooling` is exactly this step, as a filter that reaches the scan."""
-    return F.expr(SCHOOLING_STEPS[step])
-
-
 def completed_schooling() -> Column:
     """Schooling from 0 to 5. An unfinished level scores 0, not the last finished one."""
-    return F.coalesce(*(F.when(has_schooling(step), step) for step in SCHOOLING_STEPS), F.lit(0))
+    return F.coalesce(*(F.when(F.expr(rule), step) for step, rule in SCHOOLING_STEPS.items()), F.lit(0))
 
 
 def parental_schooling() -> Column:

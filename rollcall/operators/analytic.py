@@ -15,6 +15,7 @@ from rollcall.operators.joins import attach, broadcast_if_small, pair_up
 from rollcall.operators.persons import person_base
 from rollcall.session import together
 from rollcall.sources.microdata import Microdata
+from rollcall.sources.scratch import materialize
 from rollcall.tables import HOUSEHOLD_KEY, PERSON_KEY, SCHOOL_SUPPLY
 
 # What each state indicator is called in the analytic table.
@@ -39,30 +40,34 @@ def analytic_table(data: Microdata) -> DataFrame:
     """One row per housed person and year, with household, money, peer-wage and census context.
 
     Money is totalled per person and household context is assembled per household first, so the
-    person rows cross the network just twice. The two state tables are computed up front and
-    broadcast. The census has one year, so every wave gets the same values.
+    person rows cross the network just twice. They are then written down, the peer wages are taken
+    from them, and the two state tables are broadcast. The census has one year, so every wave gets the same values.
     """
-    located = households.locate(data.households, data.dwellings)
-    wages, indicators = together(
-        located.sparkSession,
-        lambda: broadcast_if_small(money.known_peer_wages(data.incomes, data.persons, located)),
+    members, indicators = together(
+        data.persons.sparkSession,
+        lambda: materialize(_housed_persons(data), "members"),
         lambda: broadcast_if_small(census.state_indicators(data.census)),
     )
+    wages = broadcast_if_small(money.mean_peer_wages(members.groupBy(STATE_YEAR).agg(*money.peer_sums())))
+    return attach(attach(members, wages, STATE_YEAR, "left"), indicators, ["entidad"], "left").selectExpr(
+        *members.columns,
+        *(wage for wage, _ in money.PEER_GROUPS.values()),
+        *(f"{name} AS {published}" for name, published in CENSUS_COLUMNS.items()),
+    )
 
+
+def _housed_persons(data: Microdata) -> DataFrame:
     geography = households.household_geography(data.households, data.dwellings, data.household_expenses)
     totals = money.person_money(data.incomes, data.personal_expenses)
     persons = pair_up(person_base(data.persons), totals, PERSON_KEY, "left")
-    rows = _with_household(persons, households.with_parents_schooling(geography, data.persons))
-    rows = attach(attach(rows, wages, STATE_YEAR, "left"), indicators, ["entidad"], "left")
-    return rows.withColumn("ingreso_total_bruto", gross_income()).selectExpr(
+    return _with_household(persons, households.with_parents_schooling(geography, data.persons)).select(
         *PERSON_KEY,
         *("sexo", "edad", "etnia", "asistencia_escolar"),
         *("tiene_beca", "tiene_discapacidad", "tiempo_total_minutos", "escolaridad_num"),
         *("region", "entidad", "ambito", "tiene_internet", "factor", "est_socio", "tot_integ"),
         *("escolaridad_jefe", "escolaridad_conyuge"),
-        *(*money.AMOUNTS, "ingreso_total_bruto"),
-        *(wage for wage, _ in money.PEER_GROUPS.values()),
-        *(f"{name} AS {published}" for name, published in CENSUS_COLUMNS.items()),
+        *money.AMOUNTS,
+        gross_income().alias("ingreso_total_bruto"),
     )
 
 
@@ -72,7 +77,7 @@ def _with_household(persons: DataFrame, homes: DataFrame) -> DataFrame:
 
 
 def households_with_resources(data: Microdata) -> DataFrame:
-    """Located households that have members, with their income per member and parents' schooling."""
+    """Located households that have members, with their income per member, parents' schooling and peer sums."""
     resources = households.household_resources(data.persons, money.person_money(data.incomes, data.personal_expenses))
     return households.locate(data.households, data.dwellings).join(resources, HOUSEHOLD_KEY)
 
@@ -118,4 +123,4 @@ def with_state_context(rows: DataFrame, indicators: DataFrame, school_supply: Da
     if school_supply is None:
         return rows
     supply = school_supply.groupBy(STATE_YEAR).agg(*(F.avg(name).alias(name) for name in SUPPLY_COVARIATES))
-    return attach(rows, supply, STATE_YEAR, "left")
+    return attach(rows, broadcast_if_small(supply), STATE_YEAR, "left")

@@ -10,6 +10,8 @@ from rollcall.functions.codes import top_code
 from rollcall.functions.money import INTERNET_ITEMS, gross_income
 from rollcall.functions.weighted import has_weight
 from rollcall.operators.joins import attach, pair_up
+from rollcall.operators.money import peer_sums
+from rollcall.operators.persons import person_base
 from rollcall.tables import DWELLING_KEY, HOUSEHOLD_KEY, PERSON_KEY
 
 HOUSEHOLD_SIZE_CAP = 10
@@ -65,14 +67,14 @@ def weighted_members(persons: DataFrame, households: DataFrame) -> DataFrame:
 
 
 def _schooling_by_role() -> list[Column]:
-    schooling = person.completed_schooling()
+    schooling = F.col("escolaridad_num")
     roles = {"escolaridad_jefe": person.HEAD, "escolaridad_conyuge": person.SPOUSE}
     return [F.max(F.when(F.col("parentesco") == role, schooling)).alias(name) for name, role in roles.items()]
 
 
 def household_schooling(persons: DataFrame) -> DataFrame:
     """The highest schooling among each household's heads, and among its spouses; null without one."""
-    return persons.groupBy(HOUSEHOLD_KEY).agg(*_schooling_by_role())
+    return person_base(persons).groupBy(HOUSEHOLD_KEY).agg(*_schooling_by_role())
 
 
 def with_parents_schooling(households: DataFrame, persons: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def with_parents_schooling(households: DataFrame, persons: DataFrame) -> DataFra
 def household_resources(
     persons: DataFrame, money: DataFrame, young_ages: tuple[int, int] = person.YOUTH_AGES
 ) -> DataFrame:
-    """Each household's members, income per member and parents' schooling, in one aggregation.
+    """Each household's members, income per member, parents' schooling and `peer_sums`, in one aggregation.
 
     `money` is per person, as from `person_money`. `ingreso_pc_sin_jovenes` leaves out what the young
     members earn, which depends on whether they study, but still divides by all members.
@@ -92,7 +94,7 @@ def household_resources(
     young, income = person.is_young(young_ages), gross_income()
     members = F.count("*")
     return (
-        pair_up(persons, money, PERSON_KEY, "left")
+        pair_up(person_base(persons), money, PERSON_KEY, "left")
         .groupBy(HOUSEHOLD_KEY)
         .agg(
             members.alias("members"),
@@ -101,5 +103,6 @@ def household_resources(
             (F.sum(income) / members).alias("ingreso_pc"),
             (F.sum(F.when(young, 0.0).otherwise(income)) / members).alias("ingreso_pc_sin_jovenes"),
             *_schooling_by_role(),
+            *peer_sums(),
         )
     )

@@ -7,15 +7,13 @@ joined to expenses.
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import person
 from rollcall.functions.money import WAGE_ITEM, deflate
 from rollcall.operators.joins import attach
+from rollcall.operators.persons import person_base
 from rollcall.tables import HOUSEHOLD_KEY, PERSON_KEY
 
 AMOUNTS = ["ingreso_monetario", "ingreso_salarial", "gasto_no_monetario"]
@@ -76,22 +74,30 @@ def earner_context(incomes: DataFrame, persons: DataFrame, located: DataFrame) -
 
 
 def _peers_by_wage() -> dict[str, Column]:
-    left_school = F.col("asis_esc") == person.NO
+    """For each peer wage, who counts toward it, by the columns of `person_base`."""
+    left_school = F.col("asistencia_escolar") == person.ATTENDANCE_LABELS[person.NO]
     return {
-        wage: left_school & person.is_young(person.COHORTS[cohort]) & person.has_schooling(schooling)
+        wage: left_school & person.is_young(person.COHORTS[cohort]) & (F.col("escolaridad_num") == schooling)
         for cohort, (wage, schooling) in PEER_GROUPS.items()
     }
 
 
-def peer_wages(incomes: DataFrame, persons: DataFrame, located: DataFrame) -> DataFrame:
-    """Unweighted mean wages of each cohort's school leavers, for every state and year with earners."""
-    means = [F.avg(F.when(peer, F.col("ingreso_salarial"))).alias(wage) for wage, peer in _peers_by_wage().items()]
-    return earner_context(incomes, persons, located).groupBy("entidad", "anio").agg(*means)
+def peer_sums() -> list[Column]:
+    """Aggregates over harmonized persons with their money: the wages of each cohort's peers, and how many have any."""
+    earned = {wage: F.when(peer, F.col("ingreso_salarial")) for wage, peer in _peers_by_wage().items()}
+    return [total(own).alias(f"{wage}_{total.__name__}") for wage, own in earned.items() for total in (F.sum, F.count)]
+
 
+def mean_peer_wages(sums: DataFrame) -> DataFrame:
+    """Unweighted mean wages of each cohort's school leavers by state and year, from `peer_sums` of groups in them."""
+    means = (F.try_divide(F.sum(f"{wage}_sum"), F.sum(f"{wage}_count")).alias(wage) for wage, _ in PEER_GROUPS.values())
+    return sums.groupBy("entidad", "anio").agg(*means)
 
-def known_peer_wages(incomes: DataFrame, persons: DataFrame, located: DataFrame) -> DataFrame:
-    """`peer_wages` without the states that have no peers. Only the few peers are read and shuffled."""
-    return peer_wages(incomes, persons.where(reduce(operator.or_, _peers_by_wage().values())), located)
+
+def peer_wages(incomes: DataFrame, persons: DataFrame, located: DataFrame) -> DataFrame:
+    """`mean_peer_wages` straight from the records, for every state and year with earners."""
+    context = earner_context(incomes, person_base(persons), located)
+    return mean_peer_wages(context.groupBy("entidad", "anio").agg(*peer_sums()))
 
 
 def forgone_wage() -> Column:

@@ -16,8 +16,9 @@ from rollcall.operators import analytic, households, money
 from rollcall.operators.joins import attach, broadcast_if_small
 from rollcall.operators.persons import young_people
 from rollcall.operators.ranking import running_totals, weighted_tile
-from rollcall.plans.transform import ANALYTIC_TABLE, write_analytic_table
+from rollcall.plans.transform import current_analytic_table
 from rollcall.sources.microdata import Microdata
+from rollcall.sources.scratch import materialize
 from rollcall.sources.store import Store
 from rollcall.tables import HOUSEHOLD_KEY, WAVES
 
@@ -83,11 +84,9 @@ def _breakdowns(persons: DataFrame) -> DataFrame:
 
 
 def attendance_report(spark: SparkSession, location: str, target: str | None = None, year: int = WAVES[0]) -> DataFrame:
-    """Report a year's attendance overall and by age, sex and region, building the analytic table if need be."""
-    source, store = Store(spark, location), Store.at(spark, target)
-    if source.has(ANALYTIC_TABLE):
-        return write_attendance_report(source.read(ANALYTIC_TABLE), store, year)
-    return write_attendance_report(write_analytic_table(Microdata(source.read), store), store, year)
+    """Report a year's attendance overall and by age, sex and region, from an analytic table that is up to date."""
+    store = Store.at(spark, target)
+    return write_attendance_report(current_analytic_table(Store(spark, location), store), store, year)
 
 
 def _attendance_by(spark: SparkSession, location: str, year: int, name: str, category: Column) -> DataFrame:
@@ -207,8 +206,10 @@ def attendance_by_income_decile(spark: SparkSession, location: str) -> DataFrame
 def youth_opportunity_cost(spark: SparkSession, location: str) -> DataFrame:
     """Relate attendance to the burden of studying: the peers' wage against the household's other income."""
     data = Microdata.at(spark, location)
-    wages = money.known_peer_wages(data.incomes, data.persons, households.locate(data.households, data.dwellings))
-    youth = households.weighted_members(young_people(data.persons), analytic.households_with_resources(data))
+    homes = analytic.households_with_resources(data)
+    needed = [*HOUSEHOLD_KEY, "entidad", "factor", "members", "ingreso_pc_sin_jovenes", homes.colRegex("`salario_.*`")]
+    homes = materialize(homes.select(needed), "households")
+    wages, youth = money.mean_peer_wages(homes), households.weighted_members(young_people(data.persons), homes)
     wage, resources = money.forgone_wage(), F.col("ingreso_pc_sin_jovenes") * F.col("members")
     burden = F.when(wage.isNull(), "no_peer_wage").when(resources < LEAST_RESOURCES, "no_resources")
     for name, limit in BURDEN_LIMITS.items():

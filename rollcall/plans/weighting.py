@@ -13,7 +13,7 @@ from rollcall.functions import person
 from rollcall.functions.distributions import Z_95
 from rollcall.functions.weighted import has_weight, weight_of, weighted_share
 from rollcall.operators import bootstrap, census, households, survey_design
-from rollcall.operators.joins import attach
+from rollcall.operators.joins import attach, broadcast_if_small
 from rollcall.operators.persons import young_people
 from rollcall.operators.raking import rake
 from rollcall.sources.microdata import Microdata
@@ -117,7 +117,8 @@ def rake_weights_to_census(spark: SparkSession, location: str, target: str | Non
     fitted = rake(cells, ["anio"], margins, "survey_weight", "census_weight")
     staged = store.stage(RAKED_CELLS, fitted.withColumn("multiplier", F.expr("raked_weight / survey_weight")))
     raked = store.scan(staged)
-    calibrated = attach(people, raked, cell).selectExpr(*people.columns, "factor * multiplier AS calibrated_factor")
+    calibrated = attach(people, broadcast_if_small(raked.select(*cell, "multiplier")), cell)
+    calibrated = calibrated.selectExpr(*people.columns, "factor * multiplier AS calibrated_factor")
     store.publish(staged, store.stage(CALIBRATED_WEIGHTS, calibrated))
 
     for anio, iterations, converged in sorted(raked.select("anio", "iterations", "converged").distinct().collect()):

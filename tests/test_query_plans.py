@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame
@@ -46,14 +48,42 @@ def test_filters_and_columns_reach_the_scan(spark, tiny, plan_of):
     assert "ReadSchema: struct<folioviv:string,foliohog:string,anio:int,edad:int,asis_esc:int>" in scan
 
 
-def test_analytic_table_stays_in_the_jvm_and_never_shuffles_by_state(spark, tiny, plan_of):
-    plan = plan_of(analytic.analytic_table(Microdata.at(spark, tiny)))
+@pytest.fixture
+def steps(monkeypatch, plan_of) -> dict[str, list[str]]:
+    """The plans of what the analytic and attendance jobs compute on the way, by the function that ran them."""
+    plans = {"materialize": [], "broadcast_if_small": []}
+
+    def recording(step: Callable) -> Callable:
+        def record(rows: DataFrame, *more) -> DataFrame:
+            plans[step.__name__].append(plan_of(rows))
+            return step(rows, *more)
+
+        return record
+
+    for module, name in product([analytic, attendance], plans):
+        monkeypatch.setattr(module, name, recording(getattr(module, name)))
+    return plans
+
+
+def test_analytic_table_stays_in_the_jvm_and_never_shuffles_persons_by_state(spark, tiny, plan_of, steps):
+    plan = plan_of(analytic.analytic_table(Microdata.at(spark, tiny))) + "".join(steps["materialize"])
 
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window", plan)
     assert not any("entidad" in keys for keys in shuffles(plan))
     assert plan.count("BroadcastHashJoin") == 2
 
 
+@pytest.mark.parametrize(
+    "job",
+    [lambda spark, location: analytic.analytic_table(Microdata.at(spark, location)), attendance.youth_opportunity_cost],
+    ids=["analytic table", "opportunity cost"],
+)
+def test_peer_wages_take_no_second_scan(spark, tiny, plan_of, steps, job):
+    plan = "".join([plan_of(job(spark, tiny)), *steps["materialize"], *steps["broadcast_if_small"]])
+
+    assert [plan.count(f"/{name}.parquet") for name in ("ingresos", "hogares", "viviendas")] == [1, 1, 1]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate_and_grouped_again(spark, configure, plan_of, how):
     configure(

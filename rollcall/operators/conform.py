@@ -7,7 +7,7 @@ order stack into one table. Extra columns drop and absent ones are null.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,11 +90,11 @@ def conform(delivery: Delivery, table: Table) -> DataFrame:
     return rows.select(*table.columns, "line_id", fault.alias("fault"))
 
 
-def conform_all(delivery: Delivery, keys_only: Collection[Table] = ()) -> dict[Table, DataFrame]:
-    """Parse every line once, for all later steps. Of the `keys_only` tables, just what validation needs is kept."""
+def conform_all(delivery: Delivery, keys_only: bool = False) -> dict[Table, DataFrame]:
+    """Parse every line once, for all later steps. With `keys_only`, just what validation needs is parsed."""
 
     def parse(table: Table) -> DataFrame:
-        columns = table.required if table in keys_only else table.columns
+        columns = table.required if keys_only else table.columns
         return materialize(conform(delivery, table).select(*columns, "line_id", "fault"), table.name)
 
     return side_by_side(delivery.lines.sparkSession, parse, delivery.tables)

@@ -6,17 +6,16 @@ enough for the planner to broadcast, so the full rows and their text stay where
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.frames import union_all
-from rollcall.operators.conform import conform_all
+from rollcall.operators.conform import conform, conform_all
 from rollcall.operators.joins import attach
 from rollcall.sources.delivery import Delivery
-from rollcall.sources.microdata import Microdata
 from rollcall.sources.scratch import materialize
 from rollcall.tables import Table
 
@@ -32,15 +31,15 @@ QUARANTINE_SCHEMA = (
 
 @dataclass(frozen=True)
 class CheckedDelivery:
-    """A delivery with its lines conformed to their tables, and the list of those that are refused."""
+    """A delivery, and the list of its lines that are refused."""
 
     delivery: Delivery
-    conformed: dict[Table, DataFrame]
     refused: DataFrame
 
     def accepted_lines(self, table: Table) -> DataFrame:
-        """The rows to load, each with its `line_id`."""
-        return self.conformed[table].join(self.refused, "line_id", "left_anti").drop("fault")
+        """The rows to load, each with its `line_id`. They are parsed in full only on their way to the table."""
+        lines = self.delivery.lines.join(self.refused, "line_id", "left_anti")
+        return conform(replace(self.delivery, lines=lines), table).drop("fault")
 
     def accepted(self, table: Table) -> DataFrame:
         """The rows to load, with the table's declared columns."""
@@ -50,14 +49,11 @@ class CheckedDelivery:
         return quarantine(self.delivery, self.refused)
 
 
-def check_delivery(
-    delivery: Delivery, against: Microdata | None = None, keys_only: Collection[Table] = ()
-) -> CheckedDelivery:
-    """Validate required values, keys and parents, within the delivery and `against` stored tables."""
-    conformed = conform_all(delivery, keys_only)
-    keyed = [table for table in delivery.tables if table.key]
-    stored = {table: rows_concerned(against.read(table), table, conformed) for table in keyed} if against else {}
-    return CheckedDelivery(delivery, conformed, materialize(refused_lines(conformed, stored), "refused"))
+def check_delivery(delivery: Delivery, against: Mapping[Table, DataFrame] | None = None) -> CheckedDelivery:
+    """Validate required values, keys and parents, within the delivery and `against` stored rows."""
+    keys = conform_all(delivery, keys_only=True)
+    stored = {table: rows_concerned(rows, table, keys) for table, rows in (against or {}).items()}
+    return CheckedDelivery(delivery, materialize(refused_lines(keys, stored), "refused"))
 
 
 def assess_keys(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:

@@ -1,81 +1,167 @@
-"""What a store remembers about its loads: the quarantine, the load log, and which deliveries it has had."""
+"""How delivered files enter a store, and what it remembers of them.
+
+A table notes a receipt for each file that it holds, so no file is appended twice, whichever job
+loaded it and whatever came with it. Every refused line is kept in the quarantine under its file's
+receipt. A job changes nothing in the tables and years for which it has no file.
+"""
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.frames import local_frame, union_all
-from rollcall.operators.validation import CheckedDelivery
-from rollcall.sources.delivery import Delivery
+from rollcall.operators.validation import QUARANTINE_SCHEMA, check_delivery
+from rollcall.session import side_by_side, together
+from rollcall.sources.delivery import DeliveredFile, Delivery
+from rollcall.sources.rewrite import with_rows_replaced, with_years_replaced
 from rollcall.sources.store import Entry, Store
-from rollcall.tables import CENSUS, CENSUS_YEAR, PERSON_MONEY_TABLES
+from rollcall.tables import CENSUS_YEAR, Table
+
+log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
-LOAD_LOG = "load_log"
 
-# The first note of a table that a load has replaced whole.
-FULL_LOAD = "full load"
+# What a quarantined line was `refused_by`.
+LOAD, TRIAL, CORRECTION = "load", "trial", "correction"
+
+Receipts = Mapping[DeliveredFile, str]
 
 _FILE = ["table_name", "anio"]
-_LOG_SCHEMA = (
-    "delivery string, table_name string, anio int, file_path string, "
-    "lines_read bigint, rows_before bigint, rows_after bigint, rows_rejected bigint"
-)
 
 
-def renewed_quarantine(store: Store, checked: CheckedDelivery) -> DataFrame:
-    """The quarantine after a reload: earlier lines stay only for tables and years that it leaves alone."""
-    if not store.has(QUARANTINE):
-        return checked.quarantine()
-    earlier = store.read(QUARANTINE).join(checked.delivery.manifest(), _FILE, "left_anti")
-    return union_all([checked.quarantine(), earlier])
+def stored_keys(store: Store, tables: Collection[Table]) -> dict[Table, DataFrame]:
+    """The rows that new lines are validated against: those of the keyed tables that the store has."""
+    return {table: store.read(table) for table in tables if table.key and store.entry(table).folders}
+
+
+def reload_files(store: Store, delivery: Delivery, missing_too: bool = False) -> Receipts:
+    """Put each file in place of its table's rows of that year. With `missing_too`, a missing file empties them."""
+    replaced = [(file.table, file.anio) for file in delivery.files] + (list(delivery.missing) if missing_too else [])
+    years = {table: [year for other, year in replaced if other is table] for table, _ in replaced}
+    staying = {
+        table: rows.where(~F.expr(_year_of(table)).isin(years.get(table, [])))
+        for table, rows in stored_keys(store, delivery.tables).items()
+    }
+    checked, receipts = together(store.spark, lambda: check_delivery(delivery, staying), delivery.receipts)
+
+    def stage(table: Table) -> Entry:
+        entry = with_years_replaced(store, store.entry(table), years[table], checked.accepted(table))
+        return renewed(entry, years[table]).after(*map(receipts.get, delivery.files_of(table)))
+
+    outdated = local_frame(store.spark, [(table.name, year) for table, year in replaced], "table_name string, anio int")
+    tables, quarantine = together(
+        store.spark,
+        lambda: side_by_side(store.spark, stage, years),
+        lambda: _quarantine_with(store, _filed(checked.quarantine(), receipts, LOAD), outdated),
+    )
+    store.publish(*tables.values(), quarantine, *_lacking(store, set(delivery.tables) - set(tables)))
+    return receipts
+
+
+def append_files(store: Store, delivery: Delivery, receipts: Receipts) -> list[DeliveredFile]:
+    """Append the files that their tables don't hold yet, and return them."""
+    new = [file for file in delivery.files if receipts[file] not in store.entry(file.table).applied]
+    if repeated := [file.path for file in delivery.files if file not in new]:
+        log.warning("Loaded before, and not appended again: %s", ", ".join(repeated))
+    if not new and store.has(QUARANTINE):
+        return new
+    delivery = delivery.only(new)
+    checked = check_delivery(delivery, stored_keys(store, delivery.tables))
+
+    def stage(table: Table) -> Entry:
+        entry = store.entry(table).plus(store.stage(table, checked.accepted(table)))
+        return entry.after(*map(receipts.get, delivery.files_of(table)))
+
+    tables, quarantine = together(
+        store.spark,
+        lambda: side_by_side(store.spark, stage, {file.table for file in new}),
+        lambda: stage_quarantine(store, checked.quarantine(), {file: receipts[file] for file in new}, LOAD),
+    )
+    store.publish(*tables.values(), quarantine, *_lacking(store, set(delivery.tables) - set(tables)))
+    return new
 
 
-def receipts(delivery: Delivery) -> tuple[str, str]:
-    """What a table notes when it takes in a delivery: the whole of it, and its personal money records."""
-    return delivery.fingerprint(), delivery.fingerprint(PERSON_MONEY_TABLES)
+def renewed(entry: Entry, years: Collection[int]) -> Entry:
+    """The entry without its notes on these years, and with a unique one that says that their rows were replaced."""
+    kept = [note for note in entry.applied if note.split()[0] not in map(str, years)]
+    return replace(entry, applied=kept).after(*(f"{year} replaced {uuid.uuid4().hex}" for year in years))
 
 
 def holds_just(store: Store, delivery: Delivery) -> bool:
-    """Whether the store's tables were loaded from this very delivery, and have taken in nothing since."""
-    notes = [store.entry(table).applied for table in delivery.tables]
-    return all(notes) and all(note == [FULL_LOAD, *receipts(delivery)] for note in notes)
-
-
-def stage_load_log(
-    store: Store, delivery: Delivery, before: Iterable[Entry], after: Iterable[Entry], refused: Entry
-) -> Entry:
-    """Stage the log with a row for each of the delivery's expected files, counting what was really written."""
-
-    def rows_of(entry: Entry, measure: str) -> DataFrame:
-        year = CENSUS_YEAR if entry.name == CENSUS.name else "anio"
-        return store.scan(entry).selectExpr(
-            f"'{entry.name}' AS table_name", f"{year} AS anio", f"'{measure}' AS measure"
-        )
-
-    written = union_all(
-        [
-            *(rows_of(entry, "before") for entry in before),
-            *(rows_of(entry, "after") for entry in after),
-            store.scan(refused).selectExpr(*_FILE, "'rejected' AS measure"),
-        ]
+    """Whether each file was loaded in place of its table and year, which have taken in nothing since."""
+    notes = {
+        file: [note for note in store.entry(file.table).applied if note.startswith(f"{file.anio} ")]
+        for file in delivery.files
+    }
+    if not notes or not all(len(own) == 2 and " replaced " in own[0] for own in notes.values()):
+        return False
+    return all(notes[file][1] == receipt for file, receipt in delivery.receipts().items())
+
+
+def stage_quarantine(store: Store, refused: DataFrame, receipts: Receipts, refused_by: str) -> Entry:
+    """Stage the quarantine with these lines, in place of what the same job or a trial found in the same files."""
+    verdicts = [(receipt, job) for receipt in receipts.values() for job in {refused_by, TRIAL}]
+    outdated = local_frame(store.spark, verdicts, "receipt string, refused_by string")
+    return _quarantine_with(store, _filed(refused, receipts, refused_by), outdated)
+
+
+def load_report(
+    store: Store, delivery: Delivery, receipts: Receipts, loaded_now: Collection[DeliveredFile] | None = None
+) -> DataFrame:
+    """A row for each expected file, counted from the store after a load.
+
+    `lines_read` and `rows_rejected` are the file's own, whenever it was loaded. `rows_stored` and
+    `lines_quarantined` are those of its table and year, from all loads.
+    """
+    stored = {table: store.scan(store.entry(table)) for table in delivery.tables}
+    parts = [
+        delivery.lines.selectExpr("'read' AS measure", "file_id"),
+        store.read(QUARANTINE).where(F.col("refused_by") == LOAD).selectExpr("'refused' AS measure", *_FILE, "receipt"),
+        *(
+            rows.selectExpr("'stored' AS measure", f"'{table.name}' AS table_name", f"{_year_of(table)} AS anio")
+            for table, rows in stored.items()
+        ),
+    ]
+    counts = Counter()
+    for row in union_all(parts).groupBy("measure", "file_id", *_FILE, "receipt").count().collect():
+        counts[row.measure, row.table_name, row.anio] += row["count"]
+        counts[row.measure, row.receipt or row.file_id] += row["count"]
+
+    def totals(table: Table, anio: int) -> tuple:
+        return table.name, anio, counts["stored", table.name, anio], counts["refused", table.name, anio]
+
+    rows = [(*totals(table, anio), None, "missing", 0, 0) for table, anio in delivery.missing]
+    for file in delivery.files:
+        status = "loaded" if loaded_now is None or file in loaded_now else "already_loaded"
+        own = counts["read", file.file_id], counts["refused", receipts[file]]
+        rows.append((*totals(file.table, file.anio), file.path, status, *own))
+    schema = (
+        "table_name string, anio int, rows_stored bigint, lines_quarantined bigint, "
+        "file_path string, status string, lines_read bigint, rows_rejected bigint"
     )
-    counts = Counter({row[:3]: row["count"] for row in written.groupBy(*_FILE, "measure").count().collect()})
-    files = [(file.table.name, file.anio, file.path, delivery.lines_in(file)) for file in delivery.files]
-    files += [(table.name, anio, None, 0) for table, anio in delivery.missing]
-    rows = []
-    for name, anio, path, lines in files:
-        tallies = (counts[name, anio, measure] for measure in ("before", "after", "rejected"))
-        rows.append((delivery.fingerprint(), name, anio, path, lines, *tallies))
-    logged = local_frame(store.spark, rows, _LOG_SCHEMA).coalesce(1)
-    if store.has(LOAD_LOG):
-        logged = logged.unionByName(store.read(LOAD_LOG).where(F.col("delivery") != delivery.fingerprint()))
-    return store.stage(LOAD_LOG, logged)
-
-
-def logged_load(store: Store, delivery: Delivery) -> DataFrame:
-    return store.read(LOAD_LOG).where(F.col("delivery") == delivery.fingerprint())
+    return local_frame(store.spark, rows, schema)
+
+
+def _year_of(table: Table) -> str:
+    return "anio" if "anio" in table.columns else str(CENSUS_YEAR)
+
+
+def _lacking(store: Store, tables: Collection[Table]) -> list[Entry]:
+    return [Entry.empty(table) for table in tables if not store.has(table)]
+
+
+def _filed(refused: DataFrame, receipts: Receipts, refused_by: str) -> DataFrame:
+    own = (F.when(F.col("file_id") == file.file_id, receipt) for file, receipt in receipts.items())
+    return refused.withColumns({"receipt": F.coalesce(*own, F.lit("")), "refused_by": F.lit(refused_by)})
+
+
+def _quarantine_with(store: Store, lines: DataFrame, outdated: DataFrame) -> Entry:
+    earlier = store.extended(Entry(QUARANTINE, f"{QUARANTINE_SCHEMA}, receipt string, refused_by string"))
+    return with_rows_replaced(store, earlier, outdated, lines)

@@ -1,13 +1,13 @@
 """Set up a store and load a delivery into it.
 
 `raw` is the delivery's location. A load never fails on a bad line: the line goes to the store's
-`quarantine` table with its reason, and the rest is loaded.
+`quarantine` table with its reason, and the rest is loaded. Where a file is missing, the stored rows
+of its table and year stay as they are, and count as parents for the files that did come.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 from rollcall.frames import local_frame, stack_tables
 from rollcall.functions.cells import header_names, split_cells
 from rollcall.operators.validation import CheckedDelivery, check_delivery
-from rollcall.plans.bookkeeping import FULL_LOAD, QUARANTINE, logged_load, receipts, renewed_quarantine, stage_load_log
+from rollcall.plans.bookkeeping import (
+    QUARANTINE,
+    TRIAL,
+    append_files,
+    load_report,
+    reload_files,
+    renewed,
+    stage_quarantine,
+)
 from rollcall.session import together
-from rollcall.sources.csv_files import first_lines
-from rollcall.sources.delivery import Delivery, find_census_file, read_delivery
+from rollcall.sources.delivery import preview_census, read_delivery
 from rollcall.sources.store import Entry, Store
 from rollcall.tables import (
     BASE_TABLES,
@@ -35,21 +42,9 @@ from rollcall.tables import (
 log = logging.getLogger(__name__)
 
 
-def _stage_reload(store: Store, checked: CheckedDelivery) -> dict[Table | str, Entry]:
-    tables = {table: checked.accepted(table) for table in checked.delivery.tables}
-    return store.stage_all({**tables, QUARANTINE: renewed_quarantine(store, checked)})
-
-
-def _load_tables(spark: SparkSession, raw: str, tables: Sequence[Table], store: Store) -> CheckedDelivery:
-    """Replace some tables, given parents first, by what the delivery holds for them."""
-    checked = check_delivery(read_delivery(spark, raw, tables))
-    store.publish(*_stage_reload(store, checked).values())
-    return checked
-
-
 def _load_with_ancestors(spark: SparkSession, raw: str, table: Table, target: str | None) -> DataFrame:
     store = Store.at(spark, target)
-    _load_tables(spark, raw, table.lineage, store)
+    reload_files(store, read_delivery(spark, raw, table.lineage))
     return store.read(table)
 
 
@@ -75,51 +70,56 @@ def load_census(spark: SparkSession, raw: str, target: str | None = None) -> Dat
 
 def load_money_records(spark: SparkSession, raw: str, target: str | None = None) -> DataFrame:
     """Load the six survey tables, and return each accepted income and expense with its line."""
-    checked = _load_tables(spark, raw, SURVEY_TABLES, Store.at(spark, target))
+    store, delivery = Store.at(spark, target), read_delivery(spark, raw, SURVEY_TABLES)
+    receipts = reload_files(store, delivery)
+    checked = CheckedDelivery(delivery, store.read(QUARANTINE).where(F.col("receipt").isin(*receipts.values())))
     records = stack_tables({table.name: checked.accepted_lines(table) for table in MONEY_TABLES})
     return records.select("line_id", "table_name", *PERSON_KEY, "clave", "ing_tri", "gasto_tri", "gas_nm_tri")
 
 
-def load_delivery(delivery: Delivery, store: Store) -> None:
-    """Replace all the delivery's tables, and log the load so that it can't be appended again by mistake."""
-    checked, noted = together(store.spark, lambda: check_delivery(delivery), lambda: receipts(delivery))
-    staged = _stage_reload(store, checked)
-    tables, quarantine = [staged[table].after(FULL_LOAD, *noted) for table in delivery.tables], staged[QUARANTINE]
-    load_log = stage_load_log(store, delivery, before=[], after=tables, refused=quarantine)
-    store.publish(*tables, quarantine, load_log)
-
-
 def load_all_files(spark: SparkSession, raw: str, target: str | None = None) -> DataFrame:
-    """Load a whole delivery in place of the seven base tables, and report on each expected file."""
+    """Load a whole delivery in place of the rows that its files stand for, and report on each expected file."""
     store, delivery = Store.at(spark, target), read_delivery(spark, raw)
-    load_delivery(delivery, store)
-    return logged_load(store, delivery).selectExpr(
-        "table_name",
-        "anio",
-        "file_path",
-        "if(file_path IS NULL, 'missing', 'loaded') AS status",
-        "lines_read",
-        "rows_after AS rows_loaded",
+    return load_report(store, delivery, reload_files(store, delivery)).selectExpr(
+        *("table_name", "anio", "file_path", "status", "lines_read"),
+        "if(status = 'missing', 0, rows_stored) AS rows_loaded",
         "rows_rejected",
     )
 
 
+def load_in_instalments(spark: SparkSession, raw: str, target: str | None = None) -> DataFrame:
+    """Add one instalment of a delivery to a store, which needn't exist yet, and report on each expected file.
+
+    Run it for every folder as it comes, parents first. Lines are validated against the rows of earlier
+    instalments too, and a file that was loaded before is passed over, so folders may overlap.
+    """
+    store, delivery = Store.at(spark, target), read_delivery(spark, raw)
+    receipts = delivery.receipts()
+    return load_report(store, delivery, receipts, append_files(store, delivery, receipts)).selectExpr(
+        *("table_name", "anio", "status"),
+        "if(status = 'loaded', lines_read - rows_rejected, 0) AS rows_added",
+        "if(status = 'loaded', rows_rejected, 0) AS rows_rejected",
+        *("rows_stored", "lines_quarantined"),
+    )
+
+
 def rejected_lines(spark: SparkSession, raw: str, target: str | None = None) -> DataFrame:
-    """Quarantine and list the lines that a load would refuse, to be mended; no table is loaded."""
-    store = Store.at(spark, target)
-    checked = check_delivery(read_delivery(spark, raw), keys_only=BASE_TABLES)
-    store.save({QUARANTINE: checked.quarantine()})
-    return store.read(QUARANTINE).select("line_id", "file_path", "table_name", "reason", "line_text")
+    """List the lines that a load into an empty store would refuse, and add them to the quarantine; load nothing."""
+    store, delivery = Store.at(spark, target), read_delivery(spark, raw)
+    checked, receipts = together(spark, lambda: check_delivery(delivery), delivery.receipts)
+    store.publish(stage_quarantine(store, checked.quarantine(), receipts, TRIAL))
+    own = store.read(QUARANTINE).where((F.col("refused_by") == TRIAL) & F.col("receipt").isin(*receipts.values()))
+    return own.select("line_id", "file_path", "table_name", "reason", "line_text")
 
 
 def inspect_census_file(spark: SparkSession, raw: str, preview_rows: int = 5) -> DataFrame:
-    """Show which census file in a folder would be loaded, what columns it lacks, and its first rows."""
+    """Show which census file of a delivery would be loaded, what columns it lacks, and its first rows."""
     schema = "column_name string, file_path string, size_bytes bigint, position int, lines array<string>"
     rows = []
-    if csv := find_census_file(spark, raw):
-        header, lines = header_names(csv.header), first_lines(spark, csv, preview_rows)
+    if csv := preview_census(spark, raw, preview_rows):
+        header = header_names(csv.header)
         positions = {name: header.index(name) for name in header}
-        rows = [(name, csv.path, csv.size, positions.get(name), lines) for name in CENSUS.columns]
+        rows = [(name, csv.path, csv.size, positions.get(name), csv.lines) for name in CENSUS.columns]
         if absent := [name for name in CENSUS.columns if name not in header]:
             log.warning("%s lacks the columns %s", csv.path, ", ".join(absent))
     else:
@@ -137,7 +137,7 @@ def reset_base_tables(spark: SparkSession, location: str, target: str | None = N
     store = Store(spark, location).writing_to(target)
     for name, rows in _table_sizes(store).collect():
         log.warning("Dropping %d rows of %s in %s", rows, name, store.location)
-    store.publish(*map(Entry.empty, BASE_TABLES))
+    store.publish(*(renewed(Entry.empty(table), table.years) for table in BASE_TABLES))
     return describe_store(spark, store.location)
 
 

@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import person
 from rollcall.functions.weighted import has_weight, weight_of, weighted_mean, weighted_share
-from rollcall.operators import samples
 from rollcall.plans.attendance import write_attendance_report
-from rollcall.plans.bookkeeping import holds_just
-from rollcall.plans.loading import load_delivery
+from rollcall.plans.bookkeeping import holds_just, reload_files
 from rollcall.plans.models import write_models
 from rollcall.plans.transform import write_analytic_table
 from rollcall.session import together
 from rollcall.sources.delivery import read_delivery
-from rollcall.sources.microdata import Microdata
 from rollcall.sources.store import Store
 from rollcall.tables import SCHOOL_SUPPLY, WAVES
 
@@ -34,20 +31,14 @@ def study_from_raw_files(
         store.save({SCHOOL_SUPPLY: Store(spark, school_supply).read(SCHOOL_SUPPLY)})
     delivery = read_delivery(spark, raw)
     if not holds_just(store, delivery):
-        load_delivery(delivery, store)
-    data = Microdata(store.read)
+        reload_files(store, delivery)
 
     def describe() -> DataFrame:
-        table = write_analytic_table(data, store)
+        table = write_analytic_table(store, store)
         write_attendance_report(table, store, year)
         return table
 
-    def model() -> DataFrame:
-        design = samples.attendance_design(data)
-        write_models(design, store)
-        return design.rows
-
-    return _summary(*together(spark, describe, model))
+    return _summary(*together(spark, describe, lambda: write_models(store, store).rows))
 
 
 def _summary(table: DataFrame, modelled: DataFrame) -> DataFrame:

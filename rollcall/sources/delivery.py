@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,22 +65,31 @@ class Delivery:
         schema = "table_name string, anio int, file_id bigint, file_path string"
         return local_frame(self.lines.sparkSession, rows, schema)
 
-    def fingerprint(self, tables: Sequence[Table] = BASE_TABLES) -> str:
-        """A name for the content of these tables' files, which stays the same when they are moved or copied."""
-        content = [
-            (file.path, file.header, self._digests.get(file.file_id)) for file in self.files if file.table in tables
-        ]
-        return hashlib.sha256(repr(sorted(content)).encode()).hexdigest()[:24]
+    def only(self, files: Collection[DeliveredFile]) -> Delivery:
+        """The delivery as if its other files weren't there."""
+        return replace(self, files=tuple(files), lines=data_lines(self.lines, files))
 
-    def lines_in(self, file: DeliveredFile) -> int:
-        count, _ = self._digests.get(file.file_id, (0, None))
-        return count
+    def receipts(self) -> dict[DeliveredFile, str]:
+        """For each file, its year and a name for its path and content, wherever and in whichever form it came."""
+        hashed = self.lines.select("file_id", F.xxhash64("line_text").alias("hash"))
+        # Sums of 24 bits at a time can't overflow, and unlike an exclusive or they notice repeated lines.
+        sums = [F.expr(f"sum(shiftrightunsigned(hash, {shift}) & {2**24 - 1})") for shift in (0, 24, 48)]
+        digests = {file_id: rest for file_id, *rest in hashed.groupBy("file_id").agg(F.count("*"), *sums).collect()}
 
-    @cached_property
-    def _digests(self) -> dict[int, tuple[int, int]]:
-        """By `file_id`, the number of lines and a hash of them."""
-        by_file = self.lines.groupBy("file_id").agg(F.count("*"), F.bit_xor(F.xxhash64("line_id", "line_text")))
-        return {file_id: (count, digest) for file_id, count, digest in by_file.collect()}
+        def receipt(file: DeliveredFile) -> str:
+            content = repr((file.path, file.header, digests.get(file.file_id)))
+            return f"{file.anio} file {hashlib.sha256(content.encode()).hexdigest()[:24]}"
+
+        return {file: receipt(file) for file in self.files}
+
+
+class Preview(NamedTuple):
+    """A file's path in its delivery, its size in bytes, its header, and its first non-blank data lines."""
+
+    path: str
+    size: int
+    header: str
+    lines: list[str]
 
 
 def read_delivery(
@@ -128,16 +136,30 @@ def read_landed(
 ) -> Delivery:
     """The delivery in the tables `raw_files` and `raw_lines`. `census_path` overrides the choice by size."""
     landed = Store(spark, location)
-    lines = landed.read(RAW_LINES)
-    path = F.col("file_path")
-    relevant = path.isin(list(_survey_files(tables, waves))) | path.startswith(f"{CENSUS.name}/")
-    listed = landed.read(RAW_FILES).where(relevant).collect()
-    at_hand = {row.file_path: _FileAtHand(row.file_id, row.header_text) for row in listed}
+    lines, at_hand = landed.read(RAW_LINES), _landed_files(landed, _survey_files(tables, waves))
+    if census_path and census_path not in at_hand:
+        raise FileNotFoundError(f"The delivery in {location} has no file {census_path}")
     if CENSUS in tables and not census_path:
-        census_path = _landed_census_path(at_hand, lines)
+        found = _census_candidates(at_hand)
+        census_path = _largest(_landed_sizes(found, lines) if len(found) > 1 else dict.fromkeys(found, 0))
     return _delivery(location, tables, waves, at_hand, census_path, lines)
 
 
+def preview_census(spark: SparkSession, location: str, count: int) -> Preview | None:
+    """The census file that `read_delivery` would choose, with so many of its lines; None if there is none."""
+    landed = Store(spark, location)
+    if not landed.has(RAW_FILES):
+        csv = find_census_file(spark, str(location))
+        return csv and Preview(csv.path, csv.size, csv.header, csv_files.first_lines(spark, csv, count))
+    lines, candidates = landed.read(RAW_LINES), _census_candidates(_landed_files(landed, []))
+    sizes = _landed_sizes(candidates, lines)
+    if not (path := _largest(sizes)):
+        return None
+    own = lines.where((F.col("file_id") == candidates[path].file_id) & ~is_blank(F.col("line_text")))
+    first_lines = [row.line_text for row in own.orderBy("line_id").take(count)]
+    return Preview(path, sizes[path], candidates[path].header, first_lines)
+
+
 def data_lines(lines: DataFrame, files: Iterable[DeliveredFile]) -> DataFrame:
     """The lines that belong to these files and aren't blank."""
     return lines.where(F.col("file_id").isin([file.file_id for file in files]) & ~is_blank(F.col("line_text")))
@@ -178,14 +200,17 @@ def _delivery(
     return Delivery(location, tuple(tables), tuple(found), tuple(missing), data_lines(lines, found))
 
 
-def _landed_census_path(at_hand: Mapping[str, _FileAtHand], lines: DataFrame) -> str | None:
-    csvs = {
-        path: file for path, file in at_hand.items() if path.startswith(f"{CENSUS.name}/") and csv_files.is_csv(path)
-    }
-    paths = {file.file_id: path for path, file in csvs.items()}
-    sizes = {path: len(file.header.encode()) + 1 for path, file in csvs.items()}
-    if len(paths) > 1:
-        candidates = lines.where(F.col("file_id").isin(list(paths)))
-        for file_id, size in candidates.groupBy("file_id").agg(F.sum(F.octet_length("line_text") + 1)).collect():
-            sizes[paths[file_id]] += size
-    return _largest(sizes)
+def _landed_files(landed: Store, survey_files: Iterable[str]) -> dict[str, _FileAtHand]:
+    path = F.col("file_path")
+    listed = landed.read(RAW_FILES).where(path.isin(list(survey_files)) | path.startswith(f"{CENSUS.name}/"))
+    return {row.file_path: _FileAtHand(row.file_id, row.header_text) for row in listed.collect()}
+
+
+def _census_candidates(at_hand: Mapping[str, _FileAtHand]) -> dict[str, _FileAtHand]:
+    return {path: at_hand[path] for path in at_hand if path.startswith(f"{CENSUS.name}/") and csv_files.is_csv(path)}
+
+
+def _landed_sizes(files: Mapping[str, _FileAtHand], lines: DataFrame) -> dict[str, int]:
+    own = lines.where(F.col("file_id").isin([file.file_id for file in files.values()]))
+    text = dict(own.groupBy("file_id").agg(F.sum(F.octet_length("line_text") + 1)).collect())
+    return {path: len(file.header.encode()) + 1 + text.get(file.file_id, 0) for path, file in files.items()}

@@ -1,7 +1,10 @@
-"""Change part of a stored table, rewriting only the folders that the change touches."""
+"""Change part of a stored table, rewriting only the files that the change touches."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +13,23 @@ from rollcall.sources.store import Entry, Store, wave_of
 
 
 def with_rows_replaced(store: Store, entry: Entry, outgoing: DataFrame, incoming: DataFrame) -> Entry:
-    """Stage a table without the rows that match `outgoing` on all its columns, and with `incoming`."""
-    key = outgoing.columns
-    touched = entry.folders
-    if len(touched) > 1:
-        keys = union_all(
-            store.scan(entry.holding([folder])).select(*key, F.lit(folder).alias("folder")) for folder in touched
-        )
-        touched = [row.folder for row in keys.join(outgoing, key, "left_semi").select("folder").distinct().collect()]
-    staying = store.scan(entry.holding(touched)).join(outgoing, key, "left_anti")
-    return entry.without(touched).plus(store.stage(entry.name, union_all([incoming, staying])))
-
-
-def with_wave_replaced(store: Store, entry: Entry, wave: int, incoming: DataFrame) -> Entry:
-    """Stage a table with `incoming` in place of a wave. Folders of other waves stay as they are."""
-    touched = [folder for folder in entry.folders if wave_of(folder) in (wave, None)]
-    staying = store.scan(entry.holding(touched)).where(F.col("anio") != wave)
-    return entry.without(touched).plus(store.stage(entry.name, union_all([incoming, staying])))
+    """Stage a table without the rows that match `outgoing` on all its columns, and with `incoming`.
+
+    One scan of those columns finds the files that hold such rows, and only they are written anew.
+    """
+    if not entry.folders:
+        return entry.plus(store.stage(entry.name, incoming))
+    key, rows = outgoing.columns, store.scan(entry, file_column="_file")
+    touched = sorted(name for (name,) in rows.join(outgoing, key, "left_semi").select("_file").distinct().collect())
+    staying = rows.where(F.col("_file").isin(touched)).drop("_file").join(outgoing, key, "left_anti")
+    written = store.stage(entry.name, union_all([incoming, staying]))
+    return replace(entry, retired=entry.retired + touched).plus(written)
+
+
+def with_years_replaced(store: Store, entry: Entry, years: Collection[int], incoming: DataFrame) -> Entry:
+    """Stage a table with `incoming` in place of some waves, or of all its rows if it has no waves."""
+    touched = [folder for folder in entry.folders if wave_of(folder) in (*years, None)]
+    mixed = [folder for folder in touched if wave_of(folder) is None]
+    if mixed and "anio" in incoming.columns:
+        incoming = union_all([incoming, store.scan(entry.holding(mixed)).where(~F.col("anio").isin(*years))])
+    return entry.without(touched).plus(store.stage(entry.name, incoming))

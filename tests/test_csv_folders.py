@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from unittest.mock import patch
 
+import pandas as pd
 import pytest
 
 from rollcall import tables
@@ -42,6 +43,33 @@ def test_a_stopped_load_changes_nothing_and_its_rerun_loads_everything_once(spar
     )
 
 
+def test_overlapping_instalments_add_up_to_the_whole_load(spark, raw, awkward, tmp_path):
+    def instalment(*modules: str) -> str:
+        files = {path: lines for path, lines in delivery_files().items() if path.startswith(modules)}
+        return write_csv_files(tmp_path / modules[0], files)
+
+    folders = [instalment("viviendas", "concentradohogar", "poblacion"), instalment("ingresos"), raw]
+    reports = pd.concat(loading.load_in_instalments(spark, own, tmp_path / "store").toPandas() for own in folders)
+
+    files, whole = reports.groupby(["table_name", "anio"]), defined(awkward, "load_report").to_pandas()
+    whole = whole.set_index(["table_name", "anio"]).sort_index()
+    assert files.status.agg(list)["ingresos", 2024] == ["missing", "loaded", "already_loaded"]
+    assert list(files.rows_added.sum()) == list(whole.rows_loaded)
+    assert list(files.rows_rejected.sum()) == list(whole.rows_rejected)
+    assert list(files.rows_added.cumsum()) == list(reports.rows_stored)
+    assert list(files.rows_rejected.cumsum()) == list(reports.lines_quarantined)
+    assert_same_rows(Store(spark, tmp_path / "store").read(tables.PERSONS), defined(awkward, "loaded_persons"))
+
+
+def test_money_records_from_a_folder_are_named_by_their_line_number(spark, raw, awkward):
+    loaded, files = loading.load_money_records(spark, raw).toArrow(), delivery_files()
+
+    assert_same_rows(loaded.drop_columns("line_id"), defined(awkward, "loaded_money_records").drop_columns("line_id"))
+    incomes = [row for row in records(loaded) if row["table_name"] == "ingresos"]
+    lines = [files[f"ingresos_{row['anio']}.csv"][row["line_id"] % LINE_IDS_PER_FILE - 1] for row in incomes]
+    assert incomes and all(row["folioviv"].lstrip("0") in line for row, line in zip(incomes, lines))
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_line_numbers_are_true_across_splits_and_pieces(spark, configure, tmp_path, line_end):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})

@@ -4,10 +4,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.plans.loading import describe_store, reset_base_tables
+from rollcall.session import together
 from rollcall.sources import scratch
-from rollcall.sources.rewrite import with_rows_replaced, with_wave_replaced
+from rollcall.sources.rewrite import with_rows_replaced, with_years_replaced
 from rollcall.sources.store import Store, wave_of
 from rollcall.tables import BASE_TABLES, DWELLING_KEY, DWELLINGS, PERSONS, SCHOOL_SUPPLY
 from tests.support import assert_same_rows, defined
@@ -66,18 +68,32 @@ def test_reading_an_absent_table_says_so(spark, tmp_path):
         Store(spark, tmp_path).read(PERSONS)
 
 
-def test_changes_rewrite_only_the_folders_they_touch(spark, dwellings, tmp_path):
+def test_replacing_a_wave_leaves_the_folders_of_the_others(spark, dwellings, tmp_path):
     store = Store(spark, tmp_path)
     entry = store.stage(DWELLINGS, dwellings)
     changed = dwellings.where("anio = 2022").orderBy("folioviv").limit(1)
 
-    by_row = with_rows_replaced(store, entry, changed.select(DWELLING_KEY), changed)
-    by_wave = with_wave_replaced(store, entry, 2022, changed)
+    rewritten = with_years_replaced(store, entry, [2022], changed)
 
-    assert_same_rows(store.scan(by_row), dwellings)
-    assert_same_rows(store.scan(by_wave), dwellings.where("anio != 2022").union(changed))
-    for rewritten in (by_row, by_wave):
-        assert [wave_of(folder) for folder in entry.folders if folder in rewritten.folders] == [2018, 2024]
+    assert_same_rows(store.scan(rewritten), dwellings.where("anio != 2022").union(changed))
+    assert [wave_of(folder) for folder in entry.folders if folder in rewritten.folders] == [2018, 2024]
+
+
+def test_correcting_one_row_rewrites_one_file(spark, dwellings, tmp_path):
+    store = Store(spark, tmp_path / "año 100%")
+    entry = store.stage(DWELLINGS, dwellings.repartition(10))
+    changed = dwellings.where("anio = 2024").orderBy("folioviv").limit(1).withColumn("upm", F.lit("corrected"))
+
+    for _ in range(2):
+        entry = with_rows_replaced(store, entry, changed.select(DWELLING_KEY), changed)
+    store.publish(entry)
+
+    assert len(entry.retired) == 2
+    assert store.scan(entry.holding(entry.folders[-1:])).count() < dwellings.where("anio = 2024").count() / 5
+    next((tmp_path / "año 100%").rglob(entry.retired[0])).write_text("a retired file is not even opened")
+    moved = Store(spark, (tmp_path / "año 100%").rename(tmp_path / "moved"))
+    expected = dwellings.join(changed, DWELLING_KEY, "left_anti").unionByName(changed)
+    assert_same_rows(moved.read(DWELLINGS), expected)
 
 
 def test_reset_empties_the_base_tables_and_nothing_else(spark, awkward, tmp_path):
@@ -99,6 +115,18 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert files and all(path.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri()) for path in files)
 
 
+def test_a_scope_frees_what_it_and_its_threads_materialized_and_nothing_else(spark):
+    def written() -> Path:
+        return Path(scratch.materialize(spark.range(3), "numbers").inputFiles()[0].removeprefix("file:"))
+
+    before = written()
+    with scratch.scratch_scope(spark):
+        inside = [written(), *together(spark, written)]
+        assert all(path.exists() for path in inside)
+
+    assert before.exists() and written().exists() and not any(path.exists() for path in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from rollcall import tables
 from rollcall.operators import money
 from rollcall.plans import loading, transform, updates
-from rollcall.plans.bookkeeping import holds_just
+from rollcall.plans.bookkeeping import holds_just, reload_files
 from rollcall.sources.delivery import read_delivery
 from rollcall.sources.store import Store
 from tests.awkward_data import write_csv_files
@@ -15,6 +17,8 @@ from tests.support import assert_same_rows, records, stop_before_publishing, wri
 
 HOME = {"folioviv": "0000000001", "foliohog": "1", "anio": 2024}
 EARNER, DEPENDANT = HOME | {"numren": "01"}, HOME | {"numren": "02"}
+INCOME_HEADER = "folioviv,foliohog,numren,clave,ing_tri"
+TO_2018_PRICES = 100 / 133.543876114864
 
 
 @pytest.fixture
@@ -25,6 +29,7 @@ def location(tmp_path) -> str:
         tables.PERSONS: [EARNER, DEPENDANT],
         tables.INCOMES: [EARNER | {"clave": "P001", "ing_tri": 100.0}],
         tables.PERSONAL_EXPENSES: [DEPENDANT | {"gas_nm_tri": 40.0}],
+        tables.CENSUS: [{"id_viv": "1", "id_persona": "1"}],
     }
     return write_tables(tmp_path / "store", rows)
 
@@ -34,17 +39,22 @@ def raw(tmp_path) -> str:
     files = {
         "viviendas_2024.csv": ["folioviv,upm", "1,first", "1.0,last", "2,new"],
         "concentradohogar_2024.csv": ["folioviv,foliohog", "2,1", "3,1"],
-        "ingresos_2024.csv": [
-            "folioviv,foliohog,numren,clave,ing_tri",
-            "1,1,1,P001,100",
-            "1,1,2,P040,7",
-            "1,1,2,P040,7",
-            "1,1,3,P001,9",
-        ],
+        "ingresos_2024.csv": [INCOME_HEADER, "1,1,1,P001,100", "1,1,2,P040,7", "1,1,2,P040,7", "1,1,3,P001,9"],
     }
     return write_csv_files(tmp_path / "raw", files)
 
 
+@pytest.fixture
+def whole_wave(tmp_path) -> str:
+    files = {
+        "viviendas_2024.csv": ["folioviv", "1"],
+        "concentradohogar_2024.csv": ["folioviv,foliohog", "1,1"],
+        "poblacion_2024.csv": ["folioviv,foliohog,numren", "1,1,1"],
+        "ingresos_2024.csv": [INCOME_HEADER, "1,1,1,P001,5000"],
+    }
+    return write_csv_files(tmp_path / "wave", files)
+
+
 def stored(spark, location: str, table, *columns: str) -> list[tuple]:
     return sorted(map(tuple, Store(spark, location).read(table).select(*columns).collect()), key=str)
 
@@ -85,7 +95,7 @@ def test_replacing_a_wave_twice_equals_once_and_spares_other_years(spark, locati
 
 def test_a_corrected_store_no_longer_passes_for_a_finished_load(spark, location, raw):
     delivery = read_delivery(spark, raw, tables.PERSONS.lineage)
-    loading.load_delivery(delivery, Store(spark, location))
+    reload_files(Store(spark, location), delivery)
     assert holds_just(Store(spark, location), delivery)
 
     updates.upsert_corrected_release(spark, location, raw, location)
@@ -106,21 +116,100 @@ def test_a_corrected_release_replaces_whole_rows_and_then_changes_nothing(spark,
     assert apply() == [("unchanged", []), ("unchanged", []), ("unchanged", []), ("orphan", [])]
 
 
+def assert_ledger_is_right(spark, location: str) -> None:
+    totals = money.earners(Store(spark, location).read(updates.PERSON_LEDGER))
+    assert_same_rows(totals, transform.person_money(spark, location))
+
+
 @pytest.mark.parametrize(
     "steps",
-    [
-        [updates.refresh_person_money, updates.append_late_delivery, updates.refresh_person_money],
-        [updates.append_late_delivery, updates.refresh_person_money],
-    ],
+    [[updates.refresh_person_money, updates.append_late_delivery], [updates.append_late_delivery]],
     ids=["refresh first", "append first"],
 )
 def test_refreshed_totals_equal_a_full_computation(spark, location, raw, steps):
     for step in steps:
         step(spark, location, raw, location)
 
-    totals = money.earners(Store(spark, location).read(updates.PERSON_LEDGER))
-    assert_same_rows(totals, transform.person_money(spark, location))
-    assert totals.where("numren = '02'").first().gasto_no_monetario > 0
+    affected = updates.refresh_person_money(spark, location, raw, location).orderBy("numren").collect()
+
+    assert [row[4:] for row in affected] == [
+        pytest.approx(("updated", 1, 200 * TO_2018_PRICES, 200 * TO_2018_PRICES, 0)),
+        pytest.approx(("inserted", 2, 14 * TO_2018_PRICES, 0, 40 * TO_2018_PRICES)),
+    ]
+    assert_ledger_is_right(spark, location)
+
+
+def test_a_refresh_notices_that_a_wave_was_replaced(spark, location, raw, whole_wave):
+    updates.rebuild_person_money(spark, location, location)
+    updates.replace_survey_wave(spark, location, whole_wave, location)
+
+    (earner,) = updates.refresh_person_money(spark, location, raw, location).where("numren = '01'").collect()
+
+    assert earner.ingreso_monetario == pytest.approx((5000 + 100) * TO_2018_PRICES)
+
+
+def test_a_record_whose_owner_comes_between_refresh_and_append_is_not_lost(spark, location, raw, tmp_path):
+    owner = write_csv_files(tmp_path / "owner", {"poblacion_2024.csv": ["folioviv,foliohog,numren", "1,1,3"]})
+    updates.refresh_person_money(spark, location, raw, location)
+    for delivery in (owner, raw):
+        updates.append_late_delivery(spark, location, delivery, location)
+
+    assert updates.refresh_person_money(spark, location, raw, location).count() == 3
+    assert_ledger_is_right(spark, location)
+
+
+def test_a_file_that_joins_a_delivery_later_is_appended_alone(spark, location, raw):
+    updates.append_late_delivery(spark, location, raw, location)
+    write_csv_files(Path(raw), {"gastospersona_2024.csv": ["folioviv,foliohog,numren,gas_nm_tri", "1,1,1,3"]})
+
+    report = updates.append_late_delivery(spark, location, raw, location)
+
+    assert stored(spark, location, tables.INCOMES, "ing_tri") == [(100,), (100,), (7,), (7,)]
+    assert stored(spark, location, tables.PERSONAL_EXPENSES, "gas_nm_tri") == [(3,), (40,)]
+    assert report.where("table_name = 'ingresos' AND anio = 2024").collect() == [("ingresos", 2024, 1, 3, 1, 4)]
+
+
+def test_a_file_counts_once_whichever_job_loaded_it_but_other_content_is_new(spark, whole_wave, tmp_path):
+    store = tmp_path / "new store"
+    loading.load_money_records(spark, whole_wave, store)
+
+    updates.append_late_delivery(spark, store, whole_wave, store)
+    assert stored(spark, store, tables.INCOMES, "ing_tri") == [(5000,)]
+
+    write_csv_files(Path(whole_wave), {"ingresos_2024.csv": [INCOME_HEADER, *["1,1,1,P001,5000"] * 3]})
+    updates.append_late_delivery(spark, store, whole_wave, store)
+    assert stored(spark, store, tables.INCOMES, "ing_tri") == [(5000,)] * 4
+
+
+def test_a_target_that_holds_other_tables_still_gets_the_years_that_stay(spark, location, raw, tmp_path):
+    Store(spark, tmp_path / "used").save({"earlier_result": spark.range(1)})
+
+    updates.replace_survey_wave(spark, location, raw, tmp_path / "used")
+
+    assert stored(spark, tmp_path / "used", tables.DWELLINGS, "anio") == [(2018,), (2024,), (2024,)]
+    assert stored(spark, tmp_path / "used", "earlier_result", "id") == [(0,)]
+
+
+def test_a_partial_load_uses_stored_parents_and_leaves_all_else_alone(spark, location, tmp_path):
+    others = [table for table in tables.BASE_TABLES if table is not tables.INCOMES]
+    before = Store(spark, location).versions(others)
+    raw = write_csv_files(tmp_path / "one", {"ingresos_2024.csv": [INCOME_HEADER, "1,1,2,P001,1", "1,1,3,P001,2"]})
+
+    loading.load_money_records(spark, raw, location)
+
+    assert loading.load_census(spark, raw, location).count() == 1
+    assert stored(spark, location, tables.INCOMES, "ing_tri") == [(1,)]
+    assert Store(spark, location).versions(others) == before
+
+
+def test_listing_rejected_lines_keeps_the_earlier_quarantine_and_adds_its_own_once(spark, location, raw, tmp_path):
+    other = write_csv_files(tmp_path / "other", {"viviendas_2024.csv": ["folioviv", "NA"]})
+    updates.append_late_delivery(spark, location, raw, location)
+
+    for _ in range(2):
+        assert [row.line_text for row in loading.rejected_lines(spark, other, location).collect()] == ["NA"]
+
+    assert stored(spark, location, loading.QUARANTINE, "refused_by") == [("load",)] * 4 + [("trial",)]
 
 
 def test_rebuilt_totals_follow_the_stored_records(spark, location):

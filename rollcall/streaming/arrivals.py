@@ -28,6 +28,8 @@ CATCH_UP = Pace()
 # By default, Spark passes over a file that is dated more than a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
+_POLL_SECONDS = 1
+
 _starting = threading.Lock()
 
 
@@ -43,17 +45,25 @@ def arrivals(spark: SparkSession, inbox: str, table: Table, pace: Pace) -> DataF
 
 
 def run(
-    writer: DataStreamWriter, store: Store, name: str, pace: Pace, settings: Mapping[str, str] | None = None
+    writer: DataStreamWriter,
+    store: Store,
+    name: str,
+    pace: Pace,
+    settings: Mapping[str, str] | None = None,
+    when_idle: Callable[[], None] | None = None,
 ) -> None:
     """Run a stream from its checkpoint in the store, until it has caught up or is stopped.
 
     A stream keeps the session settings that it starts with, so `settings` apply to this one alone.
+    `when_idle` is called now and then while a stream that keeps running finds nothing new.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     with _starting, _overridden(store.spark, settings or {}):
         query = writer.option("checkpointLocation", f"{store.location}/_streams/{name}").trigger(**trigger).start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_POLL_SECONDS):
+            if when_idle and pace.every and not query.status["isDataAvailable"]:
+                when_idle()
     finally:
         query.stop()
 

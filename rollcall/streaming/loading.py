@@ -1,72 +1,123 @@
 """Load a delivery while its lines arrive, in any order.
 
-After every batch, the store holds just what a batch load of all lines so far would give. A child
-whose parent hasn't come waits, and is tried again with each batch. A line that arrives after a
-higher-numbered one with the same key takes its place. Loaded rows keep their `line_id` for this.
+A batch only lands its lines, at a steady cost. Now and then the landed lines are settled, after which
+the store holds just what a batch load of all of them would give. A child whose parent hasn't come
+waits for the next time. A line that arrives after a higher-numbered one with the same key takes its
+place, and loaded rows keep their `line_id` for this.
+
+Settling has to look at all loaded keys. So while lines keep coming it happens at growing intervals,
+which keeps the whole load linear, and otherwise as soon as the stream has caught up.
 """
 
 from __future__ import annotations
 
+import logging
+import threading
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.frames import union_all
+from rollcall.frames import local_frame, union_all
 from rollcall.operators import validation
 from rollcall.operators.conform import conform_all
 from rollcall.operators.validation import CheckedDelivery
+from rollcall.plans.bookkeeping import renewed
 from rollcall.session import side_by_side, together
 from rollcall.sources.delivery import Delivery, data_lines, read_landed
-from rollcall.sources.rewrite import with_rows_replaced
-from rollcall.sources.scratch import materialize
+from rollcall.sources.rewrite import with_rows_replaced, with_years_replaced
+from rollcall.sources.scratch import materialize, scratch_scope
 from rollcall.sources.store import Entry, Store
 from rollcall.streaming.arrivals import CATCH_UP, Pace, arrivals, once_per_batch, run
 from rollcall.tables import CENSUS, PERSON_KEY, PERSONS, RAW_LINES, Table
 
+log = logging.getLogger(__name__)
+
 SURVEY_LOAD = "survey_load"
 CENSUS_LOAD = "census_load"
 
+# A busy stream is settled whenever the number of its batches has grown by this factor.
+SETTLING_GROWTH = 3
+
 
 class IncrementalLoad:
     """A named load that is under way in a store.
 
-    Besides the delivery's tables it keeps `<name>_lines`, with all that has arrived, and
-    `<name>_quarantine`, with all that is refused so far. `<name>_waiting` is the part of the
-    quarantine that may yet be loaded: the orphans.
+    Besides the delivery's tables it keeps `<name>_lines`, with all that has arrived, of which
+    `<name>_unsettled` is the latest part, and `<name>_quarantine`, with all that is refused so far.
+    `<name>_waiting` is the part of the quarantine that may yet be loaded: the orphans.
     """
 
     def __init__(self, store: Store, delivery: Delivery, name: str):
         self.store, self.delivery, self.name = store, delivery, name
-        self.lines, self.waiting, self.quarantine = (f"{name}_{part}" for part in ("lines", "waiting", "quarantine"))
-
-    @staticmethod
-    def has_begun(store: Store, name: str) -> bool:
-        return store.has(f"{name}_lines") and bool(store.entry(f"{name}_lines").applied)
+        self.lines, self.unsettled = f"{name}_lines", f"{name}_unsettled"
+        self.waiting, self.quarantine = f"{name}_waiting", f"{name}_quarantine"
+        self._changing = threading.RLock()
 
     def run(self, pace: Pace) -> None:
-        """Take in the lines that arrive. A load that hasn't begun starts from empty tables."""
-        if not self.has_begun(self.store, self.name):
-            self.store.publish(
-                Entry(self.lines, RAW_LINES.schema),
-                Entry(self.waiting, validation.QUARANTINE_SCHEMA),
-                Entry(self.quarantine, validation.QUARANTINE_SCHEMA),
-                *map(self._empty, self.delivery.tables),
-            )
+        """Take in the lines that arrive. A new load starts by emptying the tables and years that it has files for."""
+        attempt = self._attempt_under_way() or self._begin()
+        land = once_per_batch(self.store, self.lines, self._stage_lines)
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            with self._changing:
+                land(batch, batch_id)
+                landed, unsettled = (len(self.store.entry(name).folders) for name in (self.lines, self.unsettled))
+                if landed >= SETTLING_GROWTH * (landed - unsettled):
+                    self.settle()
+
         lines = data_lines(arrivals(self.store.spark, self.delivery.location, RAW_LINES, pace), self.delivery.files)
-        sink = once_per_batch(self.store, self.lines, self._stage_batch)
-        run(lines.writeStream.foreachBatch(sink), self.store, self.name, pace)
+        run(lines.writeStream.foreachBatch(take_in), self.store, attempt, pace, when_idle=self.settle)
+        self.settle()
+
+    def settle(self) -> None:
+        """Bring the tables and the quarantine up to date with all lines that have landed."""
+        with self._changing:
+            if self.store.entry(self.unsettled).folders:
+                with scratch_scope(self.store.spark):
+                    self.store.publish(*self._stage_settlement())
+
+    def _notes(self, table: Table, attempt: str) -> list[str]:
+        return [f"{file.anio} from {file.path} by {attempt}" for file in self.delivery.files_of(table)]
+
+    def _attempt_under_way(self) -> str | None:
+        """The checkpoint to go on from, unless the files to load have changed or their rows were replaced since."""
+        if not self.store.has(self.unsettled):
+            return None
+        (attempt,) = self.store.entry(self.unsettled).applied
+        tables = self.delivery.tables
+        if all(note in self.store.entry(table).applied for table in tables for note in self._notes(table, attempt)):
+            return attempt
+        log.warning("Starting %s over, from %s", self.name, ", ".join(file.path for file in self.delivery.files))
+        return None
+
+    def _begin(self) -> str:
+        store, attempt = self.store, f"{self.name}-{uuid.uuid4().hex}"
+
+        def cleared(table: Table) -> Entry:
+            entry = replace(store.entry(table), schema=f"{table.schema}, line_id bigint")
+            years = [file.anio for file in self.delivery.files_of(table)]
+            if years and entry.folders:
+                entry = with_years_replaced(store, entry, years, local_frame(store.spark, [], entry.schema))
+            return renewed(entry, years).after(*self._notes(table, attempt))
+
+        store.publish(
+            Entry(self.lines, RAW_LINES.schema),
+            Entry(self.unsettled, RAW_LINES.schema, applied=[attempt]),
+            Entry(self.waiting, validation.QUARANTINE_SCHEMA),
+            Entry(self.quarantine, validation.QUARANTINE_SCHEMA),
+            *map(cleared, self.delivery.tables),
+        )
+        return attempt
 
-    def _empty(self, table: Table) -> Entry:
-        """A table with room for line ids, and a note of the files that it is loaded from."""
-        entry = replace(Entry.empty(table), schema=f"{table.schema}, line_id bigint")
-        return entry.after(*(file.path for file in self.delivery.files_of(table)))
+    def _stage_lines(self, batch: DataFrame) -> list[Entry]:
+        arrived = self.store.stage(self.lines, batch)
+        return [self.store.entry(name).plus(arrived) for name in (self.lines, self.unsettled)]
 
-    def _stage_batch(self, batch: DataFrame) -> list[Entry]:
+    def _stage_settlement(self) -> list[Entry]:
         store = self.store
-        arrived = store.stage(self.lines, batch)
-        all_lines = store.extended(arrived)
-        undecided = union_all([store.scan(arrived), store.read(self.waiting).select(RAW_LINES.columns)])
+        undecided = union_all([store.read(self.unsettled), store.read(self.waiting).select(RAW_LINES.columns)])
         checked, losing_rows = self._check(replace(self.delivery, lines=undecided))
 
         def stage_table(table: Table) -> Entry:
@@ -76,30 +127,29 @@ class IncrementalLoad:
             return store.extended(store.stage(table, accepted))
 
         # The text of a row that has lost its place has to be looked up among the earlier batches.
-        with_text = replace(self.delivery, lines=store.scan(all_lines)) if losing_rows else checked.delivery
+        with_text = replace(self.delivery, lines=store.read(self.lines)) if losing_rows else checked.delivery
         refused = validation.quarantine(with_text, checked.refused)
         is_orphan = F.col("reason") == validation.ORPHAN
-        tables, waiting, settled = together(
+        tables, waiting, final = together(
             store.spark,
             lambda: side_by_side(store.spark, stage_table, self.delivery.tables),
-            lambda: store.stage(self.waiting, refused.where(is_orphan)),
+            lambda: store.stage(self.waiting, checked.quarantine().where(is_orphan)),
             lambda: store.extended(store.stage(self.quarantine, refused.where(~is_orphan))),
         )
-        quarantine = settled.without(store.entry(self.waiting).folders).plus(waiting)
-        return [all_lines, *tables.values(), waiting, quarantine]
+        quarantine = final.without(store.entry(self.waiting).folders).plus(waiting)
+        return [store.entry(self.unsettled).holding([]), *tables.values(), waiting, quarantine]
 
     def _check(self, undecided: Delivery) -> tuple[CheckedDelivery, list[Table]]:
         """Validate lines together with the loaded rows that they concern, and name the tables that lose rows."""
-        conformed = conform_all(undecided)
-        contenders, loaded = dict(conformed), {}
-        for table in conformed:
+        keys = conform_all(undecided, keys_only=True)
+        contenders, loaded = dict(keys), {}
+        for table in keys:
             if self.store.entry(table).folders:
                 loaded[table] = self.store.read(table.name).select(*table.key, "line_id")
-                rivals = validation.rows_concerned(loaded[table], table, conformed)
-                contenders[table] = union_all([conformed[table], rivals])
+                contenders[table] = union_all([keys[table], validation.rows_concerned(loaded[table], table, keys)])
         refused = materialize(validation.refused_lines(contenders), "refused")
         losing = [table for table, rows in loaded.items() if not rows.join(refused, "line_id", "left_semi").isEmpty()]
-        return CheckedDelivery(undecided, conformed, refused), losing
+        return CheckedDelivery(undecided, refused), losing
 
 
 def stream_load_survey(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -112,7 +162,8 @@ def stream_load_survey(spark: SparkSession, inbox: str, target: str | None = Non
         for table in PERSONS.lineage
     ]
     refused = store.read(load.quarantine).withColumnRenamed("reason", "outcome")
-    return union_all([*loaded, refused]).select("line_id", "table_name", *PERSON_KEY, "outcome")
+    outcomes = union_all([*loaded, refused]).select("line_id", "table_name", *PERSON_KEY, "outcome")
+    return outcomes.dropna(subset="line_id")
 
 
 def stream_load_census(
@@ -120,11 +171,12 @@ def stream_load_census(
 ) -> DataFrame:
     """Load the census file piece by piece as it arrives, and return its rows with their lines.
 
-    Give the file's path in the delivery as `census_file` if too little of it has come for it to be
-    the largest. Once the load has begun, it stays with the same file.
+    `census_file` is the file's path in the delivery. Without it, each run takes the census file of
+    which most has arrived, and starts over if that is not the one it took before. A stream that keeps
+    running can't reconsider, and has to be told.
     """
+    if pace.every and not census_file:
+        raise ValueError("Name the census_file: the size of a file that is still arriving says nothing")
     store = Store.at(spark, target)
-    if IncrementalLoad.has_begun(store, CENSUS_LOAD):
-        census_file = next(iter(store.entry(CENSUS).applied), census_file)
     IncrementalLoad(store, read_landed(spark, str(inbox), [CENSUS], census_path=census_file), CENSUS_LOAD).run(pace)
     return store.read(CENSUS.name)

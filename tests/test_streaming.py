@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,7 +17,7 @@ from rollcall import tables
 from rollcall.sources.store import Store
 from rollcall.streaming import aggregates, loading
 from rollcall.streaming.arrivals import Pace
-from tests.support import ALL_TABLES, assert_same_rows, defined, stop_before_publishing
+from tests.support import assert_same_rows, defined, stop_before_publishing
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 PIECES = 3
@@ -37,27 +38,27 @@ class Inbox:
     def __init__(self, source: str, folder: Path, streamed: list[tables.Table]):
         self.source, self.folder, self.streamed = Path(source), folder, streamed
         folder.mkdir()
-        for table in ALL_TABLES:
+        for table in tables.ALL_TABLES:
             name = f"{table.name}.parquet"
             if table in streamed:
                 (folder / name).mkdir()
             else:
                 shutil.copy(self.source / name, folder)
 
-    def deliver(self, *pieces: int) -> None:
+    def deliver(self, *pieces: int, of: int = PIECES) -> None:
         """Each piece is written elsewhere and moved in, so that a running stream never sees half a file."""
         for table in self.streamed:
             name, draft = f"{table.name}.parquet", self.folder / "draft"
             rows = pq.read_table(self.source / name)
             order = np.random.default_rng(0).permutation(rows.num_rows)
             for piece in pieces:
-                pq.write_table(rows.take(order[piece::PIECES]), draft)
+                pq.write_table(rows.take(order[piece::of]), draft)
                 draft.rename(self.folder / name / f"{piece}.parquet")
 
 
 def forget_last_commit(target: Path) -> None:
     """Leave the checkpoint as a crash does that comes after a batch's output but before its commit."""
-    (commits,) = target.glob("_streams/*/commits")
+    (commits,) = {path.parent for path in target.glob("_streams/*/commits/[0-9]*")}
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for path in [commits / str(last), *commits.glob(f".{last}.crc")]:
         path.unlink()
@@ -98,6 +99,59 @@ def test_a_load_that_stops_within_a_batch_resumes_to_the_same_tables(spark, awkw
     )
 
 
+def test_a_stray_census_file_that_comes_first_does_not_keep_out_the_real_one(spark, awkward, tmp_path):
+    inbox, target = Inbox(awkward, tmp_path / "inbox", [tables.RAW_LINES]), tmp_path / "store"
+    path = defined(awkward, "census_file_preview")["file_path"][0].as_py()
+    file_id = pq.read_table(f"{awkward}/raw_files.parquet").filter(pc.field("file_path") == path)["file_id"][0]
+    lines, is_real = pq.read_table(f"{awkward}/raw_lines.parquet"), pc.field("file_id") == file_id
+
+    pq.write_table(lines.filter(~is_real), inbox.folder / "raw_lines.parquet" / "others.parquet")
+    assert not loading.stream_load_census(spark, inbox.folder, target).isEmpty()
+    assert loading.stream_load_census(spark, inbox.folder, target, census_file=path).isEmpty()
+    assert not loading.stream_load_census(spark, inbox.folder, target).isEmpty()
+
+    pq.write_table(lines.filter(is_real), inbox.folder / "raw_lines.parquet" / "real.parquet")
+    assert_same_rows(loading.stream_load_census(spark, inbox.folder, target), defined(awkward, "loaded_census_lines"))
+    with pytest.raises(ValueError, match="census_file"):
+        loading.stream_load_census(spark, inbox.folder, target, Pace(every="1 second"))
+
+
+def test_many_shuffled_batches_cost_little_more_than_one_and_leave_no_scratch(spark, typical, tmp_path):
+    inbox, target = Inbox(typical, tmp_path / "inbox", [tables.RAW_LINES]), tmp_path / "store"
+    inbox.deliver(*range(16), of=16)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    left_by_others = set(scratch.glob("*/*"))
+
+    result = loading.stream_load_census(spark, inbox.folder, target, ONE_FILE_AT_A_TIME)
+
+    assert_same_rows(result, defined(typical, "loaded_census_lines"))
+    written = sum(pq.read_metadata(path).num_rows for path in target.glob("censo_2020/*/*.parquet"))
+    assert written < 2 * result.count()
+    assert set(scratch.glob("*/*")) == left_by_others
+
+
+def test_a_continuous_load_settles_once_nothing_more_arrives(spark, awkward, tmp_path):
+    inbox, target = Inbox(awkward, tmp_path / "inbox", [tables.RAW_LINES]), tmp_path / "store"
+    inbox.deliver(0, 1, of=2)
+    path, expected = defined(awkward, "census_file_preview")["file_path"][0], defined(awkward, "loaded_census_lines")
+
+    def is_settled() -> bool:
+        store, parts = Store(spark, target), [f"{loading.CENSUS_LOAD}_{part}" for part in ("lines", "unsettled")]
+        return store.has(parts[0]) and [len(store.entry(part).folders) for part in parts] == [2, 0]
+
+    with ThreadPoolExecutor(1) as pool:
+        pace, deadline = Pace(1, "1 second"), time.monotonic() + 180
+        running = pool.submit(loading.stream_load_census, spark, inbox.folder, target, pace, path.as_py())
+        while not (running.done() or is_settled() or time.monotonic() > deadline):
+            time.sleep(0.5)
+        published = Store(spark, target)
+        for query in spark.streams.active:
+            query.stop()
+
+    assert_same_rows(running.result(), expected)
+    assert_same_rows(published.read(tables.CENSUS.name), expected)
+
+
 def test_a_file_with_an_old_timestamp_is_not_too_late(spark, awkward, tmp_path):
     inbox, target = Inbox(awkward, tmp_path / "inbox", [tables.CENSUS]), tmp_path / "store"
     inbox.deliver(0, 1)

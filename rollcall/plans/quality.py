@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rollcall import tables
 from rollcall.frames import local_frame, stack_tables, union_all
 from rollcall.functions.person import HEAD
 from rollcall.functions.weighted import has_weight
@@ -17,11 +18,19 @@ from rollcall.session import side_by_side
 from rollcall.sources.delivery import read_delivery
 from rollcall.sources.microdata import Microdata
 from rollcall.sources.scratch import materialize
-from rollcall.tables import BASE_TABLES, HOUSEHOLD_KEY, KEYED_TABLES, MONEY_TABLES, PERSON_KEY, PERSONS, Table
+from rollcall.tables import BASE_TABLES, HOUSEHOLD_KEY, KEYED_TABLES, MONEY_TABLES, PERSON_KEY, PERSONS, WAVES, Table
 
 # Recorded income may exceed the declared one by this much, which is only cents being cut off.
 INCOME_TOLERANCE = 0.005
 
+# The answers that are codes rather than identifiers or amounts.
+CODED_COLUMNS = {
+    tables.DWELLINGS: ["tam_loc"],
+    tables.HOUSEHOLDS: ["educa_jefe", "est_socio"],
+    PERSONS: [name for name in PERSONS.columns if not name.startswith((*PERSON_KEY, "edad", "hor_", "min_"))],
+    **dict.fromkeys(MONEY_TABLES, ["clave"]),
+}
+
 
 def check_file_columns(spark: SparkSession, raw: str) -> DataFrame:
     """Compare each delivered file with its table: absent and extra columns, null and unreadable cells."""
@@ -59,7 +68,7 @@ def check_repeated_keys(spark: SparkSession, raw: str) -> DataFrame:
     Keys are compared first, and only the lines that share one are parsed in full.
     """
     delivery = read_delivery(spark, raw, KEYED_TABLES)
-    keyed = conform_all(delivery, keys_only=KEYED_TABLES)
+    keyed = conform_all(delivery, keys_only=True)
     sharing = [integrity.lines_sharing_a_key(rows.where("fault IS NULL"), table.key) for table, rows in keyed.items()]
     lines = delivery.lines.join(materialize(union_all(sharing), "repeats"), "line_id", "left_semi")
     suspects = replace(delivery, lines=lines)
@@ -132,6 +141,29 @@ def check_household_totals(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def compare_wave_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Tabulate every coded answer in both waves, to find codes that appear or vanish and answers that shift.
+
+    A column's `drift` is the share of its rows that would need another code for the waves to agree.
+    """
+    data, (first, last) = Microdata.at(spark, location), (WAVES[0], WAVES[-1])
+    tallies = {}
+    for table, columns in CODED_COLUMNS.items():
+        codes = F.array(*(F.col(name).cast("string") for name in columns))
+        answers = data.read(table).where(F.col("anio").isin(first, last))
+        counted = answers.select("anio", F.posexplode(codes).alias("position", "code")).groupBy("position", "code")
+        counted = counted.agg(*(F.count_if(F.col("anio") == wave).alias(f"rows_{wave}") for wave in (first, last)))
+        tallies[table.name] = counted.select(F.lit(columns)[F.col("position")].alias("column_name"), "*")
+
+    def share(wave: int) -> Column:
+        return F.try_divide(f"rows_{wave}", F.sum(f"rows_{wave}").over(same_column))
+
+    same_column = Window.partitionBy("table_name", "column_name")
+    shares = stack_tables(tallies).withColumns({f"share_{wave}": share(wave) for wave in (first, last)})
+    drift = F.sum(F.expr(f"abs(share_{first} - share_{last})")).over(same_column) / 2
+    return shares.withColumn("drift", drift).drop("position")
+
+
 def analytic_coverage_audit(spark: SparkSession, location: str) -> DataFrame:
     """Show per year what the analytic table drops or borrows without saying so.
 

@@ -99,8 +99,7 @@ def packed_pieces(spark: SparkSession, location: str, tokenizer_file: str | None
 
 def likelihood_scores(spark: SparkSession, location: str) -> DataFrame:
     """Train a masked language model on all documents, and score each by its pseudo-likelihood."""
-    docs = read_table(spark, location, "documents")
-    return fit_masked_model(docs).score(docs)
+    return fit_masked_model(read_table(spark, location, "documents")).score()
 
 
 def exact_duplicates(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:

@@ -16,13 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.learning import as_arrays, cutoff
+from rollcall.llm.learning import as_arrays, as_struct, cutoff
 from rollcall.llm.rows import doc_id, uniform
-from rollcall.llm.text import Tokens, per_text, slices, tokenize, whole_text
+from rollcall.llm.text import Positions, Tokens, per_text, slices, tokenize, whole_text
 from rollcall.llm.window_network import WindowNetwork
 from rollcall.operators.joins import attach, pair_up
 from rollcall.sources.scratch import materialize
 
+_CLASS_TYPE = np.dtype("<u2")
+_SLICE_TOKENS = 200_000
+
 
 class Vocabulary:
     """The classes of the tokens that tasks know. All rarer ones, and one that was never seen, share the last class."""
@@ -35,7 +38,7 @@ class Vocabulary:
         counts = np.append(counts, corpus_size - counts.sum() + 1)
 
         self._tokens = pd.Index(tokens[order])
-        self.classes = np.r_[:alone, alone + bands, classes - 1].astype(np.min_scalar_type(classes))
+        self.classes = np.r_[:alone, alone + bands, classes - 1].astype(_CLASS_TYPE)
         self.class_counts = np.bincount(self.classes, counts, classes)
         # A rare token is taken to occur once here. Its true count is joined in afterwards.
         self.log_shares = np.log(np.append(counts[:-1], 1) / self.class_counts[self.classes])
@@ -47,42 +50,36 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network, its vocabulary, and the table of counts of the tokens that are too rare for that."""
+    """A trained network, its vocabulary, the counts of the tokens that are too rare for that, and its corpus."""
 
     network: WindowNetwork
     weights: np.ndarray
     vocabulary: Vocabulary
     rare_counts: DataFrame
+    corpus: DataFrame
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame | None = None) -> DataFrame:
         """For every row: `doc_id`, `n_tokens`, their summed `log_likelihood`, and the `pseudo_perplexity`.
 
-        A text without tokens has log-likelihood 0 and no perplexity. A token that the corpus lacks
-        counts as seen once. Repeated rows and rows without an id are each scored by themselves.
+        Without `docs`, the training corpus is scored, and need not be tokenized again. A text without
+        tokens has log-likelihood 0 and no perplexity. A token that the corpus lacks counts as seen
+        once. Repeated rows and rows without an id are each scored by themselves.
         """
-        network, weights, vocabulary = self.network, self.weights, self.vocabulary
-
-        def measure(texts: pa.Array) -> pa.Array:
-            tokens = tokenize(texts)
-            places = vocabulary.places(tokens)
-            logs = network.log_probabilities(weights, *_examples(network, tokens, vocabulary.classes[places]))
-            rare = places < 0
-            bounds = np.searchsorted(tokens.owners[rare], np.arange(len(texts) + 1)).astype(np.int32)
-            fields = {
-                "n_tokens": tokens.counts(),
-                "predicted": tokens.sums(logs + vocabulary.log_shares[places]),
-                "rare": pa.ListArray.from_arrays(bounds, tokens.hashes[rare]),
-            }
-            return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-        measures = per_text(measure, "n_tokens bigint, predicted double, rare array<bigint>")
-        partial = docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
-        partial = materialize(partial.withColumn("serial", F.monotonically_increasing_id()), "likelihoods")
-
-        rare = attach(partial.select("serial", F.explode("rare").alias("token")), self.rare_counts, ["token"])
+        encoded = self.corpus if docs is None else _encoded(docs, self.vocabulary)
+        network, weights = self.network, self.weights
+
+        def predict(texts: pa.Array) -> pa.Array:
+            sums = [
+                tokens.sums(network.log_probabilities(weights, windows, targets))
+                for tokens, windows, targets in _examples(network, texts)
+            ]
+            return pa.array(np.concatenate(sums))
+
+        predicted = encoded.withColumn("predicted", F.arrow_udf(predict, "double")("classes")).drop("classes", "rare")
+        rare = attach(encoded.select("serial", F.explode("rare").alias("token")), self.rare_counts, ["token"])
         counted = rare.groupBy("serial").agg(F.sum(F.log("count")).alias("counted"))
-        total = F.col("predicted") + F.zeroifnull("counted")
-        return pair_up(partial.drop("rare"), counted, ["serial"], "left").select(
+        total = F.col("predicted") + F.col("log_shares") + F.zeroifnull("counted")
+        return pair_up(predicted, counted, ["serial"], "left").select(
             "doc_id",
             "n_tokens",
             total.alias("log_likelihood"),
@@ -103,50 +100,69 @@ def fit_masked_model(
 
     Each epoch deals the documents into `merges` lots. For one lot after the other, every task trains
     a copy of the network on its part, and the copies are averaged; so the weights depend a little on
-    how the rows are partitioned. At most `known_tokens` counts travel with the tasks, and the rest stay in a table.
+    how the rows are partitioned. At most `known_tokens` counts travel with the tasks. The rest stay in a table.
     """
-    texts = docs.select(whole_text().alias("text"), F.floor(uniform(seed, doc_id()) * merges).alias("lot"))
-    tallies = texts.select("text").mapInArrow(_tally, "token bigint, count bigint")
+    tallies = docs.select(whole_text().alias("text")).mapInArrow(_tally, "token bigint, count bigint")
     counts = materialize(tallies.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
     rarest = cutoff(counts, known_tokens)
     known = as_arrays(counts.where(F.col("count") > rarest).toArrow())
     corpus_size = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
     vocabulary = Vocabulary(known["token"], known["count"], corpus_size, network.classes)
 
-    weights = network.initial_weights(vocabulary.class_counts, seed)
+    corpus, weights = _encoded(docs, vocabulary), network.initial_weights(vocabulary.class_counts, seed)
     for turn in range(epochs * merges):
-        lot = texts.where(F.col("lot") == turn % merges).select("text")
-        weights = _train_and_average(lot, network, weights, vocabulary, rate / (1 + turn) ** 0.5)
-    return MaskedModel(network, weights, vocabulary, counts.where(F.col("count").between(2, rarest)))
-
-
-def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
-    return (tokenize(texts) for batch in batches for texts in slices(batch["text"]))
+        lot = corpus.where(F.floor(uniform(seed, doc_id()) * merges) == turn % merges)
+        weights = _train_and_average(lot, network, weights, rate / (1 + turn) ** 0.5)
+    return MaskedModel(network, weights, vocabulary, counts.where(F.col("count").between(2, rarest)), corpus)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens in _tokenized(batches):
-        yield pa.record_batch(pa.array(tokens.hashes).value_counts().flatten(), ["token", "count"])
-
-
-def _examples(network: WindowNetwork, tokens: Tokens, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, the classes around it within its text, and its own."""
-    return np.column_stack([tokens.neighbors(classes, step, network.classes) for step in network.steps]), classes
-
-
-def _train_and_average(
-    texts: DataFrame, network: WindowNetwork, weights: np.ndarray, vocabulary: Vocabulary, rate: float
-) -> np.ndarray:
-    def examples(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        return _examples(network, tokens, vocabulary.classes[vocabulary.places(tokens)])
-
+    for batch in batches:
+        for texts in slices(batch["text"]):
+            yield pa.record_batch(pa.array(tokenize(texts).hashes).value_counts().flatten(), ["token", "count"])
+
+
+def _encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A stored table of each text's packed `classes`, the sum of its tokens' `log_shares`, and its `rare` tokens."""
+
+    def encode(texts: pa.Array) -> pa.Array:
+        tokens = tokenize(texts)
+        places, sizes = vocabulary.places(tokens), tokens.counts()
+        rare_bounds = np.searchsorted(tokens.owners[places < 0], np.arange(len(texts) + 1)).astype(np.int32)
+        classes = np.split(vocabulary.classes[places], np.cumsum(sizes)[:-1])
+        fields = {
+            "n_tokens": sizes,
+            "classes": pa.array([own.tobytes() for own in classes], pa.binary()),
+            "log_shares": tokens.sums(vocabulary.log_shares[places]),
+            "rare": pa.ListArray.from_arrays(rare_bounds, tokens.hashes[places < 0]),
+        }
+        return as_struct(fields)
+
+    code = per_text(encode, "n_tokens bigint, classes binary, log_shares double, rare array<bigint>")
+    encoded = docs.select("doc_id", code.alias("code")).select("doc_id", "code.*")
+    return materialize(encoded.withColumn("serial", F.monotonically_increasing_id()), "token-classes")
+
+
+def _examples(network: WindowNetwork, texts: pa.Array) -> Iterator[tuple[Positions, np.ndarray, np.ndarray]]:
+    """For a slice of encoded texts at a time: each token's text, the classes around it there, and its own class."""
+    for part in slices(texts, _SLICE_TOKENS * _CLASS_TYPE.itemsize):
+        packed = part.to_pylist()
+        classes = np.frombuffer(b"".join(packed), _CLASS_TYPE)
+        sizes = [len(own) // _CLASS_TYPE.itemsize for own in packed]
+        tokens = Positions(np.repeat(np.arange(len(part)), sizes), len(part))
+        around = [tokens.neighbors(classes, step, network.classes) for step in network.steps]
+        yield tokens, np.column_stack(around), classes
+
+
+def _train_and_average(lot: DataFrame, network: WindowNetwork, weights: np.ndarray, rate: float) -> np.ndarray:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trained, seen = network.train(weights, map(examples, _tokenized(batches)), rate)
+        examples = (example[1:] for batch in batches for example in _examples(network, batch["classes"]))
+        trained, seen = network.train(weights, examples, rate)
         if seen:
             slots = np.arange(len(trained))
             yield pa.record_batch({"slot": slots, "value": trained, "tokens": np.full_like(slots, seen)})
 
-    copies = texts.mapInArrow(train, "slot bigint, value float, tokens bigint")
+    copies = lot.select("classes").mapInArrow(train, "slot bigint, value float, tokens bigint")
     means = as_arrays(copies.groupBy("slot").agg(F.expr("sum(double(value) * tokens) / sum(tokens) value")).toArrow())
     averaged = weights.copy()
     averaged[means["slot"]] = means["value"]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,13 +14,13 @@ BATCH = 2048
 
 
 class _Layers(NamedTuple):
+    """Views of the flat weights. The biases of `group` and `member` are their weights for a unit that is always 1."""
+
     embedding: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
     group: np.ndarray
-    group_bias: np.ndarray
     member: np.ndarray
-    member_bias: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,10 @@ class WindowNetwork:
     hidden: int = 24
     branches: int = 32
 
+    def __post_init__(self) -> None:
+        if not 1 < self.branches < 256:
+            raise ValueError("A class must fit in 16 bits, so there can be 2 to 255 branches")
+
     @property
     def classes(self) -> int:
         """The number of token classes, and also the input that stands for a place outside the text."""
@@ -48,21 +54,22 @@ class WindowNetwork:
     def initial_weights(self, class_counts: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict each class by its frequency, whatever the context."""
         random = np.random.default_rng(seed)
-        weights = np.zeros(sum(map(np.prod, self._shapes())), np.float32)
+        weights = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
         layers = self._layers(weights)
         layers.embedding[:] = random.normal(0, 0.1, layers.embedding.shape)
         layers.hidden[:] = random.normal(0, (2 / layers.hidden.shape[1]) ** 0.5, layers.hidden.shape)
-        counts = class_counts.reshape(self.branches, self.branches, 1) + 1e-6
-        layers.group_bias[:] = np.log(counts.sum(axis=1))
-        layers.member_bias[:] = np.log(counts)
+        counts = class_counts.reshape(self.branches, self.branches) + 1e-6
+        layers.group[:, -1] = np.log(counts.sum(axis=1))
+        layers.member[:, :, -1] = np.log(counts)
         return weights
 
     def log_probabilities(self, weights: np.ndarray, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """For each window of classes, the log-probability of the class that it masks."""
         layers, result = self._layers(weights), np.empty(len(targets))
         for batch in _batches(np.argsort(targets, kind="stable")):
-            _, _, chances = self._forward(layers, windows[batch], targets[batch])
-            result[batch] = np.log(chances[self._true_cells(targets[batch])].clip(1e-30)).sum(axis=0)
+            _, _, odds = self._forward(layers, windows.take(batch, axis=0), targets[batch])
+            chances = odds.take(self._true_cells(targets[batch])) / odds.sum(axis=1)
+            result[batch] = np.log(np.maximum(chances[0] * chances[1], 1e-30))
         return result
 
     def train(
@@ -74,7 +81,7 @@ class WindowNetwork:
         for windows, targets in examples:
             for batch in _batches(random.permutation(len(targets))):
                 batch = batch[np.argsort(targets[batch], kind="stable")]
-                gradient = self.gradient(weights, windows[batch], targets[batch])
+                gradient = self.gradient(weights, windows.take(batch, axis=0), targets[batch])
                 step, seen = step + 1, seen + len(batch)
                 spread += (gradient**2 + 1e-4 - spread) / min(step, 100)
                 weights -= gradient / np.sqrt(spread) * (rate / (1 + step / 100) ** 0.5)
@@ -85,58 +92,59 @@ class WindowNetwork:
         gradient = np.zeros_like(weights)
         layers, slopes = self._layers(weights), self._layers(gradient)
         inputs, units, errors = self._forward(layers, windows, targets)
-        errors[self._true_cells(targets)] -= 1
+        errors *= 1 / errors.sum(axis=1, keepdims=True)
+        errors.reshape(-1)[self._true_cells(targets)] -= 1
         group_errors, member_errors = errors
 
-        slopes.group[:], slopes.group_bias[:, 0] = group_errors @ units.T, group_errors.sum(axis=1)
-        blame = layers.group.T @ group_errors
+        blame = np.empty_like(units)
         for group, run in self._runs(targets):
-            own = member_errors[:, run]
-            slopes.member[group], slopes.member_bias[group, :, 0] = own @ units[:, run].T, own.sum(axis=1)
-            blame[:, run] += layers.member[group].T @ own
-        blame *= units > 0
+            np.matmul(member_errors[:, run], units[:, run].T, out=slopes.member[group])
+            np.matmul(layers.member[group].T, member_errors[:, run], out=blame[:, run])
+        np.matmul(group_errors, units.T, out=slopes.group)
+        blame += layers.group.T @ group_errors
+        blame = blame[:-1] * (units[:-1] > 0)
         slopes.hidden[:], slopes.hidden_bias[:, 0] = blame @ inputs, blame.sum(axis=1)
 
-        by_input, places = (blame.T @ layers.hidden).reshape(-1, self.width), windows.ravel().astype(np.intp)
-        for column in range(self.width):
-            slopes.embedding[:, column] = np.bincount(places, by_input[:, column], self.classes + 1)
+        by_input = (layers.hidden.T @ blame).reshape(len(self.steps), self.width, -1)
+        for classes, by_dimension in zip(windows.T.astype(np.intp, order="C"), by_input):
+            for dimension, amounts in zip(slopes.embedding.T, by_dimension):
+                np.add.at(dimension, classes, amounts)
         return gradient
 
     def _forward(self, layers: _Layers, windows: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The inputs, the hidden units, and the chances of all groups and of the members of each target's group."""
+        """The inputs, the hidden units, and the odds of all groups and of the members of each target's group."""
         inputs = layers.embedding.take(windows, axis=0).reshape(len(windows), -1)
-        units = np.maximum(layers.hidden @ inputs.T + layers.hidden_bias, 0)
-        chances = np.empty((2, self.branches, len(targets)), inputs.dtype)
-        np.add(layers.group @ units, layers.group_bias, out=chances[0])
+        units = np.ones((self.hidden + 1, len(targets)), inputs.dtype)
+        np.maximum(layers.hidden @ inputs.T + layers.hidden_bias, 0, out=units[:-1])
+        odds = np.empty((2, self.branches, len(targets)), inputs.dtype)
+        np.matmul(layers.group, units, out=odds[0])
         for group, run in self._runs(targets):
-            np.add(layers.member[group] @ units[:, run], layers.member_bias[group], out=chances[1, :, run])
-        chances -= chances.max(axis=1, keepdims=True)
-        np.exp(chances, out=chances)
-        chances *= 1 / chances.sum(axis=1, keepdims=True)
-        return inputs, units, chances
+            np.matmul(layers.member[group], units[:, run], out=odds[1, :, run])
+        odds -= odds.max(axis=1, keepdims=True)
+        return inputs, units, np.exp(odds, out=odds)
 
     def _runs(self, targets: np.ndarray) -> list[tuple[int, slice]]:
         """The groups that sorted targets fall into, and where."""
         bounds = np.searchsorted(targets, np.arange(0, self.classes + 1, self.branches)).tolist()
-        return [(group, slice(start, end)) for group, (start, end) in enumerate(zip(bounds, bounds[1:])) if start < end]
+        return [(group, slice(start, end)) for group, (start, end) in enumerate(pairwise(bounds)) if start < end]
 
-    def _true_cells(self, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        return np.arange(2)[:, None], np.stack(np.divmod(targets, self.branches)), np.arange(len(targets))
+    def _true_cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where each target's group and member are in the flattened odds."""
+        groups, members = np.divmod(targets.astype(np.intp), self.branches)
+        return np.stack([groups, self.branches + members]) * len(targets) + np.arange(len(targets))
 
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
             (self.classes + 1, self.width),
             (self.hidden, 2 * self.reach * self.width),
             (self.hidden, 1),
-            (self.branches, self.hidden),
-            (self.branches, 1),
-            (self.branches, self.branches, self.hidden),
-            (self.branches, self.branches, 1),
+            (self.branches, self.hidden + 1),
+            (self.branches, self.branches, self.hidden + 1),
         ]
 
     def _layers(self, weights: np.ndarray) -> _Layers:
-        parts = np.split(weights, np.cumsum([np.prod(shape) for shape in self._shapes()])[:-1])
-        return _Layers(*map(np.reshape, parts, self._shapes()))
+        bounds = pairwise(accumulate(map(math.prod, self._shapes()), initial=0))
+        return _Layers(*(weights[start:end].reshape(shape) for (start, end), shape in zip(bounds, self._shapes())))
 
 
 def _batches(places: np.ndarray) -> Iterator[np.ndarray]:

@@ -106,7 +106,8 @@ def close_links(prints: DataFrame, max_distance: int, shared_blocks: int, tile_s
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return as_stars(links for batch in batches for links in _close_pairs(batch["tile"], max_distance))
 
-    return tiles.mapInArrow(verify, LINK_SCHEMA)
+    # A retried task may choose other links for the same groups, so they are written down before they are shuffled.
+    return materialize(tiles.mapInArrow(verify, LINK_SCHEMA), "links")
 
 
 def _block_masks(blocks: int, chosen: int) -> list[int]:

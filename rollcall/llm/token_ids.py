@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,11 @@ PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, i
 # Each distinct word is tokenized once for this much text.
 _TEXT_AT_ONCE = 48 << 20
 _TEXTS_PER_BATCH = 512
-_WORDS_PER_CALL = 256
-_SEPARATOR = "\x01"
-_PROBE = " It's\tnot  (only) New York,\r\n\n1 234.5\x0b日本 語\x0c Ünï \u0301e -\n- a  "
+_ID_LISTS = pa.large_list(pa.uint32())
+
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = '.,;:!?")*&%$#'
+_TRIAL = f" It's\tnot  (only) New York,\r\n\n1 234.5\x0b日本 語\x0c Ünï... \u0301e -\n- a {_LETTERS}{_PUNCTUATION} "
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -54,8 +57,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: in
 class Encoder:
     """Gives the same ids as the tokenizer, without special tokens.
 
-    If a trial shows that the tokenizer drops white space and never looks across it, each distinct
-    word is tokenized only once, which is several times faster. Other tokenizers get whole texts.
+    Many tokenizers drop white space and treat runs of letters and of punctuation each by itself. For
+    those, a distinct word is tokenized only once, and a run of Latin letters goes straight to the
+    tokenizer's model, which is several times faster. One that fails a trial of this gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -63,37 +67,57 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, self._separator, *words = self._ids([_PROBE, _SEPARATOR, *_PROBE.split()])
-        self.by_word = whole == list(chain.from_iterable(words)) and len(self._separator) == 1
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _LETTERS}
+        self.by_word = next(self._by_word(pa.array([_TRIAL]))) == self._whole(pa.array([_TRIAL]))
 
     def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
         """The ids of each text, for a few hundred texts at a time."""
-        starts = range(0, len(texts), _TEXTS_PER_BATCH)
-        if not self.by_word:
-            yield from (self._each(texts.slice(start, _TEXTS_PER_BATCH).to_pylist()) for start in starts)
-            return
+        return self._by_word(texts) if self.by_word else map(self._whole, _in_batches(texts))
+
+    def _spelling(self, letter: str) -> str:
+        """A letter as the model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer is not None else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter is not None else letter
+
+    def _whole(self, texts: pa.Array) -> pa.LargeListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def _letter_runs(self, runs: pa.Array) -> pa.LargeListArray:
+        split, spelled = self._tokenizer.model.tokenize, (run.translate(self._spellings) for run in runs.to_pylist())
+        return pa.array([[token.id for token in split(run)] for run in spelled], _ID_LISTS)
+
+    def _by_word(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
         words = pc.ascii_split_whitespace(texts)
         first_word, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
-        calls = range(0, len(words.dictionary) + 1, _WORDS_PER_CALL)
-        known = pa.concat_arrays([self._words(words.dictionary.slice(at, _WORDS_PER_CALL).to_pylist()) for at in calls])
-        for start in starts:
+        known = self._words(words.dictionary)
+        for start in range(0, len(texts), _TEXTS_PER_BATCH):
             bounds = first_word[start : start + _TEXTS_PER_BATCH + 1]
-            by_word = known.take(words.indices[bounds[0] : bounds[-1]])
-            yield pa.LargeListArray.from_arrays(by_word.offsets.take(bounds - bounds[0]), by_word.values)
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _each(self, texts: list[str]) -> pa.LargeListArray:
-        return pa.array(self._ids(texts), pa.large_list(pa.uint32()))
-
-    def _words(self, words: list[str]) -> pa.LargeListArray:
-        """Tokenize words as one text with separators in it, or one by one if they hold the separator themselves."""
-        ids = np.array(self._ids([f" {_SEPARATOR} ".join([*words, ""])])[0], np.uint32)
-        ends = np.flatnonzero(ids == self._separator[0])
-        if len(ends) != len(words):
-            return self._each(words)
-        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+            yield _merged(known.take(words.indices[bounds[0] : bounds[-1]]), bounds - bounds[0])
+
+    def _words(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of words. Those that are letters followed by punctuation are tokenized in these two parts."""
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_PUNCTUATION}]*$")
+        runs = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _PUNCTUATION)), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words)
+        parts = pa.concat_arrays([_once_each(self._letter_runs, runs), _once_each(self._whole, rests)])
+        in_turn = np.arange(len(parts)).reshape(2, -1).T.ravel()
+        return _merged(parts.take(in_turn), np.arange(0, len(parts) + 1, 2))
+
+
+def _in_batches(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts.slice(start, _TEXTS_PER_BATCH) for start in range(0, len(texts), _TEXTS_PER_BATCH))
+
+
+def _once_each(encode: Callable[[pa.Array], pa.LargeListArray], texts: pa.Array) -> pa.LargeListArray:
+    coded = texts.dictionary_encode()
+    return pa.concat_arrays([encode(batch) for batch in _in_batches(coded.dictionary)]).take(coded.indices)
+
+
+def _merged(lists: pa.LargeListArray, bounds: np.ndarray) -> pa.LargeListArray:
+    """The lists from each bound to the next, as one."""
+    return pa.LargeListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 def _pieces(doc_ids: pa.Array, encoded: pa.LargeListArray, max_length: int, end_id: int) -> pa.RecordBatch:

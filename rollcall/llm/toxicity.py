@@ -45,9 +45,9 @@ _MEASURES = "n_words bigint, ordinary_log_likelihood double, toxic_log_likelihoo
 class ClassModels:
     """Interpolated Kneser-Ney models of both classes. Tables have a column for ordinary and one for toxic.
 
-    `words` and `pairs` have each expression's `count` of documents and how many are `toxic`. A word
-    also has its number of different `contexts`, the toxic part of them, and the count of the pairs
-    that it `starts`. The last word stands for all others, and unlisted pairs add to the backoff mass.
+    `words` and `pairs` have each expression's `count` of documents, how many are `toxic`, and a bit for
+    each of its `settings` in those. A word also has its number of different `contexts` and the count of
+    the pairs that it `starts`. The last word stands for all others, and unlisted pairs add to the backoff.
     With `leave_out`, one document of that label is taken off every count, which shows a training
     document the models as they would be without it.
     """
@@ -57,26 +57,23 @@ class ClassModels:
         self._pairs = pd.Index(_pair_keys(pairs["context"], pairs["word"]))
         first, second = self._places(pairs["context"]), self._places(pairs["word"])
 
-        # Near copies put a word into many documents but one context, and a long document does the opposite.
         prior = np.log(toxic_rate / (1 - toxic_rate))
-        word_odds = prior + np.minimum(
-            _leaning(words["toxic"], words["count"], prior, leave_out),
-            _leaning(words["toxic_contexts"], words["contexts"], prior, leave_out),
-        )
+        word_odds = prior + _leaning(words, prior, leave_out)
         pair_odds = word_odds[first] + word_odds[second] - prior
-        pair_odds += _leaning(pairs["toxic"], pairs["count"], pair_odds, leave_out)
+        pair_odds += _leaning(pairs, pair_odds, leave_out)
         word_parts, pair_parts = (sigmoid(np.column_stack([-odds, odds])) for odds in (word_odds, pair_odds))
 
         continuations = words["contexts"][:, None] * word_parts
         self._continuation = continuations / continuations.sum(axis=0)
 
-        unlisted = words["starts"] - np.bincount(first, pairs["count"], len(word_parts))
-        totals = (unlisted + (words["starts"] == 0))[:, None] * word_parts
-        np.add.at(totals, first, pairs["count"][:, None] * pair_parts)
-        discounted = (pairs["count"] - DISCOUNT)[:, None] * pair_parts / totals[first]
-        self._backoff = np.ones_like(totals)
-        np.subtract.at(self._backoff, first, discounted)
-        self._discounted = np.vstack([discounted, np.zeros(2)])
+        # A class with words of its own has that much more to back off to.
+        surplus = continuations.sum(axis=0) / continuations.sum() / [1 - toxic_rate, toxic_rate]
+        kept = pairs["count"] - DISCOUNT
+        spared = np.maximum(words["starts"], 1) - np.bincount(first, kept, len(word_parts))
+        discounted, backoff = kept[:, None] * pair_parts, spared[:, None] * word_parts * surplus
+        totals = backoff.copy()
+        np.add.at(totals, first, discounted)
+        self._backoff, self._discounted = backoff / totals, np.vstack([discounted / totals[first], np.zeros(2)])
 
     def _places(self, words: np.ndarray) -> np.ndarray:
         return self._words.get_indexer(words) % (len(self._words) + 1)
@@ -174,10 +171,16 @@ def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return scramble(contexts.view(np.uint64)).view(np.int64) ^ words
 
 
-def _leaning(toxic: np.ndarray, total: np.ndarray, expected: np.ndarray, leave_out: int | None) -> np.ndarray:
-    """By how much counts' log-odds of being toxic exceed the expected ones, as far as a G-test bears that out."""
-    ordinary = np.maximum(total - toxic - (leave_out == 0), 0)
-    toxic = np.maximum(toxic - (leave_out == 1), 0)
+def _leaning(counts: Columns, expected: np.ndarray, leave_out: int | None) -> np.ndarray:
+    """By how much expressions' log-odds of being toxic exceed the expected ones, as far as a G-test bears that out.
+
+    Near copies show an expression in the same setting, and are no independent witnesses. So the toxic
+    documents count for no more than their different settings, as estimated by linear counting.
+    """
+    unset = 1 - np.bitwise_count(counts["settings"].view(np.uint64)) / 64
+    settings = -64 * np.log(unset, out=np.full_like(unset, -np.inf), where=unset > 0)
+    toxic = np.maximum(np.minimum(counts["toxic"], settings) - (leave_out == 1), 0)
+    ordinary = np.maximum(counts["count"] - counts["toxic"] - (leave_out == 0), 0)
     surprise = sum(
         seen * np.log(np.maximum(seen, 1e-9) / np.maximum(toxic + ordinary, 1e-9) / sigmoid(odds))
         for seen, odds in ((toxic, expected), (ordinary, -expected))
@@ -188,18 +191,17 @@ def _leaning(toxic: np.ndarray, total: np.ndarray, expected: np.ndarray, leave_o
 
 def _count_expressions(sample: DataFrame, model_size: int) -> tuple[Columns, Columns]:
     """Count all words and pairs of the sample, and fetch the most frequent. See `ClassModels` for the columns."""
-    tallies = sample.drop("weight").mapInArrow(_tally, "context bigint, word bigint, count bigint, toxic bigint")
-    grams = tallies.groupBy("context", "word").agg(F.sum("count").alias("count"), F.sum("toxic").alias("toxic"))
-    grams = materialize(grams, "expressions")
+    tallies = sample.mapInArrow(_tally, "context bigint, word bigint, count bigint, toxic bigint, settings bigint")
+    totals = {"count": F.sum, "toxic": F.sum, "settings": F.bit_or, "contexts": F.sum, "starts": F.sum}
+    sums = [F.zeroifnull(total(name)).alias(name) for name, total in totals.items()]
+    grams = materialize(tallies.groupBy("context", "word").agg(*sums[:3]), "expressions")
     pairs = grams.where(F.col("context") != _ALONE)
 
     roles = [
         grams.where(F.col("context") == _ALONE).drop("context"),
-        pairs.selectExpr("word", "1 AS contexts", "toxic / count AS toxic_contexts"),
+        pairs.selectExpr("word", "1 AS contexts"),
         pairs.selectExpr("context AS word", "count AS starts"),
     ]
-    totals = ("count", "toxic", "contexts", "toxic_contexts", "starts")
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in totals]
     words = materialize(union_all(roles).groupBy("word").agg(*sums), "words")
 
     listed = (F.col("count") > max(cutoff(words, model_size), 1)) | (F.col("word") == _START)
@@ -214,14 +216,21 @@ def _count_expressions(sample: DataFrame, model_size: int) -> tuple[Columns, Col
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of texts of one label, the number of them that hold each word and each pair."""
     for batch in batches:
         for label in (0, 1):
             for texts in slices(batch["text"].filter(batch["label"].to_numpy() == label)):
-                words = tokenize(texts).words()
-                for contexts in (np.full_like(words.hashes, _ALONE), _contexts(words)):
-                    keys = _pair_keys(contexts, words.hashes)
-                    once = words.first_in_text(keys)
-                    _, first, counts = np.unique(keys[once], return_index=True, return_counts=True)
-                    columns = [contexts[once[first]], words.hashes[once[first]], counts, counts * label]
-                    yield pa.record_batch(columns, ["context", "word", "count", "toxic"])
+                yield from _tally_slice(tokenize(texts).words(), label)
+
+
+def _tally_slice(words: Tokens, label: int) -> Iterator[pa.RecordBatch]:
+    """How many of some texts hold each word and each pair. A setting is a hash of the three words around a word."""
+    previous, (earlier, following) = _contexts(words), (words.neighbors(words.hashes, step, _START) for step in (-2, 1))
+    setting = label << _pair_keys(_pair_keys(earlier, previous), following) % 64
+    for contexts in (np.full_like(previous, _ALONE), previous):
+        keys = _pair_keys(contexts, words.hashes)
+        once = words.first_in_text(keys)
+        once = once[np.argsort(keys[once])]
+        _, first, counts = np.unique(keys[once], return_index=True, return_counts=True)
+        grams = {"context": contexts[once[first]], "word": words.hashes[once[first]]}
+        settings = np.bitwise_or.reduceat(setting[once], first)
+        yield pa.record_batch(grams | {"count": counts, "toxic": counts * label, "settings": settings})

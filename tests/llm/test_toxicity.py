@@ -14,6 +14,9 @@ from rollcall.llm.text import tokenize
 from rollcall.llm.toxicity import DISCOUNT, ClassModels, fit_toxicity
 from tests.llm.corpus import ODD_ROWS, documents, insulting, labels, prose, tally
 
+QUOTED = prose(77)
+NEUTRAL = [("new york", 0), ("new york", 1), ("in new york", 0), ("in york", 1), ("a new day", 0), ("a day", 1)]
+
 
 def corpus(ids: range) -> list[tuple]:
     return [(number, (prose if number % 5 else insulting)(number, 60 + number % 200)) for number in ids]
@@ -21,8 +24,9 @@ def corpus(ids: range) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    given = [*((number, int(number % 5 == 0)) for number in range(100, 400)), (1, 0), (2, None), (None, 1), (10, 0)]
-    return fit_toxicity(documents(spark, corpus(range(100, 400)) + ODD_ROWS), labels(spark, given), per_class=200)
+    rows = corpus(range(100, 400)) + [(number, f"oaf {QUOTED} dolt {number} dunce") for number in range(400, 600, 5)]
+    given = [*((number, int(number % 5 == 0)) for number, _ in rows), (1, 0), (2, None), (None, 1), (10, 0)]
+    return fit_toxicity(documents(spark, rows + ODD_ROWS), labels(spark, given), per_class=200)
 
 
 def test_unseen_documents_are_told_apart(spark, model):
@@ -42,6 +46,10 @@ def test_odd_rows_are_scored_and_left_alone(model, odd_docs, no_docs):
     assert model.score(no_docs).collect() == []
 
 
+def test_a_passage_that_many_toxic_near_copies_quote_is_not_toxic_itself(spark, model):
+    assert model.score(documents(spark, [(1, QUOTED)])).first().score < 0.1
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     texts = [(1, f"{prose(1, 20_000)} {insulting(2, 40_000)}"), (2, prose(1, 60_000))]
 
@@ -55,16 +63,24 @@ def test_without_both_labels_every_score_is_even(spark, odd_docs, given):
     assert tally(scores, "score", "predicted") == {(0.5, 0): len(ODD_ROWS)}
 
 
-def test_both_models_are_kneser_ney_distributions(spark):
-    texts = [("new york", 0), ("new york", 1), ("in new york", 0), ("in york", 1), ("a new day", 0), ("a day", 1)]
-    texts += [(f"w{number} oaf", 1) for number in range(40)]
-    words, pairs = toxicity._count_expressions(local_frame(spark, texts, "text string, label int"), model_size=100)
+def counted(spark, texts: list[tuple]) -> tuple[dict, dict]:
+    return toxicity._count_expressions(local_frame(spark, texts, "text string, label int"), model_size=100)
+
+
+def test_where_nothing_leans_toxic_both_models_are_textbook_kneser_ney(spark):
+    models = ClassModels(*counted(spark, NEUTRAL), toxic_rate=0.5)
+    new, york = tokenize(pa.array(["new york"])).hashes[:, None]
+
+    # "new" is followed four times, thrice by "york" and once by a rare word. Two of 9 distinct pairs end in "york".
+    by_hand = (3 - DISCOUNT) / 4 + (DISCOUNT + 1) / 4 * 2 / (9 + 1)
+    assert models.probabilities(new, york)[0] == pytest.approx([by_hand] * 2, abs=1e-4)
+
+
+def test_with_a_toxic_word_both_models_are_still_distributions(spark):
+    words, pairs = counted(spark, NEUTRAL + [(f"w{number} oaf", 1) for number in range(40)])
     models = ClassModels(words, pairs, toxic_rate=0.5)
-    new, york, oaf, unseen = tokenize(pa.array(["new york oaf unseen"])).hashes[:, None]
+    new, oaf, unseen = tokenize(pa.array(["new oaf unseen"])).hashes[:, None]
 
-    # "new" is followed four times, thrice by "york" and once by a rare word. Two of 88 distinct pairs end in "york".
-    by_hand = (3 - DISCOUNT) / 4 + (DISCOUNT + 1) / 4 * 2 / (88 + 1)
-    assert models.probabilities(new, york)[0] == pytest.approx([by_hand] * 2, abs=0.01)
     ordinary, toxic = models.probabilities(unseen, oaf)[0]
     assert toxic > 20 * ordinary
     every_word = np.append(words["word"][:-1], unseen)

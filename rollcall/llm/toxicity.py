@@ -3,9 +3,9 @@
 Two models that were trained apart would differ mostly by chance, as each has seen other rare
 expressions. So both start from the same pooled counts. A word or pair is split between the classes
 as observed only if it leans too far to the toxic side to be chance. Otherwise it backs off to the
-shared count, of which each class gets its expected part; so no boilerplate can outweigh an insult. A
-text is judged by the difference between its two log-likelihoods per word, which a logistic curve
-turns into a probability.
+shared count, of which each class gets its expected part. A text is judged by the difference between
+its two log-likelihoods per word, which a logistic curve turns into a probability. So the score is
+about how toxic a text is throughout, and a lone insult in a long one doesn't condemn it.
 """
 
 from __future__ import annotations

@@ -41,7 +41,7 @@ def stored_keys(store: Store, tables: Collection[Table]) -> dict[Table, DataFram
     return {table: store.read(table) for table in tables if table.key and store.entry(table).folders}
 
 
-def reload_files(store: Store, delivery: Delivery, missing_too: bool = False) -> Receipts:
+def reload_files(store: Store, delivery: Delivery, missing_too: bool = False) -> None:
     """Put each file in place of its table's rows of that year. With `missing_too`, a missing file empties them."""
     replaced = [(file.table, file.anio) for file in delivery.files] + (list(delivery.missing) if missing_too else [])
     years = {table: [year for other, year in replaced if other is table] for table, _ in replaced}
@@ -62,11 +62,11 @@ def reload_files(store: Store, delivery: Delivery, missing_too: bool = False) ->
         lambda: _quarantine_with(store, _filed(checked.quarantine(), receipts, LOAD), outdated),
     )
     store.publish(*tables.values(), quarantine, *_lacking(store, set(delivery.tables) - set(tables)))
-    return receipts
 
 
-def append_files(store: Store, delivery: Delivery, receipts: Receipts) -> list[DeliveredFile]:
+def append_files(store: Store, delivery: Delivery) -> list[DeliveredFile]:
     """Append the files that their tables don't hold yet, and return them."""
+    receipts = delivery.receipts()
     new = [file for file in delivery.files if receipts[file] not in store.entry(file.table).applied]
     if repeated := [file.path for file in delivery.files if file not in new]:
         log.warning("Loaded before, and not appended again: %s", ", ".join(repeated))
@@ -107,46 +107,42 @@ def holds_just(store: Store, delivery: Delivery) -> bool:
 
 def stage_quarantine(store: Store, refused: DataFrame, receipts: Receipts, refused_by: str) -> Entry:
     """Stage the quarantine with these lines, in place of what the same job or a trial found in the same files."""
-    verdicts = [(receipt, job) for receipt in receipts.values() for job in {refused_by, TRIAL}]
-    outdated = local_frame(store.spark, verdicts, "receipt string, refused_by string")
+    earlier = [(receipt, job) for receipt in receipts.values() for job in {refused_by, TRIAL}]
+    outdated = local_frame(store.spark, earlier, "receipt string, refused_by string")
     return _quarantine_with(store, _filed(refused, receipts, refused_by), outdated)
 
 
-def load_report(
-    store: Store, delivery: Delivery, receipts: Receipts, loaded_now: Collection[DeliveredFile] | None = None
-) -> DataFrame:
+def quarantined_lines(store: Store, delivery: Delivery, refused_by: str) -> DataFrame:
+    is_own = F.col("receipt").isin(*delivery.receipts().values())
+    return store.read(QUARANTINE).where(is_own & (F.col("refused_by") == refused_by))
+
+
+def load_report(store: Store, delivery: Delivery, loaded_now: Collection[DeliveredFile]) -> DataFrame:
     """A row for each expected file, counted from the store after a load.
 
     `lines_read` and `rows_rejected` are the file's own, whenever it was loaded. `rows_stored` and
     `lines_quarantined` are those of its table and year, from all loads.
     """
-    stored = {table: store.scan(store.entry(table)) for table in delivery.tables}
-    parts = [
-        delivery.lines.selectExpr("'read' AS measure", "file_id"),
-        store.read(QUARANTINE).where(F.col("refused_by") == LOAD).selectExpr("'refused' AS measure", *_FILE, "receipt"),
-        *(
-            rows.selectExpr("'stored' AS measure", f"'{table.name}' AS table_name", f"{_year_of(table)} AS anio")
-            for table, rows in stored.items()
-        ),
-    ]
-    counts = Counter()
-    for row in union_all(parts).groupBy("measure", "file_id", *_FILE, "receipt").count().collect():
-        counts[row.measure, row.table_name, row.anio] += row["count"]
-        counts[row.measure, row.receipt or row.file_id] += row["count"]
+    rows = [store.read(QUARANTINE).where(F.col("refused_by") == LOAD).select(*_FILE, "receipt")]
+    for table in delivery.tables:
+        rows.append(store.scan(store.entry(table)).selectExpr(f"'{table.name}' table_name", f"{_year_of(table)} anio"))
+    stored, quarantined, rejected = Counter(), Counter(), Counter()
+    for name, anio, receipt, count in union_all(rows).groupBy(*_FILE, "receipt").count().collect():
+        (quarantined if receipt else stored)[name, anio] += count
+        rejected[receipt] += count
 
     def totals(table: Table, anio: int) -> tuple:
-        return table.name, anio, counts["stored", table.name, anio], counts["refused", table.name, anio]
+        return table.name, anio, stored[table.name, anio], quarantined[table.name, anio]
 
-    rows = [(*totals(table, anio), None, "missing", 0, 0) for table, anio in delivery.missing]
-    for file in delivery.files:
-        status = "loaded" if loaded_now is None or file in loaded_now else "already_loaded"
-        own = counts["read", file.file_id], counts["refused", receipts[file]]
-        rows.append((*totals(file.table, file.anio), file.path, status, *own))
+    report = [(*totals(table, anio), None, "missing", 0, 0) for table, anio in delivery.missing]
+    for file, receipt in delivery.receipts().items():
+        status = "loaded" if file in loaded_now else "already_loaded"
+        report.append((*totals(file.table, file.anio), file.path, status, delivery.lines_in(file), rejected[receipt]))
     schema = (
         "table_name string, anio int, rows_stored bigint, lines_quarantined bigint, "
         "file_path string, status string, lines_read bigint, rows_rejected bigint"
     )
-    return local_frame(store.spark, rows, schema)
+    return local_frame(store.spark, report, schema)
 
 
 def _year_of(table: Table) -> str:

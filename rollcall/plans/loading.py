@@ -16,10 +16,11 @@ from rollcall.frames import local_frame, stack_tables
 from rollcall.functions.cells import header_names, split_cells
 from rollcall.operators.validation import CheckedDelivery, check_delivery
 from rollcall.plans.bookkeeping import (
-    QUARANTINE,
+    LOAD,
     TRIAL,
     append_files,
     load_report,
+    quarantined_lines,
     reload_files,
     renewed,
     stage_quarantine,
@@ -71,8 +72,8 @@ def load_census(spark: SparkSession, raw: str, target: str | None = None) -> Dat
 def load_money_records(spark: SparkSession, raw: str, target: str | None = None) -> DataFrame:
     """Load the six survey tables, and return each accepted income and expense with its line."""
     store, delivery = Store.at(spark, target), read_delivery(spark, raw, SURVEY_TABLES)
-    receipts = reload_files(store, delivery)
-    checked = CheckedDelivery(delivery, store.read(QUARANTINE).where(F.col("receipt").isin(*receipts.values())))
+    reload_files(store, delivery)
+    checked = CheckedDelivery(delivery, quarantined_lines(store, delivery, LOAD))
     records = stack_tables({table.name: checked.accepted_lines(table) for table in MONEY_TABLES})
     return records.select("line_id", "table_name", *PERSON_KEY, "clave", "ing_tri", "gasto_tri", "gas_nm_tri")
 
@@ -80,7 +81,8 @@ def load_money_records(spark: SparkSession, raw: str, target: str | None = None)
 def load_all_files(spark: SparkSession, raw: str, target: str | None = None) -> DataFrame:
     """Load a whole delivery in place of the rows that its files stand for, and report on each expected file."""
     store, delivery = Store.at(spark, target), read_delivery(spark, raw)
-    return load_report(store, delivery, reload_files(store, delivery)).selectExpr(
+    reload_files(store, delivery)
+    return load_report(store, delivery, delivery.files).selectExpr(
         *("table_name", "anio", "file_path", "status", "lines_read"),
         "if(status = 'missing', 0, rows_stored) AS rows_loaded",
         "rows_rejected",
@@ -94,8 +96,7 @@ def load_in_instalments(spark: SparkSession, raw: str, target: str | None = None
     instalments too, and a file that was loaded before is passed over, so folders may overlap.
     """
     store, delivery = Store.at(spark, target), read_delivery(spark, raw)
-    receipts = delivery.receipts()
-    return load_report(store, delivery, receipts, append_files(store, delivery, receipts)).selectExpr(
+    return load_report(store, delivery, append_files(store, delivery)).selectExpr(
         *("table_name", "anio", "status"),
         "if(status = 'loaded', lines_read - rows_rejected, 0) AS rows_added",
         "if(status = 'loaded', rows_rejected, 0) AS rows_rejected",
@@ -108,8 +109,7 @@ def rejected_lines(spark: SparkSession, raw: str, target: str | None = None) ->
     store, delivery = Store.at(spark, target), read_delivery(spark, raw)
     checked, receipts = together(spark, lambda: check_delivery(delivery), delivery.receipts)
     store.publish(stage_quarantine(store, checked.quarantine(), receipts, TRIAL))
-    own = store.read(QUARANTINE).where((F.col("refused_by") == TRIAL) & F.col("receipt").isin(*receipts.values()))
-    return own.select("line_id", "file_path", "table_name", "reason", "line_text")
+    return quarantined_lines(store, delivery, TRIAL).select("line_id", "file_path", "table_name", "reason", "line_text")
 
 
 def inspect_census_file(spark: SparkSession, raw: str, preview_rows: int = 5) -> DataFrame:

@@ -11,6 +11,7 @@ import hashlib
 import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,17 +72,23 @@ class Delivery:
 
     def receipts(self) -> dict[DeliveredFile, str]:
         """For each file, its year and a name for its path and content, wherever and in whichever form it came."""
-        hashed = self.lines.select("file_id", F.xxhash64("line_text").alias("hash"))
-        # Sums of 24 bits at a time can't overflow, and unlike an exclusive or they notice repeated lines.
-        sums = [F.expr(f"sum(shiftrightunsigned(hash, {shift}) & {2**24 - 1})") for shift in (0, 24, 48)]
-        digests = {file_id: rest for file_id, *rest in hashed.groupBy("file_id").agg(F.count("*"), *sums).collect()}
 
         def receipt(file: DeliveredFile) -> str:
-            content = repr((file.path, file.header, digests.get(file.file_id)))
+            content = repr((file.path, file.header, self._digests.get(file.file_id)))
             return f"{file.anio} file {hashlib.sha256(content.encode()).hexdigest()[:24]}"
 
         return {file: receipt(file) for file in self.files}
 
+    def lines_in(self, file: DeliveredFile) -> int:
+        return self._digests.get(file.file_id, [0])[0]
+
+    @cached_property
+    def _digests(self) -> dict[int, list[int]]:
+        """By `file_id`, the number of lines and sums of their hashes, 24 bits at a time so that none overflows."""
+        hashed = self.lines.select("file_id", F.xxhash64("line_text").alias("hash"))
+        sums = [F.expr(f"sum(shiftrightunsigned(hash, {shift}) & {2**24 - 1})") for shift in (0, 24, 48)]
+        return {file_id: rest for file_id, *rest in hashed.groupBy("file_id").agg(F.count("*"), *sums).collect()}
+
 
 class Preview(NamedTuple):
     """A file's path in its delivery, its size in bytes, its header, and its first non-blank data lines."""

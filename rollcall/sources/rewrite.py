@@ -32,4 +32,5 @@ def with_years_replaced(store: Store, entry: Entry, years: Collection[int], inco
     mixed = [folder for folder in touched if wave_of(folder) is None]
     if mixed and "anio" in incoming.columns:
         incoming = union_all([incoming, store.scan(entry.holding(mixed)).where(~F.col("anio").isin(*years))])
-    return entry.without(touched).plus(store.stage(entry.name, incoming))
+    retired = [name for name in entry.retired if wave_of(f"/{name}".rpartition("/")[0]) not in (*years, None)]
+    return replace(entry, retired=retired).without(touched).plus(store.stage(entry.name, incoming))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import re
 import threading
 import uuid
@@ -24,7 +25,9 @@ from rollcall.frames import local_frame, union_all
 from rollcall.session import side_by_side
 from rollcall.sources.files import Files, literal_path
 from rollcall.sources.scratch import scratch_location
-from rollcall.tables import ALL_TABLES, DWELLING_KEY, Table
+from rollcall.tables import ALL_TABLES, BASE_TABLES, DWELLING_KEY, Table
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -104,6 +107,9 @@ class Store:
         there is none, keeps the tables that it has and gets the rest from this store, uncopied.
         """
         store = Store.at(self.spark, target)
+        shared = [table for table in BASE_TABLES if self.has(table) and store.has(table)]
+        if own := [table.name for table in shared if store.entry(table) != self.entry(table)]:
+            log.warning("%s goes on with its own %s, not those of %s", store.location, ", ".join(own), self.location)
         for table in (*ALL_TABLES, *self._entries):
             if self.has(table) and not store.has(table):
                 inherited = self.entry(table)

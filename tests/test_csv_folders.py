@@ -10,6 +10,7 @@ import pytest
 from rollcall import tables
 from rollcall.plans import loading, models, study
 from rollcall.plans.attendance import REPORT
+from rollcall.plans.bookkeeping import QUARANTINE
 from rollcall.sources.delivery import LINE_IDS_PER_FILE, find_census_file, read_folder
 from rollcall.sources.store import Store
 from tests.awkward_data import delivery_files, write_csv_files
@@ -35,7 +36,7 @@ def test_a_stopped_load_changes_nothing_and_its_rerun_loads_everything_once(spar
     assert_same_rows(report, defined(awkward, "load_report"))
     assert_same_rows(store.read(tables.PERSONS), defined(awkward, "loaded_persons"))
     assert_same_rows(store.read(tables.CENSUS), defined(awkward, "loaded_census"))
-    quarantine, files = store.read(loading.QUARANTINE), delivery_files()
+    quarantine, files = store.read(QUARANTINE), delivery_files()
     described = ["file_path", "table_name", "reason", "line_text"]
     assert_same_rows(quarantine.select(described), defined(awkward, "rejected_lines").select(described))
     assert all(

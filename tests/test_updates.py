@@ -9,7 +9,7 @@ import pytest
 from rollcall import tables
 from rollcall.operators import money
 from rollcall.plans import loading, transform, updates
-from rollcall.plans.bookkeeping import holds_just, reload_files
+from rollcall.plans.bookkeeping import QUARANTINE, holds_just, reload_files
 from rollcall.sources.delivery import read_delivery
 from rollcall.sources.store import Store
 from tests.awkward_data import write_csv_files
@@ -67,7 +67,7 @@ def test_a_delivery_is_appended_once(spark, location, raw):
     assert_same_rows(updates.append_late_delivery(spark, location, raw, location), report)
     assert stored(spark, location, tables.DWELLINGS, "anio", "upm") == [(2018, None), (2024, "new"), (2024, "old")]
     assert stored(spark, location, tables.INCOMES, "ing_tri") == [(100,), (100,), (7,), (7,)]
-    assert stored(spark, location, loading.QUARANTINE, "line_text", "reason") == [
+    assert stored(spark, location, QUARANTINE, "line_text", "reason") == [
         ("1,1,3,P001,9", "orphan"),
         ("1,first", "stored_key"),
         ("1.0,last", "repeated_key"),
@@ -90,7 +90,7 @@ def test_replacing_a_wave_twice_equals_once_and_spares_other_years(spark, locati
     assert_same_rows(updates.replace_survey_wave(spark, location, raw, location), totals)
     assert stored(spark, location, tables.DWELLINGS, "anio", "upm") == [(2018, None), (2024, "first"), (2024, "new")]
     assert stored(spark, location, tables.INCOMES, "ing_tri") == [], "the replaced persons are no parents"
-    assert len(stored(spark, location, loading.QUARANTINE, "line_id")) == 6
+    assert len(stored(spark, location, QUARANTINE, "line_id")) == 6
 
 
 def test_a_corrected_store_no_longer_passes_for_a_finished_load(spark, location, raw):
@@ -209,7 +209,7 @@ def test_listing_rejected_lines_keeps_the_earlier_quarantine_and_adds_its_own_on
     for _ in range(2):
         assert [row.line_text for row in loading.rejected_lines(spark, other, location).collect()] == ["NA"]
 
-    assert stored(spark, location, loading.QUARANTINE, "refused_by") == [("load",)] * 4 + [("trial",)]
+    assert stored(spark, location, QUARANTINE, "refused_by") == [("load",)] * 4 + [("trial",)]
 
 
 def test_rebuilt_totals_follow_the_stored_records(spark, location):

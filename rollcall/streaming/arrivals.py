@@ -59,7 +59,7 @@ def run(
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     with _starting, _overridden(store.spark, settings or {}):
-        query = writer.option("checkpointLocation", f"{store.location}/_streams/{name}").trigger(**trigger).start()
+        query = writer.option("checkpointLocation", _checkpoint(store, name)).trigger(**trigger).start()
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             if when_idle and pace.every and not query.status["isDataAvailable"]:
@@ -80,9 +80,18 @@ def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
             spark.conf.set(name, value)
 
 
+def _checkpoint(store: Store, name: str) -> str:
+    return f"{store.location}/_streams/{name}"
+
+
+def can_resume(store: Store, name: str) -> bool:
+    """Whether a stream has a checkpoint. Without one it reads all files again, and must not add to earlier results."""
+    return Files(store.spark).exists(_checkpoint(store, name))
+
+
 def declare(store: Store, empty: Entry) -> None:
-    """Make sure that a stream's table exists, even if nothing ever arrives."""
-    if not store.has(empty.name):
+    """Start a stream's table empty, unless the stream of that name goes on from an earlier run."""
+    if not (store.has(empty.name) and can_resume(store, empty.name)):
         store.publish(empty)
 
 

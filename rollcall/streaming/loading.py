@@ -29,7 +29,7 @@ from rollcall.sources.delivery import Delivery, data_lines, read_landed
 from rollcall.sources.rewrite import with_rows_replaced, with_years_replaced
 from rollcall.sources.scratch import materialize, scratch_scope
 from rollcall.sources.store import Entry, Store
-from rollcall.streaming.arrivals import CATCH_UP, Pace, arrivals, once_per_batch, run
+from rollcall.streaming.arrivals import CATCH_UP, Pace, arrivals, can_resume, once_per_batch, run
 from rollcall.tables import CENSUS, PERSON_KEY, PERSONS, RAW_LINES, Table
 
 log = logging.getLogger(__name__)
@@ -86,8 +86,8 @@ class IncrementalLoad:
         if not self.store.has(self.unsettled):
             return None
         (attempt,) = self.store.entry(self.unsettled).applied
-        tables = self.delivery.tables
-        if all(note in self.store.entry(table).applied for table in tables for note in self._notes(table, attempt)):
+        noted = (set(self._notes(own, attempt)) <= set(self.store.entry(own).applied) for own in self.delivery.tables)
+        if all(noted) and can_resume(self.store, attempt):
             return attempt
         log.warning("Starting %s over, from %s", self.name, ", ".join(file.path for file in self.delivery.files))
         return None

@@ -152,6 +152,14 @@ def test_a_continuous_load_settles_once_nothing_more_arrives(spark, awkward, tmp
     assert_same_rows(published.read(tables.CENSUS.name), expected)
 
 
+@pytest.mark.parametrize("stream", [aggregates.stream_attendance_rates, loading.stream_load_census])
+def test_a_store_with_a_streams_tables_but_not_its_checkpoint_doubles_nothing(spark, awkward, tmp_path, stream):
+    stream(spark, awkward, tmp_path / "first")
+    Store(spark, tmp_path / "first").writing_to(tmp_path / "second").publish()
+
+    assert_same_rows(stream(spark, awkward, tmp_path / "second"), defined(awkward, STREAMS[stream][1]))
+
+
 def test_a_file_with_an_old_timestamp_is_not_too_late(spark, awkward, tmp_path):
     inbox, target = Inbox(awkward, tmp_path / "inbox", [tables.CENSUS]), tmp_path / "store"
     inbox.deliver(0, 1)

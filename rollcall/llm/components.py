@@ -25,7 +25,11 @@ LINKS_AT_ONCE = 1 << 19
 def local_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of these links that can reach a smaller node, and the smallest that each can reach."""
     nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
-    ends = ends.reshape(2, -1)
+    return stars_among(nodes, ends.reshape(2, -1))
+
+
+def stars_among(nodes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stars for links whose two `ends` are places in `nodes`. A star's center is the node that comes first there."""
     roots = np.arange(len(nodes))
     while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollcall.frames import union_all
-from rollcall.llm.components import connected_components, local_stars
+from rollcall.llm.components import connected_components, stars_among
 from rollcall.llm.proximity_graph import Searches, build_graph, in_turns, medoid, paired_cosines
-from rollcall.llm.rows import in_blocks, uniform
+from rollcall.llm.rows import in_blocks, sized, uniform
 from rollcall.llm.vector_shards import overlapping_shards, unit_vectors
 from rollcall.operators.joins import attach, pair_up
 from rollcall.operators.vector_sums import rows_by_group
@@ -70,17 +70,18 @@ def near_duplicate_vectors(
 
     A row links with nothing if its id or label is null, or its vector is null, empty or zero or has a
     null or non-finite part. Equal vectors link with each other. Rows that share an id are one vector:
-    the least of them, by label and then by components, stands for all.
+    if they differ, a hash decides which of them stands for all.
     """
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
-    usable = materialize(_usable(vectors), "vectors")
-    points = usable.groupBy("content", "group", "vector").agg(F.min("vec_id").alias("node"), F.expr("count(*) copies"))
-    points = materialize(points, "points")
+    usable, key = _usable(vectors), ["node", "content"]
+    contents = materialize(usable.groupBy("node").agg(F.min("content").alias("content")), "contents")
+    distinct = contents.groupBy("content").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+    points = materialize(pair_up(usable.dropDuplicates(key), distinct.repartition(*key), key), "points")
     reports, recall = _audited_search(points.drop("content"), threshold, index, min_recall, audit_size)
 
     roots = connected_components(reports.where("root IS NOT NULL"))
     outcomes = pair_up(pair_up(points.drop("vector"), _link_counts(reports), ["node"], "left"), roots, ["node"], "left")
-    by_id = attach(usable.select("vec_id", "content"), outcomes, ["content"])
+    by_id = attach(contents.toDF("vec_id", "content"), outcomes, ["content"])
     component = F.coalesce("root", "node", "vec_id")
     return attach(ids, by_id, ["vec_id"], "left").select(
         "vec_id",
@@ -92,16 +93,14 @@ def near_duplicate_vectors(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """One `vector` for each id that can have links, with its `group` and a 128-bit hash of its `content`."""
+    """The rows that can have links, with their `vector`, its `group` and a 128-bit hash of its `content`."""
     finite = F.forall("embedding", lambda part: F.abs(part.cast("double")) < float("inf"))
     has_direction = finite & F.exists("embedding", lambda part: part != 0)
-    rows = vectors.where(F.isnotnull("vec_id") & F.isnotnull("label") & has_direction)
-    single = rows.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("own"))
-    return single.selectExpr(
-        "bigint(vec_id) AS vec_id",
-        "own.embedding AS vector",
-        "xxhash64(own.label, size(own.embedding)) AS group",
-        "struct(xxhash64(1, own) AS high, xxhash64(2, own) AS low) AS content",
+    return vectors.where(F.isnotnull("vec_id") & F.isnotnull("label") & has_direction).selectExpr(
+        "bigint(vec_id) AS node",
+        "embedding AS vector",
+        "xxhash64(label, size(embedding)) AS group",
+        "struct(xxhash64(1, label, embedding) AS high, xxhash64(2, label, embedding) AS low) AS content",
     )
 
 
@@ -151,17 +150,21 @@ def _range_search(points: DataFrame, graph: DataFrame, threshold: float, index:
         reports = _search_shard(visitors, shard.sort_by("node"), threshold, index.effort) if len(visitors) else []
         return pa.concat_tables([_REPORT.empty_table(), *map(pa.table, reports)], promote_options="default")
 
-    visits = graph.selectExpr("node", "shard", "node AS entry", "vector", "copies")
-    visited, reports = [], []
+    def search_for_members(shard: pa.Table) -> pa.Table:
+        return search(shard.append_column("entry", shard["node"]), shard)
+
+    schema, visit = from_arrow_schema(_REPORT), ["node", "shard"]
+    reports = [materialize(graph.groupBy("shard").applyInArrow(search_for_members, schema), "reports")]
+    visited = [graph.select(visit)]
     while True:
-        blocks = in_blocks(visits, graph, "shard", "node", index.shard_size)
-        reports.append(materialize(blocks.applyInArrow(search, from_arrow_schema(_REPORT)), "reports"))
-        visited.append(visits.select("node", "shard"))
-        onward = reports[-1].where("shard IS NOT NULL").groupBy("node", "shard").agg(F.min("entry").alias("entry"))
-        onward = materialize(pair_up(onward, union_all(visited), ["node", "shard"], "left_anti"), "onward")
+        onward = reports[-1].where("shard IS NOT NULL").groupBy(visit).agg(F.min("entry").alias("entry"))
+        onward = materialize(pair_up(onward, union_all(visited), visit, "left_anti"), "onward")
         if onward.isEmpty():
             return union_all(reports)
-        visits = materialize(pair_up(onward, points.drop("group"), ["node"]), "visits")
+        visited.append(onward.select(visit))
+        visitors = materialize(points.drop("group").join(sized(onward), "node"), "visitors")
+        blocks = in_blocks(visitors, graph, "shard", "node", index.shard_size)
+        reports.append(materialize(blocks.applyInArrow(search, schema), "reports"))
 
 
 def _search_shard(visitors: pa.Table, shard: pa.Table, threshold: float, effort: int) -> Iterator[dict]:
@@ -172,7 +175,7 @@ def _search_shard(visitors: pa.Table, shard: pa.Table, threshold: float, effort:
     rough, edges, start = exact.astype(np.float32), _edges_within(shard), nodes[medoid(exact)]
     doors, beyond = _pairs_in(shard["shards"])
     destinations, beyond = np.unique(beyond, return_inverse=True)
-    ends, floor = np.concatenate([asking, nodes]), 1 - _DETOUR**2 * (1 - threshold) - _ROUNDING
+    everyone, floor = np.append(nodes, asking), 1 - _DETOUR**2 * (1 - threshold) - _ROUNDING
 
     for turn in in_turns(np.arange(len(asking))):
         starts = (nodes == start) | (nodes == entries[turn, None])
@@ -180,12 +183,12 @@ def _search_shard(visitors: pa.Table, shard: pa.Table, threshold: float, effort:
         in_range = searches.cosines >= threshold - _ROUNDING
 
         rows, hits = np.nonzero(in_range & at_home & (nodes < asking[turn, None]))
-        verified = paired_cosines(queries, turn[rows], exact, hits) >= threshold
+        verified = paired_cosines(queries[turn], rows, exact, hits) >= threshold
         rows, hits = turn[rows[verified]], hits[verified]
-        partners = np.append(copies[hits], asking_copies[rows])
-        links = np.bincount(np.append(rows, len(asking) + hits), partners, len(ends))
-        yield {"node": ends[links > 0], "links": links[links > 0].astype(np.int64)}
-        yield dict(zip(["node", "root"], local_stars(asking[rows], nodes[hits])))
+        ends = np.stack([len(nodes) + rows, hits])
+        links = np.bincount(ends.ravel(), np.append(copies[hits], asking_copies[rows]), len(everyone))
+        yield {"node": everyone[links > 0], "links": links[links > 0].astype(np.int64)}
+        yield dict(zip(["node", "root"], stars_among(everyone, ends)))
 
         rows, ways = np.nonzero(in_range[:, doors] & (nodes[doors] != asking[turn, None]))
         through = np.full((len(turn), len(destinations)), -1)

@@ -22,6 +22,9 @@ def in_turns(places: np.ndarray, size: int = _SEARCHES_AT_ONCE) -> Iterator[np.n
 
 def paired_cosines(first: np.ndarray, rows: np.ndarray, second: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The product of `first[rows[i]]` and `second[columns[i]]` for every i."""
+    # In a crowd of near copies, most pairs are asked for, and one matrix product is cheaper than picking them.
+    if 4 * len(rows) > len(first) * len(second):
+        return (first @ second.T)[rows, columns]
     size = _NUMBERS_AT_ONCE // first.shape[1] + 1
     pairs = zip(in_turns(rows, size), in_turns(columns, size))
     products = [np.einsum("ij,ij->i", first.take(left, axis=0), second.take(right, axis=0)) for left, right in pairs]

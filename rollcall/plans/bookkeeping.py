@@ -10,13 +10,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.frames import local_frame, union_all
+from rollcall.frames import local_frame
 from rollcall.operators.validation import QUARANTINE_SCHEMA, check_delivery
 from rollcall.session import side_by_side, together
 from rollcall.sources.delivery import DeliveredFile, Delivery
@@ -49,43 +49,65 @@ def reload_files(store: Store, delivery: Delivery, missing_too: bool = False) ->
         table: rows.where(~F.expr(_year_of(table)).isin(years.get(table, [])))
         for table, rows in stored_keys(store, delivery.tables).items()
     }
-    checked, receipts = together(store.spark, lambda: check_delivery(delivery, staying), delivery.receipts)
 
-    def stage(table: Table) -> Entry:
-        entry = with_years_replaced(store, store.entry(table), years[table], checked.accepted(table))
-        return renewed(entry, years[table]).after(*map(receipts.get, delivery.files_of(table)))
+    def stage(table: Table, rows: DataFrame) -> Entry:
+        return renewed(with_years_replaced(store, store.entry(table), years[table], rows), years[table])
 
     outdated = local_frame(store.spark, [(table.name, year) for table, year in replaced], "table_name string, anio int")
-    tables, quarantine = together(
-        store.spark,
-        lambda: side_by_side(store.spark, stage, years),
-        lambda: _quarantine_with(store, _filed(checked.quarantine(), receipts, LOAD), outdated),
-    )
-    store.publish(*tables.values(), quarantine, *_lacking(store, set(delivery.tables) - set(tables)))
+    _load(store, delivery, delivery.files, staying, dict.fromkeys(years, stage), outdated)
 
 
 def append_files(store: Store, delivery: Delivery) -> list[DeliveredFile]:
     """Append the files that their tables don't hold yet, and return them."""
-    receipts = delivery.receipts()
-    new = [file for file in delivery.files if receipts[file] not in store.entry(file.table).applied]
+    new = {file: own for file, own in delivery.receipts().items() if own not in store.entry(file.table).applied}
     if repeated := [file.path for file in delivery.files if file not in new]:
         log.warning("Loaded before, and not appended again: %s", ", ".join(repeated))
-    if not new and store.has(QUARANTINE):
-        return new
-    delivery = delivery.only(new)
-    checked = check_delivery(delivery, stored_keys(store, delivery.tables))
 
-    def stage(table: Table) -> Entry:
-        entry = store.entry(table).plus(store.stage(table, checked.accepted(table)))
-        return entry.after(*map(receipts.get, delivery.files_of(table)))
+    def stage(table: Table, rows: DataFrame) -> Entry:
+        return store.entry(table).plus(store.stage(table, rows))
+
+    if new or not store.has(QUARANTINE):
+        stages = {file.table: stage for file in new}
+        _load(store, delivery, new, stored_keys(store, delivery.tables), stages, _earlier_findings(store, new, LOAD))
+    return list(new)
+
+
+def _load(
+    store: Store,
+    delivery: Delivery,
+    files: Collection[DeliveredFile],
+    against: Mapping[Table, DataFrame],
+    stages: Mapping[Table, Callable[[Table, DataFrame], Entry]],
+    outdated: DataFrame,
+) -> None:
+    """Validate files, stage each table with its accepted rows, and publish them with receipts and quarantine.
+
+    The survey and the census have no keys in common, so neither waits for the other.
+    """
+
+    def stage_family(root: Table) -> list[Entry]:
+        family = tuple(table for table in delivery.tables if table.lineage[0] is root)
+        own = replace(delivery.only([file for file in files if file.table in family]), tables=family)
+        checked = check_delivery(own, {table: rows for table, rows in against.items() if table in family})
+
+        def stage(table: Table | str) -> Entry:
+            if table == QUARANTINE:
+                return store.stage(table, _filed(checked.quarantine(), delivery.receipts(), LOAD))
+            entry = stages[table](table, checked.accepted(table))
+            return entry.after(*map(delivery.receipts().get, own.files_of(table)))
 
-    tables, quarantine = together(
+        return list(side_by_side(store.spark, stage, [QUARANTINE, *set(stages) & set(family)]).values())
+
+    families, quarantine, _ = together(
         store.spark,
-        lambda: side_by_side(store.spark, stage, {file.table for file in new}),
-        lambda: stage_quarantine(store, checked.quarantine(), {file: receipts[file] for file in new}, LOAD),
+        lambda: side_by_side(store.spark, stage_family, {table.lineage[0] for table in stages}),
+        lambda: _quarantine_without(store, outdated),
+        delivery.receipts,
     )
-    store.publish(*tables.values(), quarantine, *_lacking(store, set(delivery.tables) - set(tables)))
-    return new
+    tables = [Entry.empty(table) for table in delivery.tables if table not in stages and not store.has(table)]
+    for refused, *loaded in families.values():
+        quarantine, tables = quarantine.plus(refused), tables + loaded
+    store.publish(*tables, quarantine)
 
 
 def renewed(entry: Entry, years: Collection[int]) -> Entry:
@@ -107,9 +129,8 @@ def holds_just(store: Store, delivery: Delivery) -> bool:
 
 def stage_quarantine(store: Store, refused: DataFrame, receipts: Receipts, refused_by: str) -> Entry:
     """Stage the quarantine with these lines, in place of what the same job or a trial found in the same files."""
-    earlier = [(receipt, job) for receipt in receipts.values() for job in {refused_by, TRIAL}]
-    outdated = local_frame(store.spark, earlier, "receipt string, refused_by string")
-    return _quarantine_with(store, _filed(refused, receipts, refused_by), outdated)
+    kept = _quarantine_without(store, _earlier_findings(store, receipts, refused_by))
+    return kept.plus(store.stage(QUARANTINE, _filed(refused, receipts, refused_by)))
 
 
 def quarantined_lines(store: Store, delivery: Delivery, refused_by: str) -> DataFrame:
@@ -123,16 +144,22 @@ def load_report(store: Store, delivery: Delivery, loaded_now: Collection[Deliver
     `lines_read` and `rows_rejected` are the file's own, whenever it was loaded. `rows_stored` and
     `lines_quarantined` are those of its table and year, from all loads.
     """
-    rows = [store.read(QUARANTINE).where(F.col("refused_by") == LOAD).select(*_FILE, "receipt")]
-    for table in delivery.tables:
-        rows.append(store.scan(store.entry(table)).selectExpr(f"'{table.name}' table_name", f"{_year_of(table)} anio"))
-    stored, quarantined, rejected = Counter(), Counter(), Counter()
-    for name, anio, receipt, count in union_all(rows).groupBy(*_FILE, "receipt").count().collect():
-        (quarantined if receipt else stored)[name, anio] += count
+
+    def rows_by_year(table: Table) -> dict[int, int]:
+        years = store.scan(store.entry(table)).selectExpr(f"{_year_of(table)} AS anio")
+        return dict(years.groupBy("anio").count().collect())
+
+    refused = store.read(QUARANTINE).where(F.col("refused_by") == LOAD).groupBy(*_FILE, "receipt").count()
+    stored, refused = together(
+        store.spark, lambda: side_by_side(store.spark, rows_by_year, delivery.tables), refused.collect
+    )
+    quarantined, rejected = Counter(), Counter()
+    for name, anio, receipt, count in refused:
+        quarantined[name, anio] += count
         rejected[receipt] += count
 
     def totals(table: Table, anio: int) -> tuple:
-        return table.name, anio, stored[table.name, anio], quarantined[table.name, anio]
+        return table.name, anio, stored[table].get(anio, 0), quarantined[table.name, anio]
 
     report = [(*totals(table, anio), None, "missing", 0, 0) for table, anio in delivery.missing]
     for file, receipt in delivery.receipts().items():
@@ -149,15 +176,16 @@ def _year_of(table: Table) -> str:
     return "anio" if "anio" in table.columns else str(CENSUS_YEAR)
 
 
-def _lacking(store: Store, tables: Collection[Table]) -> list[Entry]:
-    return [Entry.empty(table) for table in tables if not store.has(table)]
-
-
 def _filed(refused: DataFrame, receipts: Receipts, refused_by: str) -> DataFrame:
     own = (F.when(F.col("file_id") == file.file_id, receipt) for file, receipt in receipts.items())
     return refused.withColumns({"receipt": F.coalesce(*own, F.lit("")), "refused_by": F.lit(refused_by)})
 
 
-def _quarantine_with(store: Store, lines: DataFrame, outdated: DataFrame) -> Entry:
+def _earlier_findings(store: Store, receipts: Receipts, refused_by: str) -> DataFrame:
+    pairs = [(receipt, job) for receipt in receipts.values() for job in {refused_by, TRIAL}]
+    return local_frame(store.spark, pairs, "receipt string, refused_by string")
+
+
+def _quarantine_without(store: Store, outdated: DataFrame) -> Entry:
     earlier = store.extended(Entry(QUARANTINE, f"{QUARANTINE_SCHEMA}, receipt string, refused_by string"))
-    return with_rows_replaced(store, earlier, outdated, lines)
+    return with_rows_replaced(store, earlier, outdated)

@@ -12,18 +12,18 @@ from rollcall.frames import union_all
 from rollcall.sources.store import Entry, Store, wave_of
 
 
-def with_rows_replaced(store: Store, entry: Entry, outgoing: DataFrame, incoming: DataFrame) -> Entry:
-    """Stage a table without the rows that match `outgoing` on all its columns, and with `incoming`.
+def with_rows_replaced(store: Store, entry: Entry, outgoing: DataFrame, *incoming: DataFrame) -> Entry:
+    """Stage a table without the rows that match `outgoing` on all its columns, and with any `incoming` ones.
 
     One scan of those columns finds the files that hold such rows, and only they are written anew.
     """
-    if not entry.folders:
-        return entry.plus(store.stage(entry.name, incoming))
-    key, rows = outgoing.columns, store.scan(entry, file_column="_file")
-    touched = sorted(name for (name,) in rows.join(outgoing, key, "left_semi").select("_file").distinct().collect())
-    staying = rows.where(F.col("_file").isin(touched)).drop("_file").join(outgoing, key, "left_anti")
-    written = store.stage(entry.name, union_all([incoming, staying]))
-    return replace(entry, retired=entry.retired + touched).plus(written)
+    if entry.folders:
+        key, rows = outgoing.columns, store.scan(entry, file_column="_file")
+        files = rows.join(outgoing, key, "left_semi").select("_file").distinct()
+        if touched := sorted(name for (name,) in files.collect()):
+            incoming += (rows.where(F.col("_file").isin(touched)).drop("_file").join(outgoing, key, "left_anti"),)
+            entry = replace(entry, retired=entry.retired + touched)
+    return entry.plus(store.stage(entry.name, union_all(incoming))) if incoming else entry
 
 
 def with_years_replaced(store: Store, entry: Entry, years: Collection[int], incoming: DataFrame) -> Entry:

@@ -111,16 +111,16 @@ def survey_variables(data: Microdata, persons: DataFrame) -> DataFrame:
     return member_variables(persons, homes)
 
 
-def census_covariates(data: Microdata, more_indicators: Sequence[str] = ()) -> DataFrame:
-    """The state indicators that the models use, computed now and ready to be joined."""
-    indicators = census.state_indicators(data.census)
-    return broadcast_if_small(indicators.select("entidad", *CENSUS_COVARIATES, *more_indicators))
-
-
-def with_state_context(rows: DataFrame, indicators: DataFrame, school_supply: DataFrame | None) -> DataFrame:
-    """Add the state's census indicators and, if given, its school supply. Repeated supply rows are averaged."""
-    rows = attach(rows, indicators, ["entidad"], "left")
-    if school_supply is None:
-        return rows
-    supply = school_supply.groupBy(STATE_YEAR).agg(*(F.avg(name).alias(name) for name in SUPPLY_COVARIATES))
-    return attach(rows, broadcast_if_small(supply), STATE_YEAR, "left")
+def state_context(data: Microdata, more_indicators: Sequence[str] = ()) -> list[DataFrame]:
+    """The models' census indicators and school supply, if any, computed now. Repeated supply rows are averaged."""
+    context = [census.state_indicators(data.census).select("entidad", *CENSUS_COVARIATES, *more_indicators)]
+    if data.school_supply is not None:
+        means = (F.avg(name).alias(name) for name in SUPPLY_COVARIATES)
+        context.append(data.school_supply.groupBy(STATE_YEAR).agg(*means))
+    return [broadcast_if_small(lookup) for lookup in context]
+
+
+def with_state_context(rows: DataFrame, context: Sequence[DataFrame]) -> DataFrame:
+    for lookup in context:
+        rows = attach(rows, lookup, [name for name in STATE_YEAR if name in lookup.columns], "left")
+    return rows

@@ -122,11 +122,10 @@ def trimmed_rows(data: Microdata, more_indicators: Sequence[str] = ()) -> DataFr
         members = materialize(variables.select(*kept, *_trim_columns()), "cohorts")
         return with_bounds(members).where(survives_trimming()).select(kept)
 
-    def census_side() -> DataFrame:
-        return analytic.census_covariates(data, more_indicators)
+    def state_side() -> list[DataFrame]:
+        return analytic.state_context(data, more_indicators)
 
-    trimmed, indicators = together(data.persons.sparkSession, survey_side, census_side)
-    rows = analytic.with_state_context(trimmed, indicators, data.school_supply)
+    rows = analytic.with_state_context(*together(data.persons.sparkSession, survey_side, state_side))
     return rows.withColumn("complete", is_complete(state_terms(rows)))
 
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 
 _SEARCHES_AT_ONCE = 256
-_NUMBERS_AT_ONCE = 1 << 19
+_NUMBERS_AT_ONCE = 1 << 15
 
 # A first pass keeps only short edges, and a second one adds longer ones.
 _ALPHAS = (1.0, 1.2)
@@ -43,30 +43,36 @@ class Searches:
         self.cosines = np.full(entries.shape, -np.inf, np.float32)
         self._unexpanded = self.cosines.copy()
         self._met = np.zeros_like(entries)
-        self._meet(entries)
+        self._meet(np.flatnonzero(entries))
 
     def descend(self, steps: int) -> Searches:
         """Greedy search: so many times, expand the closest node that hasn't been expanded."""
-        rows = np.arange(len(self._queries))
+        size, listed = len(self._edges), np.flatnonzero(self._edges)
+        first_edge = np.searchsorted(listed, np.arange(size + 1) * size)
+        rows, all_degrees = np.arange(len(self._queries)), np.diff(first_edge)
         for _ in range(steps):
             closest = self._unexpanded.argmax(axis=1)
+            degrees = all_degrees[closest] * np.isfinite(self._unexpanded[rows, closest])
             self._unexpanded[rows, closest] = -np.inf
-            self._meet(self._edges[closest] & self._met[rows, closest, None])
+            followed = np.arange(degrees.sum()) + np.repeat(first_edge[closest] + degrees - degrees.cumsum(), degrees)
+            self._meet(listed[followed] + np.repeat((rows - closest) * size, degrees))
         return self
 
     def widen(self, floor: float) -> Searches:
         """Range expansion: expand every node with at least this cosine, however many, until none is left."""
         while (frontier := self._unexpanded >= floor).any():
             self._unexpanded[frontier] = -np.inf
-            nodes = frontier.any(axis=0)
-            self._meet(frontier[:, nodes].astype(np.float32) @ self._edges[nodes].astype(np.float32) > 0)
+            rows, nodes, reached = frontier.any(axis=1), frontier.any(axis=0), np.zeros_like(frontier)
+            reached[rows] = frontier[rows][:, nodes].astype(np.float32) @ self._edges[nodes].astype(np.float32) > 0
+            self._meet(np.flatnonzero(reached & ~self._met))
         return self
 
-    def _meet(self, reached: np.ndarray) -> None:
-        cells = np.flatnonzero(reached & ~self._met)
-        self._met |= reached
-        rows, nodes = np.divmod(cells, reached.shape[1])
-        cosines = paired_cosines(self._queries, rows, self._vectors, nodes)
+    def _meet(self, cells: np.ndarray) -> None:
+        """Compute the cosines at these places of the flattened matrix, unless they are known."""
+        cells = cells[~self._met.take(cells)]
+        rows = cells // len(self._edges)
+        cosines = paired_cosines(self._queries, rows, self._vectors, cells - rows * len(self._edges))
+        self._met.put(cells, True)
         self.cosines.put(cells, cosines)
         self._unexpanded.put(cells, cosines)
 
@@ -82,7 +88,7 @@ def build_graph(vectors: np.ndarray, degree: int, effort: int, seed: int) -> np.
     edges[nodes[:, None], random.integers(len(nodes), size=(len(nodes), degree))] = True
 
     def thin_out(allowed: int, alpha: float) -> None:
-        for turn in in_turns(np.flatnonzero(np.count_nonzero(edges, axis=1) > allowed)):
+        for turn in in_turns(np.flatnonzero(np.bitwise_count(np.packbits(edges, axis=1)).sum(axis=1) > allowed)):
             neighbors = Searches(edges, vectors, vectors[turn], edges[turn])
             edges[turn] = robust_prune(vectors, turn, neighbors.cosines, alpha, degree)
 
@@ -90,7 +96,8 @@ def build_graph(vectors: np.ndarray, degree: int, effort: int, seed: int) -> np.
         for turn in in_turns(random.permutation(nodes)):
             met = Searches(edges, vectors, vectors[turn], edges[turn] | (nodes == start)).descend(effort)
             edges[turn] = robust_prune(vectors, turn, met.cosines, alpha, degree)
-            edges[:, turn] |= edges[turn].T
+            sources, targets = np.divmod(np.flatnonzero(edges[turn]), len(nodes))
+            edges[targets, turn[sources]] = True
             thin_out(2 * degree, alpha)
     thin_out(degree, _ALPHAS[-1])
     return edges
@@ -107,7 +114,7 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, cosines: np.ndarray, al
 
     # For unit vectors, one minus the cosine is half the squared distance.
     points = vectors[candidates]
-    spares = alpha**2 * (1 - points @ points.transpose(0, 2, 1)) > gaps[:, None, :]
+    spares = points @ points.transpose(0, 2, 1) < 1 - gaps[:, None, :] / alpha**2
     alive = np.isfinite(gaps)
     for place in range(width - 1):
         alive[:, place + 1 :] &= spares[:, place, place + 1 :] | ~alive[:, place, None]

@@ -8,6 +8,7 @@ share these rules:
 - Columns that an operator doesn't read can have any name. Filters hand them back unchanged. An
   operator that adds columns replaces those of the same name, as `withColumn` does.
 - Intermediate tables are Parquet files under `spark.checkpoint.dir`, so a lost executor costs only its tasks.
+- Operators that read texts in Python limit the session's Arrow batches to 4 MB, unless it has a limit already.
 
 Each operator says what it does with null ids, repeated rows and ties. Nothing else in the library
 imports this package.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.learning import as_arrays, as_struct, cutoff
 from rollcall.llm.rows import doc_id, uniform
-from rollcall.llm.text import Positions, Tokens, per_text, slices, tokenize, whole_text
+from rollcall.llm.text import Positions, Tokens, keep_batches_small, per_text, slices, tokenize, whole_text
 from rollcall.llm.window_network import WindowNetwork
 from rollcall.operators.joins import attach, pair_up
 from rollcall.sources.scratch import materialize
@@ -102,6 +102,7 @@ def fit_masked_model(
     a copy of the network on its part, and the copies are averaged; so the weights depend a little on
     how the rows are partitioned. At most `known_tokens` counts travel with the tasks. The rest stay in a table.
     """
+    keep_batches_small(docs.sparkSession)
     tallies = docs.select(whole_text().alias("text")).mapInArrow(_tally, "token bigint, count bigint")
     counts = materialize(tallies.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
     rarest = cutoff(counts, known_tokens)

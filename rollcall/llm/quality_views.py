@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.rows import doc_id
-from rollcall.llm.text import alphabet, code_points, scramble, slices, tokenize, whole_text
+from rollcall.llm.text import alphabet, code_points, keep_batches_small, scramble, slices, tokenize, whole_text
 
 _TOKEN_BUCKETS = 256
 _FACT_BUCKETS = 128
@@ -24,6 +24,7 @@ _MEASURE_SCALE = 8
 
 def describe(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     """Each row's `doc_id`, and its `content` and `metadata` views as packed half-precision vectors."""
+    keep_batches_small(docs.sparkSession)
     facts = [F.pmod(F.xxhash64(F.lit(name), F.col(name).cast("string")), F.lit(_FACT_BUCKETS)) for name in metadata]
     rows = docs.select(doc_id(), whole_text().alias("text"), F.array(*facts).cast("array<int>").alias("facts"))
     return rows.mapInArrow(_describe, "doc_id bigint, content binary, metadata binary")

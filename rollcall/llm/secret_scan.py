@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.rows import sized, unwrapped
-from rollcall.llm.text import whole_text
+from rollcall.llm.text import keep_batches_small, whole_text
 from rollcall.operators.joins import attach, pair_up
 from rollcall.sources.scratch import materialize
 from rollcall.sources.store import Entry, Store
@@ -88,6 +88,7 @@ class BlobLedger:
         """
         if not rules or len({rule.kind for rule in rules}) < len(rules):
             raise ValueError("Give at least one rule, and each a kind of its own")
+        keep_batches_small(versions.sparkSession)
         current = F.lit([rule.version for rule in rules])
         texts = versions.select(
             F.struct(*keys).alias("row"), F.unhex(F.sha2(whole_text(), 256)).alias("blob"), whole_text().alias("text")

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from rollcall.llm.components import LINK_SCHEMA, as_stars, connected_components
 from rollcall.llm.rows import doc_id, keep_once, text_hash
-from rollcall.llm.text import per_text
+from rollcall.llm.text import keep_batches_small, per_text
 from rollcall.operators.joins import attach, pair_up
 from rollcall.sources.scratch import materialize
 
@@ -60,6 +60,7 @@ def near_duplicates(
     kept, and so are its exact repeats; between different texts under one id, their hash decides. A
     null id counts as the largest. `shared_blocks` and `tile_size` affect only the speed: see `close_links`.
     """
+    keep_batches_small(docs.sparkSession)
     prints = materialize(docs.select(doc_id(), text_hash(), fingerprint(shingle_words).alias("fingerprint")), "prints")
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(precedence).alias("leader")), "distinct")

@@ -9,12 +9,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # NumPy needs some tens of bytes per character, so a task works on this much text at a time.
 SLICE_BYTES = 1 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+
 SPACE, WORD, SYMBOL = range(3)
 
 _BASE = 0x9E3779B97F4A7C15
@@ -26,6 +29,16 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand about `BATCH_BYTES` to Python at a time, unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. A batch of documents comes to tens of megabytes, and each task
+    holds it several times over outside the heap, which is what gets a small executor killed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, of about `size` bytes each."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from rollcall.llm.rows import doc_id
-from rollcall.llm.text import slices, whole_text
+from rollcall.llm.text import BATCH_BYTES, keep_batches_small, slices, whole_text
 
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-# Each distinct word is tokenized once for this much text.
-_TEXT_AT_ONCE = 48 << 20
+_TEXT_AT_ONCE = 2 * BATCH_BYTES
 _TEXTS_PER_BATCH = 512
 _ID_LISTS = pa.large_list(pa.uint32())
 
@@ -50,6 +49,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: in
                 yield _pieces(batch["doc_id"].slice(done, len(encoded)), encoded, max_length, end_id)
                 done += len(encoded)
 
+    keep_batches_small(docs.sparkSession)
     texts = docs.select(doc_id(), whole_text().alias("text"))
     return texts.mapInArrow(cut, PIECE_SCHEMA)
 
@@ -60,14 +60,16 @@ class Encoder:
     Many tokenizers drop white space and treat runs of letters and of punctuation each by itself. For
     those, a distinct word is tokenized only once, and a run of Latin letters goes straight to the
     tokenizer's model, which is several times faster. One that fails a trial of this gets whole texts.
+    Up to `memo_bytes` of words, and as much of what stands between them, are remembered from call to call.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo_bytes: int = 8 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._spellings = {ord(letter): self._spelling(letter) for letter in _LETTERS}
+        self._known_runs, self._known_rests = _Memo(memo_bytes), _Memo(memo_bytes)
         self.by_word = next(self._by_word(pa.array([_TRIAL]))) == self._whole(pa.array([_TRIAL]))
 
     def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
@@ -101,18 +103,30 @@ class Encoder:
         is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_PUNCTUATION}]*$")
         runs = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _PUNCTUATION)), "")
         rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), words)
-        parts = pa.concat_arrays([_once_each(self._letter_runs, runs), _once_each(self._whole, rests)])
+        encoded = self._known_runs.ids(runs, self._letter_runs), self._known_rests.ids(rests, self._whole)
+        parts = pa.concat_arrays(encoded)
         in_turn = np.arange(len(parts)).reshape(2, -1).T.ravel()
         return _merged(parts.take(in_turn), np.arange(0, len(parts) + 1, 2))
 
 
-def _in_batches(texts: pa.Array) -> Iterator[pa.Array]:
-    return (texts.slice(start, _TEXTS_PER_BATCH) for start in range(0, len(texts), _TEXTS_PER_BATCH))
+class _Memo:
+    """The ids of the first distinct texts that a task meets, which include the frequent ones, up to `limit` bytes."""
+
+    def __init__(self, limit: int):
+        self._limit, self._texts, self._ids = limit, pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
+    def ids(self, texts: pa.Array, encode: Callable[[pa.Array], pa.LargeListArray]) -> pa.LargeListArray:
+        """The ids of each text. Those that aren't remembered are encoded, each distinct one once."""
+        known = len(self._texts)
+        coded = pa.concat_arrays([self._texts.cast(texts.type), texts]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, *map(encode, _in_batches(coded.dictionary[known:]))])
+        if coded.dictionary.nbytes + ids.nbytes <= self._limit:
+            self._texts, self._ids = coded.dictionary, ids
+        return ids.take(coded.indices[known:])
 
-def _once_each(encode: Callable[[pa.Array], pa.LargeListArray], texts: pa.Array) -> pa.LargeListArray:
-    coded = texts.dictionary_encode()
-    return pa.concat_arrays([encode(batch) for batch in _in_batches(coded.dictionary)]).take(coded.indices)
+
+def _in_batches(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts.slice(start, _TEXTS_PER_BATCH) for start in range(0, len(texts), _TEXTS_PER_BATCH))
 
 
 def _merged(lists: pa.LargeListArray, bounds: np.ndarray) -> pa.LargeListArray:

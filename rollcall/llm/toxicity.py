@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rollcall.frames import union_all
 from rollcall.llm.learning import Columns, Logistic, as_arrays, as_struct, cutoff, fit_logistic, sample_labels, sigmoid
-from rollcall.llm.text import Tokens, per_text, scramble, slices, tokenize, whole_text
+from rollcall.llm.text import Tokens, keep_batches_small, per_text, scramble, slices, tokenize, whole_text
 from rollcall.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
@@ -131,6 +131,7 @@ def fit_toxicity(
     at most `model_size` words and as many pairs, and the rarer ones are smoothed. Unless both labels
     occur, there is nothing to compare, and every text scores 0.5.
     """
+    keep_batches_small(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         chosen = F.broadcast(sample_labels(labels, docs, per_class, seed))
         sample = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").drop("doc_id").distinct()

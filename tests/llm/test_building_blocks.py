@@ -14,7 +14,7 @@ from rollcall.frames import local_frame
 from rollcall.llm.components import LINK_SCHEMA, connected_components, local_stars
 from rollcall.llm.learning import cutoff, fit_logistic, sample_labels, sigmoid
 from rollcall.llm.rows import in_blocks, numbered, sized
-from rollcall.llm.text import slices, tokenize
+from rollcall.llm.text import BATCH_BYTES, BATCH_BYTES_SETTING, keep_batches_small, slices, tokenize
 from tests.llm.corpus import components, labels, tally
 
 
@@ -51,6 +51,25 @@ def test_slices_hold_every_text_whole():
     assert len(parts) > 1 and all(parts) and sum(parts, []) == texts
 
 
+def test_texts_reach_python_whole_and_in_small_batches(spark):
+    sizes = [BATCH_BYTES // 4] * 12 + [2 * BATCH_BYTES]
+    texts = spark.range(0, len(sizes), 1, 1).select(F.repeat(F.lit("a"), F.lit(sizes)[F.col("id")]).alias("text"))
+    batch_rows = F.arrow_udf(lambda batch: pa.array([len(batch)] * len(batch)), "bigint")
+
+    keep_batches_small(spark)
+
+    seen = texts.select(F.length("text"), batch_rows("text")).collect()
+    assert [size for size, _ in seen] == sizes and max(rows for _, rows in seen) <= 4
+
+
+def test_a_session_keeps_its_own_batch_limit(spark, configure):
+    configure({BATCH_BYTES_SETTING: "32m"})
+
+    keep_batches_small(spark)
+
+    assert spark.conf.get(BATCH_BYTES_SETTING) == "32m"
+
+
 @given(st.lists(st.tuples(st.integers(-9, 20), st.integers(-9, 20)), max_size=30))
 def test_stars_point_to_the_smallest_of_each_component(links):
     expected = components({node for link in links for node in link}, links)

@@ -55,6 +55,16 @@ def test_ids_are_the_tokenizers_own_whether_or_not_words_are_cached(name, by_wor
     check()
 
 
+@pytest.mark.parametrize("memo_bytes", [0, 2000, 1 << 20])
+def test_ids_do_not_depend_on_how_many_words_are_remembered(tokenizer, memo_bytes):
+    encoder = Encoder(tokenizer.to_str(), memo_bytes)
+    texts = [f"The {'na' * (number % 40)}, {number}th of {'ru' * (number % 7)}!" for number in range(100)]
+
+    found = [next(encoder.encode(pa.array([text])))[0].as_py() for text in texts]
+
+    assert encoder.by_word and found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
 def test_the_plan_equals_placing_pieces_one_by_one_into_the_shortest_pack(histogram):
     packs = []

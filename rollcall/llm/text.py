@@ -85,7 +85,7 @@ class Positions:
 
     def first_in_text(self, hashes: np.ndarray) -> np.ndarray:
         """The places at which a text shows a hash for the first time."""
-        return np.unique(hashes.view(np.uint64) ^ scramble(self.owners.astype(np.uint64)), return_index=True)[1]
+        return np.unique(hashes.view(np.int64) + self.owners, return_index=True)[1]
 
 
 @dataclass(frozen=True)

@@ -43,6 +43,12 @@ def test_neighbors_never_come_from_another_text():
     assert tokens.neighbors(np.arange(5), -7, 9).tolist() == [9] * 5
 
 
+def test_first_uses_do_not_depend_on_where_a_text_stands_in_its_slice():
+    tokens = tokenize(pa.array(["a b 7 a"] * 200))
+
+    assert sorted(tokens.first_in_text(tokens.hashes)) == [place for place in range(800) if place % 4 < 3]
+
+
 def test_slices_hold_every_text_whole():
     texts = ["", "a" * 30, "b", "c" * 5, "", "d" * 9]
 

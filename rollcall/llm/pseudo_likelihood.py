@@ -119,8 +119,8 @@ def fit_masked_model(
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in slices(batch["text"]):
-            yield pa.record_batch(pa.array(tokenize(texts).hashes).value_counts().flatten(), ["token", "count"])
+        hashes = pa.chunked_array([tokenize(texts).hashes for texts in slices(batch["text"])])
+        yield pa.record_batch(hashes.value_counts().flatten(), ["token", "count"])
 
 
 def _encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

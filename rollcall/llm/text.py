@@ -22,6 +22,7 @@ SPACE, WORD, SYMBOL = range(3)
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
+_FINE_BITS = 10
 
 
 def whole_text() -> Column:
@@ -79,9 +80,11 @@ class Positions:
 
     def neighbors(self, values: np.ndarray, step: int, outside: int) -> np.ndarray:
         """For each token, the value of the token `step` places on, or `outside` beyond the ends of its text."""
-        places = np.arange(step, len(values) + step)
-        within = places.clip(0, max(len(values) - 1, 0))
-        return np.where((places == within) & (self.owners[within] == self.owners), values[within], outside)
+        earlier, later = slice(max(len(values) - abs(step), 0)), slice(abs(step), None)
+        own, other = (earlier, later) if step > 0 else (later, earlier)
+        found = np.full_like(values, outside)
+        np.copyto(found[own], values[other], where=self.owners[own] == self.owners[other])
+        return found
 
     def first_in_text(self, hashes: np.ndarray) -> np.ndarray:
         """The places at which a text shows a hash for the first time."""
@@ -124,9 +127,16 @@ def tokenize(texts: pa.Array) -> Tokens:
     visible = np.flatnonzero(kinds[changes] != SPACE)
     starts, ends = changes[visible], changes[visible + 1]
 
-    terms = np.cumprod(np.full(len(characters), _BASE, np.uint64))
+    terms = np.multiply.outer(*_powers(_BASE, len(characters))).ravel()[: len(characters)]
     terms *= characters + 1
     sums = np.add.reduceat(terms, changes)[visible]
-    hashes = scramble(sums * np.cumprod(np.full(len(characters), _INVERSE_BASE, np.uint64))[starts])
+    coarse, fine = _powers(_INVERSE_BASE, len(characters))
+    hashes = scramble(sums * coarse.take(starts >> _FINE_BITS) * fine.take(starts & len(fine) - 1))
     owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
     return Tokens(owners, len(texts), hashes.view(np.int64), kinds[starts], ends - starts)
+
+
+def _powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """A coarse and a fine table whose outer product lists `base`, its square and so on, for at least `count` powers."""
+    fine = np.cumprod(np.full(1 << _FINE_BITS, base, np.uint64))
+    return fine[-1] ** np.arange((count >> _FINE_BITS) + 1, dtype=np.uint64), fine

@@ -10,7 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-BATCH = 2048
+# Not a power of two: rows of such a length all fall into the same cache sets, which slows every matrix product.
+BATCH = 2000
 
 
 class _Layers(NamedTuple):
@@ -67,8 +68,9 @@ class WindowNetwork:
         """For each window of classes, the log-probability of the class that it masks."""
         layers, result = self._layers(weights), np.empty(len(targets))
         for batch in _batches(np.argsort(targets, kind="stable")):
-            _, _, odds = self._forward(layers, windows.take(batch, axis=0), targets[batch])
-            chances = odds.take(self._true_cells(targets[batch])) / odds.sum(axis=1)
+            masked = targets.take(batch)
+            _, _, odds = self._forward(layers, windows.take(batch, axis=0), masked)
+            chances = odds.take(self._true_cells(masked)) / odds.sum(axis=1)
             result[batch] = np.log(np.maximum(chances[0] * chances[1], 1e-30))
         return result
 
@@ -80,8 +82,8 @@ class WindowNetwork:
         random, step, seen = np.random.default_rng(0), 0, 0
         for windows, targets in examples:
             for batch in _batches(random.permutation(len(targets))):
-                batch = batch[np.argsort(targets[batch], kind="stable")]
-                gradient = self.gradient(weights, windows.take(batch, axis=0), targets[batch])
+                batch = batch.take(targets.take(batch).argsort(kind="stable"))
+                gradient = self.gradient(weights, windows.take(batch, axis=0), targets.take(batch))
                 step, seen = step + 1, seen + len(batch)
                 spread += (gradient**2 + 1e-4 - spread) / min(step, 100)
                 weights -= gradient / np.sqrt(spread) * (rate / (1 + step / 100) ** 0.5)
@@ -115,7 +117,10 @@ class WindowNetwork:
         """The inputs, the hidden units, and the odds of all groups and of the members of each target's group."""
         inputs = layers.embedding.take(windows, axis=0).reshape(len(windows), -1)
         units = np.ones((self.hidden + 1, len(targets)), inputs.dtype)
-        np.maximum(layers.hidden @ inputs.T + layers.hidden_bias, 0, out=units[:-1])
+        np.matmul(layers.hidden, inputs.T, out=units[:-1])
+        units[:-1] += layers.hidden_bias
+        # NumPy compares with a row of zeros several times faster than with a single one.
+        np.maximum(units, np.zeros_like(units[0]), out=units)
         odds = np.empty((2, self.branches, len(targets)), inputs.dtype)
         np.matmul(layers.group, units, out=odds[0])
         for group, run in self._runs(targets):
@@ -125,13 +130,14 @@ class WindowNetwork:
 
     def _runs(self, targets: np.ndarray) -> list[tuple[int, slice]]:
         """The groups that sorted targets fall into, and where."""
-        bounds = np.searchsorted(targets, np.arange(0, self.classes + 1, self.branches)).tolist()
+        bounds = targets.searchsorted(np.arange(0, self.classes + 1, self.branches, targets.dtype)).tolist()
         return [(group, slice(start, end)) for group, (start, end) in enumerate(pairwise(bounds)) if start < end]
 
     def _true_cells(self, targets: np.ndarray) -> np.ndarray:
         """Where each target's group and member are in the flattened odds."""
-        groups, members = np.divmod(targets.astype(np.intp), self.branches)
-        return np.stack([groups, self.branches + members]) * len(targets) + np.arange(len(targets))
+        groups = targets // self.branches
+        members = targets - groups * self.branches
+        return np.array([groups, self.branches + members], np.intp) * len(targets) + np.arange(len(targets))
 
     def _shapes(self) -> list[tuple[int, ...]]:
         return [

@@ -35,6 +35,12 @@ def test_tokens_are_the_runs_of_one_kind_and_equal_ones_hash_alike(texts):
     assert len(set(zip(spellings, tokens.hashes))) == len(set(spellings)) == len(set(tokens.hashes))
 
 
+def test_a_word_hashes_alike_at_every_place_of_a_long_text():
+    tokens = tokenize(pa.array(["word " * 5000, "x" * 3000, "x" * 3000, "x" * 3001]))
+
+    assert [len(list(run)) for _, run in groupby(tokens.hashes)] == [5000, 2, 1]
+
+
 def test_neighbors_never_come_from_another_text():
     tokens = tokenize(pa.array(["a b c", "", "d e"]))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import jobs, mixing, packing, simhash
 from rollcall.llm.exact_dedup import DigestIndex
-from rollcall.sources.scratch import materialize
+from rollcall.llm.stages import run_stages
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +54,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is written as Parquet and read again by the next."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents`. Each result is written as Parquet and read again by the next.
+
+    With a `target`, the results stay in that store, and a stopped run goes on after its last finished stage.
+    """
+    return run_stages(spark, STAGES, sf_dir, target)

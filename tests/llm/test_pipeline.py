@@ -1,14 +1,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from unittest.mock import patch
 
 import pytest
 
 import corpus_pipeline
 from rollcall.frames import local_frame
 from rollcall.llm import jobs
-from rollcall.sources.scratch import materialize
+from rollcall.sources.store import Store
 from tests.llm.corpus import ODD_ROWS, documents, insulting, prose, tally, with_clashing_columns
 
 IDS, TOXIC = range(100, 500), range(400, 500)
@@ -27,16 +26,14 @@ def corpus(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def written(spark, corpus) -> dict:
+def written(spark, corpus, tmp_path_factory) -> dict:
     """The input, and what each stage of one run wrote."""
-    tables = {"input": jobs.read_table(spark, corpus, "documents")}
+    target = tmp_path_factory.mktemp("stages")
+    result = corpus_pipeline.run(spark, corpus, target)
+    tables = {name: Store(spark, target).read(name) for name, _ in corpus_pipeline.STAGES}
 
-    def write_and_note(rows, name):
-        return tables.setdefault(name, materialize(rows, name))
-
-    with patch.object(corpus_pipeline, "materialize", write_and_note):
-        assert corpus_pipeline.run(spark, corpus) is tables["packing"]
-    return tables
+    assert sorted(result.inputFiles()) == sorted(tables["packing"].inputFiles())
+    return {"input": jobs.read_table(spark, corpus, "documents"), **tables}
 
 
 def test_each_filter_removes_just_its_own_cases(written):

@@ -71,6 +71,22 @@ def stop_before_publishing() -> Iterator[None]:
         yield
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query, and count the rows that all its shuffles wrote."""
+    result.collect()
+    total, pending = 0, [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        pending += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
 def records(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     if isinstance(result, list):
         return result

@@ -13,7 +13,7 @@ from rollcall.operators.corrections import revisions
 from rollcall.plans import attendance, models, transform, updates
 from rollcall.sources.store import Store
 from tests.awkward_data import write_csv_files
-from tests.support import assert_same_rows, stop_before_publishing, write_tables
+from tests.support import assert_same_rows, shuffled_rows, stop_before_publishing, write_tables
 
 HOME = {"folioviv": "0000000001", "foliohog": "1", "anio": 2018}
 NEIGHBOR = HOME | {"folioviv": "0000000002"}
@@ -79,6 +79,30 @@ def test_a_refresh_logs_whom_a_late_delivery_reaches_and_then_changes_nothing(sp
     assert Store(spark, location).read(transform.ANALYTIC_CHANGES).count() == 3
 
 
+def test_a_refreshed_table_is_read_back_without_a_shuffle_and_keeps_its_columns(spark, location, raw, as_if_large):
+    columns = transform.build_analytic_table(spark, location, location).dtypes
+    updates.append_late_delivery(spark, location, raw, location)
+
+    refreshed = transform.refresh_analytic_table(spark, location, location)
+
+    assert shuffled_rows(refreshed) == 0
+    assert refreshed.dtypes == [*columns, ("action", "string"), ("changed_columns", "array<string>")]
+    assert Store(spark, location).read(transform.ANALYTIC_TABLE).dtypes == columns
+
+
+def test_a_refresh_logs_lost_persons_and_inherits_no_repeated_key(spark, tmp_path):
+    first, *others = ROWS[tables.PERSONS]
+    location = write_tables(tmp_path, ROWS | {tables.PERSONS: [first, first, *others]})
+    assert transform.refresh_analytic_table(spark, location, location).where("action = 'inserted'").count() == 4
+    write_tables(tmp_path, ROWS | {tables.PERSONS: [first, *others[1:]]})
+
+    refreshed = transform.refresh_analytic_table(spark, location, location)
+
+    changes = Store(spark, location).read(transform.ANALYTIC_CHANGES)
+    assert [row.action for row in refreshed.collect()] == ["unchanged"] * 2
+    assert changes.select("numren", "action", "changed_columns").collect() == [("02", "deleted", [])]
+
+
 def test_revisions_ignore_summing_noise_but_not_nulls_or_lost_rows(spark):
     schema = "id int, amount double, label string"
     before = local_frame(spark, [(1, 1e6, "a"), (2, 0.0, None), (3, 1.0, "a"), (4, None, None), (5, 1.0, "a")], schema)

@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators import analytic
-from rollcall.operators.joins import attach, broadcast_if_small
+from rollcall.operators.joins import attach, broadcast_if_small, sift
+from rollcall.operators.validation import rows_concerned
 from rollcall.plans import attendance, census, transform
+from rollcall.session import WIDE_ROW_SETTINGS, tuned_for_wide_rows
 from rollcall.sources.microdata import Microdata
+from rollcall.tables import DWELLINGS
+from tests.support import shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -113,3 +117,37 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, plan_of, row_limit,
 
     assert join in plan_of(joined)
     assert joined.where("count = 10").count() == 100
+
+
+@pytest.mark.parametrize("words", [1, 16, 2**20])
+def test_a_sieve_loses_no_row_and_no_match_however_crowded(spark, words):
+    rows = spark.range(2000).selectExpr("nullif(id div 2, 1) AS home", "id")
+    keys = spark.range(0, 1000, 10).selectExpr("int(id) AS home")
+
+    candidates, rest = (part.collect() for part in sift(rows, keys, words))
+
+    assert sorted(row.id for row in candidates + rest) == list(range(2000))
+    assert not {row.home for row in rest} & set(range(0, 1000, 10))
+
+
+def test_stored_rows_that_a_delivery_never_mentions_are_not_shuffled(spark):
+    stored = spark.range(5000).selectExpr("string(id) AS folioviv", "2024 AS anio")
+    delivered = spark.range(4990, 5010).selectExpr("string(id) AS folioviv", "2024 AS anio")
+
+    concerned = rows_concerned(stored, DWELLINGS, {DWELLINGS: delivered})
+
+    assert concerned.count() == 10
+    assert 0 < shuffled_rows(concerned) < 100
+
+
+def test_tuning_for_wide_rows_keeps_the_users_settings_and_ends_with_its_last_use(spark):
+    own, left_open = WIDE_ROW_SETTINGS
+    spark = spark.newSession()
+    spark.conf.set(own, "7")
+
+    with tuned_for_wide_rows(spark):
+        with tuned_for_wide_rows(spark):
+            assert spark.conf.get(own) == "7"
+        assert spark.conf.get(left_open) == WIDE_ROW_SETTINGS[left_open]
+
+    assert spark.conf.get(own) == "7" and spark.conf.get(left_open, None) is None

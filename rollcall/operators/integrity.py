@@ -11,6 +11,10 @@ from rollcall.frames import union_all
 from rollcall.operators.joins import attach
 from rollcall.sources.scratch import materialize
 
+# How many keys a task counts in memory at a time, and how many of them are sampled to spot a frequent one.
+KEYS_PER_TASK = 250_000
+_SAMPLED_PER_TASK = 100
+
 
 def null_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
     """One row per `column_name`, with the table's `row_count` and the column's `null_rows`."""
@@ -18,17 +22,29 @@ def null_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"), *nulls).unpivot("row_count", columns, "column_name", "null_rows")
 
 
+def key_copies(rows: DataFrame, key: list[str], keys_per_task: int = KEYS_PER_TASK) -> DataFrame:
+    """Each key with its number of `copies`, counted in tasks whose size doesn't depend on the table's.
+
+    Counting ahead of the shuffle would hold all keys of a split in memory and save next to nothing.
+    It is done only for keys frequent enough to overload a task. A sample picks those, and so decides
+    where a key is counted, never how often.
+    """
+    keys, key_hash = rows.select(key), F.xxhash64(*key)
+    tasks = keys.count() // keys_per_task + 1
+    sampled = keys.sample(min(_SAMPLED_PER_TASK / keys_per_task, 1.0), seed=0).groupBy(key_hash).count()
+    frequent = [own for own, _ in sampled.where(F.col("count") > _SAMPLED_PER_TASK / 2).collect()] if tasks > 1 else []
+    is_frequent = key_hash.isin(frequent) if frequent else F.lit(False)
+    parts = keys.where(~is_frequent).repartition(tasks, *key), keys.where(is_frequent)
+    return union_all(part.groupBy(key).agg(F.count("*").alias("copies")) for part in parts)
+
+
 def key_counts(rows: DataFrame, key: list[str]) -> DataFrame:
     """One row that says how many keys a table has, how many repeat, and how often at most."""
-    return (
-        rows.groupBy(key)
-        .agg(F.count("*").alias("copies"))
-        .agg(
-            F.zeroifnull(F.sum("copies")).alias("row_count"),
-            F.count("*").alias("distinct_keys"),
-            F.count_if(F.col("copies") > 1).alias("repeated_keys"),
-            F.zeroifnull(F.max("copies")).alias("max_copies"),
-        )
+    return key_copies(rows, key).agg(
+        F.zeroifnull(F.sum("copies")).alias("row_count"),
+        F.count("*").alias("distinct_keys"),
+        F.count_if(F.col("copies") > 1).alias("repeated_keys"),
+        F.zeroifnull(F.max("copies")).alias("max_copies"),
     )
 
 

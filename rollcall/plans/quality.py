@@ -88,7 +88,8 @@ def check_not_null(spark: SparkSession, location: str) -> DataFrame:
 def check_unique_key(spark: SparkSession, location: str) -> DataFrame:
     """Count the keys of every keyed stored table, and those among them that repeat."""
     data = Microdata.at(spark, location)
-    return stack_tables({table.name: integrity.key_counts(data.read(table), table.key) for table in KEYED_TABLES})
+    counts = side_by_side(spark, lambda table: integrity.key_counts(data.read(table), table.key), KEYED_TABLES)
+    return stack_tables({table.name: rows for table, rows in counts.items()})
 
 
 def check_orphans(spark: SparkSession, location: str) -> DataFrame:

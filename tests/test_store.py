@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from rollcall.sources import scratch
 from rollcall.sources.rewrite import with_rows_replaced, with_years_replaced
 from rollcall.sources.store import Store, wave_of
 from rollcall.tables import BASE_TABLES, DWELLING_KEY, DWELLINGS, PERSONS, SCHOOL_SUPPLY
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, shuffled_rows
 
 
 @pytest.fixture
@@ -96,6 +97,19 @@ def test_correcting_one_row_rewrites_one_file(spark, dwellings, tmp_path):
     assert_same_rows(moved.read(DWELLINGS), expected)
 
 
+def test_the_rows_that_stay_in_a_rewritten_file_are_not_shuffled(spark, tmp_path, as_if_large):
+    store = Store(spark, tmp_path)
+    rows = spark.range(5000).selectExpr("string(id) AS folioviv", "2024 AS anio", "'old' AS upm")
+    entry = store.stage("places", rows)
+    changed = rows.where("folioviv LIKE '%500'").withColumn("upm", F.lit("corrected"))
+
+    with patch.object(store, "stage", wraps=store.stage) as stage:
+        entry = with_rows_replaced(store, entry, changed.select(DWELLING_KEY), changed)
+
+    assert dict(store.scan(entry).groupBy("upm").count().collect()) == {"old": 4995, "corrected": 5}
+    assert shuffled_rows(stage.call_args.args[1]) < 100
+
+
 def test_reset_empties_the_base_tables_and_nothing_else(spark, awkward, tmp_path):
     expected = defined(awkward, "empty_catalog")
 

@@ -27,11 +27,11 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive
 
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        path = Path(folder) / f"{table.name}.parquet"
+    for name in [*(table.name for table in ALL_TABLES), "documents"]:
+        path = Path(folder) / f"{name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return connection
 
 

@@ -7,7 +7,7 @@ order stack into one table. Extra columns drop and absent ones are null.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollcall.frames import local_frame
 from rollcall.functions.cells import READERS, as_text, mend_identifier, split_cells
 from rollcall.functions.geography import LOCATION_WIDTH
-from rollcall.session import side_by_side
+from rollcall.session import side_by_side, tuned_for_wide_rows
 from rollcall.sources.delivery import DeliveredFile, Delivery
 from rollcall.sources.scratch import materialize
 from rollcall.tables import DWELLINGS, IDENTIFIER_WIDTHS, Table
@@ -25,7 +25,7 @@ NULL_REQUIRED = "null_required"
 
 
 def _by_file(files: Sequence[DeliveredFile], value: Callable[[DeliveredFile], object]) -> Column:
-    """The SQL constant that `value` gives for the row's file."""
+    """The SQL expression that `value` gives for the row's file."""
     return F.expr(f"CASE file_id {' '.join(f'WHEN {file.file_id} THEN {value(file)}' for file in files)} END")
 
 
@@ -51,9 +51,9 @@ def _typed_cells(files: Sequence[DeliveredFile], kind: str, columns: Sequence[st
     return F.transform(positions, lambda position: READERS[kind](F.get("cells", position)))
 
 
-def _typed_columns(lines: DataFrame, files: Sequence[DeliveredFile], table: Table) -> DataFrame:
+def _typed_columns(lines: DataFrame, files: Sequence[DeliveredFile], types: Mapping[str, str]) -> DataFrame:
     by_type = defaultdict(list)
-    for name, kind in table.types.items():
+    for name, kind in types.items():
         if name != "anio":
             by_type[kind].append(name)
     arrays = {f"{kind}s": _typed_cells(files, kind, names) for kind, names in by_type.items()}
@@ -61,43 +61,71 @@ def _typed_columns(lines: DataFrame, files: Sequence[DeliveredFile], table: Tabl
     return lines.withColumns(arrays).selectExpr("line_id", "file_id", "surplus", *values)
 
 
-def _mended_columns(files: Sequence[DeliveredFile], table: Table) -> dict[str, Column]:
+def _mended_columns(files: Sequence[DeliveredFile], columns: Collection[str]) -> dict[str, Column]:
     """Identifiers with their zeros back, the year of the file's name, and the state where a file lacks it."""
-    identifiers = [name for name in table.columns if name in IDENTIFIER_WIDTHS]
+    identifiers = [name for name in columns if name in IDENTIFIER_WIDTHS]
     mended = {name: mend_identifier(F.col(name), IDENTIFIER_WIDTHS[name]) for name in identifiers}
     mended["anio"] = _by_file(files, lambda file: file.anio)
-    if any(map(_derives_state, files)):
+    if "entidad" in columns and any(map(_derives_state, files)):
         derived, location = _by_file(files, _derives_state), mend_identifier(F.col("ubica_geo"), LOCATION_WIDTH)
         mended["ubica_geo"] = F.when(derived, location).otherwise(F.col("ubica_geo"))
         mended["entidad"] = F.when(derived, F.substring(location, 1, 2)).otherwise(F.col("entidad"))
     return mended
 
 
-def conform(delivery: Delivery, table: Table) -> DataFrame:
-    """One row per line of the table's files: its typed columns, `line_id`, and `fault`.
+def _wanted_columns(table: Table, keys_only: bool) -> list[str]:
+    return table.required if keys_only and table.key else table.columns
+
+
+def conform(delivery: Delivery, *tables: Table, keys_only: bool = False) -> DataFrame:
+    """One row per line of the tables' files: their typed columns, `line_id`, and `fault`.
+
+    The rows of several tables also have their `table_name`. With `keys_only`, a table that has a key
+    gives just what validation needs.
 
     `fault` names what is wrong with the line on its own, and is null for a sound one. An unreadable
     number is no fault; it becomes null. Spark would repeat the parsing for every column that a
     filter on these rows mentions, so filter those of `conform_all` instead.
     """
-    files = delivery.files_of(table)
+    files = [file for table in tables for file in delivery.files_of(table)]
+    types = {name: table.types[name] for table in tables for name in _wanted_columns(table, keys_only)}
+    schema = types | {"line_id": "bigint", "fault": "string"} | ({"table_name": "string"} if len(tables) > 1 else {})
     if not files:
-        return local_frame(delivery.lines.sparkSession, [], f"{table.schema}, line_id bigint, fault string")
+        return local_frame(delivery.lines.sparkSession, [], ", ".join(map(" ".join, schema.items())))
 
-    rows = _typed_columns(_with_cells(delivery.lines, files), files, table).withColumns(_mended_columns(files, table))
-    incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in table.required))
+    rows = _typed_columns(_with_cells(delivery.lines, files), files, types).withColumns(_mended_columns(files, types))
+    incomplete = _by_file(files, lambda file: " OR ".join(f"{name} IS NULL" for name in file.table.required))
     fault = F.when(F.col("surplus"), SURPLUS_CELLS).when(incomplete, NULL_REQUIRED)
-    return rows.select(*table.columns, "line_id", fault.alias("fault"))
+    table_name = _by_file(files, lambda file: repr(file.table.name))
+    return rows.withColumns({"fault": fault, "table_name": table_name}).select(*schema)
 
 
 def conform_all(delivery: Delivery, keys_only: bool = False) -> dict[Table, DataFrame]:
-    """Parse every line once, for all later steps. With `keys_only`, just what validation needs is parsed."""
+    """Parse every line once, for all later steps.
 
-    def parse(table: Table) -> DataFrame:
-        columns = table.required if keys_only else table.columns
-        return materialize(conform(delivery, table).select(*columns, "line_id", "fault"), table.name)
-
-    return side_by_side(delivery.lines.sparkSession, parse, delivery.tables)
+    With `keys_only`, tables with nearly the same columns share a pass over the lines: the survey's keyed
+    tables, and its money records, which are parsed whole. A table without files isn't written down, so
+    the planner sees that it is empty and leaves out all work on it.
+    """
+    spark = delivery.lines.sparkSession
+    passes = defaultdict(list)
+    for table in filter(delivery.files_of, delivery.tables):
+        passes[(table.lineage[0], bool(table.key)) if keys_only else table].append(table)
+
+    def parse(tables: Sequence[Table]) -> dict[Table, DataFrame]:
+        rows = conform(delivery, *tables, keys_only=keys_only)
+        if len(tables) == 1:
+            return {tables[0]: materialize(rows, tables[0].name)}
+        with tuned_for_wide_rows(spark):
+            rows = materialize(rows, "conformed", partition_by=["table_name"])
+        return {table: rows.where(F.col("table_name") == table.name) for table in tables}
+
+    parsed = {table: conform(delivery, table) for table in delivery.tables if not delivery.files_of(table)}
+    for own in side_by_side(spark, parse, map(tuple, passes.values())).values():
+        parsed |= own
+    return {
+        table: parsed[table].select(*_wanted_columns(table, keys_only), "line_id", "fault") for table in delivery.tables
+    }
 
 
 def _cell_kinds(file: DeliveredFile) -> str:

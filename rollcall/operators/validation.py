@@ -7,7 +7,7 @@ enough for the planner to broadcast, so the full rows and their text stay where
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +31,17 @@ QUARANTINE_SCHEMA = (
 
 @dataclass(frozen=True)
 class CheckedDelivery:
-    """A delivery, and the list of its lines that are refused."""
+    """A delivery, the list of its lines that are refused, and the tables that were `parsed` whole to find them."""
 
     delivery: Delivery
     refused: DataFrame
+    parsed: Mapping[Table, DataFrame] = field(default_factory=dict)
 
     def accepted_lines(self, table: Table) -> DataFrame:
-        """The rows to load, each with its `line_id`. They are parsed in full only on their way to the table."""
+        """The rows to load, each with its `line_id`. Those not yet `parsed` are parsed on their way to the table."""
+        if table in self.parsed:
+            rows = self.parsed[table].where(F.col("anio").isin([file.anio for file in self.delivery.files_of(table)]))
+            return rows.join(self.refused, "line_id", "left_anti").select(*table.columns, "line_id")
         lines = self.delivery.lines.join(self.refused, "line_id", "left_anti")
         return conform(replace(self.delivery, lines=lines), table).drop("fault")
 
@@ -51,9 +55,15 @@ class CheckedDelivery:
 
 def check_delivery(delivery: Delivery, against: Mapping[Table, DataFrame] | None = None) -> CheckedDelivery:
     """Validate required values, keys and parents, within the delivery and `against` stored rows."""
-    keys = conform_all(delivery, keys_only=True)
-    stored = {table: rows_concerned(rows, table, keys) for table, rows in (against or {}).items()}
-    return CheckedDelivery(delivery, materialize(refused_lines(keys, stored), "refused"))
+    conformed = conform_all(delivery, keys_only=True)
+    delivered = [table for table in conformed if delivery.files_of(table)]
+    stored = {}
+    for table, rows in (against or {}).items():
+        # A stored row stands whatever its parent, so no line needs a lookup beyond its own parent.
+        if asking := {other: conformed[other] for other in delivered if table in (other, other.parent)}:
+            stored[table] = rows_concerned(rows, table, asking)
+    refused = materialize(refused_lines(conformed, stored), "refused")
+    return CheckedDelivery(delivery, refused, {table: conformed[table] for table in delivered if not table.key})
 
 
 def assess_keys(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:

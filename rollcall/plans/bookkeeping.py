@@ -16,7 +16,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.frames import local_frame
+from rollcall.frames import local_frame, stack_tables
 from rollcall.operators.validation import QUARANTINE_SCHEMA, check_delivery
 from rollcall.session import side_by_side, together
 from rollcall.sources.delivery import DeliveredFile, Delivery
@@ -144,22 +144,19 @@ def load_report(store: Store, delivery: Delivery, loaded_now: Collection[Deliver
     `lines_read` and `rows_rejected` are the file's own, whenever it was loaded. `rows_stored` and
     `lines_quarantined` are those of its table and year, from all loads.
     """
-
-    def rows_by_year(table: Table) -> dict[int, int]:
-        years = store.scan(store.entry(table)).selectExpr(f"{_year_of(table)} AS anio")
-        return dict(years.groupBy("anio").count().collect())
-
+    years = {
+        table.name: store.scan(store.entry(table)).selectExpr(f"{_year_of(table)} AS anio") for table in delivery.tables
+    }
     refused = store.read(QUARANTINE).where(F.col("refused_by") == LOAD).groupBy(*_FILE, "receipt").count()
-    stored, refused = together(
-        store.spark, lambda: side_by_side(store.spark, rows_by_year, delivery.tables), refused.collect
-    )
+    counted, refused = together(store.spark, stack_tables(years).groupBy(_FILE).count().collect, refused.collect)
+    stored = {(name, anio): count for name, anio, count in counted}
     quarantined, rejected = Counter(), Counter()
     for name, anio, receipt, count in refused:
         quarantined[name, anio] += count
         rejected[receipt] += count
 
     def totals(table: Table, anio: int) -> tuple:
-        return table.name, anio, stored[table].get(anio, 0), quarantined[table.name, anio]
+        return table.name, anio, stored.get((table.name, anio), 0), quarantined[table.name, anio]
 
     report = [(*totals(table, anio), None, "missing", 0, 0) for table, anio in delivery.missing]
     for file, receipt in delivery.receipts().items():

@@ -110,7 +110,9 @@ def is_complete(cohort_terms: dict[str, tuple[str, ...]]) -> Column:
     return (F.col("factor") >= 0) & known(("upm", *PERSONAL_TERMS, *FACTORS)) & reduce(operator.or_, own_terms)
 
 
-def trimmed_rows(data: Microdata, more_indicators: Sequence[str] = ()) -> DataFrame:
+def trimmed_rows(
+    data: Microdata, more_indicators: Sequence[str] = (), shared: analytic.SharedSteps | None = None
+) -> DataFrame:
     """The trimmed rows of all samples, `complete` or not, with their terms and any `more_indicators` of their state.
 
     The joins run once; the percentiles and every later pass read the much smaller rows they leave.
@@ -118,12 +120,12 @@ def trimmed_rows(data: Microdata, more_indicators: Sequence[str] = ()) -> DataFr
     kept = [*PERSON_KEY, "cohort", "asis_esc_bin", "factor", "upm", "est_dis", "entidad", *PERSONAL_TERMS, *FACTORS]
 
     def survey_side() -> DataFrame:
-        variables = analytic.survey_variables(data, _in_cohorts(data.persons))
+        variables = analytic.survey_variables(data, _in_cohorts(data.persons), shared)
         members = materialize(variables.select(*kept, *_trim_columns()), "cohorts")
         return with_bounds(members).where(survives_trimming()).select(kept)
 
     def state_side() -> list[DataFrame]:
-        return analytic.state_context(data, more_indicators)
+        return analytic.state_context(data, more_indicators, shared)
 
     rows = analytic.with_state_context(*together(data.persons.sparkSession, survey_side, state_side))
     return rows.withColumn("complete", is_complete(state_terms(rows)))

@@ -47,10 +47,10 @@ STATE_MODEL_TERMS = ("edad", "hombre", "ln_ingreso")
 STATE_MODEL_MINIMUM = 10
 
 
-def write_models(source: Store, store: Store) -> Design:
+def write_models(source: Store, store: Store, shared: analytic.SharedSteps | None = None) -> Design:
     """Estimate the models, and publish their samples, coefficients, fit statistics, marginal effects and status."""
     versions = source.versions(MODEL_INPUTS)
-    sampled = store.stage(SAMPLE_ROWS, samples.trimmed_rows(Microdata(source.read)))
+    sampled = store.stage(SAMPLE_ROWS, samples.trimmed_rows(Microdata(source.read), shared=shared))
     design = samples.design_of(store.scan(sampled))
     estimates = cluster_robust(design, fit_models(design), CLUSTER)
     status = (

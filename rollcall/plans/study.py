@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import person
 from rollcall.functions.weighted import has_weight, weight_of, weighted_mean, weighted_share
+from rollcall.operators.analytic import shared_steps
 from rollcall.plans.attendance import write_attendance_report
 from rollcall.plans.bookkeeping import holds_just, reload_files
 from rollcall.plans.models import write_models
 from rollcall.plans.transform import write_analytic_table
 from rollcall.session import together
 from rollcall.sources.delivery import read_delivery
+from rollcall.sources.microdata import Microdata
 from rollcall.sources.store import Store
 from rollcall.tables import SCHOOL_SUPPLY, WAVES
 
@@ -32,13 +34,14 @@ def study_from_raw_files(
     delivery = read_delivery(spark, raw)
     if not holds_just(store, delivery):
         reload_files(store, delivery)
+    shared = shared_steps(Microdata(store.read))
 
     def describe() -> DataFrame:
-        table = write_analytic_table(store, store)
+        table = write_analytic_table(store, store, shared)
         write_attendance_report(table, store, year)
         return table
 
-    return _summary(*together(spark, describe, lambda: write_models(store, store).rows))
+    return _summary(*together(spark, describe, lambda: write_models(store, store, shared).rows))
 
 
 def _summary(table: DataFrame, modelled: DataFrame) -> DataFrame:

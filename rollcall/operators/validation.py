@@ -6,7 +6,7 @@ enough for the planner to broadcast, so the full rows and their text stay where
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -53,8 +53,13 @@ class CheckedDelivery:
         return quarantine(self.delivery, self.refused)
 
 
-def check_delivery(delivery: Delivery, against: Mapping[Table, DataFrame] | None = None) -> CheckedDelivery:
-    """Validate required values, keys and parents, within the delivery and `against` stored rows."""
+def check_delivery(
+    delivery: Delivery, against: Mapping[Table, DataFrame] | None = None, only: Collection[Table] = ()
+) -> CheckedDelivery:
+    """Validate required values, keys and parents, within the delivery and `against` stored rows.
+
+    With `only`, the result is about just these tables' files. The other lines still count as parents.
+    """
     conformed = conform_all(delivery, keys_only=True)
     delivered = [table for table in conformed if delivery.files_of(table)]
     stored = {}
@@ -62,7 +67,9 @@ def check_delivery(delivery: Delivery, against: Mapping[Table, DataFrame] | None
         # A stored row stands whatever its parent, so no line needs a lookup beyond its own parent.
         if asking := {other: conformed[other] for other in delivered if table in (other, other.parent)}:
             stored[table] = rows_concerned(rows, table, asking)
-    refused = materialize(refused_lines(conformed, stored), "refused")
+    refused = materialize(refused_lines(conformed, stored, only), "refused")
+    if only:
+        delivery = delivery.only([file for file in delivery.files if file.table in only])
     return CheckedDelivery(delivery, refused, {table: conformed[table] for table in delivered if not table.key})
 
 
@@ -90,8 +97,10 @@ def assess_keys(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, Dat
     return assessed
 
 
-def refused_lines(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame] | None = None) -> DataFrame:
-    """The `line_id` and `reason` of every refused line.
+def refused_lines(
+    conformed: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame] | None = None, only: Collection[Table] = ()
+) -> DataFrame:
+    """The `line_id` and `reason` of every refused line, of all tables or `only` some.
 
     The reason is the first that applies: the line's own fault, an earlier sound line with the same
     key, a key that is in `stored` already, or a parent that is neither accepted nor stored. A money
@@ -99,12 +108,13 @@ def refused_lines(conformed: Mapping[Table, DataFrame], stored: Mapping[Table, D
     """
     verdicts = []
     for owner, keys in assess_keys(conformed, stored or {}).items():
-        lines = union_all(
-            rows.selectExpr(*owner.key, "line_id", "fault", f"{table is owner} AS owns_key")
-            for table, rows in conformed.items()
+        lines = [
+            conformed[table].selectExpr(*owner.key, "line_id", "fault", f"{table is owner} AS owns_key")
+            for table in only or conformed
             if table is owner or (table.parent is owner and not table.key)
-        )
-        verdicts.append(attach(lines, keys, owner.key, "left").drop(*owner.key))
+        ]
+        if lines:
+            verdicts.append(attach(union_all(lines), keys, owner.key, "left").drop(*owner.key))
     reason = (
         F.when(F.expr("owns_key AND line_id > first_line"), REPEATED_KEY)
         .when(F.expr("owns_key AND is_stored"), STORED_KEY)

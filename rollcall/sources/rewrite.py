@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,20 @@ from rollcall.operators.joins import sift
 from rollcall.sources.store import Entry, Store, wave_of
 
 
-def with_rows_replaced(store: Store, entry: Entry, outgoing: DataFrame, *incoming: DataFrame) -> Entry:
+def with_rows_replaced(
+    store: Store,
+    entry: Entry,
+    outgoing: DataFrame,
+    *incoming: DataFrame,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+) -> Entry:
     """Stage a table without the rows that match `outgoing` on all its columns, and with any `incoming` ones.
 
     One scan of those columns finds the files that hold such rows, and only they are written anew.
     Their rows are sifted, so those that can't match go from file to file without a shuffle.
+
+    With `merge`, the matching rows aren't dropped but go through it together with the incoming ones.
+    So may other rows of the table, which it has to give back unchanged.
     """
     if entry.folders:
         key, rows = outgoing.columns, store.scan(entry, file_column="_file")
@@ -25,7 +34,10 @@ def with_rows_replaced(store: Store, entry: Entry, outgoing: DataFrame, *incomin
         files = candidates.join(outgoing, key, "left_semi").select("_file").distinct()
         if touched := sorted(name for (name,) in files.collect()):
             candidates, others = sift(rows.where(F.col("_file").isin(touched)).drop("_file"), outgoing)
-            incoming += (candidates.join(outgoing, key, "left_anti"), others)
+            if merge:
+                incoming = (merge(union_all([candidates, *incoming])), others)
+            else:
+                incoming += (candidates.join(outgoing, key, "left_anti"), others)
             entry = replace(entry, retired=entry.retired + touched)
     return entry.plus(store.stage(entry.name, union_all(incoming))) if incoming else entry
 
